@@ -1,0 +1,43 @@
+"""Small conveniences for building and combining DataFrames."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def constant_rows(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
+    """A short list of labels as a DataFrame that lives in the plan and needs no Python worker."""
+    records = [dict(zip(schema.names, row)) for row in rows]
+    if not records:
+        return no_rows(spark, schema)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(*nulls).where(F.lit(False))
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, matched by column name; a column that a frame lacks is null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def fields(record: Column, names: Sequence[str]) -> Column:
+    """A struct of the named fields of another struct, in the order given."""
+    return F.struct(*[record[name].alias(name) for name in names])
+
+
+def join_null_safe(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join on equally named columns, with null matching null, keeping the left side's keys."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

@@ -1,0 +1,162 @@
+"""A keyed Parquet table that takes batches of changes without being rewritten."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from coverbook.operators.frames import fields, join_null_safe, no_rows, union_all
+from coverbook.operators.latest import latest_by_key, ranking
+from coverbook.schemas import BIGINT, INT, schema_of
+from coverbook.sources.files import Records
+
+BATCH = "_batch"
+SIGN = "_sign"
+
+
+class UpsertTable:
+    """One row per key, maintained by numbered batches.
+
+    A batch writes one folder with the rows that it withdraws (``_sign`` -1) and those that it
+    adds (+1), then a commit record. So it writes in proportion to its changes, readers never see
+    half of it, and a repeated batch is recognised and skipped. Reading picks each key's last row.
+    Once there are more than ``max_folders`` folders, a snapshot takes their place; the old ones
+    stay for readers that still use them.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        max_folders: int = 16,
+    ):
+        self.spark = spark
+        self.path = path
+        self.schema = schema.toNullable()
+        self.keys = list(keys)
+        self.values = [name for name in schema.names if name not in keys]
+        self.max_folders = max_folders
+        self._signed = StructType([*schema, *schema_of(**{BATCH: BIGINT, SIGN: INT})])
+        self._commits = Records(spark, f"{path}/_commits")
+
+    def last_batch(self) -> int | None:
+        commit = self._commits.last()
+        return commit["batch"] if commit else None
+
+    def has_applied(self, batch: int) -> bool:
+        last = self.last_batch()
+        return last is not None and batch <= last
+
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``among``, only those that match it on its key columns."""
+        last = latest_by_key(self.signed_rows(among), self.keys, [BATCH, SIGN])
+        return last.where(F.col(SIGN) > 0).drop(BATCH, SIGN)
+
+    def signed_rows(self, among: DataFrame | None = None) -> DataFrame:
+        """All added and withdrawn rows. A sum weighted by sign equals one over the current rows.
+
+        With ``among``, only rows that match it on its columns, which needn't be keys.
+        """
+        rows = self._read_folders(self._folders())
+        return rows if among is None else join_null_safe(rows, among, among.columns, "semi")
+
+    def changes(self, batch: int) -> DataFrame:
+        """The signed rows of one applied batch."""
+        return self._read_folders([f"changes-{batch}"])
+
+    def merge(
+        self,
+        batch: int,
+        incoming: DataFrame,
+        resolve: Callable[[Column, Column], Column],
+        reduce: Callable[[Column], Column] = F.max,
+        among: DataFrame | None = None,
+    ) -> None:
+        """Apply a batch, unless it has been applied.
+
+        The other columns of a key's incoming rows, as structs, are aggregated by ``reduce``.
+        ``resolve(stored, reduced)`` then gives the key's new values, or null to delete it; either
+        argument is null where there is no such row. The stored rows that take part are those with
+        an incoming key, or those that match ``among``, which must include them.
+        """
+        if self.has_applied(batch):
+            return
+        offered = [name for name in incoming.columns if name not in self.keys]
+        touched = self.signed_rows(incoming.select(*self.keys) if among is None else among)
+        sides = [
+            touched.select(*self.keys, F.struct(BATCH, SIGN, *self.values).alias("last")),
+            incoming.select(*self.keys, F.struct(*offered).alias("offer")),
+        ]
+        paired = union_all(sides).groupBy(*self.keys)
+        paired = paired.agg(F.max("last").alias("last"), reduce(F.col("offer")).alias("offer"))
+
+        old = F.when(F.col("last")[SIGN] > 0, fields(F.col("last"), self.values))
+        new = resolve(F.col("old"), F.col("offer"))
+        changed = (
+            paired.withColumn("old", old)
+            .withColumn("new", new.cast(StructType([self.schema[name] for name in self.values])))
+            .where(~F.col("new").eqNullSafe(F.col("old")))
+            .select(*self.keys, F.expr("stack(2, -1, old, 1, new)").alias(SIGN, "row"))
+            .where(F.col("row").isNotNull())
+        )
+        self._commit(batch, changed.select(*self.keys, "row.*", SIGN))
+
+    def keep_latest(self, batch: int, versions: DataFrame) -> None:
+        """Store each key's best incoming version, if it ranks above the stored one."""
+        rank = ranking(self.schema.names, self.keys)
+        self.merge(
+            batch,
+            versions.select(*self.keys, *rank),
+            lambda stored, best: F.when(
+                outranks(best, stored, rank), fields(best, self.values)
+            ).otherwise(stored),
+        )
+
+    def add_to_totals(self, batch: int, deltas: DataFrame, count: str) -> None:
+        """Add signed amounts to stored totals. A row is deleted when its ``count`` reaches 0."""
+
+        def summed(delta: Column) -> Column:
+            return F.struct(*[F.sum(delta[name]).alias(name) for name in self.values])
+
+        def added(stored: Column, delta: Column) -> Column:
+            totals = {
+                name: F.coalesce(stored[name], F.lit(0)) + F.coalesce(delta[name], F.lit(0))
+                for name in self.values
+            }
+            return F.when(totals[count] != 0, F.struct(*totals.values()))
+
+        self.merge(batch, deltas, added, summed)
+
+    def replace_where(self, batch: int, among: DataFrame, rows: DataFrame) -> None:
+        """Make ``rows`` the only ones that match ``among``, by inserts, updates and deletes."""
+        self.merge(batch, rows.select(*self.schema.names), lambda stored, row: row, among=among)
+
+    def _commit(self, batch: int, changes: DataFrame) -> None:
+        folders = [*self._folders(), self._write(f"changes-{batch}", batch, changes)]
+        if len(folders) > self.max_folders:
+            last = latest_by_key(self._read_folders(folders), self.keys, [BATCH, SIGN])
+            folders = [self._write(f"snapshot-{batch}", batch, last.where(F.col(SIGN) > 0))]
+        self._commits.add(f"{batch:020d}", {"batch": batch, "folders": folders})
+
+    def _write(self, folder: str, batch: int, rows: DataFrame) -> str:
+        stamped = rows.withColumn(BATCH, F.lit(batch).cast(BIGINT))
+        stamped.write.parquet(f"{self.path}/{folder}", mode="overwrite")
+        return folder
+
+    def _folders(self) -> list[str]:
+        commit = self._commits.last()
+        return commit["folders"] if commit else []
+
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, self._signed)
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return self.spark.read.schema(self._signed).parquet(*paths)
+
+
+def outranks(offer: Column, stored: Column, rank: Sequence[str]) -> Column:
+    """Whether a struct of the ``rank`` columns is strictly above the stored row, if any."""
+    return stored.isNull() | (offer > fields(stored, rank))
