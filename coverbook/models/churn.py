@@ -1,10 +1,13 @@
 """Which customers will be left without an active policy."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverbook.models.forecast import Forecast
 from coverbook.models.snapshots import Outlook, conduct_features, conduct_totals, policy_snapshot
+from coverbook.periods import FORECAST_CUTOFF
 from coverbook.plans.book import Book, has_status
 from coverbook.plans.entities import CUSTOMERS
 from coverbook.plans.star import customer_ids
@@ -57,7 +60,7 @@ class ChurnForecast(Forecast):
 
 
 def predict_customer_churn(
-    spark: SparkSession, raw_base: str, out_base: str | None = None, outlook: Outlook = Outlook()
+    spark: SparkSession, raw_base: str, out_base: str | None = None, cutoff: date = FORECAST_CUTOFF
 ) -> DataFrame:
-    """The chance that each customer active at the cutoff has no active policy after the outlook."""
-    return ChurnForecast(Book(spark, raw_base), outlook, out_base).run()
+    """The chance that each customer active at the cutoff has no active policy six months on."""
+    return ChurnForecast(Book(spark, raw_base), Outlook(cutoff), out_base).run()

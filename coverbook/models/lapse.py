@@ -1,5 +1,7 @@
 """Which active policies will lapse."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from coverbook.models.snapshots import (
     policy_snapshot,
 )
 from coverbook.operators.skew import lookup
+from coverbook.periods import FORECAST_CUTOFF
 from coverbook.plans.book import Book, has_status
 from coverbook.plans.entities import POLICIES
 from coverbook.sources.scratch import materialize
@@ -49,7 +52,7 @@ class LapseForecast(Forecast):
 
 
 def predict_policy_lapse(
-    spark: SparkSession, raw_base: str, out_base: str | None = None, outlook: Outlook = Outlook()
+    spark: SparkSession, raw_base: str, out_base: str | None = None, cutoff: date = FORECAST_CUTOFF
 ) -> DataFrame:
-    """The chance that each policy active at the cutoff lapses during the outlook."""
-    return LapseForecast(Book(spark, raw_base), outlook, out_base).run()
+    """The chance that each policy active at the cutoff lapses in the six months after it."""
+    return LapseForecast(Book(spark, raw_base), Outlook(cutoff), out_base).run()

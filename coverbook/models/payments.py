@@ -1,5 +1,7 @@
 """How much premium each customer will pay."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from coverbook.functions.money import total
 from coverbook.functions.times import utc_day
 from coverbook.models.forecast import Forecast
 from coverbook.models.snapshots import Outlook, conduct_features, conduct_totals, policy_snapshot
+from coverbook.periods import FORECAST_CUTOFF
 from coverbook.plans.book import Book, has_status
 from coverbook.plans.entities import CUSTOMERS
 from coverbook.plans.star import customer_ids
@@ -73,10 +76,10 @@ class PaymentForecast(Forecast):
 
 
 def predict_customer_payments(
-    spark: SparkSession, raw_base: str, out_base: str | None = None, outlook: Outlook = Outlook()
+    spark: SparkSession, raw_base: str, out_base: str | None = None, cutoff: date = FORECAST_CUTOFF
 ) -> DataFrame:
-    """The premium that each customer known at the cutoff is expected to pay during the outlook."""
-    return PaymentForecast(Book(spark, raw_base), outlook, out_base).run()
+    """The premium that each customer known at the cutoff will pay in the next six months."""
+    return PaymentForecast(Book(spark, raw_base), Outlook(cutoff), out_base).run()
 
 
 def _paid_during(book: Book, outlook: Outlook) -> DataFrame:

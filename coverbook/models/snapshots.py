@@ -23,7 +23,7 @@ CONDUCT = ("attempts", "failures", "paid_installments", "days_late", "lapses", "
 class Outlook:
     """A look ahead from ``cutoff``, the last drop that may be used, for a number of months."""
 
-    cutoff: date = date(2017, 6, 30)
+    cutoff: date
     months: int = 6
 
     @property

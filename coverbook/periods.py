@@ -8,6 +8,10 @@ LAG_DAYS = 2
 REPORT_DAY = date(2018, 1, 2)
 FIRST_REPORT_MONTH = date(2014, 1, 1)
 LAST_REPORT_MONTH = date(2017, 12, 1)
+PREVIOUS_QUARTER_END = date(2017, 9, 30)
+
+# Forecasts are made as of this day, so that the half year since can show how good they were.
+FORECAST_CUTOFF = date(2017, 6, 30)
 
 # The end date that the source gives to lifelong cover.
 LIFELONG_END = date(9999, 12, 31)

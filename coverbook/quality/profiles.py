@@ -21,8 +21,8 @@ GROUPING_COLUMNS = (
 # Counters in a frequent-items sketch. Its counts are then off by under 0.1% of all rows.
 SKETCH_COUNTERS = 3_000
 
-# Sketches are merged in this many groups first, so that no task merges those of all others.
-SKETCH_GROUPS = 512
+# Sketches are first merged in this many lots, so that no task merges those of all others.
+SKETCH_MERGERS = 512
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -74,40 +74,42 @@ def profile_raw_tables(
     return profile_columns(read_raw_tables(spark, raw_base, tables))
 
 
-def frequent_values(rows: DataFrame, column: str, least_share: float) -> DataFrame:
-    """The non-null values that make up about ``least_share`` of a column or more.
+def frequent_values(values: DataFrame, groups: Sequence[str], least_share: float) -> DataFrame:
+    """Within each group, every ``key_value`` with about ``least_share`` of the rows or more.
 
     Only sketches of bounded size are shuffled, however many different values there are.
     """
-    counters = F.lit(SKETCH_COUNTERS)
-    grouped = rows.select(column, (F.spark_partition_id() % SKETCH_GROUPS).alias("group")).dropna()
-    partial = grouped.groupBy("group").agg(
-        F.call_function("approx_top_k_accumulate", F.col(column), counters).alias("sketch"),
+    counters, sketch = F.lit(SKETCH_COUNTERS), F.col("sketch")
+    partial = values.groupBy(*groups, F.spark_partition_id() % SKETCH_MERGERS).agg(
+        F.call_function("approx_top_k_accumulate", F.col("key_value"), counters).alias("sketch"),
         F.count("*").alias("rows"),
     )
-    merged = partial.agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
+    merged = partial.groupBy(*groups).agg(
+        F.call_function("approx_top_k_combine", sketch, counters).alias("sketch"),
         F.sum("rows").alias("total_rows"),
     )
-    top = F.call_function("approx_top_k_estimate", F.col("sketch"), counters)
-    return (
-        merged.select(F.inline(top).alias("key_value", "approx_rows"), "total_rows")
-        .where(F.col("approx_rows") >= F.col("total_rows") * least_share)
-    )
+    top = F.inline(F.call_function("approx_top_k_estimate", sketch, counters))
+    counted = merged.select(*groups, top.alias("key_value", "approx_rows"), "total_rows")
+    return counted.where(F.col("approx_rows") >= F.col("total_rows") * least_share)
 
 
-def approx_heavy_keys(spark: SparkSession, raw_base: str, least_share: float = 0.00375) -> DataFrame:
+def approx_heavy_keys(
+    spark: SparkSession, raw_base: str, least_share: float = 0.00375
+) -> DataFrame:
     """The customers and policies that dominate the raw tables, such as group contracts.
 
     At the default share, every key with 0.5% of the rows is listed and none with under 0.25%.
     """
     tables = read_raw_tables(spark, raw_base, [table for table, _ in GROUPING_COLUMNS])
-    return union_all(
-        frequent_values(tables[table], column, least_share).select(
-            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "*"
+    values = union_all(
+        tables[table].select(
+            F.lit(table).alias("table_name"),
+            F.lit(column).alias("column_name"),
+            F.col(column).alias("key_value"),
         )
         for table, column in GROUPING_COLUMNS
     )
+    return frequent_values(values.dropna(), ["table_name", "column_name"], least_share)
 
 
 def _cell(column_no: int, field: StructField) -> Column:

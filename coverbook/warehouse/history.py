@@ -5,12 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverbook.periods import PREVIOUS_QUARTER_END
 from coverbook.plans.book import Book
 from coverbook.sources.scratch import publish
 
-# The last drop of the quarter before the one reported on.
-PREVIOUS_QUARTER_END = date(2017, 9, 30)
-
 COMPARED_COLUMNS = (
     "customer_id",
     "coverage_id",
