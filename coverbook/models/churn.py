@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coverbook.models.forecast import Forecast
 from coverbook.models.snapshots import Outlook, conduct_features, conduct_totals, policy_snapshot
 from coverbook.periods import FORECAST_CUTOFF
-from coverbook.plans.book import Book, has_status
+from coverbook.plans.book import Source, has_status, open_book
 from coverbook.plans.entities import CUSTOMERS
 from coverbook.plans.star import customer_ids
 
@@ -33,18 +33,20 @@ class ChurnForecast(Forecast):
             F.count_if(is_to_start & outlasts).alias("starting"),
             F.count_if("is_renewed").alias("renewals"),
             F.max(F.when(is_active, F.col("days_in_grace"))).alias("days_in_grace"),
-            F.max(F.when(is_active, F.datediff("end_date", "effective_date"))).alias("longest_term"),
+            F.max(F.when(is_active, F.col("term_days"))).alias("longest_term"),
         )
         known = customer_ids(self.book.as_known_on(outlook.cutoff).raw(CUSTOMERS))
         return holdings.where("active_policies > 0").join(known, "customer_id", "semi")
 
     def features(self) -> dict[str, Column]:
         must_renew = F.col("lasting") + F.col("starting") == 0
+        # Terms that fit into the outlook twice, give or take a month, need a second renewal.
+        has_short_terms = 2 * F.col("longest_term") <= self.outlook.days + 30
         return {
             **conduct_features(),
             "must_renew": must_renew,
             "chances_to_renew": F.when(must_renew, F.log("active_policies")),
-            "must_renew_often": must_renew & (F.col("longest_term") < 15 * self.outlook.months + 15),
+            "must_renew_often": must_renew & has_short_terms,
             "log_lasting": F.log1p(F.least("lasting", F.lit(4))),
             "has_paid_up_cover": F.col("paid_up") > 0,
             "renewal_rate": F.col("renewals") / (F.col("terms") + 1),
@@ -60,7 +62,7 @@ class ChurnForecast(Forecast):
 
 
 def predict_customer_churn(
-    spark: SparkSession, raw_base: str, out_base: str | None = None, cutoff: date = FORECAST_CUTOFF
+    spark: SparkSession, source: Source, out_base: str | None = None, cutoff: date = FORECAST_CUTOFF
 ) -> DataFrame:
     """The chance that each customer active at the cutoff has no active policy six months on."""
-    return ChurnForecast(Book(spark, raw_base), Outlook(cutoff), out_base).run()
+    return ChurnForecast(open_book(spark, source), Outlook(cutoff), out_base).run()

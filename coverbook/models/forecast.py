@@ -63,7 +63,7 @@ class Forecast(ABC):
         return F.lit(1)
 
     def run(self) -> DataFrame:
-        """Train and save the model, store the saved copy's scores, report on them and return them."""
+        """Train and save the model; then store, evaluate and return the saved copy's scores."""
         _, subjects, outcomes = side_by_side(
             self.book.spark,
             self.train,
@@ -80,8 +80,9 @@ class Forecast(ABC):
         """Fit the model to the previous outlook and save it."""
         past = self.outlook.previous()
         labelled = self.subjects(past).join(self.outcomes(past), self.key, "left")
-        targets = [self.label().cast(DOUBLE).alias("label"), self.weight().cast(DOUBLE).alias("weight")]
-        examples = materialize(self._with_features(labelled, *targets))
+        label = self.label().cast(DOUBLE).alias("label")
+        weight = self.weight().cast(DOUBLE).alias("weight")
+        examples = materialize(self._with_features(labelled, label, weight))
         # Two faint examples keep the fit defined when the past is empty or had one outcome only.
         prior = constant_rows(
             self.book.spark, [(0.0, 1e-3), (1.0, 1e-3)], schema_of(label=DOUBLE, weight=DOUBLE)

@@ -10,7 +10,7 @@ from coverbook.functions.money import total
 from coverbook.functions.times import utc_day
 from coverbook.operators.skew import lookup
 from coverbook.periods import LIFELONG_END, REPORT_DAY
-from coverbook.plans.book import Book, has_status
+from coverbook.plans.book import Book, Source, has_status, open_book
 from coverbook.reports.renewals import with_renewed
 from coverbook.sources.scratch import materialize, publish
 
@@ -23,7 +23,7 @@ CREDIBILITY = 1.0
 
 def customer_lifetime_value(
     spark: SparkSession,
-    raw_base: str,
+    source: Source,
     out_base: str | None = None,
     valuation_day: date = REPORT_DAY,
     discount_rate: float = 0.05,
@@ -36,7 +36,7 @@ def customer_lifetime_value(
     exit rate is scaled by ``risk_factor``, the holder's own record. The figures are premium
     income: the source has no claims or costs.
     """
-    book = Book(spark, raw_base, through=valuation_day)
+    book = open_book(spark, source).as_known_on(valuation_day)
     policies = _with_rates(materialize(_experience(book, valuation_day)))
 
     # The force at which future money shrinks, by discounting and by early exits together.

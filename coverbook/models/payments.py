@@ -10,10 +10,13 @@ from coverbook.functions.times import utc_day
 from coverbook.models.forecast import Forecast
 from coverbook.models.snapshots import Outlook, conduct_features, conduct_totals, policy_snapshot
 from coverbook.periods import FORECAST_CUTOFF
-from coverbook.plans.book import Book, has_status
+from coverbook.plans.book import Book, Source, has_status, open_book
 from coverbook.plans.entities import CUSTOMERS
 from coverbook.plans.star import customer_ids
 
+# The kinds of premium that may come in during an outlook.
+STAKES = ("scheduled", "applied_for", "overdue", "renewable")
+
 # Errors grow with the money at stake. Below about this amount they are taken to be alike.
 TYPICAL_STAKE = 100.0
 
@@ -26,13 +29,12 @@ class PaymentForecast(Forecast):
     family = "gaussian"
 
     def subjects(self, outlook: Outlook) -> DataFrame:
-        is_active, is_pending = has_status("ACTIVE"), has_status("PENDING")
-        term_days = F.datediff("end_date", "effective_date") + 1
-        days_renewed = F.datediff(F.lit(outlook.end), "end_date")
+        is_pending, end = has_status("PENDING"), F.col("end_date")
+        may_renew = has_status("ACTIVE", "PENDING") & ~F.col("is_renewed") & outlook.contains(end)
+        terms_renewed = F.datediff(F.lit(outlook.end), end) / F.col("term_days")
         plan = F.greatest("installments", F.lit(1))
         # A renewal is billed like the term before it, each installment in advance.
-        billed_share = F.ceil(days_renewed / term_days * plan) / plan
-        may_renew = (is_active | is_pending) & ~F.col("is_renewed") & outlook.contains(F.col("end_date"))
+        billed_share = F.ceil(terms_renewed * plan) / plan
         renewable = (F.col("premium_amount") * billed_share).try_cast("decimal(18,2)")
 
         holders = policy_snapshot(self.book, outlook).groupBy("customer_id")
@@ -47,7 +49,7 @@ class PaymentForecast(Forecast):
         return stakes.join(known, "customer_id", "semi")
 
     def features(self) -> dict[str, Column]:
-        stakes = {name: F.col(name) for name in ("scheduled", "applied_for", "overdue", "renewable")}
+        stakes = {name: F.col(name) for name in STAKES}
         lateness = conduct_features()["mean_days_late"]
         return {
             **stakes,
@@ -56,7 +58,7 @@ class PaymentForecast(Forecast):
         }
 
     def weight(self) -> Column:
-        at_stake = F.col("scheduled") + F.col("applied_for") + F.col("overdue") + F.col("renewable")
+        at_stake = sum(map(F.col, STAKES))
         return F.pow(TYPICAL_STAKE / (at_stake + TYPICAL_STAKE), 2)
 
     def outcomes(self, outlook: Outlook) -> DataFrame:
@@ -76,10 +78,10 @@ class PaymentForecast(Forecast):
 
 
 def predict_customer_payments(
-    spark: SparkSession, raw_base: str, out_base: str | None = None, cutoff: date = FORECAST_CUTOFF
+    spark: SparkSession, source: Source, out_base: str | None = None, cutoff: date = FORECAST_CUTOFF
 ) -> DataFrame:
     """The premium that each customer known at the cutoff will pay in the next six months."""
-    return PaymentForecast(Book(spark, raw_base), Outlook(cutoff), out_base).run()
+    return PaymentForecast(open_book(spark, source), Outlook(cutoff), out_base).run()
 
 
 def _paid_during(book: Book, outlook: Outlook) -> DataFrame:

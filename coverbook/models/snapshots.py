@@ -30,6 +30,10 @@ class Outlook:
     def end(self) -> date:
         return shift_months(self.cutoff, self.months)
 
+    @property
+    def days(self) -> int:
+        return (self.end - self.cutoff).days
+
     def previous(self) -> "Outlook":
         """The outlook whose outcomes had just become known at this one's cutoff."""
         return Outlook(shift_months(self.cutoff, -self.months), self.months)
@@ -48,6 +52,7 @@ def policy_snapshot(book: Book, outlook: Outlook) -> DataFrame:
         "premium_amount",
         "effective_date",
         "end_date",
+        (F.datediff("end_date", "effective_date") + 1).alias("term_days"),
         has_status("LAPSED").cast("int").alias("lapses"),
         F.lit(1).alias("terms"),
     )

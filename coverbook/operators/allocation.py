@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.operators.ordered import OrderedGroups, following, last_known, running_sum
@@ -16,7 +16,7 @@ class Queue:
 
     rows: DataFrame
     id: str
-    order: str
+    order: Column
     amount: str
 
 
@@ -60,7 +60,7 @@ def _entries(queue: Queue, account: str, is_credit: bool) -> DataFrame:
     return queue.rows.select(
         account,
         F.lit(is_credit).alias("is_credit"),
-        F.col(queue.order).cast("bigint").alias("turn"),
+        queue.order.cast("bigint").alias("turn"),
         F.col(queue.id).alias("id"),
         (F.col(queue.amount) * 100).cast("bigint").alias("cents"),
     )

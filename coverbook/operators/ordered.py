@@ -143,7 +143,7 @@ class OrderedGroups:
             *[scan.summarise(position).alias(name) for name, scan in scans.items()]
         )
         carried = [scan.carry(F.col(name), across).alias(name) for name, scan in scans.items()]
-        # Fewer than two rows per shuffle partition, whatever the size of the data.
+        # A row per slice and hot key in it: a few per shuffle partition, at any size of data.
         carries = F.broadcast(summaries.select(*slice_id, F.struct(*carried).alias("_carried")))
         results = {
             name: scan.combine(scan.within(inside), F.col("_carried")[name])

@@ -39,7 +39,7 @@ def close_pairs(rows: DataFrame, row_id: str, text: str, block: Sequence[str]) -
     )
     members = materialize(_in_shared_blocks(members))
     spellings = members.select("block", "segments", "text").distinct()
-    same = spellings.select("block", "text", F.col("text").alias("other"), F.lit(0).alias("distance"))
+    same = spellings.selectExpr("block", "text", "text AS other", "0 AS distance")
     matches = same.unionByName(_close_spellings(spellings))
 
     others = members.select("block", F.col("text").alias("other"), F.col("id").alias("other_id"))
@@ -90,9 +90,10 @@ def _signatures(spellings: DataFrame, growths: Sequence[tuple[int, int]]) -> Dat
         part(cut(first + 1), cut(second), shift),
         part(cut(second + 1), length, growth),
     )
-    choices = F.when(F.col("segments") == FINE_SEGMENTS, _segment_pairs(FINE_SEGMENTS))
+    fine, coarse = _segment_pairs(FINE_SEGMENTS), _segment_pairs(COARSE_SEGMENTS)
+    choices = F.when(F.col("segments") == FINE_SEGMENTS, fine).otherwise(coarse)
     return (
-        spellings.withColumn("left_out", F.explode(choices.otherwise(_segment_pairs(COARSE_SEGMENTS))))
+        spellings.withColumn("left_out", F.explode(choices))
         .withColumn("growth", F.explode(_int_pairs(growths)))
         # Neighbouring segments have nothing between them that could shift.
         .where((length >= 0) & ((second > first + 1) | (shift == 0)))

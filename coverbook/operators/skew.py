@@ -1,12 +1,13 @@
 """Finding keys that are too large for one task, and joining in spite of them."""
 
-import math
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coverbook.operators.sketches import frequent_values
+
 # A key with no more rows than this is never worth splitting, whatever its share.
 HOT_KEY_ROWS_SETTING = "spark.coverbook.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 30_000
@@ -14,6 +15,9 @@ DEFAULT_HOT_KEY_ROWS = 30_000
 # Pieces are dealt to tasks by hash, so each is kept well below one task's fair share.
 PIECES_PER_TASK = 8
 
+# With this many sketch counters per task, a key's size is known to a third of a task's share.
+COUNTERS_PER_TASK = 9
+
 _SALT = "_salt"
 
 
@@ -42,25 +46,20 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
-    """The values of ``key``, null included, that have more rows than one task's fair share.
+    """The values of ``key``, null included, that have at least one task's fair share of the rows.
 
-    There are fewer of them than shuffle partitions, so the list is short at any data size.
-    It only steers how work is divided; no result depends on it.
+    So their number is bounded by that of the shuffle partitions, whatever the size of the data.
+    The list only steers how work is divided; no result depends on it.
     """
     settings = rows.sparkSession.conf
     tasks = int(settings.get("spark.sql.shuffle.partitions"))
     least = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
-    overall = Observation()
-    sizes = rows.groupBy(key).count().observe(overall, F.sum("count").alias("rows"))
-    largest = sizes.where(F.col("count") > least).orderBy(F.desc("count")).take(tasks)
-    if not largest:
-        return HotKeys(key, {})
-    share = overall.get["rows"] / tasks
-    oversized = [(value, size) for value, size in largest if size > share]
-    return HotKeys(
-        key, {value: math.ceil(size / share * PIECES_PER_TASK) for value, size in oversized}
-    )
+    values = rows.select(F.lit(key).alias("key"), F.col(key).alias("key_value"))
+    frequent = frequent_values(values, ["key"], 1 / tasks, COUNTERS_PER_TASK * tasks)
+    pieces = F.ceil(F.col("approx_rows") / F.col("total_rows") * tasks * PIECES_PER_TASK)
+    oversized = frequent.where(F.col("approx_rows") > least).select("key_value", pieces)
+    return HotKeys(key, dict(oversized.collect()))
 
 
 def fits_broadcast(table: DataFrame) -> bool:

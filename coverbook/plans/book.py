@@ -1,7 +1,8 @@
 """The book of business: every trusted table, derived lazily from the raw ones."""
 
+from collections.abc import Callable, Sequence
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial, wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,9 @@ from coverbook.plans.entities import (
     Entity,
 )
 from coverbook.plans.star import customer_dimension, policy_fact
-from coverbook.sources.raw import read_raw
+from coverbook.schemas import RAW_TABLES
+from coverbook.sources.folders import store_once
+from coverbook.sources.raw import read_raw_tables
 
 # A policy gets a new version in its history when one of these changes.
 POLICY_STATE = ("customer_id", "policy_status", "premium_amount")
@@ -39,32 +42,59 @@ def timed(versions: DataFrame) -> DataFrame:
     return parsed.where(F.col(VALID_FROM).isNotNull())
 
 
+def _trusted_table(derive: Callable[["Book"], DataFrame]) -> cached_property:
+    """Declare a table that is costly to derive, and so is stored by a book that has a folder."""
+
+    @wraps(derive)
+    def table(book: "Book") -> DataFrame:
+        if book.trusted_base is None:
+            return derive(book)
+        folder = f"{book.trusted_base}/{book.through}"
+        return store_once(book.spark, folder, derive.__name__, partial(derive, book))
+
+    return cached_property(table)
+
+
 class Book:
     """The trusted tables that follow from the raw tables under one base path.
 
     With ``through``, only drops extracted on or before that day count, which gives the book as
     it was known then. A raw table is opened only when something needs it.
+
+    With ``trusted_base`` too, each trusted table is stored there by the first job that needs it
+    and read by all later ones, so a day's reports refine the raw rows only once. All drops
+    through that day must have landed by then.
     """
 
-    def __init__(self, spark: SparkSession, raw_base: str, through: date | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        raw_base: str,
+        through: date | None = None,
+        trusted_base: str | None = None,
+    ):
+        if trusted_base and through is None:
+            raise ValueError("stored tables need a last extract date, or they would go stale")
         self.spark = spark
         self.raw_base = raw_base
         self.through = through
+        self.trusted_base = trusted_base
         self._opened: dict[str, DataFrame] = {}
 
-    def as_known_on(self, day: date | None) -> "Book":
-        """The same book with another last extract date."""
-        other = Book(self.spark, self.raw_base, day)
+    def as_known_on(self, day: date) -> "Book":
+        """The same book without the drops after a day."""
+        other = Book(self.spark, self.raw_base, min(day, self.through or day), self.trusted_base)
         other._opened = self._opened
         return other
 
+    def raw_tables(self, tables: Sequence[str] = RAW_TABLES) -> dict[str, DataFrame]:
+        """Raw tables by name. All are checked against their schemas before any is returned."""
+        unopened = [table for table in tables if table not in self._opened]
+        self._opened.update(read_raw_tables(self.spark, self.raw_base, unopened))
+        return {table: self._known(self._opened[table]) for table in tables}
+
     def raw(self, entity: Entity) -> DataFrame:
-        if entity.name not in self._opened:
-            self._opened[entity.name] = read_raw(self.spark, self.raw_base, entity.raw_table)
-        rows = self._opened[entity.name]
-        if self.through is None or "extract_date" not in rows.columns:
-            return rows
-        return rows.where(F.col("extract_date") <= F.lit(self.through))
+        return self.raw_tables([entity.raw_table])[entity.raw_table]
 
     def cleansed(self, entity: Entity) -> DataFrame:
         return entity.cleanse(self.raw(entity))
@@ -80,7 +110,7 @@ class Book:
         """The values of a column that dominate the given entities' raw rows taken together."""
         return find_hot_keys(union_all(self.raw(entity).select(key) for entity in entities), key)
 
-    @cached_property
+    @_trusted_table
     def policies(self) -> DataFrame:
         """One row per policy, also for policies without a known customer."""
         return self.current(POLICIES)
@@ -90,11 +120,11 @@ class Book:
         """The policies with premiums in exact money, for reports that join customers later."""
         return _in_cents(self.policies)
 
-    @cached_property
+    @_trusted_table
     def customers(self) -> DataFrame:
         return customer_dimension(self.cleansed(CUSTOMERS))
 
-    @cached_property
+    @_trusted_table
     def fact(self) -> DataFrame:
         """One row per policy of a known customer, with its premium in exact money."""
         return policy_fact(self.policies, self.raw(CUSTOMERS), weigh=self.raw(POLICIES))
@@ -105,11 +135,11 @@ class Book:
         lines = self.cleansed(COVERAGES).select("coverage_id", "product_line")
         return self.join_policies(self.fact, lines, "coverage_id", "left")
 
-    @cached_property
+    @_trusted_table
     def schedules(self) -> DataFrame:
         return self.current(SCHEDULES).drop(*VERSION_ORDER)
 
-    @cached_property
+    @_trusted_table
     def payments(self) -> DataFrame:
         return self.current(PAYMENTS).drop(*VERSION_ORDER)
 
@@ -117,7 +147,7 @@ class Book:
     def settled_payments(self) -> DataFrame:
         return self.payments.where(F.col("payment_status") == "SETTLED")
 
-    @cached_property
+    @_trusted_table
     def endorsements(self) -> DataFrame:
         """One row per endorsement, without its notes.
 
@@ -136,7 +166,7 @@ class Book:
         """The policies with too many versions for one task."""
         return self.hot_keys("policy_id", POLICIES)
 
-    @cached_property
+    @_trusted_table
     def policy_versions(self) -> DataFrame:
         """Each policy's state at every instant when the source wrote it, changed or not."""
         versions = one_per_instant(timed(self.valid(POLICIES)), self.hot_policies)
@@ -153,6 +183,19 @@ class Book:
         """Join one-per-policy rows to a table on a column that many policies may share."""
         return lookup(policies, table, key, how, spread_by="policy_id", weigh=self.raw(POLICIES))
 
+    def _known(self, raw: DataFrame) -> DataFrame:
+        if self.through is None or "extract_date" not in raw.columns:
+            return raw
+        return raw.where(F.col("extract_date") <= F.lit(self.through))
+
+
+# What a report runs on: the base path of the raw tables, or a book that several reports share.
+Source = str | Book
+
+
+def open_book(spark: SparkSession, source: Source) -> Book:
+    return source if isinstance(source, Book) else Book(spark, source)
+
 
 def _in_cents(policies: DataFrame) -> DataFrame:
     return policies.withColumn("premium_amount", to_cents(F.col("premium_amount")))

@@ -7,17 +7,17 @@ from coverbook.functions.times import parse_day
 from coverbook.operators.frames import union_all
 from coverbook.operators.intervals import hold_until_next
 from coverbook.periods import LAG_DAYS
+from coverbook.plans.book import Source, open_book
 from coverbook.schemas import DROPPED_TABLES
-from coverbook.sources.raw import read_raw_tables
 
 # A drop is unusual beyond this multiple of the baseline, or below its inverse.
 VOLUME_TOLERANCE = 2
 
 
-def late_arrivals(spark: SparkSession, raw_base: str, lag_days: int = LAG_DAYS) -> DataFrame:
+def late_arrivals(spark: SparkSession, source: Source, lag_days: int = LAG_DAYS) -> DataFrame:
     """By table and month, how long changes took to reach a drop and how many exceeded the lag."""
     lag = F.datediff("extract_date", parse_day(F.col("update_timestamp")))
-    lags = _arrivals(spark, raw_base).select(
+    lags = _arrivals(spark, source).select(
         "table_name", F.trunc("extract_date", "month").alias("extract_month"), lag.alias("lag")
     )
     return lags.groupBy("table_name", "extract_month").agg(
@@ -29,10 +29,11 @@ def late_arrivals(spark: SparkSession, raw_base: str, lag_days: int = LAG_DAYS)
     )
 
 
-def drop_volume_check(spark: SparkSession, raw_base: str, baseline_days: int = 28) -> DataFrame:
+def drop_volume_check(spark: SparkSession, source: Source, baseline_days: int = 28) -> DataFrame:
     """Each table's drops after the initial load, judged against the median of the days before."""
-    drops = _arrivals(spark, raw_base).groupBy("table_name", F.col("extract_date").alias("drop"))
-    sizes = drops.count().withColumn("initial", F.min("drop").over(Window.partitionBy("table_name")))
+    drops = _arrivals(spark, source).groupBy("table_name", F.col("extract_date").alias("drop"))
+    initial_load = F.min("drop").over(Window.partitionBy("table_name"))
+    sizes = drops.count().withColumn("initial", initial_load)
     days = hold_until_next(sizes, ["table_name"], "drop", "extract_date", last=F.col("drop"))
 
     day, rows, baseline = F.col("extract_date"), F.col("row_count"), F.col("baseline")
@@ -52,8 +53,8 @@ def drop_volume_check(spark: SparkSession, raw_base: str, baseline_days: int = 2
     )
 
 
-def _arrivals(spark: SparkSession, raw_base: str) -> DataFrame:
+def _arrivals(spark: SparkSession, source: Source) -> DataFrame:
     return union_all(
         rows.select(F.lit(table).alias("table_name"), "extract_date", "update_timestamp")
-        for table, rows in read_raw_tables(spark, raw_base, DROPPED_TABLES).items()
+        for table, rows in open_book(spark, source).raw_tables(DROPPED_TABLES).items()
     )

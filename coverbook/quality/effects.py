@@ -1,12 +1,12 @@
 """What cleansing and validation do to the rows that pass through them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coverbook.functions.money import is_missing_amount
 from coverbook.operators.frames import union_all
-from coverbook.operators.rules import is_valid
-from coverbook.plans.book import Book
+from coverbook.operators.rules import ERRORS, broken_rules, is_valid
+from coverbook.plans.book import Source, open_book
 from coverbook.plans.entities import CUSTOMERS, POLICIES, Entity
 from coverbook.schemas import DOUBLE
 
@@ -36,9 +36,9 @@ def cleansing_counts(raw: DataFrame, entity: Entity) -> DataFrame:
     return counted.select(F.inline("columns"))
 
 
-def cleansing_impact(spark: SparkSession, raw_base: str) -> DataFrame:
+def cleansing_impact(spark: SparkSession, source: Source) -> DataFrame:
     """How many policy and customer values cleansing erased, filled in, rewrote or left alone."""
-    book = Book(spark, raw_base)
+    book = open_book(spark, source)
     return union_all(cleansing_counts(book.raw(entity), entity) for entity in (POLICIES, CUSTOMERS))
 
 
@@ -53,6 +53,42 @@ def rule_hits_by_drop(cleansed: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
-def validation_rule_report(spark: SparkSession, raw_base: str) -> DataFrame:
+def validation_rule_report(spark: SparkSession, source: Source) -> DataFrame:
     """For every daily drop, how many policy rows were rejected and by which rules."""
-    return rule_hits_by_drop(Book(spark, raw_base).cleansed(POLICIES), POLICIES)
+    return rule_hits_by_drop(open_book(spark, source).cleansed(POLICIES), POLICIES)
+
+
+def repair_times(cleansed: DataFrame, entity: Entity) -> DataFrame:
+    """For each rule, its rejected rows and the days until a drop brought their key a valid row.
+
+    Rows are counted per key, drop and verdict first, so the calendar bounds a key's window.
+    """
+    day, rows, waited = F.col("day"), F.col("count"), F.col("waited")
+    verdicts = cleansed.groupBy(
+        entity.key,
+        F.unix_date("extract_date").alias("day"),
+        broken_rules(entity.rules).alias(ERRORS),
+    ).count()
+    newest_first = Window.partitionBy(entity.key).orderBy(day.desc())
+    later_drops = newest_first.rangeBetween(Window.unboundedPreceding, -1)
+    repaired_on = F.min(F.when(F.size(ERRORS) == 0, day)).over(later_drops)
+    repaired_rows = F.sum(F.when(waited.isNotNull(), rows).otherwise(0))
+    return (
+        verdicts.withColumn("waited", repaired_on - day)
+        .withColumn("rule", F.explode(ERRORS))
+        .groupBy("rule")
+        .agg(
+            F.sum(rows).alias("rejected_rows"),
+            repaired_rows.alias("repaired_rows"),
+            F.try_divide(F.sum(waited * rows), repaired_rows).alias("mean_days"),
+            F.max(waited).alias("max_days"),
+        )
+    )
+
+
+def quarantine_repair_times(spark: SparkSession, source: Source) -> DataFrame:
+    """By rule, how many quarantined policy rows the source made good by itself, and how soon.
+
+    A rule whose rows wait long or for ever is one that needs people to repair them.
+    """
+    return repair_times(open_book(spark, source).cleansed(POLICIES), POLICIES)

@@ -8,11 +8,10 @@ from coverbook.functions.money import as_total, to_cents, total
 from coverbook.operators.frames import constant_rows, union_all
 from coverbook.operators.latest import ranking
 from coverbook.operators.rules import is_valid
-from coverbook.plans.book import Book
+from coverbook.plans.book import Source, open_book
 from coverbook.plans.entities import CUSTOMERS, POLICIES
 from coverbook.plans.star import customer_ids
 from coverbook.schemas import INT, TEXT, key_of, schema_of
-from coverbook.sources.raw import read_raw_tables
 
 FATES = ("QUARANTINED", "SUPERSEDED", "NO_CUSTOMER", "LOADED")
 GRAND_TOTAL = DecimalType(20, 2)
@@ -29,13 +28,13 @@ FOREIGN_KEYS = (
 )
 
 
-def reconcile_raw_to_fact(spark: SparkSession, raw_base: str) -> DataFrame:
+def reconcile_raw_to_fact(spark: SparkSession, source: Source) -> DataFrame:
     """Account for every raw policy row and its premium under one of four fates.
 
     One aggregate gives each policy's totals and its kept row; the superseded rows are the
     difference. Premiums that exact money can't hold are counted instead of summed.
     """
-    book = Book(spark, raw_base)
+    book = open_book(spark, source)
     cleansed = book.cleansed(POLICIES)
     cents = to_cents(F.col("premium_amount"))
     # All rejected rows form the one group without a policy.
@@ -47,7 +46,8 @@ def reconcile_raw_to_fact(spark: SparkSession, raw_base: str) -> DataFrame:
         F.max(F.struct(*ranking(cleansed.columns, ["policy_id"]))).alias("kept"),
     )
     known = customer_ids(book.raw(CUSTOMERS)).withColumn("is_known", F.lit(True))
-    held = book.join_policies(policies.select("*", "kept.customer_id"), known, "customer_id", "left")
+    with_holder = policies.withColumn("customer_id", F.col("kept.customer_id"))
+    held = book.join_policies(with_holder, known, "customer_id", "left")
 
     def share(fate: Column, rows: Column, premium: Column, unusable: Column) -> Column:
         return F.struct(
@@ -80,9 +80,9 @@ def reconcile_raw_to_fact(spark: SparkSession, raw_base: str) -> DataFrame:
     return fates.join(totals, "fate", "left").fillna(0)
 
 
-def orphan_policies(spark: SparkSession, raw_base: str) -> DataFrame:
+def orphan_policies(spark: SparkSession, source: Source) -> DataFrame:
     """The current policies that miss the warehouse because their customer is null or unknown."""
-    book = Book(spark, raw_base)
+    book = open_book(spark, source)
     known = customer_ids(book.raw(CUSTOMERS))
     reason = F.when(F.col("customer_id").isNull(), "NULL_CUSTOMER").otherwise("UNKNOWN_CUSTOMER")
     return book.join_policies(book.policies, known, "customer_id", "anti").select(
@@ -90,12 +90,12 @@ def orphan_policies(spark: SparkSession, raw_base: str) -> DataFrame:
     )
 
 
-def referential_integrity(spark: SparkSession, raw_base: str) -> DataFrame:
+def referential_integrity(spark: SparkSession, source: Source) -> DataFrame:
     """For each foreign key between raw tables, the rows in which it is null or dangling.
 
     Child rows are counted per value first, so the join sees each value once however hot it is.
     """
-    tables = read_raw_tables(spark, raw_base)
+    tables = open_book(spark, source).raw_tables()
     parents = list(dict.fromkeys(parent for _, _, parent in FOREIGN_KEYS))
     used = union_all(
         tables[child].select(

@@ -8,8 +8,9 @@ from pyspark.sql.types import StructField
 
 from coverbook.functions.text import is_missing_token
 from coverbook.operators.frames import constant_rows, union_all
+from coverbook.operators.sketches import frequent_values
+from coverbook.plans.book import Source, open_book
 from coverbook.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, RAW_TABLES, TEXT, schema_of
-from coverbook.sources.raw import read_raw_tables
 
 # The columns in which a group contract shows as one very frequent value.
 GROUPING_COLUMNS = (
@@ -21,9 +22,6 @@ GROUPING_COLUMNS = (
 # Counters in a frequent-items sketch. Its counts are then off by under 0.1% of all rows.
 SKETCH_COUNTERS = 3_000
 
-# Sketches are first merged in this many lots, so that no task merges those of all others.
-SKETCH_MERGERS = 512
-
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact null, distinct, token and length figures for every column, in one scan per table.
@@ -33,14 +31,11 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     spark = next(iter(tables.values())).sparkSession
     columns = [(table, field) for table, rows in tables.items() for field in rows.schema]
-    cells = union_all(
-        rows.select(
-            F.inline(
-                F.array(*[_cell(no, field) for no, (of, field) in enumerate(columns) if of == table])
-            )
-        )
-        for table, rows in tables.items()
-    )
+
+    def cells_of(table: str) -> Column:
+        return F.array(*[_cell(no, field) for no, (of, field) in enumerate(columns) if of == table])
+
+    cells = union_all(rows.select(F.inline(cells_of(table))) for table, rows in tables.items())
     is_null = F.col("text").isNull() & F.col("whole").isNull() & F.col("real").isNull()
     figures = (
         cells.groupBy(*cells.columns)
@@ -68,39 +63,20 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def profile_raw_tables(
-    spark: SparkSession, raw_base: str, tables: Sequence[str] = RAW_TABLES
+    spark: SparkSession, source: Source, tables: Sequence[str] = RAW_TABLES
 ) -> DataFrame:
     """For every raw column: missing values, placeholders, variety and greatest length."""
-    return profile_columns(read_raw_tables(spark, raw_base, tables))
-
-
-def frequent_values(values: DataFrame, groups: Sequence[str], least_share: float) -> DataFrame:
-    """Within each group, every ``key_value`` with about ``least_share`` of the rows or more.
-
-    Only sketches of bounded size are shuffled, however many different values there are.
-    """
-    counters, sketch = F.lit(SKETCH_COUNTERS), F.col("sketch")
-    partial = values.groupBy(*groups, F.spark_partition_id() % SKETCH_MERGERS).agg(
-        F.call_function("approx_top_k_accumulate", F.col("key_value"), counters).alias("sketch"),
-        F.count("*").alias("rows"),
-    )
-    merged = partial.groupBy(*groups).agg(
-        F.call_function("approx_top_k_combine", sketch, counters).alias("sketch"),
-        F.sum("rows").alias("total_rows"),
-    )
-    top = F.inline(F.call_function("approx_top_k_estimate", sketch, counters))
-    counted = merged.select(*groups, top.alias("key_value", "approx_rows"), "total_rows")
-    return counted.where(F.col("approx_rows") >= F.col("total_rows") * least_share)
+    return profile_columns(open_book(spark, source).raw_tables(tables))
 
 
 def approx_heavy_keys(
-    spark: SparkSession, raw_base: str, least_share: float = 0.00375
+    spark: SparkSession, source: Source, least_share: float = 0.00375
 ) -> DataFrame:
     """The customers and policies that dominate the raw tables, such as group contracts.
 
     At the default share, every key with 0.5% of the rows is listed and none with under 0.25%.
     """
-    tables = read_raw_tables(spark, raw_base, [table for table, _ in GROUPING_COLUMNS])
+    tables = open_book(spark, source).raw_tables([table for table, _ in GROUPING_COLUMNS])
     values = union_all(
         tables[table].select(
             F.lit(table).alias("table_name"),
@@ -109,7 +85,8 @@ def approx_heavy_keys(
         )
         for table, column in GROUPING_COLUMNS
     )
-    return frequent_values(values.dropna(), ["table_name", "column_name"], least_share)
+    groups = ["table_name", "column_name"]
+    return frequent_values(values.dropna(), groups, least_share, SKETCH_COUNTERS)
 
 
 def _cell(column_no: int, field: StructField) -> Column:

@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverbook.operators.skew import lookup
-from coverbook.plans.book import Book
+from coverbook.plans.book import Book, Source, open_book
 from coverbook.plans.entities import POLICIES
 
 
-def conflicting_versions(spark: SparkSession, raw_base: str) -> DataFrame:
+def conflicting_versions(spark: SparkSession, source: Source) -> DataFrame:
     """Valid versions of a policy that share an update time but disagree.
 
     Copies that differ only in their drop are no conflict. Where ``is_newest`` is true, the
     warehouse shows one of the variants for no better reason than the tie rule.
     """
-    book = Book(spark, raw_base)
+    book = open_book(spark, source)
     content = book.valid(POLICIES).drop("extract_date")
     conflicts = (
         content.groupBy(*content.columns)
@@ -29,9 +29,9 @@ def conflicting_versions(spark: SparkSession, raw_base: str) -> DataFrame:
     )
 
 
-def stale_policies(spark: SparkSession, raw_base: str) -> DataFrame:
+def stale_policies(spark: SparkSession, source: Source) -> DataFrame:
     """Policies that are STALE or MISSING downstream because newer rows sit in quarantine."""
-    book = Book(spark, raw_base)
+    book = open_book(spark, source)
     rejected = POLICIES.rejected(book.cleansed(POLICIES)).dropna(subset="policy_id")
     times = _with_kept_timestamp(rejected.groupBy("policy_id", "update_timestamp").count(), book)
 

@@ -11,7 +11,7 @@ from coverbook.operators.allocation import Queue, allocate_in_order
 from coverbook.operators.history import join_as_of
 from coverbook.operators.ordered import OrderedGroups, running_sum
 from coverbook.periods import REPORT_DAY
-from coverbook.plans.book import Book
+from coverbook.plans.book import Book, Source, open_book
 from coverbook.plans.entities import PAYMENTS, POLICIES, SCHEDULES
 from coverbook.schemas import AMOUNT, TOTAL
 from coverbook.sources.scratch import publish
@@ -45,11 +45,12 @@ def settle(schedules: DataFrame, payments: DataFrame, report_day: date) -> DataF
     Payments are summed per installment and day first, so the calendar bounds the running total.
     """
     billed = schedules.where(is_billed(report_day)).drop("installment_no")
+    so_far = Window.partitionBy("schedule_id").orderBy("paid_on")
     receipts = (
         payments.where(is_received(report_day))
         .groupBy("schedule_id", utc_day(F.col("paid_at")).alias("paid_on"))
         .agg(F.sum("amount").alias("paid"))
-        .withColumn("paid", F.sum("paid").over(Window.partitionBy("schedule_id").orderBy("paid_on")))
+        .withColumn("paid", F.sum("paid").over(so_far))
     )
     paid_up_on = F.when(F.col("paid") >= F.col("amount_due"), F.col("paid_on"))
     installments = (
@@ -68,10 +69,10 @@ def settle(schedules: DataFrame, payments: DataFrame, report_day: date) -> DataF
 
 
 def installment_settlement(
-    spark: SparkSession, raw_base: str, report_day: date = REPORT_DAY
+    spark: SparkSession, source: Source, report_day: date = REPORT_DAY
 ) -> DataFrame:
     """Which installments are paid, late or still open, going by the installment a payment names."""
-    book = Book(spark, raw_base)
+    book = open_book(spark, source)
     return settle(book.schedules, book.payments, report_day)
 
 
@@ -83,9 +84,9 @@ def arrears(book: Book, report_day: date) -> DataFrame:
     return with_outstanding(billed.join(paid, "schedule_id", "left")).where("outstanding > 0")
 
 
-def arrears_aging(spark: SparkSession, raw_base: str, report_day: date = REPORT_DAY) -> DataFrame:
+def arrears_aging(spark: SparkSession, source: Source, report_day: date = REPORT_DAY) -> DataFrame:
     """Unpaid premium by days overdue and policy status, which is null for a policy not loaded."""
-    book = Book(spark, raw_base)
+    book = open_book(spark, source)
     overdue = F.datediff(F.lit(report_day), "due_date")
     bands = [F.when(overdue <= most_days, band) for band, most_days in OVERDUE_BANDS]
     debts = (
@@ -105,13 +106,13 @@ def arrears_aging(spark: SparkSession, raw_base: str, report_day: date = REPORT_
 
 
 def policy_ledger(
-    spark: SparkSession, raw_base: str, out_base: str | None = None, report_day: date = REPORT_DAY
+    spark: SparkSession, source: Source, out_base: str | None = None, report_day: date = REPORT_DAY
 ) -> DataFrame:
     """Each policy's account: premiums due, payments as negative amounts, and the running balance.
 
     Within a day, what falls due comes before what is paid.
     """
-    book = Book(spark, raw_base)
+    book = open_book(spark, source)
     dues = book.schedules.select("policy_id", F.lit("DUE"), "schedule_id", "due_date", "amount_due")
     payments = book.settled_payments.select(
         "policy_id", F.lit("PAYMENT"), "payment_id", utc_day(F.col("paid_at")), -F.col("amount")
@@ -131,25 +132,25 @@ def policy_ledger(
     return publish(ledger, "policy_ledger", out_base)
 
 
-def allocate_payments(spark: SparkSession, raw_base: str) -> DataFrame:
+def allocate_payments(spark: SparkSession, source: Source) -> DataFrame:
     """Apply each policy's payments to its oldest open installments, whichever they name.
 
     What is left of a payment when nothing is open gets a row without an installment.
     """
-    book = Book(spark, raw_base)
-    payments = book.settled_payments.where("amount > 0").withColumn("turn", F.unix_seconds("paid_at"))
-    dues = book.schedules.where("amount_due > 0").withColumn("turn", F.unix_date("due_date"))
+    book = open_book(spark, source)
+    payments = book.settled_payments.where(F.col("amount") > 0)
+    dues = book.schedules.where(F.col("amount_due") > 0)
     return allocate_in_order(
-        Queue(payments, id="payment_id", order="turn", amount="amount"),
-        Queue(dues, id="schedule_id", order="turn", amount="amount_due"),
+        Queue(payments, id="payment_id", order=F.unix_seconds("paid_at"), amount="amount"),
+        Queue(dues, id="schedule_id", order=F.unix_date("due_date"), amount="amount_due"),
         book.hot_keys("policy_id", SCHEDULES, PAYMENTS),
     )
 
 
-def payments_with_policy_state(spark: SparkSession, raw_base: str) -> DataFrame:
+def payments_with_policy_state(spark: SparkSession, source: Source) -> DataFrame:
     """Each payment with its policy's state at that moment, showing money taken on dead policies."""
-    book = Book(spark, raw_base)
-    payments = book.payments.select("payment_id", "policy_id", "paid_at", "amount", "payment_status")
+    book = open_book(spark, source)
+    payments = book.payments.drop("schedule_id", "payment_method")
     return join_as_of(
         payments,
         book.policy_history.drop("customer_id"),
@@ -160,7 +161,7 @@ def payments_with_policy_state(spark: SparkSession, raw_base: str) -> DataFrame:
 
 
 def monthly_collections(
-    spark: SparkSession, raw_base: str, out_base: str | None = None
+    spark: SparkSession, source: Source, out_base: str | None = None
 ) -> DataFrame:
     """Attempts, outcomes and money collected by month and payment method, with the year to date.
 
@@ -169,7 +170,7 @@ def monthly_collections(
     status = F.col("payment_status")
     month = F.trunc(utc_day(F.col("paid_at")), "month").alias("month_start")
     months = (
-        Book(spark, raw_base)
+        open_book(spark, source)
         .payments.groupBy(month, "payment_method")
         .agg(
             F.count("*").alias("attempts"),

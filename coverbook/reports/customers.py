@@ -10,17 +10,17 @@ from coverbook.functions.times import completed_years
 from coverbook.operators.frames import join_null_safe
 from coverbook.operators.intervals import merge_day_ranges
 from coverbook.periods import REPORT_DAY
-from coverbook.plans.book import Book, has_status
+from coverbook.plans.book import Book, Source, has_status, open_book
 from coverbook.sources.scratch import publish
 
 REGION = ("country", "state_province")
 
 
 def customer_demographics(
-    spark: SparkSession, raw_base: str, report_day: date = REPORT_DAY
+    spark: SparkSession, source: Source, report_day: date = REPORT_DAY
 ) -> DataFrame:
     """Customers, active holders and active premium by region, gender and ten-year age band."""
-    book = Book(spark, raw_base)
+    book = open_book(spark, source)
     age = completed_years(F.col("date_of_birth"), report_day)
     return (
         book.customers.join(_active_holdings(book), "customer_id", "left")
@@ -34,12 +34,12 @@ def customer_demographics(
     )
 
 
-def top_customers(spark: SparkSession, raw_base: str, places: int = 10) -> DataFrame:
+def top_customers(spark: SparkSession, source: Source, places: int = 10) -> DataFrame:
     """Each region's largest customers by active premium, with their share of the region.
 
     Spark applies the limit on places before the shuffle too, so no task sorts a whole region.
     """
-    book = Book(spark, raw_base)
+    book = open_book(spark, source)
     holders = _active_holdings(book).where(F.col("active_premium") > 0)
     located = holders.join(book.customers.select("customer_id", *REGION), "customer_id")
     regions = located.groupBy(*REGION).agg(F.sum("active_premium").alias("region_premium"))
@@ -52,13 +52,15 @@ def top_customers(spark: SparkSession, raw_base: str, places: int = 10) -> DataF
     )
 
 
-def customer_overview(spark: SparkSession, raw_base: str, out_base: str | None = None) -> DataFrame:
+def customer_overview(
+    spark: SparkSession, source: Source, out_base: str | None = None
+) -> DataFrame:
     """One row per customer with holdings, payments to date and the number of policy changes.
 
     Payments and changes are summed per policy, and policies per customer, before each join.
     So nothing counts twice and every join is one to one.
     """
-    book = Book(spark, raw_base)
+    book = open_book(spark, source)
     paid = book.settled_payments.groupBy("policy_id").agg(
         F.sum("amount").alias("paid"), F.max("paid_at").alias("paid_at")
     )
@@ -84,9 +86,9 @@ def customer_overview(spark: SparkSession, raw_base: str, out_base: str | None =
     return publish(overview, "customer_overview", out_base)
 
 
-def cover_spells(spark: SparkSession, raw_base: str) -> DataFrame:
+def cover_spells(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer's unbroken spells of cover, with the uncovered days before each."""
-    terms = Book(spark, raw_base).fact.where(has_status("ACTIVE", "EXPIRED"))
+    terms = open_book(spark, source).fact.where(has_status("ACTIVE", "EXPIRED"))
     dated = terms.dropna(subset=["effective_date", "end_date"])
     spells = merge_day_ranges(dated, "customer_id", "effective_date", "end_date")
     return spells.withColumnRenamed("ranges", "policies")

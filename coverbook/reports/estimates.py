@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverbook.plans.book import Book
+from coverbook.plans.book import Source, open_book
 from coverbook.sources.scratch import publish
 
 # 2^14 HyperLogLog registers: at most 16 KB per sketch and a standard error of 0.8%.
@@ -43,20 +43,20 @@ def customers_by_period(sketches: DataFrame) -> DataFrame:
 
 
 def approx_distinct_customers(
-    spark: SparkSession, raw_base: str, out_base: str | None = None
+    spark: SparkSession, source: Source, out_base: str | None = None
 ) -> DataFrame:
-    """Store the monthly sketches, and estimate distinct customers by status from the stored copy."""
-    sketches = monthly_customer_sketches(Book(spark, raw_base).fact)
+    """Store monthly sketches, and estimate distinct customers by status from the stored copy."""
+    sketches = monthly_customer_sketches(open_book(spark, source).fact)
     return customers_by_period(publish(sketches, "monthly_customer_sketches", out_base))
 
 
 def approx_premium_quantiles(
-    spark: SparkSession, raw_base: str, percentiles: Sequence[int] = PERCENTILES
+    spark: SparkSession, source: Source, percentiles: Sequence[int] = PERCENTILES
 ) -> DataFrame:
     """Percentiles of the premium by product line and status. Each is a premium that occurs."""
     fractions = [percentile / 100 for percentile in percentiles]
     groups = (
-        Book(spark, raw_base)
+        open_book(spark, source)
         .fact_by_product.dropna(subset="premium_amount")
         .groupBy("product_line", "policy_status")
         .agg(

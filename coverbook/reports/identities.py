@@ -10,7 +10,7 @@ from coverbook.functions.text import has_text
 from coverbook.operators.graph import connected_components
 from coverbook.operators.similarity import close_pairs
 from coverbook.operators.skew import lookup
-from coverbook.plans.book import Book
+from coverbook.plans.book import Source, open_book
 from coverbook.sources.scratch import materialize, publish
 
 PERSONAL_DETAILS = ("full_name", "date_of_birth", "postal_code")
@@ -24,14 +24,16 @@ def group_into_people(customers: DataFrame) -> DataFrame:
     """
     email = F.when(F.col("email").contains("@"), F.to_json(F.struct("email")))
     personal = F.when(_has_personal_details(), F.to_json(F.struct(*PERSONAL_DETAILS)))
-    everyone = materialize(customers.select("customer_id", F.array(email, personal).alias("details")))
+    clues = F.array(email, personal).alias("details")
+    everyone = materialize(customers.select("customer_id", clues))
     details = everyone.select("customer_id", F.explode("details").alias("detail")).dropna()
     shared = (
         details.groupBy("detail")
         .agg(F.min("customer_id").alias("lowest"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
-    links = lookup(details, shared, "detail", spread_by="customer_id").select("customer_id", "lowest")
+    sharers = lookup(details, shared, "detail", spread_by="customer_id")
+    links = sharers.select("customer_id", "lowest")
 
     members = materialize(connected_components(links).toDF("customer_id", "component"))
     people = members.groupBy("component").agg(
@@ -46,22 +48,22 @@ def group_into_people(customers: DataFrame) -> DataFrame:
 
 
 def resolve_customer_identities(
-    spark: SparkSession, raw_base: str, out_base: str | None = None
+    spark: SparkSession, source: Source, out_base: str | None = None
 ) -> DataFrame:
     """The person behind each customer id, for a single view of the customer.
 
     Two ids are linked by the same email, or by the same name, birth date and postal code.
     """
-    people = group_into_people(Book(spark, raw_base).customers)
+    people = group_into_people(open_book(spark, source).customers)
     return publish(people, "customer_identities", out_base)
 
 
-def similar_customers(spark: SparkSession, raw_base: str) -> DataFrame:
-    """Pairs of customers with one birth date and postal code whose names are two edits apart or less.
+def similar_customers(spark: SparkSession, source: Source) -> DataFrame:
+    """Pairs of customers with one birth date and postal code, and names within two edits.
 
     They are probably one person with a misspelt name, and are listed for someone to look at.
     """
-    customers = Book(spark, raw_base).customers.where(_has_personal_details())
+    customers = open_book(spark, source).customers.where(_has_personal_details())
     named = customers.withColumn("name", F.lower("full_name"))
     pairs = close_pairs(named, "customer_id", "name", block=["date_of_birth", "postal_code"])
     return pairs.toDF("customer_id_a", "customer_id_b", "name_distance")

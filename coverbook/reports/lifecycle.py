@@ -5,24 +5,28 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coverbook.functions.money import total
+from coverbook.functions.money import as_total, total
+from coverbook.functions.text import recode
 from coverbook.functions.times import SECONDS_PER_DAY, utc_day
 from coverbook.operators.history import IS_CHANGE, VALID_FROM, mark_changes
 from coverbook.operators.ordered import OrderedGroups, previous, running_sum
 from coverbook.operators.skew import lookup
 from coverbook.periods import REPORT_DAY, midnight
-from coverbook.plans.book import Book, has_status
+from coverbook.plans.book import Book, Source, has_status, open_book
 from coverbook.plans.entities import ENDORSEMENTS
 
 SURVIVAL_PERIOD_DAYS = 30
 
+# The ways in which a policy leaves the book in force, each with the status that it leads to.
+EXITS = {"LAPSE": ("LAPSED",), "CANCELLATION": ("CANCELLED",), "EXPIRY": ("EXPIRED",)}
 
-def status_transitions(spark: SparkSession, raw_base: str) -> DataFrame:
+
+def status_transitions(spark: SparkSession, source: Source) -> DataFrame:
     """Moves between statuses by month, and the mean days spent in the status that was left.
 
     A policy's first version is a move from no status.
     """
-    book = Book(spark, raw_base)
+    book = open_book(spark, source)
     second = F.unix_seconds(VALID_FROM)
     statuses = book.policy_versions.select("policy_id", VALID_FROM, "policy_status")
     moves = (
@@ -41,13 +45,47 @@ def status_transitions(spark: SparkSession, raw_base: str) -> DataFrame:
     )
 
 
-def lapse_survival(spark: SparkSession, raw_base: str, cutoff: date = REPORT_DAY) -> DataFrame:
+def in_force_movements(spark: SparkSession, source: Source) -> DataFrame:
+    """Why the active book grew or shrank: signed policies and premium by month and movement.
+
+    Added up through any month, they give the ACTIVE policies and premium at that month's end.
+    """
+    book = open_book(spark, source)
+    steps = (
+        OrderedGroups.of(book.policy_versions, book.hot_policies, [VALID_FROM])
+        .scan(before=previous(F.struct("policy_status", "premium_amount")))
+        .rows()
+    )
+    status_before = F.col("before.policy_status")
+    is_active, was_active = has_status("ACTIVE"), status_before.eqNullSafe("ACTIVE")
+    movement = (
+        F.when(is_active & was_active, "PREMIUM_CHANGE")
+        .when(is_active & (status_before == "LAPSED"), "REINSTATEMENT")
+        .when(is_active, "ACTIVATION")
+        .otherwise(recode(F.col("policy_status"), EXITS, "OTHER_EXIT"))
+    )
+    policies = is_active.cast("int") - was_active.cast("int")
+    gained = as_total(F.when(is_active, F.col("premium_amount")))
+    lost = as_total(F.when(was_active, F.col("before.premium_amount")))
+    month = F.trunc(utc_day(F.col(VALID_FROM)), "month")
+    return (
+        steps.where((policies != 0) | (gained != lost))
+        .groupBy(month.alias("month_start"), movement.alias("movement"))
+        .agg(
+            F.count("*").alias("events"),
+            F.sum(policies).alias("policies"),
+            total(gained - lost).alias("premium"),
+        )
+    )
+
+
+def lapse_survival(spark: SparkSession, source: Source, cutoff: date = REPORT_DAY) -> DataFrame:
     """Kaplan-Meier curves: the share of each year's policies not yet lapsed after each period.
 
     A policy enters when it first becomes ACTIVE. It is censored if it expires or is cancelled
     before a lapse, or is still in force when the cutoff day begins.
     """
-    lives = _first_active_spells(Book(spark, raw_base), cutoff)
+    lives = _first_active_spells(open_book(spark, source), cutoff)
     seconds = F.unix_seconds("left") - F.unix_seconds("entered")
     periods = lives.groupBy(
         F.year(utc_day(F.col("entered"))).alias("entry_year"),
@@ -62,12 +100,12 @@ def lapse_survival(spark: SparkSession, raw_base: str, cutoff: date = REPORT_DAY
     )
 
 
-def endorsement_activity(spark: SparkSession, raw_base: str) -> DataFrame:
+def endorsement_activity(spark: SparkSession, source: Source) -> DataFrame:
     """Policy changes and their effect on premium by month and type.
 
     Also counts those for unknown policies and those dated outside their policy's term.
     """
-    book = Book(spark, raw_base)
+    book = open_book(spark, source)
     terms = book.policies.select("policy_id", F.struct("effective_date", "end_date").alias("term"))
     changes = lookup(
         book.endorsements,

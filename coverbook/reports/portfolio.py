@@ -9,14 +9,20 @@ from coverbook.functions.money import as_total, to_cents, total
 from coverbook.functions.times import months_since, parse_day
 from coverbook.operators.intervals import hold_until_next, split_by_month
 from coverbook.operators.latest import latest_by_key
-from coverbook.periods import FIRST_REPORT_MONTH, LAST_REPORT_MONTH, LIFELONG_END, month_start
-from coverbook.plans.book import Book, has_status
+from coverbook.periods import (
+    FIRST_REPORT_MONTH,
+    LAST_REPORT_MONTH,
+    LIFELONG_END,
+    REPORT_DAY,
+    month_start,
+)
+from coverbook.plans.book import Source, has_status, open_book
 from coverbook.plans.entities import POLICIES
 from coverbook.sources.scratch import publish
 
 
 def quarterly_enrollment_report(
-    spark: SparkSession, raw_base: str, out_base: str | None = None
+    spark: SparkSession, source: Source, out_base: str | None = None
 ) -> DataFrame:
     """Policies, customers and premium by the quarter when cover began, product line and status.
 
@@ -25,7 +31,7 @@ def quarterly_enrollment_report(
     """
     cell = ["quarter_start", "product_line", "policy_status"]
     holdings = (
-        Book(spark, raw_base)
+        open_book(spark, source)
         .fact_by_product.withColumn("quarter_start", F.trunc("effective_date", "quarter"))
         .groupBy("customer_id", *cell)
         .agg(F.count("*").alias("policies"), F.sum("premium_amount").alias("premium"))
@@ -40,13 +46,13 @@ def quarterly_enrollment_report(
     return publish(report, "quarterly_enrollment_report", out_base)
 
 
-def portfolio_cube(spark: SparkSession, raw_base: str, out_base: str | None = None) -> DataFrame:
+def portfolio_cube(spark: SparkSession, source: Source, out_base: str | None = None) -> DataFrame:
     """Policies, customers and premium by product line, country and status, with all subtotals.
 
     ``total_level`` tells a subtotal from a real null: it adds 4 if product lines are summed
     over, 2 for countries and 1 for statuses.
     """
-    book = Book(spark, raw_base)
+    book = open_book(spark, source)
     holdings = book.fact_by_product.groupBy("customer_id", "product_line", "policy_status").agg(
         F.count("*").alias("policies"), F.sum("premium_amount").alias("premium")
     )
@@ -67,7 +73,7 @@ def portfolio_cube(spark: SparkSession, raw_base: str, out_base: str | None = No
 
 def earned_premium(
     spark: SparkSession,
-    raw_base: str,
+    source: Source,
     first_month: date = FIRST_REPORT_MONTH,
     last_month: date = LAST_REPORT_MONTH,
 ) -> DataFrame:
@@ -76,9 +82,9 @@ def earned_premium(
     A policy earns an equal share of its premium on each day of its term. Lifelong cover has no
     term to spread it over and is left out. Policies with equal terms are spread together.
     """
+    fact = open_book(spark, source).fact_by_product
     terms = (
-        Book(spark, raw_base)
-        .fact_by_product.where(has_status("ACTIVE", "EXPIRED") & (F.col("end_date") != LIFELONG_END))
+        fact.where(has_status("ACTIVE", "EXPIRED") & (F.col("end_date") != LIFELONG_END))
         .dropna(subset=["premium_amount", "effective_date"])
         .groupBy("product_line", "effective_date", "end_date")
         .agg(F.count("*").alias("policies"), F.sum("premium_amount").alias("premium"))
@@ -94,9 +100,33 @@ def earned_premium(
     )
 
 
+def unearned_premium_reserve(
+    spark: SparkSession, source: Source, report_day: date = REPORT_DAY
+) -> DataFrame:
+    """By product line, the premium of active policies that pays for days after the report day.
+
+    Each policy's share is rounded to cents, as it would be refunded. Lifelong cover is left out.
+    """
+    fact = open_book(spark, source).fact_by_product
+    end = F.col("end_date")
+    running = fact.where(has_status("ACTIVE") & (end > report_day) & (end < LIFELONG_END))
+    term_days = F.datediff(end, "effective_date") + 1
+    days_left = F.least(F.datediff(end, F.lit(report_day)), term_days)
+    unearned = F.round(F.col("premium_amount") * days_left / term_days, 2)
+    return (
+        running.dropna(subset=["premium_amount", "effective_date"])
+        .groupBy("product_line")
+        .agg(
+            F.count("*").alias("policies"),
+            total("premium_amount").alias("written_premium"),
+            total(unearned).alias("unearned_premium"),
+        )
+    )
+
+
 def month_end_book(
     spark: SparkSession,
-    raw_base: str,
+    source: Source,
     first_month: date = FIRST_REPORT_MONTH,
     last_month: date = LAST_REPORT_MONTH,
 ) -> DataFrame:
@@ -107,7 +137,7 @@ def month_end_book(
     """
     origin = month_start(first_month)
     final = months_since(F.lit(last_month), origin)
-    movements = _monthly_movements(Book(spark, raw_base).valid(POLICIES), origin, last_month)
+    movements = _monthly_movements(open_book(spark, source).valid(POLICIES), origin, last_month)
 
     holder = ["policy_status", "customer_id"]
     by_holder = movements.groupBy(*holder, "month").agg(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coverbook.functions.money import as_total, total
 from coverbook.operators.graph import trace_origins
 from coverbook.periods import REPORT_DAY
-from coverbook.plans.book import Book, has_status
+from coverbook.plans.book import Book, Source, has_status, open_book
 from coverbook.plans.entities import POLICIES
 from coverbook.reports.billing import arrears
 
@@ -20,9 +20,9 @@ def with_renewed(policies: DataFrame, book: Book) -> DataFrame:
     return policies.join(marked, "policy_id", "left").fillna(False, "is_renewed")
 
 
-def renewal_retention(spark: SparkSession, raw_base: str) -> DataFrame:
+def renewal_retention(spark: SparkSession, source: Source) -> DataFrame:
     """The share of expired policies that were renewed, and the premium lost with the others."""
-    book = Book(spark, raw_base)
+    book = open_book(spark, source)
     expired = book.fact_by_product.where(has_status("EXPIRED")).dropna(subset="end_date")
     is_renewed = F.col("is_renewed")
     return (
@@ -38,10 +38,10 @@ def renewal_retention(spark: SparkSession, raw_base: str) -> DataFrame:
 
 
 def renewals_due(
-    spark: SparkSession, raw_base: str, report_day: date = REPORT_DAY, days_ahead: int = 60
+    spark: SparkSession, source: Source, report_day: date = REPORT_DAY, days_ahead: int = 60
 ) -> DataFrame:
     """Active policies that end soon and have no renewal yet, with contact details and arrears."""
-    book = Book(spark, raw_base)
+    book = open_book(spark, source)
     active = book.priced_policies.where(has_status("ACTIVE"))
     ending = active.withColumn("days_left", F.datediff("end_date", F.lit(report_day)))
     open_cases = with_renewed(ending.where(F.col("days_left").between(0, days_ahead)), book)
@@ -60,13 +60,13 @@ def renewals_due(
     )
 
 
-def renewal_chains(spark: SparkSession, raw_base: str) -> DataFrame:
+def renewal_chains(spark: SparkSession, source: Source) -> DataFrame:
     """Each policy's original, and the number of renewals since; neither if they form a loop.
 
     Where several renewals name a predecessor for one policy, the lowest endorsement id counts.
     A chain may pass through policies that the raw table lacks.
     """
-    book = Book(spark, raw_base)
+    book = open_book(spark, source)
     links = book.renewals.groupBy("policy_id").agg(F.min_by("prior_policy_id", "endorsement_id"))
     walk = F.struct("origin", "steps").alias("walk")
     walks = trace_origins(links).select(F.col("node").alias("policy_id"), walk)

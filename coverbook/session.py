@@ -35,7 +35,9 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 
     All actions end before this returns; if any failed, the first failure is raised.
     """
-    in_session = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(in_session(action)) for action in actions]
+    if len(actions) < 2:
+        return [action() for action in actions]
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        # Each thread needs its own copy of the caller's job group and other local properties.
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -50,18 +50,26 @@ class ExternalTable:
         self._verified = False
 
     def create(self) -> None:
-        """Create the table if it is absent; if it exists, it must be the one defined here."""
+        """Create the table if it is absent; if it exists, it must be the one defined here.
+
+        A new table takes in the partitions that are stored already. So a run can go on where
+        another stopped even with Spark's built-in catalog, which ends with its application.
+        """
         if self._verified:
             return
         if self.spark.catalog.tableExists(self.name):
             self._verify_existing()
         else:
             create_database(self.spark, self._database, self._base)
-            Location(self.spark, self.path).make_folder()
+            folder = Location(self.spark, self.path)
+            folder.make_folder()
             self.spark.sql(self._create_statement())
+            if self.definition.partition_column and folder.names():
+                self.discover_partitions()
         self._verified = True
 
     def read(self) -> DataFrame:
+        self.create()
         return self.spark.table(self.name)
 
     def replace(self, rows: DataFrame) -> int:
@@ -115,7 +123,7 @@ class ExternalTable:
         )
 
     def _verify_existing(self) -> None:
-        require_layout(self.read().schema, self.definition.schema, self.name)
+        require_layout(self.spark.table(self.name).schema, self.definition.schema, self.name)
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
         location = [row.data_type for row in described if row.col_name == "Location"][-1]
         if Location(self.spark, location).qualified() != self.path:

@@ -12,7 +12,8 @@ from coverbook.sources.files import Location
 from coverbook.sources.folders import read_folder
 
 FOLDER_FORMAT = "yyyy/MM/dd"
-_FOLDER_GLOB = "[0-9][0-9][0-9][0-9]/[01][0-9]/[0-3][0-9]"
+YEAR_FOLDERS = "[0-9][0-9][0-9][0-9]"
+_DAY_FOLDERS = f"{YEAR_FOLDERS}/[01][0-9]/[0-3][0-9]"
 _FOLDER_OF_FILE = r"/(\d{4}/\d\d/\d\d)/[^/]+$"
 
 
@@ -32,7 +33,7 @@ class DropFolders:
 
     def days(self) -> list[date]:
         """The days that have a folder, in order."""
-        folders = Location(self.spark, self.base).folders(_FOLDER_GLOB)
+        folders = Location(self.spark, self.base).folders(_DAY_FOLDERS)
         return sorted(date(*map(int, folder.split("/")[-3:])) for folder in folders)
 
     def read(self, day: date) -> DataFrame:
@@ -43,6 +44,6 @@ class DropFolders:
         if not Location(self.spark, self.base).exists():
             rows = no_rows(self.spark, self.schema)
             return rows.withColumn("drop_date", F.lit(None).cast("date"))
-        files = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        rows = read_folder(self.spark, self.base, self.schema, nested=True)
         folder = F.regexp_extract("_metadata.file_path", _FOLDER_OF_FILE, 1)
-        return files.parquet(self.base).withColumn("drop_date", F.try_to_date(folder, FOLDER_FORMAT))
+        return rows.withColumn("drop_date", F.try_to_date(folder, FOLDER_FORMAT))

@@ -20,6 +20,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
     def qualified(self) -> str:
         """The absolute path with its scheme."""
         return self._system.makeQualified(self._path).toString()

@@ -1,6 +1,6 @@
 """Parquet folders, the form in which jobs hand rows to each other."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -8,25 +8,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coverbook.schemas import require_columns
-from coverbook.sources.files import Location
+from coverbook.sources.files import Location, Records
 
 V = TypeVar("V")
 
 
-def read_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a folder whose layout is known, without opening any file to learn it."""
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+def read_folder(
+    spark: SparkSession, path: str, schema: StructType, nested: bool = False
+) -> DataFrame:
+    """Read a folder whose layout is known, without opening any file to learn it.
+
+    With ``nested``, files count at any depth and the names of subfolders carry no values.
+    """
+    reader = spark.read.schema(schema)
+    return reader.parquet(path, recursiveFileLookup=nested).select(*schema.names)
 
 
-def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_checked(
+    spark: SparkSession, path: str, schema: StructType, nested: bool = False
+) -> DataFrame:
     """Read a folder that someone else wrote, failing on a missing folder, column or type.
 
     A declared schema alone would read a missing column as nulls.
     """
     if not Location(spark, path).exists():
         raise FileNotFoundError(f"{path} is missing")
-    require_columns(spark.read.parquet(path).schema, schema, path)
-    return read_folder(spark, path, schema)
+    require_columns(spark.read.parquet(path, recursiveFileLookup=nested).schema, schema, path)
+    return read_folder(spark, path, schema, nested)
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -35,6 +43,25 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return read_folder(rows.sparkSession, path, rows.schema)
 
 
+def store_once(
+    spark: SparkSession, base: str, name: str, derive: Callable[[], DataFrame]
+) -> DataFrame:
+    """Read a table under ``base``, deriving and storing it first unless some job has done so.
+
+    A copy counts once it is recorded, so a half-written one is never read, and of two jobs that
+    write at the same time both go on with the copy that was recorded first.
+    """
+    finished = Records(spark, f"{base}/_tables")
+    if name not in finished.names():
+        copy = Location(spark, base).new_folder(name)
+        derive().write.parquet(copy.path, mode="overwrite")
+        try:
+            finished.add(name, {"folder": copy.name})
+        except FileExistsError:
+            copy.remove()
+    return spark.read.parquet(f"{base}/{finished.read(name)['folder']}")
+
+
 def replace_folder(rows: DataFrame, path: str, counting: Column | None = None) -> int:
     """Replace a folder's content; count the rows written, or those that meet ``counting``."""
     written = Observation()

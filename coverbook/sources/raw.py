@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coverbook.schemas import RAW_SCHEMAS, RAW_TABLES
 from coverbook.session import side_by_side
+from coverbook.sources.drops import YEAR_FOLDERS
 from coverbook.sources.files import Location
 from coverbook.sources.folders import read_checked
 
@@ -20,8 +21,13 @@ def raw_path(spark: SparkSession, raw_base: str, table: str) -> str:
 
 
 def read_raw(spark: SparkSession, raw_base: str, table: str) -> DataFrame:
-    """One raw table, checked against its schema."""
-    return read_checked(spark, raw_path(spark, raw_base, table), RAW_SCHEMAS[table])
+    """One raw table, checked against its schema.
+
+    Its files may lie in one folder, in ``column=value`` partitions or in ``yyyy/MM/dd`` drops.
+    """
+    path = raw_path(spark, raw_base, table)
+    in_drops = bool(Location(spark, path).folders(YEAR_FOLDERS))
+    return read_checked(spark, path, RAW_SCHEMAS[table], nested=in_drops)
 
 
 def read_raw_tables(

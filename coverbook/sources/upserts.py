@@ -58,10 +58,12 @@ class UpsertTable:
     def signed_rows(self, among: DataFrame | None = None) -> DataFrame:
         """All added and withdrawn rows. A sum weighted by sign equals one over the current rows.
 
-        With ``among``, only rows that match it on its columns, which needn't be keys.
+        With ``among``, only rows that match it on its key columns.
         """
         rows = self._read_folders(self._folders())
-        return rows if among is None else join_null_safe(rows, among, among.columns, "semi")
+        if among is None:
+            return rows
+        return join_null_safe(rows, among.distinct(), among.columns, "semi")
 
     def changes(self, batch: int) -> DataFrame:
         """The signed rows of one applied batch."""

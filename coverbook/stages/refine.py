@@ -15,7 +15,7 @@ from coverbook.stages.validate import quarantine_path
 log = logging.getLogger(__name__)
 
 
-def refine(book: Book, entity: Entity, out_base: str) -> DataFrame:
+def refine_entity(book: Book, entity: Entity, out_base: str) -> DataFrame:
     """Replace an entity's current and quarantine folders and return its current rows."""
     trusted = book.current(entity).drop(*VERSION_ORDER)
     rejected = entity.rejected(book.cleansed(entity))
@@ -33,16 +33,16 @@ def refine(book: Book, entity: Entity, out_base: str) -> DataFrame:
 
 def refine_payments(spark: SparkSession, raw_base: str, out_base: str | None = None) -> DataFrame:
     """One trusted row per payment attempt, under its latest status, in exact money."""
-    return refine(Book(spark, raw_base), PAYMENTS, output_folder(spark, out_base))
+    return refine_entity(Book(spark, raw_base), PAYMENTS, output_folder(spark, out_base))
 
 
 def refine_schedules(spark: SparkSession, raw_base: str, out_base: str | None = None) -> DataFrame:
     """One trusted row per premium installment, with its latest due date and amount."""
-    return refine(Book(spark, raw_base), SCHEDULES, output_folder(spark, out_base))
+    return refine_entity(Book(spark, raw_base), SCHEDULES, output_folder(spark, out_base))
 
 
 def refine_endorsements(
     spark: SparkSession, raw_base: str, out_base: str | None = None
 ) -> DataFrame:
     """One trusted row per policy change, with its corrected effect on the premium."""
-    return refine(Book(spark, raw_base), ENDORSEMENTS, output_folder(spark, out_base))
+    return refine_entity(Book(spark, raw_base), ENDORSEMENTS, output_folder(spark, out_base))

@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from coverbook.operators.rules import ERRORS, Rule, rejected_rows, valid_rows
-from coverbook.plans.book import Book
+from coverbook.plans.book import Book, Source, open_book
 from coverbook.plans.entities import CUSTOMERS, ENTITIES, POLICIES, Entity
 from coverbook.session import side_by_side
 from coverbook.sources.folders import read_checked, read_folder, replace_folder
@@ -115,7 +114,7 @@ def quarantine_customers(
 
 def quarantine_policies_strict(
     spark: SparkSession,
-    raw_base: str,
+    source: Source,
     out_base: str | None = None,
     rules: Sequence[Rule] = STRICT_POLICY_RULES,
 ) -> DataFrame:
@@ -125,7 +124,7 @@ def quarantine_policies_strict(
     can be repaired.
     """
     base = output_folder(spark, out_base)
-    both = POLICIES.cleanse_keeping_raw(Book(spark, raw_base).raw(POLICIES))
+    both = POLICIES.cleanse_keeping_raw(open_book(spark, source).raw(POLICIES))
     return store_verdicts(
         valid_rows(both, rules).drop("raw"),
         rejected_rows(both, rules).select("raw.*", ERRORS),

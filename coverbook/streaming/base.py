@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from coverbook.operators.frames import cached
 from coverbook.plans.entities import Entity
 from coverbook.session import side_by_side
 from coverbook.sources.folders import replace_folder
@@ -78,8 +79,5 @@ class StreamingJob(ABC):
         log.info("%s, batch %d: %d rows quarantined", entity.name, batch, rejected)
 
     def _apply_cached(self, rows: DataFrame, batch: int) -> None:
-        rows.persist()
-        try:
+        with cached(rows):
             self.apply(rows, batch)
-        finally:
-            rows.unpersist()

@@ -104,10 +104,12 @@ class OpenInstallments(StreamingJob):
 
     def _still_open(self, installments: DataFrame) -> DataFrame:
         paid = (
-            self.payments.signed_rows(among=installments)
+            self.payments.signed_rows()
             .where(is_received(self.report_day))
             .groupBy("schedule_id")
             .agg(F.sum(F.col("amount") * F.col(SIGN)).alias("amount_paid"))
+            # Spark moves this join ahead of the aggregate if it can broadcast the batch's keys.
+            .join(installments.distinct(), "schedule_id", "semi")
         )
         billed = self.schedules.read(among=installments).where(is_billed(self.report_day))
         return with_outstanding(billed.join(paid, "schedule_id", "left")).where("outstanding > 0")

@@ -47,7 +47,7 @@ class PolicyValidation(StreamingJob):
 
 
 class CurrentPolicies(StreamingJob):
-    """Keeps the latest valid row of every policy. An old version that comes late changes nothing."""
+    """Keeps the latest valid row of every policy. A late old version changes nothing."""
 
     @cached_property
     def policies(self) -> UpsertTable:
@@ -70,9 +70,9 @@ class StatusSummary(CurrentPolicies):
     by default ``raw_base``. That table must stay as it is while the summary is maintained.
     """
 
-    TOTALS = schema_of(
-        policy_status=TEXT, policies=BIGINT, priced=BIGINT, premium=TOTAL, customers=BIGINT
-    )
+    MEASURES = {"policies": BIGINT, "priced": BIGINT, "premium": TOTAL}
+    HOLDINGS = schema_of(policy_status=TEXT, customer_id=BIGINT, **MEASURES)
+    TOTALS = schema_of(policy_status=TEXT, **MEASURES, customers=BIGINT)
 
     def __init__(
         self,
@@ -85,11 +85,15 @@ class StatusSummary(CurrentPolicies):
         super().__init__(spark, raw_base, out_base, files_per_batch)
         customers = read_raw(spark, customers_base or raw_base, CUSTOMERS.raw_table)
         self.known_customers = customer_ids(customers)
+        self.holdings = UpsertTable(
+            spark, f"{out_base}/holdings", self.HOLDINGS, ["policy_status", "customer_id"]
+        )
         self.totals = UpsertTable(spark, f"{out_base}/summary", self.TOTALS, ["policy_status"])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         super().apply(rows, batch)
-        self.totals.add_to_totals(batch, self._movements(batch), count="policies")
+        self.holdings.add_to_totals(batch, self._policy_movements(batch), count="policies")
+        self.totals.add_to_totals(batch, self._holder_movements(batch), count="policies")
 
     def result(self) -> DataFrame:
         priced, premium = F.col("priced"), F.col("premium")
@@ -101,33 +105,22 @@ class StatusSummary(CurrentPolicies):
             F.col("customers").alias("distinct_customer_count"),
         )
 
-    def _movements(self, batch: int) -> DataFrame:
-        """What a batch adds to each status's totals, per customer that it touched.
-
-        A customer joins a status with their first policy in it and leaves with their last, so
-        the touched customers' other policies are counted as well.
-        """
-        holder = ["policy_status", "customer_id"]
+    def _policy_movements(self, batch: int) -> DataFrame:
+        """What each added or withdrawn policy row does to its holder's figures in its status."""
         sign, cents = F.col(SIGN), to_cents(F.col("premium_amount"))
-        changes = self.policies.changes(batch)
-        moved = changes.select(
-            *holder,
+        return self.policies.changes(batch).select(
+            *self.holdings.keys,
             sign.alias("policies"),
             F.when(cents.isNotNull(), sign).alias("priced"),
             (cents * sign).alias("premium"),
         )
-        holdings = self.policies.signed_rows(among=changes.select("customer_id"))
-        combined = moved.unionByName(
-            holdings.select(*holder, sign.alias("held")), allowMissingColumns=True
-        )
-        sums = [F.sum(name).alias(name) for name in ("policies", "priced", "premium", "held")]
-        held_now = F.coalesce("held", F.lit(0))
-        held_before = held_now - F.col("policies")
-        return (
-            combined.groupBy(*holder)
-            .agg(*sums)
-            .dropna(subset="policies")
-            .join(self.known_customers, "customer_id", "semi")
-            .withColumn("customers", (held_now > 0).cast("int") - (held_before > 0).cast("int"))
-            .select(*self.TOTALS.names)
-        )
+
+    def _holder_movements(self, batch: int) -> DataFrame:
+        """What each added or withdrawn holding does to its status's totals.
+
+        A holding exists while a customer has a policy in a status, so holdings count customers.
+        """
+        sign = F.col(SIGN)
+        changes = self.holdings.changes(batch).join(self.known_customers, "customer_id", "semi")
+        signed = [(F.col(name) * sign).alias(name) for name in self.MEASURES]
+        return changes.select("policy_status", *signed, sign.alias("customers"))

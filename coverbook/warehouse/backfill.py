@@ -97,6 +97,19 @@ def write_day_folders(
     return [day for day, rows in warehouse.mart.write_partitions(summary, run_days).items() if rows]
 
 
+def register_days(warehouse: Warehouse, days: Sequence[date] | None = None) -> None:
+    """Put stored days of fact and mart into the catalog, rewriting no data.
+
+    Named days cost the same however long the history is. Without any, a listing finds them all.
+    """
+    for table in (warehouse.fact, warehouse.mart):
+        table.create()
+        if days is None:
+            table.discover_partitions()
+        else:
+            table.add_partitions(days)
+
+
 def catch_up_runs(
     spark: SparkSession,
     raw_base: str,
@@ -148,20 +161,14 @@ def register_partitions(
     past_days: Sequence[date] = RECENT_DAYS[:-1],
     run_day: date = REPORT_DAY,
 ) -> DataFrame:
-    """Put a warehouse into the catalog after its folders were written, and list its partitions.
+    """Write day folders, put them into the catalog afterwards, and list its partitions.
 
-    The past days are discovered at once by a listing. The run day is added by name, which costs
-    the same however long the history is.
+    The past days are discovered at once; the run day is added by name.
     """
     book, warehouse = Book(spark, raw_base), warehouse or Warehouse(spark)
     write_day_folders(book, warehouse, past_days)
-    for table in (warehouse.fact, warehouse.mart):
-        table.create()
-        table.discover_partitions()
-
-    written = write_day_folders(book, warehouse, [run_day])
-    for table in (warehouse.fact, warehouse.mart):
-        table.add_partitions(written)
+    register_days(warehouse)
+    register_days(warehouse, write_day_folders(book, warehouse, [run_day]))
     return known_partitions(warehouse)
 
 

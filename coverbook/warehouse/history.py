@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverbook.periods import PREVIOUS_QUARTER_END
-from coverbook.plans.book import Book
+from coverbook.plans.book import Source, open_book
 from coverbook.sources.scratch import publish
 
 COMPARED_COLUMNS = (
@@ -19,13 +19,13 @@ COMPARED_COLUMNS = (
 )
 
 
-def policy_history(spark: SparkSession, raw_base: str, out_base: str | None = None) -> DataFrame:
+def policy_history(spark: SparkSession, source: Source, out_base: str | None = None) -> DataFrame:
     """Each policy's holder, status and premium as periods, so they can be read for any moment.
 
     A row takes its place by update time, however late it arrived. Rows without a readable
     update time have no place and are left out.
     """
-    return publish(Book(spark, raw_base).policy_history, "policy_history", out_base)
+    return publish(open_book(spark, source).policy_history, "policy_history", out_base)
 
 
 def compare_facts(old_fact: DataFrame, new_fact: DataFrame) -> DataFrame:
@@ -52,11 +52,8 @@ def compare_facts(old_fact: DataFrame, new_fact: DataFrame) -> DataFrame:
 
 
 def fact_snapshot_diff(
-    spark: SparkSession,
-    raw_base: str,
-    old_through: date = PREVIOUS_QUARTER_END,
-    new_through: date | None = None,
+    spark: SparkSession, source: Source, old_through: date = PREVIOUS_QUARTER_END
 ) -> DataFrame:
-    """What differs between the fact as known on one day and as known on another, or now."""
-    book = Book(spark, raw_base, new_through)
+    """What differs between the fact as it was known on an earlier day and as it is now."""
+    book = open_book(spark, source)
     return compare_facts(book.as_known_on(old_through).fact, book.fact)

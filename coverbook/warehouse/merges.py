@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coverbook.operators.frames import fields
+from coverbook.operators.frames import cached, fields
 from coverbook.operators.history import IS_CHANGE, VALID_FROM, mark_changes, one_per_instant
 from coverbook.operators.latest import ranking
 from coverbook.operators.ordered import next_known
 from coverbook.operators.skew import find_hot_keys
-from coverbook.plans.book import Book, timed
+from coverbook.plans.book import Source, open_book, timed
 from coverbook.plans.entities import CUSTOMERS, POLICIES
 from coverbook.schemas import BOOLEAN, DATE, INSTANT, INT, schema_of
 from coverbook.sources.folders import replace_folder
@@ -77,7 +77,7 @@ def upsert_policies(table: UpsertTable, batch: Batch, valid: DataFrame) -> None:
 
 
 def merge_policy_changes(
-    spark: SparkSession, raw_base: str, out_base: str | None = None, batch_length: str = "quarter"
+    spark: SparkSession, source: Source, out_base: str | None = None, batch_length: str = "quarter"
 ) -> DataFrame:
     """Bring the current-policy table up to date, a batch of drops at a time, and return it.
 
@@ -85,13 +85,13 @@ def merge_policy_changes(
     bookkeeping columns. Each batch's rejected rows get a quarantine folder of their own.
     """
     base = output_folder(spark, out_base)
-    raw, table = Book(spark, raw_base).raw(POLICIES), current_policy_table(spark, base)
+    raw, table = open_book(spark, source).raw(POLICIES), current_policy_table(spark, base)
     for batch in pending_batches(raw, table, batch_length):
-        cleansed = POLICIES.cleanse(batch.rows_of(raw))
         rejects = f"{quarantine_path(base, POLICIES)}/first_drop={batch.first_drop}"
-        # The quarantine comes first: once the table has the batch, nothing returns to it.
-        replace_folder(POLICIES.rejected(cleansed), rejects)
-        upsert_policies(table, batch, POLICIES.valid(cleansed))
+        with cached(POLICIES.cleanse(batch.rows_of(raw))) as cleansed:
+            # The quarantine comes first: once the table has the batch, nothing returns to it.
+            replace_folder(POLICIES.rejected(cleansed), rejects)
+            upsert_policies(table, batch, POLICIES.valid(cleansed))
     return table.read()
 
 
@@ -114,24 +114,25 @@ def merge_versions(
     touched = versions.select(key)
     # A withdrawn row never outranks its successor, so it needn't be filtered out first.
     known = table.signed_rows(among=touched).select(*versions.columns).unionByName(versions)
-    hot = find_hot_keys(known, key)
+    hot = find_hot_keys(table.signed_rows().select(key).union(touched), key)
     timeline = mark_changes(one_per_instant(known, hot), hot, tracked)
     next_change = next_known(F.when(F.col(IS_CHANGE), F.col(VALID_FROM)))
     table.replace_where(batch, touched, timeline.scan(valid_to=next_change).rows())
 
 
 def merge_customer_history(
-    spark: SparkSession, raw_base: str, out_base: str | None = None, batch_length: str = "quarter"
+    spark: SparkSession, source: Source, out_base: str | None = None, batch_length: str = "quarter"
 ) -> DataFrame:
     """Bring the history of customers' contact details up to date and return its periods.
 
     A late row takes its place by update time, splitting or correcting periods already closed.
     """
-    raw = Book(spark, raw_base).raw(CUSTOMERS)
+    raw = open_book(spark, source).raw(CUSTOMERS)
     table = customer_timeline_table(spark, output_folder(spark, out_base))
     for batch in pending_batches(raw, table, batch_length):
         versions = timed(CUSTOMERS.cleanse(batch.rows_of(raw))).dropna(subset="customer_id")
-        merge_versions(table, batch.number, versions, CONTACT_DETAILS)
+        with cached(versions):
+            merge_versions(table, batch.number, versions, CONTACT_DETAILS)
     is_current = F.col("valid_to").isNull().alias("is_current")
     periods = table.read().where(IS_CHANGE)
     return periods.select("customer_id", VALID_FROM, "valid_to", is_current, *CONTACT_DETAILS)
