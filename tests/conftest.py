@@ -11,6 +11,7 @@ from coverbook.operators.skew import HOT_KEY_ROWS_SETTING
 from coverbook.session import create_session
 from coverbook.warehouse.tables import Warehouse
 from tests.support.awkward import awkward_tables
+from tests.support.database import PolicySystem
 from tests.support.rows import write_raw
 from tests.support.settings import settings
 
@@ -91,3 +92,8 @@ def out(tmp_path):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def policy_system(spark, tmp_path):
+    return PolicySystem(spark, tmp_path)

@@ -1,0 +1,65 @@
+from pathlib import Path
+
+import pytest
+
+from coverbook.operators.frames import constant_rows
+from coverbook.schemas import BIGINT, TEXT, schema_of
+from coverbook.sources.upserts import SIGN, UpsertTable
+from tests.support.compare import values
+
+STOCK = schema_of(item=TEXT, pieces=BIGINT)
+
+
+@pytest.fixture
+def table(spark, out):
+    return UpsertTable(spark, out, STOCK, ["item"], max_folders=2)
+
+
+def add(table, batch, *rows):
+    table.add_to_totals(batch, constant_rows(table.spark, rows, STOCK), count="pieces")
+
+
+def test_batches_insert_update_and_delete_also_under_a_null_key(table):
+    add(table, 0, ("pen", 2), ("pen", 1), ("ink", 4), (None, 1), ("pad", 9))
+    add(table, 1, ("pen", -3), ("cap", 5), (None, 1))
+    assert values(table.read()) == [(None, 2), ("cap", 5), ("ink", 4), ("pad", 9)]
+    assert values(table.changes(1), "item", "pieces", SIGN) == [
+        (None, 1, -1),
+        (None, 2, 1),
+        ("cap", 5, 1),
+        ("pen", 3, -1),
+    ]
+
+
+def test_a_repeated_batch_changes_nothing(table):
+    add(table, 0, ("pen", 2))
+    add(table, 0, ("pen", 2))
+    assert values(table.read()) == [("pen", 2)]
+
+
+def test_half_a_batch_is_invisible_and_then_replaced(table, out):
+    add(table, 0, ("pen", 2))
+    # A made-up torn file, as a killed writer leaves it.
+    Path(out, "changes-1").mkdir()
+    Path(out, "changes-1", "part-0.parquet").write_text("PAR1")
+    assert values(table.read()) == [("pen", 2)]
+    add(table, 1, ("pen", 1))
+    assert values(table.read()) == [("pen", 3)]
+
+
+def test_a_snapshot_replaces_old_folders_without_disturbing_readers(table):
+    add(table, 0, ("pen", 2), ("ink", 1))
+    early_reader = table.read()
+    add(table, 1, ("ink", -1))
+    add(table, 2, ("pen", 1))
+    assert table.signed_rows().count() == 1
+    add(table, 3, ("pen", 1), ("ink", 7))
+    assert values(table.read()) == [("ink", 7), ("pen", 4)]
+    assert values(early_reader) == [("ink", 1), ("pen", 2)]
+
+
+def test_replacing_deletes_the_matching_rows_that_are_not_offered(spark, table):
+    add(table, 0, ("pen", 2), ("ink", 1), ("pad", 9))
+    among = spark.createDataFrame([("pen",), ("pen",), ("ink",)], "item string")
+    table.replace_where(1, among, constant_rows(spark, [("pen", 5)], STOCK))
+    assert values(table.read()) == [("pad", 9), ("pen", 5)]

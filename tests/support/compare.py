@@ -1,13 +1,14 @@
 """Looking at results, and comparing them with SQL over the same raw tables."""
 
 from collections import Counter
+from datetime import date
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from coverbook.schemas import RAW_TABLES
+from coverbook.schemas import DROPPED_TABLES, RAW_TABLES
 
 
 def values(result: DataFrame, *columns: str) -> list[tuple]:
@@ -26,13 +27,14 @@ def files_under(folder: str) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in files if path.is_file()}
 
 
-def run_sql(raw_base: str, sql: str) -> pa.Table:
-    """The result of DuckDB SQL over the raw tables under a base path."""
+def run_sql(raw_base: str, sql: str, through: date = date.max) -> pa.Table:
+    """The result of DuckDB SQL over the raw tables under a base path, as known on a day."""
     with duckdb.connect() as database:
         for table in RAW_TABLES:
             folder = Path(raw_base, table)
-            files = folder / "*.parquet" if folder.is_dir() else f"{folder}.parquet"
-            database.read_parquet(str(files)).create_view(table)
+            files = f"{folder}/*.parquet" if folder.is_dir() else f"{folder}.parquet"
+            is_known = f"extract_date <= '{through}'" if table in DROPPED_TABLES else "true"
+            database.read_parquet(files).filter(is_known).create_view(table)
         return pa.table(database.sql(sql).arrow())
 
 
