@@ -28,6 +28,7 @@ from coverbook.stages.validate import run_validation
 from coverbook.streaming.billing import DailyCollections, OpenInstallments
 from coverbook.streaming.policies import CurrentPolicies, PolicyValidation, StatusSummary
 from coverbook.warehouse import backfill, checks, daily
+from coverbook.warehouse.history import compare_facts
 from coverbook.warehouse.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -228,6 +229,20 @@ def check(
     return warehouse.mart_on(run_day)
 
 
+def compare(
+    spark: SparkSession,
+    first_day: date,
+    last_day: date,
+    warehouse_base: str,
+    out_base: str,
+    database: str = WAREHOUSE_DATABASE,
+) -> DataFrame:
+    """Store the policies that differ between two loaded days, and count them by kind of change."""
+    warehouse = Warehouse(spark, warehouse_base, database)
+    changes = compare_facts(warehouse.fact_on(first_day), warehouse.fact_on(last_day))
+    return publish(changes, "fact_changes", out_base).groupBy("change_type").count()
+
+
 def stream(
     spark: SparkSession,
     stream_name: str,

@@ -44,6 +44,7 @@ COMMANDS = (
     commands.restate,
     commands.register,
     commands.check,
+    commands.compare,
     commands.stream,
 )
 

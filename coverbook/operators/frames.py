@@ -35,6 +35,16 @@ def fields(record: Column, names: Sequence[str]) -> Column:
     return F.struct(*[record[name].alias(name) for name in names])
 
 
+def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
+    """``rows.where(condition)``, for a condition on columns that are costly to compute.
+
+    Spark moves a filter below the step that computes its columns, and so computes them twice.
+    A generator that yields one row or none stays where it is put.
+    """
+    once_if_kept = F.explode(F.when(condition, F.array(F.lit(True))))
+    return rows.withColumn("_kept", once_if_kept).drop("_kept")
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

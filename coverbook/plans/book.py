@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from coverbook.functions.money import to_cents
 from coverbook.functions.times import parse_instant
-from coverbook.operators.frames import union_all
+from coverbook.operators.frames import union_all, where_computed
 from coverbook.operators.history import VALID_FROM, one_per_instant, validity_periods
 from coverbook.operators.latest import VERSION_ORDER
+from coverbook.operators.rules import is_valid
 from coverbook.operators.skew import HotKeys, find_hot_keys, lookup
 from coverbook.plans.entities import (
     COVERAGES,
@@ -22,7 +23,7 @@ from coverbook.plans.entities import (
     SCHEDULES,
     Entity,
 )
-from coverbook.plans.star import customer_dimension, policy_fact
+from coverbook.plans.star import customer_dimension, policy_fact, policy_fact_spans
 from coverbook.schemas import RAW_TABLES
 from coverbook.sources.folders import store_once
 from coverbook.sources.raw import read_raw_tables
@@ -39,7 +40,7 @@ def has_status(*statuses: str) -> Column:
 def timed(versions: DataFrame) -> DataFrame:
     """The versions whose update time is readable, with that time as ``valid_from``."""
     parsed = versions.withColumn(VALID_FROM, parse_instant(F.col("update_timestamp")))
-    return parsed.where(F.col(VALID_FROM).isNotNull())
+    return where_computed(parsed, F.col(VALID_FROM).isNotNull())
 
 
 def _trusted_table(derive: Callable[["Book"], DataFrame]) -> cached_property:
@@ -100,7 +101,7 @@ class Book:
         return entity.cleanse(self.raw(entity))
 
     def valid(self, entity: Entity) -> DataFrame:
-        return entity.valid(self.cleansed(entity))
+        return where_computed(self.cleansed(entity), is_valid(entity.rules))
 
     def current(self, entity: Entity) -> DataFrame:
         """The latest valid version of each record, with its update time and extract date."""
@@ -131,9 +132,7 @@ class Book:
 
     @cached_property
     def fact_by_product(self) -> DataFrame:
-        """The fact with each policy's ``product_line``, null if its coverage is unknown."""
-        lines = self.cleansed(COVERAGES).select("coverage_id", "product_line")
-        return self.join_policies(self.fact, lines, "coverage_id", "left")
+        return self.with_product_line(self.fact)
 
     @_trusted_table
     def schedules(self) -> DataFrame:
@@ -177,6 +176,16 @@ class Book:
         """Each policy's changes of holder, status or premium, as periods of validity."""
         return validity_periods(self.policy_versions, self.hot_policies, POLICY_STATE)
 
+    def fact_spans(self, cutoffs: Sequence[date]) -> DataFrame:
+        """The fact rows of several extract dates, each with the range of those it holds for."""
+        customers = self.raw(CUSTOMERS)
+        return policy_fact_spans(self.valid(POLICIES), customers, cutoffs, weigh=self.raw(POLICIES))
+
+    def with_product_line(self, policies: DataFrame) -> DataFrame:
+        """Add each policy's ``product_line``, null if its coverage is unknown."""
+        lines = self.cleansed(COVERAGES).select("coverage_id", "product_line")
+        return self.join_policies(policies, lines, "coverage_id", "left")
+
     def join_policies(
         self, policies: DataFrame, table: DataFrame, key: str, how: str = "inner"
     ) -> DataFrame:

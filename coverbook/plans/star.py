@@ -10,7 +10,6 @@ from coverbook.functions.money import mean_amount, to_cents
 from coverbook.functions.times import parse_instant
 from coverbook.operators.latest import VERSION_ORDER, ranking
 from coverbook.operators.skew import lookup
-from coverbook.periods import input_day
 from coverbook.plans.entities import CUSTOMERS
 from coverbook.schemas import TOTAL
 
@@ -35,40 +34,37 @@ def policy_fact(
     return held.select(*_fact_columns())
 
 
-def policy_fact_by_day(
-    valid_policies: DataFrame, customers: DataFrame, run_days: Sequence[date], lag_days: int
+def policy_fact_spans(
+    valid_policies: DataFrame,
+    customers: DataFrame,
+    cutoffs: Sequence[date],
+    weigh: DataFrame | None = None,
 ) -> DataFrame:
-    """The fact of several run days, each seeing only the drops due by then, in one pass.
+    """The fact as known at each of several ascending extract dates, in one pass.
 
-    A policy's state changes only on days when one of its rows falls due. So its rows are
-    reduced to the best one per such day, and the best so far is repeated until the next.
+    A row holds for the cutoffs number ``since`` through ``until``, counted from 0. A policy's
+    rows are first reduced to the best one per cutoff, which bounds the window that follows.
     """
-    first, last = min(run_days), max(run_days)
-    in_time = F.col("extract_date") <= F.lit(input_day(last, lag_days))
-    due_on = F.greatest(F.date_add("extract_date", lag_days), F.lit(first))
+    drop = F.col("extract_date")
+    in_time = drop <= F.lit(cutoffs[-1])
+    first_seen = F.coalesce(*[F.when(drop <= day, number) for number, day in enumerate(cutoffs)])
 
     versions = valid_policies.where(in_time)
     version = F.struct(*ranking(versions.columns, ["policy_id"]))
-    by_day = Window.partitionBy("policy_id").orderBy("since")
+    in_order = Window.partitionBy("policy_id").orderBy("since")
+    best_so_far = F.max("version").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    until = F.lead("since", default=len(cutoffs)).over(in_order) - 1
     states = (
-        versions.groupBy("policy_id", due_on.alias("since"))
+        versions.groupBy("policy_id", first_seen.alias("since"))
         .agg(F.max(version).alias("version"))
-        .withColumns(
-            {
-                "version": F.max("version").over(by_day.rowsBetween(Window.unboundedPreceding, 0)),
-                "until": F.coalesce(F.lead("since").over(by_day) - 1, F.lit(last)),
-            }
-        )
+        .withColumns({"version": best_so_far, "until": until})
         .select("policy_id", "since", "until", "version.*")
     )
-    known = customers.where(in_time).groupBy("customer_id").agg(F.min(due_on).alias("known_since"))
+    known = customers.where(in_time).groupBy("customer_id").agg(F.min(first_seen).alias("known"))
     return (
-        lookup(states, known, "customer_id", spread_by="policy_id", weigh=versions)
-        .select(*_fact_columns(), F.greatest("since", "known_since").alias("since"), "until")
+        lookup(states, known, "customer_id", spread_by="policy_id", weigh=weigh)
+        .select(*_fact_columns(), F.greatest("since", "known").alias("since"), "until")
         .where(F.col("since") <= F.col("until"))
-        .withColumn("processing_date", F.explode(F.sequence("since", "until")))
-        .where(F.col("processing_date").isin(*run_days))
-        .drop("since", "until")
     )
 
 

@@ -53,7 +53,8 @@ def portfolio_cube(spark: SparkSession, source: Source, out_base: str | None = N
     over, 2 for countries and 1 for statuses.
     """
     book = open_book(spark, source)
-    holdings = book.fact_by_product.groupBy("customer_id", "product_line", "policy_status").agg(
+    policies = book.with_product_line(book.priced_policies)
+    holdings = policies.groupBy("customer_id", "product_line", "policy_status").agg(
         F.count("*").alias("policies"), F.sum("premium_amount").alias("premium")
     )
     axes = ["product_line", "country", "policy_status"]

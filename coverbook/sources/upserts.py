@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from coverbook.operators.frames import fields, join_null_safe, no_rows, union_all
 from coverbook.operators.latest import latest_by_key, ranking
+from coverbook.operators.skew import fits_broadcast
 from coverbook.schemas import BIGINT, INT, schema_of
 from coverbook.sources.files import Records
 
@@ -46,119 +47,114 @@ class UpsertTable:
         commit = self._commits.last()
         return commit["batch"] if commit else None
 
-    def has_applied(self, batch: int) -> bool:
-        last = self.last_batch()
-        return last is not None and batch <= last
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._current(self._folders()).drop(BATCH, SIGN)
+
+    def changes(self, batch: int) -> DataFrame:
+        """The rows that one applied batch withdrew and added, with their signs."""
+        return self._read([f"changes-{batch}"]).drop(BATCH)
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``among``, only those that match it on its key columns."""
-        last = latest_by_key(self.signed_rows(among), self.keys, [BATCH, SIGN])
-        return last.where(F.col(SIGN) > 0).drop(BATCH, SIGN)
+    def keep_latest(self, batch: int, versions: DataFrame) -> None:
+        """Store each key's best incoming version, if it ranks above the stored one."""
+        rank = ranking(self.schema.names, self.keys)
+        pairs = self.pair_up(versions.select(*self.keys, *rank))
+        self.update(batch, pairs, F.greatest(fields(F.col("old"), rank), "offer"))
 
-    def signed_rows(self, among: DataFrame | None = None) -> DataFrame:
-        """All added and withdrawn rows. A sum weighted by sign equals one over the current rows.
+    def add_to_totals(self, batch: int, deltas: DataFrame, count: str) -> None:
+        """Add signed amounts to stored totals. A row is deleted when its ``count`` reaches 0."""
 
-        With ``among``, only rows that match it on its key columns.
-        """
-        rows = self._read_folders(self._folders())
-        if among is None:
-            return rows
-        return join_null_safe(rows, among.distinct(), among.columns, "semi")
+        def totals(weight: Column) -> Column:
+            sums = {name: F.sum(F.zeroifnull(name) * weight).alias(name) for name in self.values}
+            return F.when(sums[count] != 0, F.struct(*sums.values()))
 
-    def changes(self, batch: int) -> DataFrame:
-        """The signed rows of one applied batch."""
-        return self._read_folders([f"changes-{batch}"])
+        # Weighted by their signs, a key's stored rows add up to its current one.
+        old, new = totals(F.col(SIGN)), totals(F.coalesce(SIGN, F.lit(1)))
+        by_key = union_all([self._stored_near(deltas), deltas]).groupBy(*self.keys)
+        self.update(batch, by_key.agg(old.alias("old"), new.alias("new")), F.col("new"))
 
-    def merge(
+    def pair_up(
         self,
-        batch: int,
         incoming: DataFrame,
-        resolve: Callable[[Column, Column], Column],
-        reduce: Callable[[Column], Column] = F.max,
-        among: DataFrame | None = None,
-    ) -> None:
-        """Apply a batch, unless it has been applied.
-
-        The other columns of a key's incoming rows, as structs, are aggregated by ``reduce``.
-        ``resolve(stored, reduced)`` then gives the key's new values, or null to delete it; either
-        argument is null where there is no such row. The stored rows that take part are those with
-        an incoming key, or those that match ``among``, which must include them.
+        combine: Callable[[Column], Column] = F.max,
+        sharing: str | None = None,
+    ) -> DataFrame:
+        """Keys with two structs: ``old``, the stored values, and ``offer``, the incoming ones.
+
+        Several incoming rows of a key are aggregated by ``combine``, and a side without a row is
+        null. Stored keys without an offer may be listed too; with ``sharing``, they are exactly
+        those that share that key column with an incoming row.
         """
-        if self.has_applied(batch):
-            return
+        if sharing is None:
+            stored = self._stored_near(incoming)
+        else:
+            touched = incoming.select(sharing).distinct()
+            stored = self._read(self._folders()).join(touched, sharing, "semi")
         offered = [name for name in incoming.columns if name not in self.keys]
-        touched = self.signed_rows(incoming.select(*self.keys) if among is None else among)
         sides = [
-            touched.select(*self.keys, F.struct(BATCH, SIGN, *self.values).alias("last")),
+            stored.select(*self.keys, F.struct(BATCH, SIGN, *self.values).alias("last")),
             incoming.select(*self.keys, F.struct(*offered).alias("offer")),
         ]
-        paired = union_all(sides).groupBy(*self.keys)
-        paired = paired.agg(F.max("last").alias("last"), reduce(F.col("offer")).alias("offer"))
-
-        old = F.when(F.col("last")[SIGN] > 0, fields(F.col("last"), self.values))
-        new = resolve(F.col("old"), F.col("offer"))
-        changed = (
-            paired.withColumn("old", old)
-            .withColumn("new", new.cast(StructType([self.schema[name] for name in self.values])))
+        last = F.col("last")
+        old = F.when(last[SIGN] > 0, fields(last, self.values))
+        return (
+            union_all(sides)
+            .groupBy(*self.keys)
+            .agg(F.max(last).alias("last"), combine(F.col("offer")).alias("offer"))
+            .select(*self.keys, old.alias("old"), "offer")
+        )
+
+    def update(self, batch: int, pairs: DataFrame, new: Column) -> None:
+        """Give each key of ``pairs`` the values of the struct ``new``; null deletes the key."""
+        changes = (
+            pairs.withColumn("new", new)
+            .withColumns({side: self._in_layout(F.col(side)) for side in ("old", "new")})
             .where(~F.col("new").eqNullSafe(F.col("old")))
             .select(*self.keys, F.expr("stack(2, -1, old, 1, new)").alias(SIGN, "row"))
             .where(F.col("row").isNotNull())
         )
-        self._commit(batch, changed.select(*self.keys, "row.*", SIGN))
-
-    def keep_latest(self, batch: int, versions: DataFrame) -> None:
-        """Store each key's best incoming version, if it ranks above the stored one."""
-        rank = ranking(self.schema.names, self.keys)
-        self.merge(
-            batch,
-            versions.select(*self.keys, *rank),
-            lambda stored, best: F.when(
-                outranks(best, stored, rank), fields(best, self.values)
-            ).otherwise(stored),
-        )
-
-    def add_to_totals(self, batch: int, deltas: DataFrame, count: str) -> None:
-        """Add signed amounts to stored totals. A row is deleted when its ``count`` reaches 0."""
-
-        def summed(delta: Column) -> Column:
-            return F.struct(*[F.sum(delta[name]).alias(name) for name in self.values])
-
-        def added(stored: Column, delta: Column) -> Column:
-            totals = {
-                name: F.coalesce(stored[name], F.lit(0)) + F.coalesce(delta[name], F.lit(0))
-                for name in self.values
-            }
-            return F.when(totals[count] != 0, F.struct(*totals.values()))
-
-        self.merge(batch, deltas, added, summed)
+        self.commit(batch, changes.select(*self.keys, "row.*", SIGN))
 
-    def replace_where(self, batch: int, among: DataFrame, rows: DataFrame) -> None:
-        """Make ``rows`` the only ones that match ``among``, by inserts, updates and deletes."""
-        self.merge(batch, rows.select(*self.schema.names), lambda stored, row: row, among=among)
-
-    def _commit(self, batch: int, changes: DataFrame) -> None:
+    def commit(self, batch: int, changes: DataFrame) -> None:
+        """Apply a batch of signed rows, unless it has been applied."""
+        last = self.last_batch()
+        if last is not None and batch <= last:
+            return
         folders = [*self._folders(), self._write(f"changes-{batch}", batch, changes)]
         if len(folders) > self.max_folders:
-            last = latest_by_key(self._read_folders(folders), self.keys, [BATCH, SIGN])
-            folders = [self._write(f"snapshot-{batch}", batch, last.where(F.col(SIGN) > 0))]
+            folders = [self._write(f"snapshot-{batch}", batch, self._current(folders))]
         self._commits.add(f"{batch:020d}", {"batch": batch, "folders": folders})
 
-    def _write(self, folder: str, batch: int, rows: DataFrame) -> str:
-        stamped = rows.withColumn(BATCH, F.lit(batch).cast(BIGINT))
-        stamped.write.parquet(f"{self.path}/{folder}", mode="overwrite")
-        return folder
+    def _stored_near(self, incoming: DataFrame) -> DataFrame:
+        """The signed rows of at least the incoming keys.
+
+        The keys of a batch that fits a broadcast filter the scan. Joining on more would shuffle
+        the whole table just to spare part of it the shuffle that follows, so then all rows go on.
+        """
+        stored = self._read(self._folders())
+        if not fits_broadcast(incoming):
+            return stored
+        return join_null_safe(stored, F.broadcast(incoming.select(*self.keys)), self.keys, "semi")
+
+    def _in_layout(self, row: Column) -> Column:
+        """A struct with just the table's value columns, in their order and types."""
+        layout = StructType([self.schema[name] for name in self.values])
+        return F.when(row.isNotNull(), fields(row, self.values).cast(layout))
+
+    def _current(self, folders: Sequence[str]) -> DataFrame:
+        return latest_by_key(self._read(folders), self.keys, [BATCH, SIGN]).where(F.col(SIGN) > 0)
 
     def _folders(self) -> list[str]:
         commit = self._commits.last()
         return commit["folders"] if commit else []
 
-    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+    def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self._signed)
         paths = [f"{self.path}/{folder}" for folder in folders]
         return self.spark.read.schema(self._signed).parquet(*paths)
 
-
-def outranks(offer: Column, stored: Column, rank: Sequence[str]) -> Column:
-    """Whether a struct of the ``rank`` columns is strictly above the stored row, if any."""
-    return stored.isNull() | (offer > fields(stored, rank))
+    def _write(self, folder: str, batch: int, rows: DataFrame) -> str:
+        stamped = rows.withColumn(BATCH, F.lit(batch).cast(BIGINT)).select(*self._signed.names)
+        stamped.write.parquet(f"{self.path}/{folder}", mode="overwrite")
+        return folder

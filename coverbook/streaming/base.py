@@ -68,15 +68,19 @@ class StreamingJob(ABC):
         path = f"{self.out_base}/current_{entity.name}"
         return UpsertTable(self.spark, path, entity.cleansed_schema(self.spark), [entity.key])
 
+    def quarantine(self, entity: Entity, cleansed: DataFrame, batch: int) -> None:
+        """Store a batch's rejected rows in a subfolder of the entity's quarantine."""
+        rejects = f"{quarantine_path(self.out_base, entity)}/batch={batch}"
+        count = replace_folder(entity.rejected(cleansed), rejects)
+        log.info("%s, batch %d: %d rows quarantined", entity.name, batch, count)
+
     def refine(self, entity: Entity, table: UpsertTable, cleansed: DataFrame, batch: int) -> None:
         """Upsert a batch's valid rows into an entity's current table and quarantine the rest."""
-        rejects = f"{quarantine_path(self.out_base, entity)}/batch={batch}"
-        rejected, _ = side_by_side(
+        side_by_side(
             self.spark,
-            lambda: replace_folder(entity.rejected(cleansed), rejects),
+            lambda: self.quarantine(entity, cleansed, batch),
             lambda: table.keep_latest(batch, entity.valid(cleansed)),
         )
-        log.info("%s, batch %d: %d rows quarantined", entity.name, batch, rejected)
 
     def _apply_cached(self, rows: DataFrame, batch: int) -> None:
         with cached(rows):

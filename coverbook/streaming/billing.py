@@ -3,11 +3,14 @@
 from datetime import date
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from coverbook.functions.money import as_total, total
 from coverbook.functions.times import utc_day
-from coverbook.operators.frames import union_all
+from coverbook.operators.frames import fields, union_all
+from coverbook.operators.latest import ranking
 from coverbook.periods import REPORT_DAY
 from coverbook.plans.entities import PAYMENTS, SCHEDULES, Entity
 from coverbook.reports.billing import is_billed, is_received, with_outstanding
@@ -74,8 +77,9 @@ class OpenInstallments(StreamingJob):
     ):
         super().__init__(spark, raw_base, out_base, files_per_batch)
         self.report_day = report_day
-        self.schedules = self.current_table(SCHEDULES)
         self.payments = self.current_table(PAYMENTS)
+        account = StructType([*SCHEDULES.cleansed_schema(spark), *schema_of(amount_paid=TOTAL)])
+        self.accounts = UpsertTable(spark, f"{out_base}/installments", account, ["schedule_id"])
         self.open = UpsertTable(spark, f"{out_base}/open_installments", self.OPEN, ["schedule_id"])
 
     def source(self) -> DataFrame:
@@ -91,25 +95,30 @@ class OpenInstallments(StreamingJob):
 
         side_by_side(
             self.spark,
-            partial(self.refine, SCHEDULES, self.schedules, rows_of(SCHEDULES), batch),
+            partial(self.quarantine, SCHEDULES, rows_of(SCHEDULES), batch),
             partial(self.refine, PAYMENTS, self.payments, rows_of(PAYMENTS), batch),
         )
-        touched = union_all(
-            table.changes(batch).select("schedule_id") for table in (self.schedules, self.payments)
-        ).dropna()
-        self.open.replace_where(batch, touched, self._still_open(touched))
+        self._update_accounts(SCHEDULES.valid(rows_of(SCHEDULES)), batch)
+        # The list is a selection of the accounts, so its changes are that selection of theirs.
+        billed = self.accounts.changes(batch).where(is_billed(self.report_day))
+        self.open.commit(batch, with_outstanding(billed).where(F.col("outstanding") > 0))
 
     def result(self) -> DataFrame:
         return self.open.read()
 
-    def _still_open(self, installments: DataFrame) -> DataFrame:
-        paid = (
-            self.payments.signed_rows()
-            .where(is_received(self.report_day))
-            .groupBy("schedule_id")
-            .agg(F.sum(F.col("amount") * F.col(SIGN)).alias("amount_paid"))
-            # Spark moves this join ahead of the aggregate if it can broadcast the batch's keys.
-            .join(installments.distinct(), "schedule_id", "semi")
-        )
-        billed = self.schedules.read(among=installments).where(is_billed(self.report_day))
-        return with_outstanding(billed.join(paid, "schedule_id", "left")).where("outstanding > 0")
+    def _update_accounts(self, schedules: DataFrame, batch: int) -> None:
+        """Keep each installment's best version, if one has come, and the sum paid for it."""
+        rank = ranking(schedules.columns, self.accounts.keys)
+        receipts = self.payments.changes(batch).where(is_received(self.report_day))
+        news = [
+            schedules.select("schedule_id", F.struct(*rank).alias("version")),
+            receipts.select("schedule_id", (F.col("amount") * F.col(SIGN)).alias("paid")),
+        ]
+
+        def combine(row: Column) -> Column:
+            return F.struct(F.max(row["version"]).alias("best"), total(row["paid"]).alias("paid"))
+
+        best = F.greatest(fields(F.col("old"), rank), "offer.best")
+        paid = as_total(F.col("old.amount_paid")) + F.col("offer.paid")
+        pairs = self.accounts.pair_up(union_all(news), combine)
+        self.accounts.update(batch, pairs, best.withField("amount_paid", paid))

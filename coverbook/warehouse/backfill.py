@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from coverbook.periods import LAG_DAYS, REPORT_DAY, days_through, input_day
 from coverbook.plans.book import Book
-from coverbook.plans.entities import CUSTOMERS, POLICIES
-from coverbook.plans.star import policy_fact_by_day, status_summary
+from coverbook.plans.entities import POLICIES
+from coverbook.plans.star import status_summary
 from coverbook.sources.folders import read_folder
 from coverbook.warehouse.checks import known_partitions, latest_day_sizes
 from coverbook.warehouse.journal import Journal, exclusive_run
@@ -173,4 +173,9 @@ def register_partitions(
 
 
 def _fact_by_day(book: Book, run_days: Sequence[date], lag_days: int) -> DataFrame:
-    return policy_fact_by_day(book.valid(POLICIES), book.raw(CUSTOMERS), run_days, lag_days)
+    """The fact of several run days, each seeing only the drops due by then."""
+    days = sorted(run_days)
+    spans = book.fact_spans([input_day(day, lag_days) for day in days])
+    since, until = F.col("since"), F.col("until")
+    own_days = F.slice(F.lit(days), since + 1, until - since + 1)
+    return spans.withColumn("processing_date", F.explode(own_days)).drop("since", "until")

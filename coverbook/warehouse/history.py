@@ -30,11 +30,28 @@ def policy_history(spark: SparkSession, source: Source, out_base: str | None = N
 
 def compare_facts(old_fact: DataFrame, new_fact: DataFrame) -> DataFrame:
     """The policies that were ADDED, REMOVED or CHANGED from one fact to another, and in what."""
-    state = F.struct(*COMPARED_COLUMNS)
-    old, new = F.col("old"), F.col("new")
-    paired = old_fact.select("policy_id", state.alias("old")).join(
-        new_fact.select("policy_id", state.alias("new")), "policy_id", "full"
+    old = old_fact.withColumn("is_new", F.lit(False))
+    return _differences(old.unionByName(new_fact.withColumn("is_new", F.lit(True))))
+
+
+def fact_snapshot_diff(
+    spark: SparkSession, source: Source, old_through: date = PREVIOUS_QUARTER_END
+) -> DataFrame:
+    """What differs between the fact as it was known on an earlier day and as it is now.
+
+    Both come from one pass over the raw rows, and a row that holds for both is never compared.
+    """
+    spans = open_book(spark, source).fact_spans([old_through, date.max])
+    one_sided = spans.where(F.col("since") == F.col("until"))
+    return _differences(one_sided.withColumn("is_new", F.col("since") == 1))
+
+
+def _differences(sides: DataFrame) -> DataFrame:
+    state, is_new = F.struct(*COMPARED_COLUMNS), F.col("is_new")
+    paired = sides.groupBy("policy_id").agg(
+        F.max(F.when(~is_new, state)).alias("old"), F.max(F.when(is_new, state)).alias("new")
     )
+    old, new = F.col("old"), F.col("new")
     change = F.when(old.isNull(), "ADDED").when(new.isNull(), "REMOVED").otherwise("CHANGED")
     in_both = old.isNotNull() & new.isNotNull()
     differing = [
@@ -49,11 +66,3 @@ def compare_facts(old_fact: DataFrame, new_fact: DataFrame) -> DataFrame:
         old["premium_amount"].alias("old_premium"),
         new["premium_amount"].alias("new_premium"),
     )
-
-
-def fact_snapshot_diff(
-    spark: SparkSession, source: Source, old_through: date = PREVIOUS_QUARTER_END
-) -> DataFrame:
-    """What differs between the fact as it was known on an earlier day and as it is now."""
-    book = open_book(spark, source)
-    return compare_facts(book.as_known_on(old_through).fact, book.fact)

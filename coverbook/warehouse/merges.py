@@ -4,21 +4,21 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coverbook.operators.frames import cached, fields
-from coverbook.operators.history import IS_CHANGE, VALID_FROM, mark_changes, one_per_instant
+from coverbook.operators.history import IS_CHANGE, VALID_FROM, mark_changes
 from coverbook.operators.latest import ranking
 from coverbook.operators.ordered import next_known
-from coverbook.operators.skew import find_hot_keys
+from coverbook.operators.skew import HotKeys, find_hot_keys
 from coverbook.plans.book import Source, open_book, timed
 from coverbook.plans.entities import CUSTOMERS, POLICIES
 from coverbook.schemas import BOOLEAN, DATE, INSTANT, INT, schema_of
 from coverbook.sources.folders import replace_folder
 from coverbook.sources.scratch import output_folder
-from coverbook.sources.upserts import UpsertTable, outranks
+from coverbook.sources.upserts import UpsertTable
 from coverbook.stages.validate import quarantine_path
 
 CONTACT_DETAILS = ("email", "street_address", "city", "state_province", "postal_code", "country")
@@ -66,14 +66,15 @@ def current_policy_table(spark: SparkSession, base: str) -> UpsertTable:
 def upsert_policies(table: UpsertTable, batch: Batch, valid: DataFrame) -> None:
     """Insert a batch's new policies, and replace those for which it has a higher-ranking row."""
     rank = ranking(valid.columns, table.keys)
-
-    def resolve(stored: Column, best: Column) -> Column:
-        inserted = F.coalesce(stored["inserted_batch"], F.lit(batch.period_start))
-        replaced = F.coalesce(stored["times_replaced"] + 1, F.lit(0))
-        row = best.withField("inserted_batch", inserted).withField("times_replaced", replaced)
-        return F.when(outranks(best, stored, rank), fields(row, table.values)).otherwise(stored)
-
-    table.merge(batch.number, valid.select(*table.keys, *rank), resolve)
+    old, offer = F.col("old"), F.col("offer")
+    pairs = table.pair_up(valid.select(*table.keys, *rank))
+    inserted = F.coalesce(old["inserted_batch"], F.lit(batch.period_start))
+    replaced = F.coalesce(old["times_replaced"] + 1, F.lit(0))
+    table.update(
+        batch.number,
+        pairs.where(offer > fields(old, rank)),
+        offer.withField("inserted_batch", inserted).withField("times_replaced", replaced),
+    )
 
 
 def merge_policy_changes(
@@ -107,17 +108,18 @@ def customer_timeline_table(spark: SparkSession, base: str) -> UpsertTable:
 
 
 def merge_versions(
-    table: UpsertTable, batch: int, versions: DataFrame, tracked: Sequence[str]
+    table: UpsertTable, batch: int, versions: DataFrame, hot: HotKeys, tracked: Sequence[str]
 ) -> None:
     """Work out again the periods of just the keys that a batch of timed versions touches."""
-    key = table.keys[0]
-    touched = versions.select(key)
-    # A withdrawn row never outranks its successor, so it needn't be filtered out first.
-    known = table.signed_rows(among=touched).select(*versions.columns).unionByName(versions)
-    hot = find_hot_keys(table.signed_rows().select(key).union(touched), key)
-    timeline = mark_changes(one_per_instant(known, hot), hot, tracked)
+    rank = ranking(versions.columns, table.keys)
+    known = (
+        table.pair_up(versions.select(*table.keys, *rank), sharing=hot.key)
+        .withColumn("best", F.greatest(fields(F.col("old"), rank), "offer"))
+        .select(*table.keys, "old", "best.*")
+    )
     next_change = next_known(F.when(F.col(IS_CHANGE), F.col(VALID_FROM)))
-    table.replace_where(batch, touched, timeline.scan(valid_to=next_change).rows())
+    timeline = mark_changes(known, hot, tracked).scan(valid_to=next_change)
+    table.update(batch, timeline.rows(), F.struct(*table.values))
 
 
 def merge_customer_history(
@@ -129,10 +131,10 @@ def merge_customer_history(
     """
     raw = open_book(spark, source).raw(CUSTOMERS)
     table = customer_timeline_table(spark, output_folder(spark, out_base))
+    hot = find_hot_keys(raw, "customer_id")
     for batch in pending_batches(raw, table, batch_length):
         versions = timed(CUSTOMERS.cleanse(batch.rows_of(raw))).dropna(subset="customer_id")
-        with cached(versions):
-            merge_versions(table, batch.number, versions, CONTACT_DETAILS)
+        merge_versions(table, batch.number, versions, hot, CONTACT_DETAILS)
     is_current = F.col("valid_to").isNull().alias("is_current")
     periods = table.read().where(IS_CHANGE)
     return periods.select("customer_id", VALID_FROM, "valid_to", is_current, *CONTACT_DETAILS)

@@ -1,6 +1,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from coverbook.operators.frames import constant_rows
 from coverbook.schemas import BIGINT, TEXT, schema_of
@@ -19,7 +20,7 @@ def add(table, batch, *rows):
     table.add_to_totals(batch, constant_rows(table.spark, rows, STOCK), count="pieces")
 
 
-def test_batches_insert_update_and_delete_also_under_a_null_key(table):
+def test_batches_insert_update_and_delete_also_under_a_null_key(table, any_size):
     add(table, 0, ("pen", 2), ("pen", 1), ("ink", 4), (None, 1), ("pad", 9))
     add(table, 1, ("pen", -3), ("cap", 5), (None, 1))
     assert values(table.read()) == [(None, 2), ("cap", 5), ("ink", 4), ("pad", 9)]
@@ -52,14 +53,15 @@ def test_a_snapshot_replaces_old_folders_without_disturbing_readers(table):
     early_reader = table.read()
     add(table, 1, ("ink", -1))
     add(table, 2, ("pen", 1))
-    assert table.signed_rows().count() == 1
+    assert all("snapshot-2" in path for path in table.read().inputFiles())
     add(table, 3, ("pen", 1), ("ink", 7))
     assert values(table.read()) == [("ink", 7), ("pen", 4)]
     assert values(early_reader) == [("ink", 1), ("pen", 2)]
 
 
-def test_replacing_deletes_the_matching_rows_that_are_not_offered(spark, table):
+def test_an_update_writes_only_the_keys_whose_values_change(spark, table, any_size):
     add(table, 0, ("pen", 2), ("ink", 1), ("pad", 9))
-    among = spark.createDataFrame([("pen",), ("pen",), ("ink",)], "item string")
-    table.replace_where(1, among, constant_rows(spark, [("pen", 5)], STOCK))
-    assert values(table.read()) == [("pad", 9), ("pen", 5)]
+    offers = constant_rows(spark, [("pen", 5), ("pen", 4), ("ink", 1)], STOCK)
+    table.update(1, table.pair_up(offers), F.coalesce("offer", "old"))
+    assert values(table.changes(1)) == [("pen", 2, -1), ("pen", 5, 1)]
+    assert values(table.read()) == [("ink", 1), ("pad", 9), ("pen", 5)]

@@ -78,6 +78,9 @@ def test_from_the_source_database_to_a_checked_warehouse(spark, base, policy_sys
     assert main(["register", warehouse]) == 0
     assert "summary_date=2017-01-04" in capsys.readouterr().out
     assert main(["check", "2017-01-03", warehouse]) == 0
+    assert main(["compare", "2017-01-02", "2017-01-04", warehouse, out]) == 0
+    changes = spark.read.parquet(f"{out}/fact_changes")
+    assert values(changes, "policy_id", "changed_columns") == [(1, ["policy_status"])]
 
     mart = spark.table("policy_warehouse.agg_daily_policy_summary")
     assert values(mart, "summary_date", "policy_status") == [

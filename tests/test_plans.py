@@ -39,6 +39,10 @@ def test_deduplication_reduces_versions_before_its_only_shuffle(spark, awkward,
     assert "partial_max" in text
 
 
+def test_validation_does_not_parse_the_dates_a_second_time(spark, awkward, plan):
+    assert plan(Book(spark, awkward).policies).count("RLIKE(end_date") == 1
+
+
 def test_a_history_takes_one_shuffle_for_all_its_windows(spark, awkward, plan):
     assert steps(plan(Book(spark, awkward).policy_history), "Exchange") == 1
 
