@@ -86,7 +86,7 @@ def add_report(commands: argparse.Action, report: Callable) -> None:
     """Add a command that takes the arguments of all reports, and then the report's own."""
     parser = _named_after(report, commands)
     _add_parameters(parser, write_report, skip=("report", "spark", "options"))
-    _add_parameters(parser, report, skip=("spark", "source", "out_base", "rules"))
+    _add_parameters(parser, report, skip=("spark", "source", "marts", "out_base", "rules"))
     parser.set_defaults(run=partial(write_report, report))
 
 

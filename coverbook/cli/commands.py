@@ -1,7 +1,6 @@
 """The commands. Each takes a session and plain values; a DataFrame that it returns is printed."""
 
 import inspect
-import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from typing import Any
@@ -11,15 +10,14 @@ from pyspark.sql import functions as F
 
 from coverbook.ingest import full
 from coverbook.ingest.incremental import IncrementalImport
-from coverbook.ingest.landing import Landing
 from coverbook.ingest.readiness import input_readiness
 from coverbook.periods import LAG_DAYS
 from coverbook.plans.book import Book
 from coverbook.plans.entities import ENTITIES
 from coverbook.schemas import RAW_SCHEMAS
+from coverbook.sources.catalog import Database, publish
 from coverbook.sources.drops import DropFolders
 from coverbook.sources.jdbc import JdbcSource
-from coverbook.sources.scratch import publish
 from coverbook.stages.cleanse import run_cleansing
 from coverbook.stages.deduplicate import run_deduplication
 from coverbook.stages.enrich import run_enrichment
@@ -31,10 +29,9 @@ from coverbook.warehouse import backfill, checks, daily
 from coverbook.warehouse.history import compare_facts
 from coverbook.warehouse.tables import Warehouse
 
-log = logging.getLogger(__name__)
-
 RAW_DATABASE = "policy_raw"
 WAREHOUSE_DATABASE = "policy_warehouse"
+MART_DATABASE = "policy_marts"
 
 STREAMING_JOBS = {
     "policy-validation": PolicyValidation,
@@ -54,7 +51,7 @@ def import_tables(
     database: str = RAW_DATABASE,
 ) -> DataFrame:
     """Import all six source tables side by side, replacing the raw tables."""
-    source, landing = JdbcSource(url, user, password_file), Landing(spark, raw_base, database)
+    source, landing = JdbcSource(url, user, password_file), Database(spark, raw_base, database)
     return full.import_tables(source, landing)
 
 
@@ -69,7 +66,7 @@ def import_residues(
     only_slices: Sequence[int] | None = None,
 ) -> DataFrame:
     """Import the policies in slices by remainder of their id, with one more for null ids."""
-    source, landing = JdbcSource(url, user, password_file), Landing(spark, raw_base, database)
+    source, landing = JdbcSource(url, user, password_file), Database(spark, raw_base, database)
     return full.import_by_residue(source, landing, slices, only_slices).orderBy("slice_no")
 
 
@@ -86,7 +83,7 @@ def import_query(
     slices: int = 16,
 ) -> None:
     """Import the result of a source query as a raw table."""
-    source, landing = JdbcSource(url, user, password_file), Landing(spark, raw_base, database)
+    source, landing = JdbcSource(url, user, password_file), Database(spark, raw_base, database)
     full.import_query(source, landing, name, query, split_column, slices)
 
 
@@ -100,7 +97,7 @@ def import_changes(
     table: str = "policies_raw",
 ) -> None:
     """Add to a raw table the source rows that are new since its last import."""
-    source, landing = JdbcSource(url, user, password_file), Landing(spark, raw_base, database)
+    source, landing = JdbcSource(url, user, password_file), Database(spark, raw_base, database)
     IncrementalImport(landing, table).run(source)
 
 
@@ -234,13 +231,12 @@ def compare(
     first_day: date,
     last_day: date,
     warehouse_base: str,
-    out_base: str,
     database: str = WAREHOUSE_DATABASE,
 ) -> DataFrame:
     """Store the policies that differ between two loaded days, and count them by kind of change."""
     warehouse = Warehouse(spark, warehouse_base, database)
     changes = compare_facts(warehouse.fact_on(first_day), warehouse.fact_on(last_day))
-    return publish(changes, "fact_changes", out_base).groupBy("change_type").count()
+    return publish(changes, "fact_changes", warehouse).groupBy("change_type").count()
 
 
 def stream(
@@ -263,12 +259,15 @@ def write_report(
     out_base: str,
     through: date | None = None,
     trusted_base: str | None = None,
+    database: str = MART_DATABASE,
     **options: Any,
 ) -> None:
-    """Run a report and store its result under ``out_base``, unless it does that by itself."""
-    book = Book(spark, raw_base, through, trusted_base)
-    if "out_base" in inspect.signature(report).parameters:
+    """Run a report and publish its result, unless it stores its output by itself."""
+    book, marts = Book(spark, raw_base, through, trusted_base), Database(spark, out_base, database)
+    parameters = inspect.signature(report).parameters
+    if "marts" in parameters:
+        report(spark, book, marts=marts, **options)
+    elif "out_base" in parameters:
         report(spark, book, out_base=out_base, **options)
     else:
-        publish(report(spark, book, **options), report.__name__, out_base)
-    log.info("%s is stored under %s", report.__name__, out_base)
+        publish(report(spark, book, **options), report.__name__, marts)

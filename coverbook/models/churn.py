@@ -11,6 +11,7 @@ from coverbook.periods import FORECAST_CUTOFF
 from coverbook.plans.book import Source, has_status, open_book
 from coverbook.plans.entities import CUSTOMERS
 from coverbook.plans.star import customer_ids
+from coverbook.sources.catalog import Database
 
 
 class ChurnForecast(Forecast):
@@ -62,7 +63,10 @@ class ChurnForecast(Forecast):
 
 
 def predict_customer_churn(
-    spark: SparkSession, source: Source, out_base: str | None = None, cutoff: date = FORECAST_CUTOFF
+    spark: SparkSession,
+    source: Source,
+    marts: Database | None = None,
+    cutoff: date = FORECAST_CUTOFF,
 ) -> DataFrame:
     """The chance that each customer active at the cutoff has no active policy six months on."""
-    return ChurnForecast(open_book(spark, source), Outlook(cutoff), out_base).run()
+    return ChurnForecast(open_book(spark, source), Outlook(cutoff), marts).run()

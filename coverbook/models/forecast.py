@@ -15,8 +15,8 @@ from coverbook.operators.frames import constant_rows, union_all
 from coverbook.plans.book import Book
 from coverbook.schemas import DOUBLE, schema_of
 from coverbook.session import side_by_side
-from coverbook.sources.folders import store
-from coverbook.sources.scratch import materialize, output_folder
+from coverbook.sources.catalog import Database, publish
+from coverbook.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -37,11 +37,11 @@ class Forecast(ABC):
     family = "binomial"
     regularisation = 0.002
 
-    def __init__(self, book: Book, outlook: Outlook, out_base: str | None = None):
+    def __init__(self, book: Book, outlook: Outlook, marts: Database | None = None):
         self.book = book
         self.outlook = outlook
-        self.folder = f"{output_folder(book.spark, out_base)}/{self.score}"
-        self.model_path = f"{self.folder}/model"
+        self.marts = marts or Database(book.spark)
+        self.model_path = f"{self.marts.base}/_models/{self.score}/{outlook.cutoff}"
 
     @abstractmethod
     def subjects(self, outlook: Outlook) -> DataFrame:
@@ -72,7 +72,7 @@ class Forecast(ABC):
         )
         predicted = PipelineModel.load(self.model_path).transform(subjects)
         score = F.round(F.greatest("prediction", F.lit(0.0)), SCORE_DECIMALS).alias(self.score)
-        scores = store(predicted.select(self.key, *self.shown, score), f"{self.folder}/scores")
+        scores = publish(predicted.select(self.key, *self.shown, score), self.score, self.marts)
         log.info("%s against later outcomes: %s", self.score, self.evaluate(scores, outcomes))
         return scores
 

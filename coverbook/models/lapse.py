@@ -17,6 +17,7 @@ from coverbook.operators.skew import lookup
 from coverbook.periods import FORECAST_CUTOFF
 from coverbook.plans.book import Source, has_status, open_book
 from coverbook.plans.entities import POLICIES
+from coverbook.sources.catalog import Database
 from coverbook.sources.scratch import materialize
 
 
@@ -52,7 +53,10 @@ class LapseForecast(Forecast):
 
 
 def predict_policy_lapse(
-    spark: SparkSession, source: Source, out_base: str | None = None, cutoff: date = FORECAST_CUTOFF
+    spark: SparkSession,
+    source: Source,
+    marts: Database | None = None,
+    cutoff: date = FORECAST_CUTOFF,
 ) -> DataFrame:
     """The chance that each policy active at the cutoff lapses in the six months after it."""
-    return LapseForecast(open_book(spark, source), Outlook(cutoff), out_base).run()
+    return LapseForecast(open_book(spark, source), Outlook(cutoff), marts).run()

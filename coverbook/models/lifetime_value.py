@@ -12,7 +12,8 @@ from coverbook.operators.skew import lookup
 from coverbook.periods import LIFELONG_END, REPORT_DAY
 from coverbook.plans.book import Book, Source, has_status, open_book
 from coverbook.reports.renewals import with_renewed
-from coverbook.sources.scratch import materialize, publish
+from coverbook.sources.catalog import Database, publish
+from coverbook.sources.scratch import materialize
 
 DAYS_PER_YEAR = 365.25
 
@@ -24,7 +25,7 @@ CREDIBILITY = 1.0
 def customer_lifetime_value(
     spark: SparkSession,
     source: Source,
-    out_base: str | None = None,
+    marts: Database | None = None,
     valuation_day: date = REPORT_DAY,
     discount_rate: float = 0.05,
 ) -> DataFrame:
@@ -53,7 +54,7 @@ def customer_lifetime_value(
     )
     remaining = (F.col("scheduled_value") + F.col("renewal_value")).cast("decimal(18,2)")
     values = values.withColumn("remaining_value", remaining)
-    return publish(values, "customer_lifetime_value", out_base)
+    return publish(values, "customer_lifetime_value", marts)
 
 
 def _value_of_renewals(decay: Column, day: date) -> Column:

@@ -13,6 +13,7 @@ from coverbook.periods import FORECAST_CUTOFF
 from coverbook.plans.book import Book, Source, has_status, open_book
 from coverbook.plans.entities import CUSTOMERS
 from coverbook.plans.star import customer_ids
+from coverbook.sources.catalog import Database
 
 # The kinds of premium that may come in during an outlook.
 STAKES = ("scheduled", "applied_for", "overdue", "renewable")
@@ -78,10 +79,13 @@ class PaymentForecast(Forecast):
 
 
 def predict_customer_payments(
-    spark: SparkSession, source: Source, out_base: str | None = None, cutoff: date = FORECAST_CUTOFF
+    spark: SparkSession,
+    source: Source,
+    marts: Database | None = None,
+    cutoff: date = FORECAST_CUTOFF,
 ) -> DataFrame:
     """The premium that each customer known at the cutoff will pay in the next six months."""
-    return PaymentForecast(open_book(spark, source), Outlook(cutoff), out_base).run()
+    return PaymentForecast(open_book(spark, source), Outlook(cutoff), marts).run()
 
 
 def _paid_during(book: Book, outlook: Outlook) -> DataFrame:

@@ -30,9 +30,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def fields(record: Column, names: Sequence[str]) -> Column:
-    """A struct of the named fields of another struct, in the order given."""
-    return F.struct(*[record[name].alias(name) for name in names])
+def fields(record: str, names: Sequence[str]) -> Column:
+    """A struct of the named fields of a struct column, in that order; all null if it is null."""
+    return F.struct(*[f"{record}.`{name}`" for name in names])
 
 
 def where_computed(rows: DataFrame, condition: Column) -> DataFrame:

@@ -27,7 +27,7 @@ class Rule:
         return re.sub(r"(?<=.)(?=[A-Z])", "_", self.name).lower()
 
     def is_broken(self) -> Column:
-        return F.coalesce(F.expr(self.broken_when), F.lit(False))
+        return F.expr(f"coalesce({self.broken_when}, false)")
 
 
 def cleanse(rows: DataFrame, cleansers: Cleansers) -> DataFrame:

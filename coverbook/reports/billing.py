@@ -14,7 +14,7 @@ from coverbook.periods import REPORT_DAY
 from coverbook.plans.book import Book, Source, open_book
 from coverbook.plans.entities import PAYMENTS, POLICIES, SCHEDULES
 from coverbook.schemas import AMOUNT, TOTAL
-from coverbook.sources.scratch import publish
+from coverbook.sources.catalog import Database, publish
 
 # Each band of arrears with the most days that it takes; anything older falls in the last band.
 OVERDUE_BANDS = (("0-30", 30), ("31-60", 60), ("61-90", 90))
@@ -106,7 +106,10 @@ def arrears_aging(spark: SparkSession, source: Source, report_day: date = REPORT
 
 
 def policy_ledger(
-    spark: SparkSession, source: Source, out_base: str | None = None, report_day: date = REPORT_DAY
+    spark: SparkSession,
+    source: Source,
+    marts: Database | None = None,
+    report_day: date = REPORT_DAY,
 ) -> DataFrame:
     """Each policy's account: premiums due, payments as negative amounts, and the running balance.
 
@@ -129,7 +132,7 @@ def policy_ledger(
         .with_columns(balance=F.col("balance").cast(TOTAL))
         .rows()
     )
-    return publish(ledger, "policy_ledger", out_base)
+    return publish(ledger, "policy_ledger", marts)
 
 
 def allocate_payments(spark: SparkSession, source: Source) -> DataFrame:
@@ -161,7 +164,7 @@ def payments_with_policy_state(spark: SparkSession, source: Source) -> DataFrame
 
 
 def monthly_collections(
-    spark: SparkSession, source: Source, out_base: str | None = None
+    spark: SparkSession, source: Source, marts: Database | None = None
 ) -> DataFrame:
     """Attempts, outcomes and money collected by month and payment method, with the year to date.
 
@@ -182,4 +185,4 @@ def monthly_collections(
     )
     year = Window.partitionBy("payment_method", F.year("month_start")).orderBy("month_start")
     report = months.withColumn("collected_ytd", F.sum("collected").over(year).cast(TOTAL))
-    return publish(report, "monthly_collections", out_base)
+    return publish(report, "monthly_collections", marts)

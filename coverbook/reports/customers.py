@@ -11,7 +11,7 @@ from coverbook.operators.frames import join_null_safe
 from coverbook.operators.intervals import merge_day_ranges
 from coverbook.periods import REPORT_DAY
 from coverbook.plans.book import Book, Source, has_status, open_book
-from coverbook.sources.scratch import publish
+from coverbook.sources.catalog import Database, publish
 
 REGION = ("country", "state_province")
 
@@ -53,7 +53,7 @@ def top_customers(spark: SparkSession, source: Source, places: int = 10) -> Data
 
 
 def customer_overview(
-    spark: SparkSession, source: Source, out_base: str | None = None
+    spark: SparkSession, source: Source, marts: Database | None = None
 ) -> DataFrame:
     """One row per customer with holdings, payments to date and the number of policy changes.
 
@@ -83,7 +83,7 @@ def customer_overview(
     )
     names = book.customers.select("customer_id", "full_name")
     overview = names.join(holdings, "customer_id", "left").fillna(0)
-    return publish(overview, "customer_overview", out_base)
+    return publish(overview, "customer_overview", marts)
 
 
 def cover_spells(spark: SparkSession, source: Source) -> DataFrame:

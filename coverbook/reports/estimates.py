@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverbook.plans.book import Source, open_book
-from coverbook.sources.scratch import publish
+from coverbook.sources.catalog import Database, publish
 
 # 2^14 HyperLogLog registers: at most 16 KB per sketch and a standard error of 0.8%.
 SKETCH_PRECISION = 14
@@ -43,11 +43,11 @@ def customers_by_period(sketches: DataFrame) -> DataFrame:
 
 
 def approx_distinct_customers(
-    spark: SparkSession, source: Source, out_base: str | None = None
+    spark: SparkSession, source: Source, marts: Database | None = None
 ) -> DataFrame:
     """Store monthly sketches, and estimate distinct customers by status from the stored copy."""
     sketches = monthly_customer_sketches(open_book(spark, source).fact)
-    return customers_by_period(publish(sketches, "monthly_customer_sketches", out_base))
+    return customers_by_period(publish(sketches, "monthly_customer_sketches", marts))
 
 
 def approx_premium_quantiles(

@@ -11,7 +11,8 @@ from coverbook.operators.graph import connected_components
 from coverbook.operators.similarity import close_pairs
 from coverbook.operators.skew import lookup
 from coverbook.plans.book import Source, open_book
-from coverbook.sources.scratch import materialize, publish
+from coverbook.sources.catalog import Database, publish
+from coverbook.sources.scratch import materialize
 
 PERSONAL_DETAILS = ("full_name", "date_of_birth", "postal_code")
 
@@ -48,14 +49,14 @@ def group_into_people(customers: DataFrame) -> DataFrame:
 
 
 def resolve_customer_identities(
-    spark: SparkSession, source: Source, out_base: str | None = None
+    spark: SparkSession, source: Source, marts: Database | None = None
 ) -> DataFrame:
     """The person behind each customer id, for a single view of the customer.
 
     Two ids are linked by the same email, or by the same name, birth date and postal code.
     """
     people = group_into_people(open_book(spark, source).customers)
-    return publish(people, "customer_identities", out_base)
+    return publish(people, "customer_identities", marts)
 
 
 def similar_customers(spark: SparkSession, source: Source) -> DataFrame:

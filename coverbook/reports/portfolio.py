@@ -18,11 +18,11 @@ from coverbook.periods import (
 )
 from coverbook.plans.book import Source, has_status, open_book
 from coverbook.plans.entities import POLICIES
-from coverbook.sources.scratch import publish
+from coverbook.sources.catalog import Database, publish
 
 
 def quarterly_enrollment_report(
-    spark: SparkSession, source: Source, out_base: str | None = None
+    spark: SparkSession, source: Source, marts: Database | None = None
 ) -> DataFrame:
     """Policies, customers and premium by the quarter when cover began, product line and status.
 
@@ -43,10 +43,10 @@ def quarterly_enrollment_report(
         F.count_if(F.col("quarter_start") == F.col("first_quarter")).alias("new_customers"),
         total("premium").alias("total_premium"),
     )
-    return publish(report, "quarterly_enrollment_report", out_base)
+    return publish(report, "quarterly_enrollment_report", marts)
 
 
-def portfolio_cube(spark: SparkSession, source: Source, out_base: str | None = None) -> DataFrame:
+def portfolio_cube(spark: SparkSession, source: Source, marts: Database | None = None) -> DataFrame:
     """Policies, customers and premium by product line, country and status, with all subtotals.
 
     ``total_level`` tells a subtotal from a real null: it adds 4 if product lines are summed
@@ -69,7 +69,7 @@ def portfolio_cube(spark: SparkSession, source: Source, out_base: str | None = N
         )
         .select("total_level", *axes, "policies", "customers", "total_premium")
     )
-    return publish(cube, "portfolio_cube", out_base)
+    return publish(cube, "portfolio_cube", marts)
 
 
 def earned_premium(

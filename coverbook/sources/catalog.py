@@ -1,5 +1,7 @@
 """External Parquet tables in the session's catalog, be it a Hive metastore or the built-in one."""
 
+import hashlib
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -7,9 +9,12 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructField, StructType
 
-from coverbook.schemas import require_layout
+from coverbook.schemas import require_layout, schema_of
 from coverbook.sources.files import Location
 from coverbook.sources.folders import replace_folder, replace_partitions
+from coverbook.sources.scratch import output_folder
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -29,24 +34,35 @@ def documented(*columns: tuple[str, DataType, str]) -> StructType:
     )
 
 
-def create_database(spark: SparkSession, database: str, path: str) -> None:
-    """Create a database if it is absent, and make sure that the catalog lists it."""
-    location = _literal(Location(spark, path).qualified())
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {location}")
-    if not spark.catalog.databaseExists(database):
-        raise RuntimeError(f"the catalog doesn't list the database {database}")
+class Database:
+    """A base path for tables, and the catalog database in which they are registered.
+
+    Without a base path a new one is made in the shared folder. Without a name one is derived
+    from the path, so that trial runs never share tables.
+    """
+
+    def __init__(self, spark: SparkSession, base: str | None = None, name: str | None = None):
+        self.spark = spark
+        self.base = Location(spark, output_folder(spark, base)).qualified()
+        self.name = name or f"trial_{hashlib.sha256(self.base.encode()).hexdigest()[:16]}"
+
+    def create(self) -> None:
+        """Create the database if it is absent, and make sure that the catalog lists it."""
+        name, location = _identifier(self.name), _literal(self.base)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {location}")
+        if not self.spark.catalog.databaseExists(name):
+            raise RuntimeError(f"the catalog doesn't list the database {self.name}")
 
 
 class ExternalTable:
     """A catalog table over the folder ``<base>/<table name>``, which the catalog doesn't own."""
 
-    def __init__(self, spark: SparkSession, definition: TableDefinition, base: str, database: str):
-        self.spark = spark
+    def __init__(self, database: Database, definition: TableDefinition):
+        self.spark = database.spark
+        self.database = database
         self.definition = definition
-        self.name = f"{_identifier(database)}.{_identifier(definition.name)}"
-        self.path = Location(spark, f"{base}/{definition.name}").qualified()
-        self._base = base
-        self._database = database
+        self.name = f"{_identifier(database.name)}.{_identifier(definition.name)}"
+        self.path = f"{database.base}/{definition.name}"
         self._verified = False
 
     def create(self) -> None:
@@ -60,7 +76,7 @@ class ExternalTable:
         if self.spark.catalog.tableExists(self.name):
             self._verify_existing()
         else:
-            create_database(self.spark, self._database, self._base)
+            self.database.create()
             folder = Location(self.spark, self.path)
             folder.make_folder()
             self.spark.sql(self._create_statement())
@@ -133,6 +149,15 @@ class ExternalTable:
         return f"PARTITION ({_identifier(self.definition.partition_column)} = {_literal(value)})"
 
 
+def publish(rows: DataFrame, name: str, database: Database | None = None) -> DataFrame:
+    """Replace the table ``name``, which analysts can query by SQL, and return what it holds."""
+    schema = schema_of(**{field.name: field.dataType for field in rows.schema.toNullable()})
+    definition = TableDefinition(name, "Replaced whole by each run of its job.", schema)
+    table = ExternalTable(database or Database(rows.sparkSession), definition)
+    log.info("%s: %d rows stored in %s", table.name, table.replace(rows), table.path)
+    return table.read()
+
+
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

@@ -30,11 +30,6 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     return chosen or _new_folder(spark, "output").path
 
 
-def publish(rows: DataFrame, name: str, out_base: str | None = None) -> DataFrame:
-    """Replace the table ``name`` in a job's output folder and return what it holds."""
-    return store(rows, f"{output_folder(rows.sparkSession, out_base)}/{name}")
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Cut the lineage of ``rows`` with a table that lasts until the application ends.
 

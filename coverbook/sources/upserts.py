@@ -59,7 +59,7 @@ class UpsertTable:
         """Store each key's best incoming version, if it ranks above the stored one."""
         rank = ranking(self.schema.names, self.keys)
         pairs = self.pair_up(versions.select(*self.keys, *rank))
-        self.update(batch, pairs, F.greatest(fields(F.col("old"), rank), "offer"))
+        self.update(batch, pairs, F.greatest(fields("old", rank), "offer"))
 
     def add_to_totals(self, batch: int, deltas: DataFrame, count: str) -> None:
         """Add signed amounts to stored totals. A row is deleted when its ``count`` reaches 0."""
@@ -95,12 +95,11 @@ class UpsertTable:
             stored.select(*self.keys, F.struct(BATCH, SIGN, *self.values).alias("last")),
             incoming.select(*self.keys, F.struct(*offered).alias("offer")),
         ]
-        last = F.col("last")
-        old = F.when(last[SIGN] > 0, fields(last, self.values))
+        old = F.when(F.col("last")[SIGN] > 0, fields("last", self.values))
         return (
             union_all(sides)
             .groupBy(*self.keys)
-            .agg(F.max(last).alias("last"), combine(F.col("offer")).alias("offer"))
+            .agg(F.max("last").alias("last"), combine(F.col("offer")).alias("offer"))
             .select(*self.keys, old.alias("old"), "offer")
         )
 
@@ -108,7 +107,7 @@ class UpsertTable:
         """Give each key of ``pairs`` the values of the struct ``new``; null deletes the key."""
         changes = (
             pairs.withColumn("new", new)
-            .withColumns({side: self._in_layout(F.col(side)) for side in ("old", "new")})
+            .withColumns({side: self._in_layout(side) for side in ("old", "new")})
             .where(~F.col("new").eqNullSafe(F.col("old")))
             .select(*self.keys, F.expr("stack(2, -1, old, 1, new)").alias(SIGN, "row"))
             .where(F.col("row").isNotNull())
@@ -136,10 +135,10 @@ class UpsertTable:
             return stored
         return join_null_safe(stored, F.broadcast(incoming.select(*self.keys)), self.keys, "semi")
 
-    def _in_layout(self, row: Column) -> Column:
+    def _in_layout(self, row: str) -> Column:
         """A struct with just the table's value columns, in their order and types."""
         layout = StructType([self.schema[name] for name in self.values])
-        return F.when(row.isNotNull(), fields(row, self.values).cast(layout))
+        return F.when(F.col(row).isNotNull(), fields(row, self.values).cast(layout))
 
     def _current(self, folders: Sequence[str]) -> DataFrame:
         return latest_by_key(self._read(folders), self.keys, [BATCH, SIGN]).where(F.col(SIGN) > 0)

@@ -118,7 +118,7 @@ class OpenInstallments(StreamingJob):
         def combine(row: Column) -> Column:
             return F.struct(F.max(row["version"]).alias("best"), total(row["paid"]).alias("paid"))
 
-        best = F.greatest(fields(F.col("old"), rank), "offer.best")
+        best = F.greatest(fields("old", rank), "offer.best")
         paid = as_total(F.col("old.amount_paid")) + F.col("offer.paid")
         pairs = self.accounts.pair_up(union_all(news), combine)
         self.accounts.update(batch, pairs, best.withField("amount_paid", paid))

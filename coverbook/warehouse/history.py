@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coverbook.periods import PREVIOUS_QUARTER_END
 from coverbook.plans.book import Source, open_book
-from coverbook.sources.scratch import publish
+from coverbook.sources.catalog import Database, publish
 
 COMPARED_COLUMNS = (
     "customer_id",
@@ -19,13 +19,13 @@ COMPARED_COLUMNS = (
 )
 
 
-def policy_history(spark: SparkSession, source: Source, out_base: str | None = None) -> DataFrame:
+def policy_history(spark: SparkSession, source: Source, marts: Database | None = None) -> DataFrame:
     """Each policy's holder, status and premium as periods, so they can be read for any moment.
 
     A row takes its place by update time, however late it arrived. Rows without a readable
     update time have no place and are left out.
     """
-    return publish(open_book(spark, source).policy_history, "policy_history", out_base)
+    return publish(open_book(spark, source).policy_history, "policy_history", marts)
 
 
 def compare_facts(old_fact: DataFrame, new_fact: DataFrame) -> DataFrame:

@@ -114,7 +114,7 @@ def merge_versions(
     rank = ranking(versions.columns, table.keys)
     known = (
         table.pair_up(versions.select(*table.keys, *rank), sharing=hot.key)
-        .withColumn("best", F.greatest(fields(F.col("old"), rank), "offer"))
+        .withColumn("best", F.greatest(fields("old", rank), "offer"))
         .select(*table.keys, "old", "best.*")
     )
     next_change = next_known(F.when(F.col(IS_CHANGE), F.col(VALID_FROM)))

@@ -1,9 +1,7 @@
-from uuid import uuid4
-
 import pytest
 
 from coverbook.schemas import INT, TEXT, SchemaMismatch
-from coverbook.sources.catalog import ExternalTable, TableDefinition, documented
+from coverbook.sources.catalog import Database, ExternalTable, TableDefinition, documented, publish
 from tests.support.compare import column, values
 
 NOTES = TableDefinition(
@@ -15,19 +13,19 @@ NOTES = TableDefinition(
 
 
 @pytest.fixture
-def database():
-    return f"test_{uuid4().hex}"
+def database(spark, out):
+    return Database(spark, out)
 
 
 @pytest.fixture
-def table(spark, out, database):
-    notes = ExternalTable(spark, NOTES, out, database)
+def table(spark, database):
+    notes = ExternalTable(database, NOTES)
     notes.replace_partitions(spark.createDataFrame([("a", 1), ("b", 2)], NOTES.schema), [1, 2])
     return notes
 
 
 def test_a_table_is_external_partitioned_and_documented(spark, table, database):
-    assert database in column(spark.sql("SHOW DATABASES"), "namespace")
+    assert database.name in column(spark.sql("SHOW DATABASES"), "namespace")
     listed = spark.catalog.getTable(table.name)
     assert (listed.tableType, listed.description) == ("EXTERNAL", "A reader's notes")
     columns = spark.catalog.listColumns(table.name)
@@ -50,11 +48,17 @@ def test_rows_of_another_layout_are_refused_before_writing(spark, table, layout)
     assert table.read().count() == 2
 
 
-def test_a_catalog_that_lost_the_table_finds_its_partitions_again(spark, table, out, database):
+def test_a_catalog_that_lost_the_table_finds_its_partitions_again(spark, table, database):
     spark.sql(f"DROP TABLE {table.name}")
-    assert values(ExternalTable(spark, NOTES, out, database).read()) == [("a", 1), ("b", 2)]
+    assert values(ExternalTable(database, NOTES).read()) == [("a", 1), ("b", 2)]
 
 
 def test_a_table_of_that_name_elsewhere_is_not_taken_over(spark, table, tmp_path, database):
     with pytest.raises(ValueError, match="lies at"):
-        ExternalTable(spark, NOTES, str(tmp_path / "elsewhere"), database).create()
+        ExternalTable(Database(spark, str(tmp_path / "elsewhere"), database.name), NOTES).create()
+
+
+def test_a_published_table_is_replaced_whole_and_answers_sql(spark, database):
+    publish(spark.range(5), "ids", database)
+    publish(spark.range(2), "ids", database)
+    assert column(spark.sql(f"SELECT id FROM {database.name}.ids"), "id") == [0, 1]

@@ -78,8 +78,8 @@ def test_from_the_source_database_to_a_checked_warehouse(spark, base, policy_sys
     assert main(["register", warehouse]) == 0
     assert "summary_date=2017-01-04" in capsys.readouterr().out
     assert main(["check", "2017-01-03", warehouse]) == 0
-    assert main(["compare", "2017-01-02", "2017-01-04", warehouse, out]) == 0
-    changes = spark.read.parquet(f"{out}/fact_changes")
+    assert main(["compare", "2017-01-02", "2017-01-04", warehouse]) == 0
+    changes = spark.table("policy_warehouse.fact_changes")
     assert values(changes, "policy_id", "changed_columns") == [(1, ["policy_status"])]
 
     mart = spark.table("policy_warehouse.agg_daily_policy_summary")
@@ -111,9 +111,11 @@ def test_the_other_imports_land_the_policies(spark, base, policy_system, out, ex
 def test_a_report_is_stored_and_takes_its_own_options(spark, base, out):
     options = ["--report-day", "2017-04-15", "--through", "2017-02-28"]
     assert main(["report", "arrears-aging", base, out, *options]) == 0
-    assert values(spark.read.parquet(f"{out}/arrears_aging")) == [("ACTIVE", "31-60", 1, 1, 100)]
+    assert values(spark.table("policy_marts.arrears_aging")) == [("ACTIVE", "31-60", 1, 1, 100)]
     assert main(["history", "policy-history", base, out]) == 0
     assert column(spark.read.parquet(f"{out}/policy_history"), "version_no") == [1, 2]
+    assert main(["quality", "quarantine-policies-strict", base, out]) == 0
+    assert column(spark.read.parquet(f"{out}/policies_quarantined"), "policy_id") == [2]
 
 
 def test_refining_and_streaming_fill_their_folders(spark, base, out):

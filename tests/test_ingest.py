@@ -5,9 +5,10 @@ import pytest
 
 from coverbook.ingest.full import import_by_residue, import_query, import_table, import_tables
 from coverbook.ingest.incremental import IncrementalImport, Receipt
-from coverbook.ingest.landing import Landing, SourceTable
+from coverbook.ingest.landing import SourceTable
 from coverbook.ingest.readiness import input_readiness
 from coverbook.schemas import BIGINT, DOUBLE, RAW_SCHEMAS, RAW_TABLES, SchemaMismatch, schema_of
+from coverbook.sources.catalog import Database
 from coverbook.sources.drops import DropFolders
 from coverbook.sources.files import Records
 from coverbook.sources.jdbc import conform
@@ -20,8 +21,8 @@ POLICY_IDS = (None, None, -(2**62), -5, 0, 3, 3, 4, 2**62 + 1)
 
 
 @pytest.fixture
-def landing(spark, out, tmp_path):
-    return Landing(spark, out, database=tmp_path.name)
+def landing(spark, out):
+    return Database(spark, out)
 
 
 @pytest.fixture
@@ -52,7 +53,7 @@ def test_all_tables_are_registered_and_counted(spark, original, policy_system, l
     totals = {name: rest for name, *rest in import_tables(policy_system.source, landing).collect()}
     assert totals["policies_raw"] == [9, 2, 6, -(2**62), 2**62 + 1]
     assert totals["payments_raw"] == [0, 0, 0, None, None]
-    assert {table.name for table in spark.catalog.listTables(landing.database)} == set(RAW_TABLES)
+    assert {table.name for table in spark.catalog.listTables(landing.name)} == set(RAW_TABLES)
 
 
 def test_one_missing_table_fails_the_import(original, policy_system, landing):
@@ -83,7 +84,7 @@ def test_a_table_cannot_be_resliced_by_another_modulus(original, policy_system,
 def test_a_query_lands_only_its_own_rows_and_columns(spark, original, policy_system, landing):
     query = "SELECT policy_id, premium_amount FROM policies WHERE policy_id BETWEEN 1 AND 9"
     import_query(policy_system.source, landing, "premiums", query, "policy_id", slices=3)
-    landed = spark.table(f"{landing.database}.premiums")
+    landed = spark.table(f"{landing.name}.premiums")
     assert values(landed) == [(3, 100.0), (3, 100.0), (4, 100.0)]
 
 

@@ -12,6 +12,7 @@ from coverbook.models.lapse import predict_policy_lapse
 from coverbook.models.lifetime_value import customer_lifetime_value
 from coverbook.models.payments import predict_customer_payments
 from coverbook.periods import FORECAST_CUTOFF
+from coverbook.sources.catalog import Database
 from tests.support.awkward import awkward_tables
 from tests.support.compare import run_sql, values
 from tests.support.rows import customer, day, payment, policy, renewal, schedule
@@ -39,7 +40,7 @@ def area_under_roc(scores, happened):
 
 def test_lapse_scores_tell_later_lapses_apart(spark, medium_sample, out, caplog):
     with caplog.at_level(logging.INFO, "coverbook"):
-        scores = predict_policy_lapse(spark, medium_sample, out).toPandas()
+        scores = predict_policy_lapse(spark, medium_sample, Database(spark, out)).toPandas()
     is_lapse = f"policy_status = 'LAPSED' AND extract_date > '{FORECAST_CUTOFF}'"
     lapses = keys(medium_sample, YEAR_END, "valid_policies", "policy_id", is_lapse)
     lapsed = scores.policy_id.isin(lapses)
@@ -47,7 +48,7 @@ def test_lapse_scores_tell_later_lapses_apart(spark, medium_sample, out, caplog)
     assert area >= 0.75
     assert 0.5 <= scores.lapse_probability.mean() / lapsed.mean() <= 2
     assert caplog.records[-1].args[1] == {"area_under_roc": pytest.approx(area, abs=0.01)}
-    assert Path(out, "lapse_probability", "model").is_dir()
+    assert Path(out, "_models", "lapse_probability", str(FORECAST_CUTOFF)).is_dir()
 
 
 def test_churn_scores_tell_leavers_apart(spark, medium_sample):
