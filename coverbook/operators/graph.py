@@ -4,8 +4,6 @@ Every pass is written to the shared folder, so plans stay short and a lost execu
 the pass in progress. Finished nodes drop out, and joins go through the skew-safe ``lookup``.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +11,10 @@ from coverbook.operators.frames import union_all
 from coverbook.operators.skew import lookup
 from coverbook.sources.scratch import materialize, materialize_counting
 
+# A hub keeps its low hash for this many passes, in which it draws in all its neighbours. With a
+# new hash every pass it would take in only half of them each time.
+PASSES_PER_HASH = 3
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label the nodes of an undirected graph, given as two columns of ids, by component.
@@ -24,10 +26,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges, remaining = materialize_counting(_proper_edges(links))
     merges = []
-    for seed in count():
-        if remaining == 0:
-            break
-        merges.append(materialize(_merge_targets(edges, seed)))
+    while remaining:
+        merges.append(materialize(_merge_targets(edges, seed=len(merges) // PASSES_PER_HASH)))
         edges, remaining = materialize_counting(_contract(edges, merges[-1]))
 
     labels = merges.pop() if merges else edges.toDF("node", "target")

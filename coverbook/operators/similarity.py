@@ -13,7 +13,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverbook.operators.skew import lookup
+from coverbook.operators.skew import lookup, shuffle_tasks
 from coverbook.sources.scratch import materialize
 
 MAX_EDITS = 2
@@ -23,9 +23,10 @@ COARSE_SEGMENTS = 3
 FINE_SEGMENTS = 10
 CROWDED_BLOCK = 200
 
-# By how much two edits can lengthen the first and the second segment left out, the text as a
-# whole getting no shorter.
-_GROWTH = ((0, 0), (1, -1), (-1, 1), (1, 0), (0, 1), (2, 0), (1, 1), (0, 2))
+# By how much two edits lengthen the first and the second segment left out. No other case is
+# needed: (-1, 1) is (1, -1) seen from the other text, and a segment that takes both insertions
+# can be left out together with its neighbour.
+_GROWTH = ((0, 0), (1, -1), (1, 0), (0, 1), (1, 1))
 
 
 def close_pairs(rows: DataFrame, row_id: str, text: str, block: Sequence[str]) -> DataFrame:
@@ -34,11 +35,11 @@ def close_pairs(rows: DataFrame, row_id: str, text: str, block: Sequence[str]) -
     Returns ``id_a`` below ``id_b`` and their ``distance``. Rows with the same text are compared
     with others only once.
     """
-    members = rows.select(
-        F.struct(*block).alias("block"), F.col(text).alias("text"), F.col(row_id).alias("id")
-    )
-    members = materialize(_in_shared_blocks(members))
-    spellings = members.select("block", "segments", "text").distinct()
+    label = F.to_json(F.struct(*block))
+    members = materialize(_in_shared_blocks(rows.select(label, text, row_id)))
+    # Signatures multiply the rows, which Spark's size estimates don't foresee. Left to itself it
+    # would make them in a few tasks and then broadcast them.
+    spellings = members.drop("id").repartition(shuffle_tasks(rows), "block", "text").distinct()
     same = spellings.selectExpr("block", "text", "text AS other", "0 AS distance")
     matches = same.unionByName(_close_spellings(spellings))
 
@@ -51,30 +52,32 @@ def close_pairs(rows: DataFrame, row_id: str, text: str, block: Sequence[str]) -
     )
 
 
-def _in_shared_blocks(members: DataFrame) -> DataFrame:
-    """The rows that aren't alone in their block, with the number of segments for that block."""
-    size = F.col("count")
+def _in_shared_blocks(rows: DataFrame) -> DataFrame:
+    """The rows that aren't alone in their block, with its lowest id and its number of segments."""
+    labelled, size = rows.toDF("label", "text", "id"), F.col("size")
+    blocks = labelled.groupBy("label").agg(F.min("id").alias("block"), F.count("*").alias("size"))
     segments = F.when(size > CROWDED_BLOCK, FINE_SEGMENTS).otherwise(COARSE_SEGMENTS)
-    blocks = members.groupBy("block").count().where(size > 1)
-    shared = blocks.select(F.to_json("block").alias("label"), segments.alias("segments"))
-    labelled = members.withColumn("label", F.to_json("block"))
-    return lookup(labelled, shared, "label", spread_by="id").drop("label")
+    members = lookup(labelled, blocks.where(size > 1), "label", spread_by="id")
+    return members.select("block", segments.alias("segments"), "text", "id")
 
 
 def _close_spellings(spellings: DataFrame) -> DataFrame:
     """Each pair of different texts of a block that are close, once."""
     shorter = _signatures(spellings, _GROWTH[:1])
     longer = _signatures(spellings, _GROWTH).withColumnRenamed("text", "other")
-    in_order = (F.length("text") < F.length("other")) | (F.col("text") < F.col("other"))
-    distance = F.levenshtein("text", "other", MAX_EDITS).alias("distance")
-    candidates = shorter.join(longer, ["signature", "block"]).where(in_order)
-    return candidates.select("block", "text", "other", distance).where("distance > 0").distinct()
+    candidates = shorter.hint("merge").join(longer, ["signature", "block"]).where("text <> other")
+    distance = F.levenshtein("text", "other", MAX_EDITS)
+    return (
+        candidates.where(distance > 0)
+        .select("block", F.least("text", "other"), F.greatest("text", "other"), distance)
+        .toDF("block", "text", "other", "distance")
+        .distinct()
+    )
 
 
 def _signatures(spellings: DataFrame, growths: Sequence[tuple[int, int]]) -> DataFrame:
     """A text's signatures, supposing that it grew from a shorter one in each of the given ways."""
-    first, second = F.col("left_out")[0], F.col("left_out")[1]
-    shift, growth = F.col("growth")[0], F.col("growth")[0] + F.col("growth")[1]
+    first, second, shift, growth = map(F.col, ("first", "second", "shift", "growth"))
     length = F.length("text") - growth
 
     def cut(segment: Column) -> Column:
@@ -84,26 +87,28 @@ def _signatures(spellings: DataFrame, growths: Sequence[tuple[int, int]]) -> Dat
         return F.substring("text", start + moved + 1, end - start)
 
     signature = F.xxhash64(
-        "left_out",
+        first,
+        second,
         length,
         part(F.lit(0), cut(first), F.lit(0)),
         part(cut(first + 1), cut(second), shift),
         part(cut(second + 1), length, growth),
     )
-    fine, coarse = _segment_pairs(FINE_SEGMENTS), _segment_pairs(COARSE_SEGMENTS)
-    choices = F.when(F.col("segments") == FINE_SEGMENTS, fine).otherwise(coarse)
+    fine, coarse = _omissions(FINE_SEGMENTS, growths), _omissions(COARSE_SEGMENTS, growths)
+    omissions = F.when(F.col("segments") == FINE_SEGMENTS, fine).otherwise(coarse)
     return (
-        spellings.withColumn("left_out", F.explode(choices))
-        .withColumn("growth", F.explode(_int_pairs(growths)))
-        # Neighbouring segments have nothing between them that could shift.
-        .where((length >= 0) & ((second > first + 1) | (shift == 0)))
+        spellings.select("*", F.inline(omissions).alias("first", "second", "shift", "growth"))
+        .where(length >= 0)
         .select("block", "text", signature.alias("signature"))
     )
 
 
-def _segment_pairs(segments: int) -> Column:
-    return _int_pairs(list(combinations(range(segments), 2)))
-
-
-def _int_pairs(pairs: Sequence[tuple[int, int]]) -> Column:
-    return F.expr(f"array({', '.join(f'array{pair}' for pair in pairs)})")
+def _omissions(segments: int, growths: Sequence[tuple[int, int]]) -> Column:
+    """Each way to leave out two segments, with the shifts of the text between and after them."""
+    ways = {
+        # Neighbouring segments have nothing between them that could shift.
+        (first, second, one if second > first + 1 else 0, one + other)
+        for first, second in combinations(range(segments), 2)
+        for one, other in growths
+    }
+    return F.expr(f"array({', '.join(f'struct{way}' for way in sorted(ways))})")

@@ -45,15 +45,19 @@ class HotKeys:
         return self.piece_count() > 1
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """Among how many tasks the session of ``rows`` divides a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
     """The values of ``key``, null included, that have at least one task's fair share of the rows.
 
     So their number is bounded by that of the shuffle partitions, whatever the size of the data.
     The list only steers how work is divided; no result depends on it.
     """
-    settings = rows.sparkSession.conf
-    tasks = int(settings.get("spark.sql.shuffle.partitions"))
-    least = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    tasks = shuffle_tasks(rows)
+    least = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
     values = rows.select(F.lit(key).alias("key"), F.col(key).alias("key_value"))
     frequent = frequent_values(values, ["key"], 1 / tasks, COUNTERS_PER_TASK * tasks)

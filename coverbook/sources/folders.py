@@ -73,14 +73,18 @@ def replace_folder(rows: DataFrame, path: str, counting: Column | None = None) -
 def replace_partitions(
     rows: DataFrame, path: str, column: str, values: Sequence[V]
 ) -> dict[V, int]:
-    """Replace the partitions of the given days or numbers and leave all others untouched.
+    """Replace the given partitions, to which all rows belong, and leave the others untouched.
 
     Returns the number of rows in each. A partition that gets no rows is emptied, which
     dynamic overwrite doesn't do by itself.
     """
     written = Observation()
     tallies = [F.count_if(F.col(column) == F.lit(value)).alias(str(value)) for value in values]
-    writer = rows.observe(written, *tallies).write.option("partitionOverwriteMode", "dynamic")
+    counted = rows.observe(written, *tallies)
+    if len(values) == 1:
+        # Spark sorts all rows by the partition column unless it can see that this is a constant.
+        counted = counted.withColumn(column, F.lit(values[0]))
+    writer = counted.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=column)
 
     tallied = written.get

@@ -2,6 +2,7 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from coverbook.operators.similarity import CROWDED_BLOCK, MAX_EDITS, close_pairs
 from tests.support.compare import values
@@ -26,6 +27,23 @@ def misspell(dice, text):
     return text or "a"
 
 
+def one_edit_away(text):
+    for place in range(len(text) + 1):
+        yield text[:place] + "*" + text[place:]
+        yield text[:place] + "*" + text[place + 1 :]
+        yield text[:place] + text[place + 1 :]
+
+
+def test_a_text_meets_its_every_variant_wherever_the_edits_fall(spark):
+    original = "abcdefghijklm"
+    variants = {twice for once in one_edit_away(original) for twice in one_edit_away(once)}
+    names = list(enumerate([original, *sorted(variants)]))
+    assert len(names) > CROWDED_BLOCK
+    expected = [(0, row_id, edit_distance(original, name)) for row_id, name in names[1:]]
+    texts = spark.createDataFrame(names, "id bigint, name string").withColumn("town", F.lit("main"))
+    assert values(close_pairs(texts, "id", "name", ["town"]).where("id_a = 0")) == expected
+
+
 @pytest.mark.parametrize("block_size", [60, CROWDED_BLOCK + 150])
 def test_close_pairs_equal_a_comparison_of_all_pairs(spark, any_size, block_size):
     dice = random.Random(block_size)
