@@ -35,6 +35,7 @@ class Forecast(ABC):
     score: str
     shown: tuple[str, ...] = ()
     family = "binomial"
+    has_intercept = True
     regularisation = 0.002
 
     def __init__(self, book: Book, outlook: Outlook, marts: Database | None = None):
@@ -90,7 +91,10 @@ class Forecast(ABC):
         stages = [
             VectorAssembler(inputCols=list(self.features()), outputCol="features"),
             GeneralizedLinearRegression(
-                family=self.family, regParam=self.regularisation, weightCol="weight"
+                family=self.family,
+                fitIntercept=self.has_intercept,
+                regParam=self.regularisation,
+                weightCol="weight",
             ),
         ]
         model = Pipeline(stages=stages).fit(union_all([examples, prior]).fillna(0))

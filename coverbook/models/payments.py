@@ -28,6 +28,8 @@ class PaymentForecast(Forecast):
     key = "customer_id"
     score = "expected_amount"
     family = "gaussian"
+    # A customer with nothing at stake is expected to pay nothing.
+    has_intercept = False
 
     def subjects(self, outlook: Outlook) -> DataFrame:
         is_pending, end = has_status("PENDING"), F.col("end_date")
