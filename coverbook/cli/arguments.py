@@ -47,6 +47,7 @@ ARGUMENTS = {
     "first_day": {"type": _DAY, "help": "first run day"},
     "last_day": {"type": _DAY, "help": "last run day"},
     "lag_days": {"type": int, "help": "days from a drop's extraction until it is due"},
+    "days_per_pass": {"type": int, "help": "days loaded together; a stop loses at most these"},
     "through": {"type": _DAY, "help": "latest extract date to use"},
     "old_through": {"type": _DAY, "help": "latest extract date of the old fact"},
     "batch_length": {"choices": BATCH_LENGTHS, "help": "calendar period that one batch covers"},

@@ -183,11 +183,12 @@ def catch_up(
     raw_base: str,
     warehouse_base: str,
     lag_days: int = LAG_DAYS,
+    days_per_pass: int = backfill.DAYS_PER_PASS,
     database: str = WAREHOUSE_DATABASE,
 ) -> DataFrame:
     """Load the missed days of a range, each from the drops that were due by then."""
-    warehouse = Warehouse(spark, warehouse_base, database)
-    backfill.catch_up(Book(spark, raw_base), warehouse, first_day, last_day, lag_days)
+    book, warehouse = Book(spark, raw_base), Warehouse(spark, warehouse_base, database)
+    backfill.catch_up(book, warehouse, first_day, last_day, lag_days, days_per_pass)
     return checks.latest_day_sizes(warehouse)
 
 

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
 
-# The source's time layout, yyyy-MM-dd HH:mm:ss. The casts below reject days that don't exist.
-# Unlike a format pattern, this pair is unaffected by the session's time parser policy.
+# How the source writes a time.
+TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+
+# That format as a regular expression; the casts below reject days that don't exist. Unlike
+# parsing by format, this pair is unaffected by the session's time parser policy.
 TIME_LAYOUT = r"\A(?!0000)\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 
 

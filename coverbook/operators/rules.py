@@ -8,6 +8,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 ERRORS = "validation_errors"
 
@@ -54,3 +55,8 @@ def valid_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 def rejected_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """All other rows, with the rules they break in ``validation_errors``."""
     return rows.where(~is_valid(rules)).withColumn(ERRORS, broken_rules(rules))
+
+
+def with_errors(schema: StructType) -> StructType:
+    """The schema that rows of a schema have once they are rejected."""
+    return StructType([*schema, StructField(ERRORS, ArrayType(StringType()))])

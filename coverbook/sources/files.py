@@ -31,6 +31,10 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The names in this folder, sorted; none if the folder is absent."""
         if not self.exists():

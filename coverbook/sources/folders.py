@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from coverbook.operators.frames import no_rows
 from coverbook.schemas import require_columns
 from coverbook.sources.files import Location, Records
 
@@ -37,6 +38,18 @@ def read_checked(
     return read_folder(spark, path, schema, nested)
 
 
+def read_partitions(
+    spark: SparkSession, path: str, schema: StructType, column: str, values: Sequence[V]
+) -> DataFrame:
+    """Read those of the given partitions that exist, without listing the files of any other."""
+    wanted = [f"{path}/{column}={value}" for value in values]
+    present = [folder for folder in wanted if Location(spark, folder).exists()]
+    if not present:
+        return no_rows(spark, schema)
+    reader = spark.read.schema(schema).option("basePath", path)
+    return reader.parquet(*present).select(*schema.names)
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Replace a folder's content and return what it now holds."""
     rows.write.parquet(path, mode="overwrite")

@@ -10,7 +10,7 @@ from coverbook.operators.frames import fields, join_null_safe, no_rows, union_al
 from coverbook.operators.latest import latest_by_key, ranking
 from coverbook.operators.skew import fits_broadcast
 from coverbook.schemas import BIGINT, INT, schema_of
-from coverbook.sources.files import Records
+from coverbook.sources.files import Location, Records
 
 BATCH = "_batch"
 SIGN = "_sign"
@@ -22,8 +22,8 @@ class UpsertTable:
     A batch writes one folder with the rows that it withdraws (``_sign`` -1) and those that it
     adds (+1), then a commit record. So it writes in proportion to its changes, readers never see
     half of it, and a repeated batch is recognised and skipped. Reading picks each key's last row.
-    Once there are more than ``max_folders`` folders, a snapshot takes their place; the old ones
-    stay for readers that still use them.
+    Once there are more than ``max_folders`` folders, the newest are netted into one; they stay on
+    disk for readers that still use them.
     """
 
     def __init__(
@@ -49,7 +49,8 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._current(self._folders()).drop(BATCH, SIGN)
+        last = latest_by_key(self._read(self._folders()), self.keys, [BATCH, SIGN])
+        return last.where(F.col(SIGN) > 0).drop(BATCH, SIGN)
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that one applied batch withdrew and added, with their signs."""
@@ -121,7 +122,7 @@ class UpsertTable:
             return
         folders = [*self._folders(), self._write(f"changes-{batch}", batch, changes)]
         if len(folders) > self.max_folders:
-            folders = [self._write(f"snapshot-{batch}", batch, self._current(folders))]
+            folders = self._net_newest(folders, batch)
         self._commits.add(f"{batch:020d}", {"batch": batch, "folders": folders})
 
     def _stored_near(self, incoming: DataFrame) -> DataFrame:
@@ -140,8 +141,15 @@ class UpsertTable:
         layout = StructType([self.schema[name] for name in self.values])
         return F.when(F.col(row).isNotNull(), fields(row, self.values).cast(layout))
 
-    def _current(self, folders: Sequence[str]) -> DataFrame:
-        return latest_by_key(self._read(folders), self.keys, [BATCH, SIGN]).where(F.col(SIGN) > 0)
+    def _net_newest(self, folders: list[str], batch: int) -> list[str]:
+        """Sum up the newest folders in one. A folder larger than all after it isn't rewritten."""
+        sizes = [Location(self.spark, f"{self.path}/{folder}").size() for folder in folders]
+        kept = 0
+        while kept < len(folders) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        equal_rows = self._read(folders[kept:]).groupBy(*self.schema.names)
+        net = equal_rows.agg(F.sum(SIGN).cast(INT).alias(SIGN)).where(F.col(SIGN) != 0)
+        return [*folders[:kept], self._write(f"net-{batch}", batch, net)]
 
     def _folders(self) -> list[str]:
         commit = self._commits.last()

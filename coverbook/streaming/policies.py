@@ -4,11 +4,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
 from coverbook.functions.money import mean_amount, to_cents
 from coverbook.operators.frames import no_rows
-from coverbook.operators.rules import ERRORS
+from coverbook.operators.rules import ERRORS, with_errors
 from coverbook.plans.entities import CUSTOMERS, POLICIES
 from coverbook.plans.star import customer_ids
 from coverbook.schemas import BIGINT, TEXT, TOTAL, schema_of
@@ -34,8 +33,7 @@ class PolicyValidation(StreamingJob):
 
     def result(self) -> DataFrame:
         """The rows of both folders; those of the valid one have an empty list of errors."""
-        errors = schema_of(**{ERRORS: ArrayType(TEXT)})
-        schema = StructType([*POLICIES.cleansed_schema(self.spark), *errors])
+        schema = with_errors(POLICIES.cleansed_schema(self.spark))
         folders = [path for path in self._folders() if Location(self.spark, path).exists()]
         if not folders:
             return no_rows(self.spark, schema)

@@ -12,9 +12,9 @@ from coverbook.periods import LAG_DAYS, REPORT_DAY, days_through, input_day
 from coverbook.plans.book import Book
 from coverbook.plans.entities import POLICIES
 from coverbook.plans.star import status_summary
-from coverbook.sources.folders import read_folder
+from coverbook.sources.folders import read_partitions
 from coverbook.warehouse.checks import known_partitions, latest_day_sizes
-from coverbook.warehouse.journal import Journal, exclusive_run
+from coverbook.warehouse.journal import DAY_LOADED, Journal, exclusive_run
 from coverbook.warehouse.tables import POLICY_FACT, Warehouse
 
 log = logging.getLogger(__name__)
@@ -25,9 +25,6 @@ RECENT_DAYS = tuple(days_through(REPORT_DAY - timedelta(days=2), REPORT_DAY))
 # A pass over the raw rows loads this many days at most, which limits what a stop can cost.
 DAYS_PER_PASS = 31
 
-# The journal entry that shows a day to be loaded, whether by a daily run or a catch-up.
-LOADED = "load_summary_mart"
-
 
 @dataclass(frozen=True)
 class CatchUp:
@@ -54,22 +51,25 @@ def load_missing_days(
 ) -> list[date]:
     """Load fact and mart for the days that the journal doesn't show as loaded, and list them."""
     with exclusive_run(warehouse):
-        warehouse.fact.create()
-        warehouse.mart.create()
         journals = {day: Journal(warehouse, day) for day in run_days}
-        missing = [day for day, journal in journals.items() if not journal.has_finished(LOADED)]
+        missing = [day for day, journal in journals.items() if not journal.has_finished(DAY_LOADED)]
         for start in range(0, len(missing), days_per_pass):
             days = missing[start : start + days_per_pass]
             attempts = {day: journals[day].begin_attempt(input_day(day, lag_days)) for day in days}
             warehouse.fact.replace_partitions(_fact_by_day(book, days, lag_days), days)
             warehouse.load_mart(days)
             for day in days:
-                journals[day].record_finished(LOADED, attempts[day])
+                journals[day].record_finished(DAY_LOADED, attempts[day])
     return missing
 
 
 def catch_up(
-    book: Book, warehouse: Warehouse, first_day: date, last_day: date, lag_days: int = LAG_DAYS
+    book: Book,
+    warehouse: Warehouse,
+    first_day: date,
+    last_day: date,
+    lag_days: int = LAG_DAYS,
+    days_per_pass: int = DAYS_PER_PASS,
 ) -> CatchUp:
     """Load every ready day of a range that isn't loaded yet."""
     run_days = days_through(first_day, last_day)
@@ -77,7 +77,7 @@ def catch_up(
     skipped = [day for day in run_days if day not in ready]
     if skipped:
         log.warning("skipped for want of a policy drop: %s", ", ".join(map(str, skipped)))
-    return CatchUp(load_missing_days(book, warehouse, ready, lag_days), skipped)
+    return CatchUp(load_missing_days(book, warehouse, ready, lag_days, days_per_pass), skipped)
 
 
 def restate_day(book: Book, warehouse: Warehouse, run_day: date) -> None:
@@ -92,9 +92,11 @@ def write_day_folders(
 ) -> list[date]:
     """Write days of fact and mart without a catalog, and list the days that got rows."""
     warehouse.fact.write_partitions(_fact_by_day(book, run_days, lag_days), run_days)
-    fact = read_folder(book.spark, warehouse.fact.path, POLICY_FACT.schema)
-    summary = status_summary(fact.where(F.col("processing_date").isin(*run_days)))
-    return [day for day, rows in warehouse.mart.write_partitions(summary, run_days).items() if rows]
+    fact = read_partitions(
+        book.spark, warehouse.fact.path, POLICY_FACT.schema, "processing_date", run_days
+    )
+    sizes = warehouse.mart.write_partitions(status_summary(fact), run_days)
+    return [day for day, rows in sizes.items() if rows]
 
 
 def register_days(warehouse: Warehouse, days: Sequence[date] | None = None) -> None:

@@ -72,7 +72,7 @@ def upsert_policies(table: UpsertTable, batch: Batch, valid: DataFrame) -> None:
     replaced = F.coalesce(old["times_replaced"] + 1, F.lit(0))
     table.update(
         batch.number,
-        pairs.where(offer > fields(old, rank)),
+        pairs.where(offer > fields("old", rank)),
         offer.withField("inserted_batch", inserted).withField("times_replaced", replaced),
     )
 

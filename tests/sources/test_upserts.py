@@ -48,17 +48,25 @@ def test_half_a_batch_is_invisible_and_then_replaced(table, out):
     assert values(table.read()) == [("pen", 3)]
 
 
-def test_a_snapshot_replaces_old_folders_without_disturbing_readers(table):
+def test_folders_are_netted_without_disturbing_readers(table):
     add(table, 0, ("pen", 2), ("ink", 1))
     early_reader = table.read()
     add(table, 1, ("ink", -1))
     add(table, 2, ("pen", 1))
-    assert all("snapshot-2" in path for path in table.read().inputFiles())
+    assert all("net-2" in path for path in table.read().inputFiles())
     add(table, 3, ("pen", 1), ("ink", 7))
     assert values(table.read()) == [("ink", 7), ("pen", 4)]
     assert values(early_reader) == [("ink", 1), ("pen", 2)]
 
 
+def test_small_batches_never_cause_a_large_folder_to_be_rewritten(table):
+    add(table, 0, *[(f"item {number}", number) for number in range(1, 5_001)])
+    add(table, 1, ("item 1", -1), ("item 2", 1))
+    add(table, 2, ("item 2", 1))
+    assert {Path(path).parent.name for path in table.read().inputFiles()} == {"changes-0", "net-2"}
+    assert values(table.read().where("pieces < 5")) == [("item 2", 4), ("item 3", 3), ("item 4", 4)]
+
+
 def test_an_update_writes_only_the_keys_whose_values_change(spark, table, any_size):
     add(table, 0, ("pen", 2), ("ink", 1), ("pad", 9))
     offers = constant_rows(spark, [("pen", 5), ("pen", 4), ("ink", 1)], STOCK)

@@ -7,7 +7,16 @@ from coverbook.ingest.full import import_by_residue, import_query, import_table,
 from coverbook.ingest.incremental import IncrementalImport, Receipt
 from coverbook.ingest.landing import SourceTable
 from coverbook.ingest.readiness import input_readiness
-from coverbook.schemas import BIGINT, DOUBLE, RAW_SCHEMAS, RAW_TABLES, SchemaMismatch, schema_of
+from coverbook.schemas import (
+    BIGINT,
+    DATE,
+    DOUBLE,
+    RAW_SCHEMAS,
+    RAW_TABLES,
+    TEXT,
+    SchemaMismatch,
+    schema_of,
+)
 from coverbook.sources.catalog import Database
 from coverbook.sources.drops import DropFolders
 from coverbook.sources.files import Records
@@ -110,6 +119,14 @@ def test_source_numbers_are_converted_only_within_their_kind(spark):
         conform(spark.sql("SELECT 1.5BD AS id, 2.5D AS amount"), wanted, "source")
 
 
+def test_source_timestamps_become_time_text_or_days(spark, original, policy_system):
+    moment = "TIMESTAMP('2017-03-01 23:30:05.25')"
+    query = f"SELECT {moment} AS written, {moment} AS dropped FROM policies WHERE policy_id = 0"
+    rows = policy_system.source.read_where(spark, query, ["1 = 1"])
+    landed = conform(rows, schema_of(written=TEXT, dropped=DATE), "source")
+    assert values(landed) == [("2017-03-01 23:30:05", day("2017-03-01"))]
+
+
 def test_each_import_takes_only_the_rows_after_the_mark(raw, policy_system, landing):
     def import_after_adding(*rows):
         policy_system.insert(raw(policies=rows))
@@ -151,3 +168,5 @@ def test_a_drop_is_ready_as_soon_as_its_folder_exists(spark, tmp_path):
         (day("2017-01-04"), "2017/01/01", False, 0),
         (day("2017-01-05"), "2017/01/02", True, 0),
     ]
+    assert drops.has(day("2017-01-02")) and not drops.has(day("2017-01-01"))
+    assert column(drops.read(day("2016-12-31")), "policy_id") == [1, 1]
