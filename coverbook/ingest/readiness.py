@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverbook.operators.frames import constant_rows
+from coverbook.frames import constant_rows
 from coverbook.periods import LAG_DAYS, days_through
 from coverbook.schemas import BOOLEAN, DATE, schema_of
 from coverbook.sources.drops import FOLDER_FORMAT, DropFolders

@@ -10,8 +10,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coverbook.frames import constant_rows, union_all
 from coverbook.models.snapshots import Outlook
-from coverbook.operators.frames import constant_rows, union_all
 from coverbook.plans.book import Book
 from coverbook.schemas import DOUBLE, schema_of
 from coverbook.session import side_by_side
@@ -20,9 +20,6 @@ from coverbook.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# Scores keep this many decimals; the rest would only show the order in which tasks finished.
-SCORE_DECIMALS = 6
-
 
 class Forecast(ABC):
     """A generalised linear model of what happens to policies or customers during an outlook.
@@ -37,6 +34,8 @@ class Forecast(ABC):
     family = "binomial"
     has_intercept = True
     regularisation = 0.002
+    # Further decimals of a score would only show the order in which tasks finished.
+    decimals = 6
 
     def __init__(self, book: Book, outlook: Outlook, marts: Database | None = None):
         self.book = book
@@ -72,7 +71,7 @@ class Forecast(ABC):
             lambda: materialize(self.later_outcomes()),
         )
         predicted = PipelineModel.load(self.model_path).transform(subjects)
-        score = F.round(F.greatest("prediction", F.lit(0.0)), SCORE_DECIMALS).alias(self.score)
+        score = F.round(F.greatest("prediction", F.lit(0.0)), self.decimals).alias(self.score)
         scores = publish(predicted.select(self.key, *self.shown, score), self.score, self.marts)
         log.info("%s against later outcomes: %s", self.score, self.evaluate(scores, outcomes))
         return scores

@@ -11,7 +11,6 @@ from coverbook.functions.times import utc_day
 from coverbook.operators.skew import lookup
 from coverbook.periods import LIFELONG_END, REPORT_DAY
 from coverbook.plans.book import Book, Source, has_status, open_book
-from coverbook.reports.renewals import with_renewed
 from coverbook.sources.catalog import Database, publish
 from coverbook.sources.scratch import materialize
 
@@ -82,7 +81,7 @@ def _experience(book: Book, day: date) -> DataFrame:
     at_risk = _years(F.least(left_on, "end_date", F.lit(day)), F.col("effective_date"))
     has_ended = F.coalesce(F.col("end_date") < F.lit(day), F.lit(False))
     return (
-        with_renewed(book.fact_by_product, book)
+        book.with_renewed(book.fact_by_product)
         .join(plans, "policy_id", "left")
         .join(receipts, "policy_id", "left")
         .withColumns(

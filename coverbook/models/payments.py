@@ -30,6 +30,7 @@ class PaymentForecast(Forecast):
     family = "gaussian"
     # A customer with nothing at stake is expected to pay nothing.
     has_intercept = False
+    decimals = 2
 
     def subjects(self, outlook: Outlook) -> DataFrame:
         is_pending, end = has_status("PENDING"), F.col("end_date")

@@ -10,7 +10,6 @@ from coverbook.functions.money import total
 from coverbook.functions.times import utc_day
 from coverbook.periods import shift_months
 from coverbook.plans.book import Book, has_status
-from coverbook.reports.renewals import with_renewed
 
 # A policy lapses when an installment is still unpaid this long after its due date.
 GRACE_DAYS = 31
@@ -57,7 +56,7 @@ def policy_snapshot(book: Book, outlook: Outlook) -> DataFrame:
         F.lit(1).alias("terms"),
     )
     billing = _billing_record(known, outlook)
-    joined = with_renewed(policies, known).join(billing, "policy_id", "left")
+    joined = known.with_renewed(policies).join(billing, "policy_id", "left")
     return joined.fillna(0, billing.columns)
 
 

@@ -7,7 +7,7 @@ the pass in progress. Finished nodes drop out, and joins go through the skew-saf
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverbook.operators.frames import union_all
+from coverbook.frames import union_all
 from coverbook.operators.skew import lookup
 from coverbook.sources.scratch import materialize, materialize_counting
 

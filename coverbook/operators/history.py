@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverbook.operators.frames import union_all
+from coverbook.frames import union_all
 from coverbook.operators.latest import latest_by_key
 from coverbook.operators.ordered import (
     OrderedGroups,

@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from coverbook.operators.frames import join_null_safe
+from coverbook.frames import join_null_safe
 from coverbook.operators.skew import HotKeys
 from coverbook.sources.scratch import materialize
 

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from coverbook.frames import where_computed
+
 ERRORS = "validation_errors"
 
 Cleansers = Mapping[str, Callable[[Column], Column]]
@@ -37,7 +39,7 @@ def cleanse(rows: DataFrame, cleansers: Cleansers) -> DataFrame:
 
 
 def is_valid(rules: Sequence[Rule]) -> Column:
-    """Whether a row breaks no rule. As a conjunction, its simple parts reach the file scan."""
+    """Whether a row breaks no rule."""
     return reduce(and_, [~rule.is_broken() for rule in rules], F.lit(True))
 
 
@@ -49,7 +51,7 @@ def broken_rules(rules: Sequence[Rule]) -> Column:
 
 def valid_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The rows that break no rule, unchanged."""
-    return rows.where(is_valid(rules))
+    return where_computed(rows, is_valid(rules))
 
 
 def rejected_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:

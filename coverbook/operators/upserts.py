@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coverbook.operators.frames import fields, join_null_safe, no_rows, union_all
+from coverbook.frames import fields, join_null_safe, no_rows, union_all
 from coverbook.operators.latest import latest_by_key, ranking
 from coverbook.operators.skew import fits_broadcast
 from coverbook.schemas import BIGINT, INT, schema_of

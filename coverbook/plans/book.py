@@ -7,12 +7,11 @@ from functools import cached_property, partial, wraps
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverbook.frames import union_all, where_computed
 from coverbook.functions.money import to_cents
 from coverbook.functions.times import parse_instant
-from coverbook.operators.frames import union_all, where_computed
 from coverbook.operators.history import VALID_FROM, one_per_instant, validity_periods
 from coverbook.operators.latest import VERSION_ORDER
-from coverbook.operators.rules import is_valid
 from coverbook.operators.skew import HotKeys, find_hot_keys, lookup
 from coverbook.plans.entities import (
     COVERAGES,
@@ -101,7 +100,7 @@ class Book:
         return entity.cleanse(self.raw(entity))
 
     def valid(self, entity: Entity) -> DataFrame:
-        return where_computed(self.cleansed(entity), is_valid(entity.rules))
+        return entity.valid(self.cleansed(entity))
 
     def current(self, entity: Entity) -> DataFrame:
         """The latest valid version of each record, with its update time and extract date."""
@@ -186,6 +185,12 @@ class Book:
         lines = self.cleansed(COVERAGES).select("coverage_id", "product_line")
         return self.join_policies(policies, lines, "coverage_id", "left")
 
+    def with_renewed(self, policies: DataFrame) -> DataFrame:
+        """Add ``is_renewed``: whether some other policy continues this one."""
+        continued = self.renewals.select(F.col("prior_policy_id").alias("policy_id")).distinct()
+        marked = continued.withColumn("is_renewed", F.lit(True))
+        return policies.join(marked, "policy_id", "left").fillna(False, "is_renewed")
+
     def join_policies(
         self, policies: DataFrame, table: DataFrame, key: str, how: str = "inner"
     ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from coverbook.frames import no_rows
 from coverbook.functions.money import cents_or_zero, to_cents, zero_if_missing
 from coverbook.functions.text import (
     null_if_missing,
@@ -15,7 +16,6 @@ from coverbook.functions.text import (
     standard_gender,
 )
 from coverbook.functions.times import parse_day, parse_instant
-from coverbook.operators.frames import no_rows
 from coverbook.operators.latest import latest_by_key
 from coverbook.operators.rules import Cleansers, Rule, cleanse, rejected_rows, valid_rows
 from coverbook.schemas import RAW_SCHEMAS, key_of

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from coverbook.frames import union_all
 from coverbook.functions.times import parse_day
-from coverbook.operators.frames import union_all
 from coverbook.operators.intervals import hold_until_next
 from coverbook.periods import LAG_DAYS
 from coverbook.plans.book import Source, open_book

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from coverbook.frames import union_all
 from coverbook.functions.money import is_missing_amount
-from coverbook.operators.frames import union_all
 from coverbook.operators.rules import ERRORS, broken_rules, is_valid
 from coverbook.plans.book import Source, open_book
 from coverbook.plans.entities import CUSTOMERS, POLICIES, Entity

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from coverbook.frames import constant_rows, union_all
 from coverbook.functions.money import as_total, to_cents, total
-from coverbook.operators.frames import constant_rows, union_all
 from coverbook.operators.latest import ranking
 from coverbook.operators.rules import is_valid
 from coverbook.plans.book import Source, open_book

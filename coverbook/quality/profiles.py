@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from coverbook.frames import constant_rows, union_all
 from coverbook.functions.text import is_missing_token
-from coverbook.operators.frames import constant_rows, union_all
 from coverbook.operators.sketches import frequent_values
 from coverbook.plans.book import Source, open_book
 from coverbook.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, RAW_TABLES, TEXT, schema_of

@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from coverbook.frames import join_null_safe
 from coverbook.functions.money import total
 from coverbook.functions.times import completed_years
-from coverbook.operators.frames import join_null_safe
 from coverbook.operators.intervals import merge_day_ranges
 from coverbook.periods import REPORT_DAY
 from coverbook.plans.book import Book, Source, has_status, open_book

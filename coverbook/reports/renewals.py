@@ -8,16 +8,9 @@ from pyspark.sql import functions as F
 from coverbook.functions.money import as_total, total
 from coverbook.operators.graph import trace_origins
 from coverbook.periods import REPORT_DAY
-from coverbook.plans.book import Book, Source, has_status, open_book
+from coverbook.plans.book import Source, has_status, open_book
 from coverbook.plans.entities import POLICIES
-from coverbook.reports.billing import arrears
-
-
-def with_renewed(policies: DataFrame, book: Book) -> DataFrame:
-    """Add ``is_renewed``: whether some other policy continues this one."""
-    continued = book.renewals.select(F.col("prior_policy_id").alias("policy_id")).distinct()
-    marked = continued.withColumn("is_renewed", F.lit(True))
-    return policies.join(marked, "policy_id", "left").fillna(False, "is_renewed")
+from coverbook.plans.settlement import arrears
 
 
 def renewal_retention(spark: SparkSession, source: Source) -> DataFrame:
@@ -26,7 +19,7 @@ def renewal_retention(spark: SparkSession, source: Source) -> DataFrame:
     expired = book.fact_by_product.where(has_status("EXPIRED")).dropna(subset="end_date")
     is_renewed = F.col("is_renewed")
     return (
-        with_renewed(expired, book)
+        book.with_renewed(expired)
         .groupBy(F.trunc("end_date", "month").alias("end_month"), "product_line")
         .agg(
             F.count("*").alias("expired_policies"),
@@ -43,10 +36,11 @@ def renewals_due(
     """Active policies that end soon and have no renewal yet, with contact details and arrears."""
     book = open_book(spark, source)
     active = book.priced_policies.where(has_status("ACTIVE"))
-    ending = active.withColumn("days_left", F.datediff("end_date", F.lit(report_day)))
-    open_cases = with_renewed(ending.where(F.col("days_left").between(0, days_ahead)), book)
-    debts = arrears(book, report_day).groupBy("policy_id").agg(F.sum("outstanding").alias("debt"))
-    cases = open_cases.where(~F.col("is_renewed")).join(debts, "policy_id", "left")
+    dated = active.withColumn("days_left", F.datediff("end_date", F.lit(report_day)))
+    ending = book.with_renewed(dated.where(F.col("days_left").between(0, days_ahead)))
+    unpaid = arrears(book.schedules, book.payments, report_day)
+    debts = unpaid.groupBy("policy_id").agg(F.sum("outstanding").alias("debt"))
+    cases = ending.where(~F.col("is_renewed")).join(debts, "policy_id", "left")
     contacts = book.customers.select("customer_id", "full_name", "email")
     return book.join_policies(cases, contacts, "customer_id").select(
         "policy_id",

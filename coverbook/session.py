@@ -17,6 +17,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A load writes a few days at most, so its rows need no sort by day on the way out.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # A stream runs the same plans for every batch; with these two it compiles them only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

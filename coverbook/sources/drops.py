@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coverbook.operators.frames import no_rows
+from coverbook.frames import no_rows
 from coverbook.sources.files import Location
 from coverbook.sources.folders import read_folder
 

@@ -6,12 +6,12 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from coverbook.operators.frames import cached
+from coverbook.frames import cached
+from coverbook.operators.upserts import UpsertTable
 from coverbook.plans.entities import Entity
 from coverbook.session import side_by_side
 from coverbook.sources.folders import replace_folder
 from coverbook.sources.raw import stream_raw
-from coverbook.sources.upserts import UpsertTable
 from coverbook.stages.validate import quarantine_path
 
 log = logging.getLogger(__name__)

@@ -7,16 +7,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from coverbook.frames import fields, union_all
 from coverbook.functions.money import as_total, total
 from coverbook.functions.times import utc_day
-from coverbook.operators.frames import fields, union_all
 from coverbook.operators.latest import ranking
+from coverbook.operators.upserts import SIGN, UpsertTable
 from coverbook.periods import REPORT_DAY
 from coverbook.plans.entities import PAYMENTS, SCHEDULES, Entity
-from coverbook.reports.billing import is_billed, is_received, with_outstanding
+from coverbook.plans.settlement import is_billed, is_received, with_outstanding
 from coverbook.schemas import AMOUNT, BIGINT, DATE, TEXT, TOTAL, schema_of
 from coverbook.session import side_by_side
-from coverbook.sources.upserts import SIGN, UpsertTable
 from coverbook.streaming.base import StreamingJob
 
 

@@ -5,15 +5,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverbook.frames import no_rows
 from coverbook.functions.money import mean_amount, to_cents
-from coverbook.operators.frames import no_rows
 from coverbook.operators.rules import ERRORS, with_errors
+from coverbook.operators.upserts import SIGN, UpsertTable
 from coverbook.plans.entities import CUSTOMERS, POLICIES
 from coverbook.plans.star import customer_ids
 from coverbook.schemas import BIGINT, TEXT, TOTAL, schema_of
 from coverbook.sources.files import Location
 from coverbook.sources.raw import read_raw
-from coverbook.sources.upserts import SIGN, UpsertTable
 from coverbook.stages.validate import quarantine_path, store_verdicts
 from coverbook.streaming.base import StreamingJob
 

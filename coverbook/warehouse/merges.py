@@ -8,17 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coverbook.operators.frames import cached, fields
+from coverbook.frames import cached, fields
 from coverbook.operators.history import IS_CHANGE, VALID_FROM, mark_changes
 from coverbook.operators.latest import ranking
 from coverbook.operators.ordered import next_known
 from coverbook.operators.skew import HotKeys, find_hot_keys
+from coverbook.operators.upserts import UpsertTable
 from coverbook.plans.book import Source, open_book, timed
 from coverbook.plans.entities import CUSTOMERS, POLICIES
 from coverbook.schemas import BOOLEAN, DATE, INSTANT, INT, schema_of
 from coverbook.sources.folders import replace_folder
 from coverbook.sources.scratch import output_folder
-from coverbook.sources.upserts import UpsertTable
 from coverbook.stages.validate import quarantine_path
 
 CONTACT_DETAILS = ("email", "street_address", "city", "state_province", "postal_code", "country")

@@ -3,9 +3,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from coverbook.operators.frames import constant_rows
+from coverbook.frames import constant_rows
+from coverbook.operators.upserts import SIGN, UpsertTable
 from coverbook.schemas import BIGINT, TEXT, schema_of
-from coverbook.sources.upserts import SIGN, UpsertTable
 from tests.support.compare import values
 
 STOCK = schema_of(item=TEXT, pieces=BIGINT)

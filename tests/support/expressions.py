@@ -6,7 +6,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from coverbook.operators.frames import constant_rows
+from coverbook.frames import constant_rows
 from coverbook.schemas import TEXT, schema_of
 
 

@@ -11,7 +11,7 @@ from coverbook.models.churn import predict_customer_churn
 from coverbook.models.lapse import predict_policy_lapse
 from coverbook.models.lifetime_value import customer_lifetime_value
 from coverbook.models.payments import predict_customer_payments
-from coverbook.periods import FORECAST_CUTOFF
+from coverbook.periods import FORECAST_CUTOFF, REPORT_DAY
 from coverbook.sources.catalog import Database
 from tests.support.awkward import awkward_tables
 from tests.support.compare import run_sql, values
@@ -59,15 +59,20 @@ def test_churn_scores_tell_leavers_apart(spark, medium_sample):
     assert 0.5 <= scores.churn_probability.mean() / left.mean() <= 2
 
 
-def test_expected_payments_are_near_what_was_paid(spark, medium_sample):
+@pytest.fixture(scope="module")
+def paid_after_cutoff(medium_sample):
     sql = f"""
         SELECT customer_id, sum(amount)::DOUBLE AS paid
         FROM ({statement("current_payments")}) JOIN ({statement("policy_fact")}) USING (policy_id)
         WHERE payment_status = 'SETTLED' AND paid_at::DATE BETWEEN '2017-07-01' AND '{YEAR_END}'
         GROUP BY customer_id
     """
+    return run_sql(medium_sample, sql).to_pandas()
+
+
+def test_expected_payments_are_near_what_was_paid(spark, medium_sample, paid_after_cutoff):
     scores = predict_customer_payments(spark, medium_sample).toPandas()
-    both = scores.merge(run_sql(medium_sample, sql).to_pandas(), how="left").fillna({"paid": 0})
+    both = scores.merge(paid_after_cutoff, how="left").fillna({"paid": 0})
     assert (both.expected_amount - both.paid).abs().mean() <= 0.85 * both.paid.mean()
     assert both.expected_amount.sum() == pytest.approx(both.paid.sum(), rel=0.35)
 
@@ -109,3 +114,22 @@ def test_lifetime_value_falls_with_lapses_and_with_the_discount_rate(spark, raw)
     assert loyal.remaining_value == loyal.scheduled_value + loyal.renewal_value
     assert (gone.paid_to_date, gone.remaining_value) == (70, 0)
     assert valued(discount_rate=0.2)[0].remaining_value < loyal.remaining_value
+
+
+def test_lifetime_value_ranks_holders_by_their_later_payments(
+    spark, medium_sample, paid_after_cutoff
+):
+    valued = customer_lifetime_value(spark, medium_sample, valuation_day=FORECAST_CUTOFF).toPandas()
+    both = valued.merge(paid_after_cutoff, how="left").fillna({"paid": 0})
+    assert both.remaining_value.astype(float).rank().corr(both.paid.rank()) >= 0.5
+
+
+def test_every_holder_gets_a_lifetime_value_however_odd_the_rows(spark, awkward, as_if_large):
+    valued = values(customer_lifetime_value(spark, awkward), "customer_id", "remaining_value")
+    holders = keys(awkward, REPORT_DAY, "policy_fact", "customer_id", "true")
+    assert [holder for holder, value in valued if value >= 0] == holders
+
+
+@pytest.mark.parametrize("forecast", [*SUBJECTS, customer_lifetime_value])
+def test_empty_tables_give_no_scores(spark, empty, forecast):
+    assert forecast(spark, empty).isEmpty()
