@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coverbook.frames import fields, join_null_safe, no_rows, union_all
+from coverbook.frames import fields, join_null_safe, no_rows, union_all, where_computed
 from coverbook.operators.latest import latest_by_key, ranking
 from coverbook.operators.skew import fits_broadcast
 from coverbook.schemas import BIGINT, INT, schema_of
@@ -106,14 +106,11 @@ class UpsertTable:
 
     def update(self, batch: int, pairs: DataFrame, new: Column) -> None:
         """Give each key of ``pairs`` the values of the struct ``new``; null deletes the key."""
-        changes = (
-            pairs.withColumn("new", new)
-            .withColumns({side: self._in_layout(side) for side in ("old", "new")})
-            .where(~F.col("new").eqNullSafe(F.col("old")))
-            .select(*self.keys, F.expr("stack(2, -1, old, 1, new)").alias(SIGN, "row"))
-            .where(F.col("row").isNotNull())
-        )
-        self.commit(batch, changes.select(*self.keys, "row.*", SIGN))
+        in_layout = {side: self._in_layout(side) for side in ("old", "new")}
+        sides = pairs.withColumn("new", new).withColumns(in_layout)
+        changed = where_computed(sides, ~F.col("new").eqNullSafe(F.col("old")))
+        signed = changed.select(*self.keys, F.expr("stack(2, -1, old, 1, new)").alias(SIGN, "row"))
+        self.commit(batch, signed.where(F.col("row").isNotNull()).select(*self.keys, "row.*", SIGN))
 
     def commit(self, batch: int, changes: DataFrame) -> None:
         """Apply a batch of signed rows, unless it has been applied."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coverbook.frames import cached, fields
+from coverbook.frames import cached, fields, where_computed
 from coverbook.operators.history import IS_CHANGE, VALID_FROM, mark_changes
 from coverbook.operators.latest import ranking
 from coverbook.operators.ordered import next_known
@@ -72,7 +72,7 @@ def upsert_policies(table: UpsertTable, batch: Batch, valid: DataFrame) -> None:
     replaced = F.coalesce(old["times_replaced"] + 1, F.lit(0))
     table.update(
         batch.number,
-        pairs.where(offer > fields("old", rank)),
+        where_computed(pairs, offer > fields("old", rank)),
         offer.withField("inserted_batch", inserted).withField("times_replaced", replaced),
     )
 
