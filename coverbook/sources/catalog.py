@@ -127,6 +127,7 @@ class ExternalTable:
 
     def partitions(self) -> DataFrame:
         """The partitions that the catalog knows, as ``partition_name`` such as ``day=value``."""
+        self.create()
         return self.spark.sql(f"SHOW PARTITIONS {self.name}").toDF("partition_name")
 
     def _create_statement(self) -> str:
