@@ -21,10 +21,9 @@ def input_readiness(drops: DropFolders, lag_days: int = LAG_DAYS) -> DataFrame:
         [(day, day in present) for day in span],
         schema_of(drop_date=DATE, ready=BOOLEAN),
     )
-    sizes = drops.read_all().groupBy("drop_date").count()
-    return calendar.join(sizes, "drop_date", "left").select(
+    return calendar.join(drops.sizes(), "drop_date", "left").select(
         F.date_add("drop_date", lag_days).alias("run_date"),
         F.date_format("drop_date", FOLDER_FORMAT).alias("input_folder"),
         "ready",
-        F.coalesce("count", F.lit(0)).alias("row_count"),
+        F.coalesce("row_count", F.lit(0)).alias("row_count"),
     )

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from coverbook.frames import where_computed
 from coverbook.functions.money import as_total, to_cents, total
 from coverbook.functions.times import months_since, parse_day
 from coverbook.operators.intervals import hold_until_next, split_by_month
@@ -172,11 +173,9 @@ def _monthly_movements(valid_policies: DataFrame, origin: date, last_month: date
     Months are numbered from ``origin``; earlier versions belong to month 0.
     """
     written_on = F.col("written_on")
-    versions = (
-        valid_policies.withColumn("written_on", parse_day(F.col("update_timestamp")))
-        .where(written_on < F.lit(month_start(last_month, 1)))
-        .withColumn("month", F.greatest(months_since(written_on, origin), F.lit(0)))
-    )
+    dated = valid_policies.withColumn("written_on", parse_day(F.col("update_timestamp")))
+    in_time = where_computed(dated, written_on < F.lit(month_start(last_month, 1)))
+    versions = in_time.withColumn("month", F.greatest(months_since(written_on, origin), F.lit(0)))
     premium = to_cents(F.col("premium_amount")).alias("premium")
     state = F.struct("policy_status", "customer_id", premium)
     left = F.lag(state).over(Window.partitionBy("policy_id").orderBy("month"))

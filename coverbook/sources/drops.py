@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coverbook.frames import no_rows
+from coverbook.schemas import BIGINT, DATE, schema_of
 from coverbook.sources.files import Location
 from coverbook.sources.folders import read_folder
 
@@ -39,11 +40,11 @@ class DropFolders:
     def read(self, day: date) -> DataFrame:
         return read_folder(self.spark, self.path(day), self.schema)
 
-    def read_all(self) -> DataFrame:
-        """The rows of all drops in one scan, each with its folder's day as ``drop_date``."""
+    def sizes(self) -> DataFrame:
+        """The ``row_count`` of each ``drop_date`` that has rows, from a scan of no columns."""
         if not Location(self.spark, self.base).exists():
-            rows = no_rows(self.spark, self.schema)
-            return rows.withColumn("drop_date", F.lit(None).cast("date"))
+            return no_rows(self.spark, schema_of(drop_date=DATE, row_count=BIGINT))
         rows = read_folder(self.spark, self.base, self.schema, nested=True)
-        folder = F.regexp_extract("_metadata.file_path", _FOLDER_OF_FILE, 1)
-        return rows.withColumn("drop_date", F.try_to_date(folder, FOLDER_FORMAT))
+        files = rows.select("_metadata.file_path").groupBy("file_path").count()
+        day = F.try_to_date(F.regexp_extract("file_path", _FOLDER_OF_FILE, 1), FOLDER_FORMAT)
+        return files.groupBy(day.alias("drop_date")).agg(F.sum("count").alias("row_count"))

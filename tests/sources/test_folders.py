@@ -1,4 +1,5 @@
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,3 +57,13 @@ def test_lineage_is_cut_by_files_in_the_shared_folder(spark):
     stored = materialize(spark.range(3))
     assert column(stored, "id") == [0, 1, 2]
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    def cluster_session(settings):
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
+
+    assert shared_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///x"})) == "hdfs:///x"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster_session({}))
