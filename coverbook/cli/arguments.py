@@ -8,9 +8,10 @@ from datetime import date, datetime
 from functools import partial
 from typing import NoReturn
 
-from coverbook.cli.commands import STREAMING_JOBS, write_report
+from coverbook.cli.commands import run_stream, write_report
 from coverbook.plans.entities import ENTITIES
 from coverbook.schemas import DROPPED_TABLES, RAW_TABLES
+from coverbook.streaming.base import StreamingJob
 from coverbook.warehouse.merges import BATCH_LENGTHS
 
 _DAY = date.fromisoformat
@@ -51,7 +52,7 @@ ARGUMENTS = {
     "through": {"type": _DAY, "help": "latest extract date to use"},
     "old_through": {"type": _DAY, "help": "latest extract date of the old fact"},
     "batch_length": {"choices": BATCH_LENGTHS, "help": "calendar period that one batch covers"},
-    "stream_name": {"choices": STREAMING_JOBS, "help": "what to keep up to date"},
+    "customers_base": {"help": "folder that holds the raw customers, if they lie elsewhere"},
     "every": {"help": "keep running, at an interval such as '5 minutes'"},
     "files_per_batch": {"type": int, "help": "most files that one batch takes from each table"},
     "report_day": {"type": _DAY, "help": "the day to report on"},
@@ -91,10 +92,19 @@ def add_report(commands: argparse.Action, report: Callable) -> None:
     parser.set_defaults(run=partial(write_report, report))
 
 
-def _named_after(function: Callable, commands: argparse.Action) -> argparse.ArgumentParser:
-    description = inspect.getdoc(function)
-    summary = description.splitlines()[0]
-    return commands.add_parser(_dashed(function.__name__), help=summary, description=description)
+def add_stream(commands: argparse.Action, job: type[StreamingJob]) -> None:
+    """Add a command that makes a streaming job and runs it."""
+    parser = _named_after(job, commands, job.name)
+    _add_parameters(parser, job, skip=("spark",))
+    _add_parameters(parser, run_stream, skip=("job", "spark", "options"))
+    parser.set_defaults(run=partial(run_stream, job))
+
+
+def _named_after(
+    function: Callable, commands: argparse.Action, name: str | None = None
+) -> argparse.ArgumentParser:
+    name, description = name or _dashed(function.__name__), inspect.getdoc(function)
+    return commands.add_parser(name, help=description.splitlines()[0], description=description)
 
 
 def _add_parameters(

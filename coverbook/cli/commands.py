@@ -23,8 +23,7 @@ from coverbook.stages.deduplicate import run_deduplication
 from coverbook.stages.enrich import run_enrichment
 from coverbook.stages.refine import refine_entity
 from coverbook.stages.validate import run_validation
-from coverbook.streaming.billing import DailyCollections, OpenInstallments
-from coverbook.streaming.policies import CurrentPolicies, PolicyValidation, StatusSummary
+from coverbook.streaming.base import StreamingJob
 from coverbook.warehouse import backfill, checks, daily
 from coverbook.warehouse.history import compare_facts
 from coverbook.warehouse.tables import Warehouse
@@ -33,14 +32,6 @@ RAW_DATABASE = "policy_raw"
 WAREHOUSE_DATABASE = "policy_warehouse"
 MART_DATABASE = "policy_marts"
 
-STREAMING_JOBS = {
-    "policy-validation": PolicyValidation,
-    "current-policies": CurrentPolicies,
-    "status-summary": StatusSummary,
-    "daily-collections": DailyCollections,
-    "open-installments": OpenInstallments,
-}
-
 
 def import_tables(
     spark: SparkSession,
@@ -240,17 +231,11 @@ def compare(
     return publish(changes, "fact_changes", warehouse).groupBy("change_type").count()
 
 
-def stream(
-    spark: SparkSession,
-    stream_name: str,
-    raw_base: str,
-    out_base: str,
-    every: str | None = None,
-    files_per_batch: int | None = None,
+def run_stream(
+    job: type[StreamingJob], spark: SparkSession, every: str | None = None, **options: Any
 ) -> None:
-    """Bring a table up to date with the raw files that have arrived, once or continuously."""
-    job = STREAMING_JOBS[stream_name](spark, raw_base, out_base, files_per_batch)
-    job.start(every).awaitTermination()
+    """Run a streaming job until it has taken the files that have arrived, or for ever."""
+    job(spark, **options).start(every).awaitTermination()
 
 
 def write_report(

@@ -5,7 +5,7 @@ import logging
 from collections.abc import Sequence
 
 from coverbook.cli import commands
-from coverbook.cli.arguments import Parser, add_command, add_report
+from coverbook.cli.arguments import Parser, add_command, add_report, add_stream
 from coverbook.models import churn, lapse, lifetime_value, payments
 from coverbook.quality import arrivals, effects, losses, profiles, versions
 from coverbook.reports import (
@@ -20,6 +20,8 @@ from coverbook.reports import (
 from coverbook.schemas import SchemaMismatch
 from coverbook.session import create_session
 from coverbook.stages import validate
+from coverbook.streaming.billing import DailyCollections, OpenInstallments
+from coverbook.streaming.policies import CurrentPolicies, PolicyValidation, StatusSummary
 from coverbook.warehouse import history, merges
 from coverbook.warehouse.checks import TotalsDiffer
 from coverbook.warehouse.daily import StageFailed
@@ -45,7 +47,6 @@ COMMANDS = (
     commands.register,
     commands.check,
     commands.compare,
-    commands.stream,
 )
 
 # Jobs that read the raw tables and give one result, under the command that groups them.
@@ -107,6 +108,8 @@ REPORTS = {
     ),
 }
 
+STREAMS = (PolicyValidation, CurrentPolicies, StatusSummary, DailyCollections, OpenInstallments)
+
 # Failures that their message explains; any other is shown with its traceback.
 EXPLAINED_FAILURES = (FileNotFoundError, RunInProgress, SchemaMismatch, StageFailed, TotalsDiffer)
 
@@ -117,13 +120,20 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. Parsed arguments hold the function to call as ``run``."""
     parser = Parser(prog="coverbook", description="A life insurer's policy warehouse on Spark.")
     jobs = parser.add_subparsers(metavar="command", required=True)
+
+    def add_group(name: str, purpose: str) -> argparse.Action:
+        group = jobs.add_parser(name, help=purpose, description=purpose)
+        return group.add_subparsers(metavar="name", required=True)
+
     for command in COMMANDS:
         add_command(jobs, command)
     for (name, purpose), reports in REPORTS.items():
-        group = jobs.add_parser(name, help=purpose, description=purpose)
-        members = group.add_subparsers(metavar="name", required=True)
+        members = add_group(name, purpose)
         for report in reports:
             add_report(members, report)
+    streams = add_group("stream", "Keep a table up to date as raw files arrive.")
+    for job in STREAMS:
+        add_stream(streams, job)
     return parser
 
 

@@ -115,3 +115,14 @@ class Records:
     def add(self, name: str, record: dict[str, Any]) -> None:
         draft = (self._folder / f".draft-{uuid4().hex}").create(json.dumps(record, default=str))
         draft.rename(self._folder / f"{name}{self.SUFFIX}")
+
+
+def pin_settings(spark: SparkSession, folder: str, **settings: Any) -> None:
+    """Note what a folder's content depends on, and refuse to build on it with anything else."""
+    records = Records(spark, f"{folder}/_settings")
+    pinned = records.names()
+    for name, value in settings.items():
+        if name not in pinned:
+            records.add(name, {"value": str(value)})
+        elif (first := records.read(name)["value"]) != str(value):
+            raise ValueError(f"{folder} was made with {name} {first}, not {value}")

@@ -2,6 +2,7 @@
 
 import logging
 from abc import ABC, abstractmethod
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +11,7 @@ from coverbook.frames import cached
 from coverbook.operators.upserts import UpsertTable
 from coverbook.plans.entities import Entity
 from coverbook.session import side_by_side
+from coverbook.sources.files import pin_settings
 from coverbook.sources.folders import replace_folder
 from coverbook.sources.raw import stream_raw
 from coverbook.stages.validate import quarantine_path
@@ -20,9 +22,11 @@ log = logging.getLogger(__name__)
 class StreamingJob(ABC):
     """Follows raw tables' folders under ``raw_base`` and maintains tables under ``out_base``.
 
-    A job made again with the same paths goes on where the last one stopped.
+    Each job needs an ``out_base`` of its own. Made again with it, the job goes on where it stopped.
     """
 
+    name: ClassVar[str]
+
     def __init__(
         self, spark: SparkSession, raw_base: str, out_base: str, files_per_batch: int | None = None
     ):
@@ -30,6 +34,7 @@ class StreamingJob(ABC):
         self.raw_base = raw_base
         self.out_base = out_base
         self.files_per_batch = files_per_batch
+        pin_settings(spark, out_base, job=self.name)
 
     @abstractmethod
     def source(self) -> DataFrame:

@@ -17,12 +17,15 @@ from coverbook.plans.entities import PAYMENTS, SCHEDULES, Entity
 from coverbook.plans.settlement import is_billed, is_received, with_outstanding
 from coverbook.schemas import AMOUNT, BIGINT, DATE, TEXT, TOTAL, schema_of
 from coverbook.session import side_by_side
+from coverbook.sources.files import pin_settings
 from coverbook.streaming.base import StreamingJob
 
 
 class DailyCollections(StreamingJob):
     """Keeps the premium collected per day and method. A reversal lowers the day of its payment."""
 
+    name = "daily-collections"
+
     TOTALS = schema_of(paid_date=DATE, payment_method=TEXT, payments=BIGINT, collected=TOTAL)
 
     @cached_property
@@ -58,6 +61,8 @@ class OpenInstallments(StreamingJob):
     Either side may come first. A reversal reopens an installment; an amount of 0 closes it.
     """
 
+    name = "open-installments"
+
     OPEN = schema_of(
         schedule_id=BIGINT,
         policy_id=BIGINT,
@@ -76,6 +81,7 @@ class OpenInstallments(StreamingJob):
         report_day: date = REPORT_DAY,
     ):
         super().__init__(spark, raw_base, out_base, files_per_batch)
+        pin_settings(spark, out_base, report_day=report_day)
         self.report_day = report_day
         self.payments = self.current_table(PAYMENTS)
         account = StructType([*SCHEDULES.cleansed_schema(spark), *schema_of(amount_paid=TOTAL)])

@@ -24,6 +24,8 @@ class PolicyValidation(StreamingJob):
     Each batch adds a subfolder to both, and reports how many rows went to each.
     """
 
+    name = "policy-validation"
+
     def source(self) -> DataFrame:
         return self.cleansed_stream(POLICIES)
 
@@ -47,6 +49,8 @@ class PolicyValidation(StreamingJob):
 class CurrentPolicies(StreamingJob):
     """Keeps the latest valid row of every policy. A late old version changes nothing."""
 
+    name = "current-policies"
+
     @cached_property
     def policies(self) -> UpsertTable:
         return self.current_table(POLICIES)
@@ -68,6 +72,8 @@ class StatusSummary(CurrentPolicies):
     by default ``raw_base``. That table must stay as it is while the summary is maintained.
     """
 
+    name = "status-summary"
+
     MEASURES = {"policies": BIGINT, "priced": BIGINT, "premium": TOTAL}
     HOLDINGS = schema_of(policy_status=TEXT, customer_id=BIGINT, **MEASURES)
     TOTALS = schema_of(policy_status=TEXT, **MEASURES, customers=BIGINT)

@@ -60,7 +60,7 @@ def current_policy_table(spark: SparkSession, base: str) -> UpsertTable:
     """The latest valid row of each policy, with when it was inserted and how often replaced."""
     bookkeeping = schema_of(inserted_batch=DATE, times_replaced=INT)
     schema = StructType([*POLICIES.cleansed_schema(spark), *bookkeeping])
-    return UpsertTable(spark, f"{base}/current_policies", schema, ["policy_id"])
+    return UpsertTable(spark, f"{base}/merged_policies", schema, ["policy_id"])
 
 
 def upsert_policies(table: UpsertTable, batch: Batch, valid: DataFrame) -> None:

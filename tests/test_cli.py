@@ -32,6 +32,7 @@ def base(spark, raw):
         "enrich policies customers",
         "daily-run tomorrow raw warehouse",
         "report arrears-aging raw out",
+        "stream open-installments raw out",
     ],
 )
 def test_wrong_arguments_print_the_usage_and_exit_with_one(line, capsys):

@@ -44,6 +44,14 @@ def test_a_stream_that_stops_and_repeats_a_batch_equals_the_batch_result(spark,
     assert_matches_sql(result, arrivals, statement(STATEMENTS[job]))
 
 
+def test_a_folder_serves_only_the_job_and_report_day_that_made_it(spark, empty, out):
+    OpenInstallments(spark, empty, out, report_day=day("2018-01-02"))
+    with pytest.raises(ValueError, match="job open-installments, not daily-collections"):
+        DailyCollections(spark, empty, out)
+    with pytest.raises(ValueError, match="report_day 2018-01-02, not 2018-01-03"):
+        OpenInstallments(spark, empty, out, report_day=day("2018-01-03"))
+
+
 def test_each_batch_reports_its_counts(spark, raw, out, caplog):
     with caplog.at_level(logging.INFO, "coverbook"):
         PolicyValidation(spark, raw(policies=[policy(1), policy(1), policy(None)]), out).drain()
