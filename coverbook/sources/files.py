@@ -56,7 +56,7 @@ class Location:
         finally:
             stream.close()
 
-    def create(self, text: str) -> "OwnLocation":
+    def create(self, content: str | bytes) -> "OwnLocation":
         """Write a new file, or raise ``FileExistsError`` if there is one already."""
         try:
             stream = self._system.create(self._path, False)
@@ -65,7 +65,7 @@ class Location:
                 raise FileExistsError(self.path) from error
             raise
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         return OwnLocation(self.spark, self.path)
