@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# So many narrow rows are still light work for one task.
+ROWS_PER_TASK = 250_000
+
 
 def constant_rows(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
     """A short list of labels as a DataFrame that lives in the plan and needs no Python worker."""
@@ -30,6 +33,18 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def difference(rows: DataFrame, others: DataFrame, name: str = "surplus") -> DataFrame:
+    """The rows that two frames don't have equally often, with how many more the first has."""
+    signed = rows.withColumn(name, F.lit(1)).unionByName(others.withColumn(name, F.lit(-1)))
+    net = signed.groupBy(*rows.columns).agg(F.sum(name).cast("int").alias(name))
+    return net.where(F.col(name) != 0)
+
+
+def sized_for(rows: DataFrame, at_most: int) -> DataFrame:
+    """Rows of a known greatest number in no more tasks, and so files, than they are worth."""
+    return rows.coalesce(at_most // ROWS_PER_TASK + 1)
+
+
 def fields(record: str, names: Sequence[str]) -> Column:
     """A struct of the named fields of a struct column, in that order; all null if it is null."""
     return F.struct(*[f"{record}.`{name}`" for name in names])

@@ -7,7 +7,7 @@ the pass in progress. Finished nodes drop out, and joins go through the skew-saf
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverbook.frames import union_all
+from coverbook.frames import sized_for, union_all
 from coverbook.operators.skew import lookup
 from coverbook.sources.scratch import materialize, materialize_counting
 
@@ -27,8 +27,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges, remaining = materialize_counting(_proper_edges(links))
     merges = []
     while remaining:
-        merges.append(materialize(_merge_targets(edges, seed=len(merges) // PASSES_PER_HASH)))
-        edges, remaining = materialize_counting(_contract(edges, merges[-1]))
+        targets = _merge_targets(edges, seed=len(merges) // PASSES_PER_HASH)
+        merges.append(materialize(sized_for(targets, 2 * remaining)))
+        edges, remaining = materialize_counting(sized_for(_contract(edges, merges[-1]), remaining))
 
     labels = merges.pop() if merges else edges.toDF("node", "target")
     for merge in reversed(merges):
