@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coverbook.frames import sized_for
 from coverbook.llm.workers import ship_code
 from coverbook.operators.skew import lookup
 from coverbook.sources.scratch import materialize, materialize_counting
@@ -36,6 +37,7 @@ REWEIGHTING = 0.975
 BROADCAST_COHORTS = 20_000
 
 _QUARTILE_RANGE_IN_DEVIATIONS = 1.349
+_MOST_RINGS = 16 * RINGS_PER_LOG_UNIT
 
 
 @dataclass(frozen=True)
@@ -145,7 +147,8 @@ def _step(
     estimate = partial(_estimate, np.array(floors), support, factor, reach)
     returns = "cohort string, centre array<double>, whitener array<double>"
     returns += ", log_determinant double, gain double"
-    return rings.groupBy("cohort").applyInArrow(lambda table: estimate(table), returns)
+    improved = rings.groupBy("cohort").applyInArrow(lambda table: estimate(table), returns)
+    return sized_for(improved, estimates.cohorts * _MOST_RINGS)
 
 
 def _moments(dimensions: int) -> Column:
