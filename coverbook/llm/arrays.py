@@ -5,6 +5,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+# The odd number nearest to 2^64 over the golden ratio, which spreads products evenly.
+HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where rows of these lengths begin, and where the last one ends."""

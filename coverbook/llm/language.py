@@ -12,7 +12,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverbook.llm.arrays import code_points, offsets_of, owners, records, runs, sums
+from coverbook.llm.arrays import (
+    HASH_MULTIPLIER,
+    code_points,
+    offsets_of,
+    owners,
+    records,
+    runs,
+    sums,
+)
 from coverbook.llm.columns import Batches, batched, map_batches, slices, whole_text, with_fields
 from coverbook.llm.mixtures import Evidence, select_mixtures
 from coverbook.llm.words import Words
@@ -33,7 +41,6 @@ FOREIGN_WORD_ODDS = 1e-3
 # Words times languages that are weighed at once.
 _CELLS_AT_ONCE = 2 << 20
 
-_GOLDEN_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _RESULT = "lang_pred string, score double, languages array<struct<lang: string, share: double>>"
 
 
@@ -121,7 +128,7 @@ def _grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     padded[firsts + margin] = points
     hashes = np.zeros(len(points), np.uint64)
     for step in range(GRAM_LENGTH):
-        hashes = (hashes + padded[firsts + step]) * _GOLDEN_MULTIPLIER
+        hashes = (hashes + padded[firsts + step]) * HASH_MULTIPLIER
     return (hashes >> (64 - BUCKET_BITS)).astype(np.int64), offsets
 
 

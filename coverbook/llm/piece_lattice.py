@@ -15,14 +15,13 @@ from itertools import pairwise
 
 import numpy as np
 
-from coverbook.llm.arrays import probe
+from coverbook.llm.arrays import HASH_MULTIPLIER, probe
 
 NO_PIECE = -1
 
 # Words times characters that advance together.
 CELLS_AT_ONCE = 1 << 17
 
-_MULTIPLIER = 0x9E3779B97F4A7C15
 _EMPTY_HASH = 1
 _VERDICT_BITS = 20
 
@@ -87,7 +86,7 @@ class _PieceKeys:
         hashes = {"": _EMPTY_HASH}
         for piece in ids:
             for size, character in enumerate(piece):
-                grown = (hashes[piece[:size]] + ord(character)) * _MULTIPLIER
+                grown = (hashes[piece[:size]] + ord(character)) * int(HASH_MULTIPLIER)
                 hashes[piece[: size + 1]] = grown % (1 << 64)
         prefixes = sorted(filter(None, hashes), key=hashes.get)
         self._hashes = np.array([hashes[prefix] for prefix in prefixes], np.uint64)
@@ -100,7 +99,7 @@ class _PieceKeys:
         places, hashes = np.arange(len(flat)), np.full(len(flat), _EMPTY_HASH, np.uint64)
         layers = []
         while len(places):
-            hashes = (hashes + flat[places]) * np.uint64(_MULTIPLIER)
+            hashes = (hashes + flat[places]) * HASH_MULTIPLIER
             slots = probe(self._hashes, hashes)
             # With equal last characters, equal hashes mean equal prefixes: no match is by chance.
             found = (slots >= 0) & (self._last[slots] == flat[places])
@@ -146,7 +145,7 @@ class _MergeRule:
             self._judged = np.full(1 << _VERDICT_BITS, -1)
             self._verdicts = np.zeros(1 << _VERDICT_BITS, np.float32)
         pairs = left.astype(np.int64) * self._size + right
-        slots = pairs.view(np.uint64) * np.uint64(_MULTIPLIER) >> (64 - _VERDICT_BITS)
+        slots = pairs.view(np.uint64) * HASH_MULTIPLIER >> (64 - _VERDICT_BITS)
         scores, is_new = self._verdicts[slots], self._judged[slots] != pairs
         if is_new.any():
             scores[is_new] = np.where(self._stay_apart(left[is_new], right[is_new]), 0, -np.inf)

@@ -5,6 +5,7 @@ The ``sentencepiece`` library only reads the model and normalises text. The segm
 """
 
 import re
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -74,6 +75,7 @@ class PieceModel:
         by_merges = model.trainer_spec.model_type == TrainerSpec.BPE
         self._lattice = PieceLattice(ids, scores, self._unknown, by_merges)
         self._words = WordEncoder(self._encode_words)
+        self._never_joined = _never_joined(ids)
 
         self._byte_ids = None
         if model.trainer_spec.byte_fallback:
@@ -85,7 +87,7 @@ class PieceModel:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each non-null text."""
         normalised = pa.array(map(self._normaliser.normalize, texts.to_pylist()), pa.large_string())
-        return self._words.encode(Words.cut(normalised, _word_starts))
+        return self._words.encode(Words.cut(normalised, self._piece_starts))
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         """The text of each non-null list of ids."""
@@ -102,6 +104,11 @@ class PieceModel:
         texts = [content[start:end].decode(errors="replace") for start, end in zip(starts, ends)]
         return pa.array(texts, pa.string())
 
+    def _piece_starts(self, data: np.ndarray) -> np.ndarray:
+        """Places that no piece can span. Shorter words recur more often and need fewer steps."""
+        pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
+        return np.concatenate([_word_starts(data), np.flatnonzero(self._never_joined[pairs]) + 1])
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         points, offsets = arrays.code_points(words)
         ends = self._lattice.segment(points, offsets)
@@ -129,6 +136,15 @@ def _require_supported(model: ModelProto, ids: dict[str, int]) -> None:
         raise ValueError("models with pieces that span words are not supported")
 
 
+def _never_joined(ids: dict[str, int]) -> np.ndarray:
+    """For any two bytes, whether the second is a known ASCII sign that no piece has after the first."""
+    apart = np.zeros((256, 256), bool)
+    apart[:, [code for code in range(128) if chr(code) in ids and not chr(code).isalpha()]] = True
+    for pair in {pair for piece in ids for pair in pairwise(piece.encode())}:
+        apart[pair] = False
+    return apart.ravel()
+
+
 def _surface(piece: _Kind, model: ModelProto) -> bytes:
     """The bytes that a piece stands for."""
     match piece.type:

@@ -6,6 +6,7 @@ stripes and row groups.
 """
 
 import json
+import string
 import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -32,6 +33,8 @@ _PARTS = "part int, first_token long"
 # Control characters, the space, and the first bytes of white space beyond ASCII.
 _MAY_BE_BLANK = byte_set(bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3")
 _SPACE = ord(" ")
+_SIGN = byte_set(string.punctuation.encode())
+_LETTER = byte_set(string.ascii_letters.encode())
 
 # Words reach the tokenizer joined into texts of this many, as each text has a cost of its own.
 _WORDS_PER_CALL = 64
@@ -111,7 +114,8 @@ class TextEncoder:
     """Encodes with the ``tokenizers`` library, given the content of a tokenizer's JSON file.
 
     A plain byte-level tokenizer always begins a token at a space that stands before a visible
-    character. Its texts are cut there, so that each distinct word is encoded only once.
+    character, at a sign after a letter, and around a lone line end. Its texts are cut there, so
+    that each distinct word is encoded only once.
     """
 
     def __init__(self, definition: str):
@@ -129,7 +133,7 @@ class TextEncoder:
         """The ids of each text, without special tokens."""
         if self._by_word is None:
             return self._encode_whole(texts)
-        return self._by_word.encode(Words.cut(texts, _word_starts))
+        return self._by_word.encode(Words.cut(texts, _token_starts))
 
     def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
         # The tokenizer forgets this setting on its way to a worker.
@@ -166,6 +170,13 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     return spaces[~_MAY_BE_BLANK[data[spaces + 1]]]
 
 
+def _token_starts(data: np.ndarray) -> np.ndarray:
+    signs = np.flatnonzero(_SIGN[data[1:]]) + 1
+    breaks = np.flatnonzero(data[1:-1] == ord("\n")) + 1
+    lone = breaks[(_SIGN | _LETTER)[data[breaks - 1]] & ~_MAY_BE_BLANK[data[breaks + 1]]]
+    return np.concatenate([_word_starts(data), signs[_LETTER[data[signs - 1]]], lone, lone + 1])
+
+
 def _encode(
     batches: Batches, encoder: TextEncoder, end_id: int
 ) -> Batches:

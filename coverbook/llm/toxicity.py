@@ -11,14 +11,13 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pandas.util import hash_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverbook.llm.arrays import owners, sums, to_numpy
+from coverbook.llm.arrays import HASH_MULTIPLIER, owners, sums, to_numpy
 from coverbook.llm.columns import Batches, batched, map_batches, slices, whole_text
 from coverbook.llm.kneser_ney import START, KneserNey, ngrams
-from coverbook.llm.words import Words
+from coverbook.llm.words import Words, word_hashes
 from coverbook.sources.scratch import materialize
 
 THRESHOLD = 0.7
@@ -36,7 +35,6 @@ LEAST_RATE_RATIO = 4.0
 CONTEXT_WORDS = 3
 
 _OTHER_WORD = START + 1
-_CONTEXT_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _NEWTON_STEPS = 50
 
 
@@ -156,15 +154,15 @@ def _words_in_context(batches: Batches) -> Batches:
     for texts, labels in _labelled_slices(batches):
         words = Words.split(texts)
         spellings, text_of = words.letters(), owners(words.offsets)
-        hashes = hash_array(to_numpy(spellings), categorize=False)[words.codes]
+        hashes = word_hashes(spellings)[words.codes]
         depth = np.arange(len(hashes)) - words.offsets[text_of]
         context = np.zeros(len(hashes), np.uint64)
         for back in range(1, CONTEXT_WORDS + 1):
-            context = context * _CONTEXT_MULTIPLIER + np.roll(hashes, back) * (depth >= back)
+            context = (context ^ np.roll(hashes, back) * (depth >= back)) * HASH_MULTIPLIER
         uses = {
             "word": spellings.cast(pa.string()).take(words.codes),
             "toxic": labels[text_of],
-            "context": context.astype(np.int32),
+            "context": (context >> 32).astype(np.int32),
         }
         yield pa.record_batch(uses).filter(pc.not_equal(uses["word"], ""))
 

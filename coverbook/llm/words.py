@@ -7,11 +7,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from coverbook.llm.arrays import flatten, int_lists, offsets_of, strings, to_numpy
+from coverbook.llm.arrays import (
+    HASH_MULTIPLIER,
+    flatten,
+    int_lists,
+    offsets_of,
+    ranges,
+    strings,
+    sums,
+    to_numpy,
+)
 
-# A worker keeps the ids of about this many words, some 25 MB, between batches.
-REMEMBERED_WORDS = 500_000
-REMEMBERED_BYTES = 32 << 20
+# A worker keeps this much of words and their ids between batches: about a million.
+REMEMBERED_BYTES = 40 << 20
 
 
 def byte_set(members: bytes) -> np.ndarray:
@@ -68,12 +76,14 @@ class Words:
 
 
 class WordEncoder:
-    """Turns texts into token ids word by word, encoding only words that it hasn't seen lately."""
+    """Turns texts into token ids word by word, encoding only words that it doesn't remember."""
 
     def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray]):
         self._encode_words = encode_words
-        self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        # The empty word never occurs, and so stands for any that is unknown.
+        self._words = pa.array([""], pa.large_string())
+        self._ids = pa.array([[]], pa.list_(pa.int32()))
+        self._hashes, self._places = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
 
     def encode(self, words: Words) -> pa.ListArray:
         """The ids of each text."""
@@ -81,14 +91,34 @@ class WordEncoder:
         return int_lists(by_word.values.to_numpy(), by_word.offsets.to_numpy()[words.offsets])
 
     def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
-        places = to_numpy(pc.index_in(distinct, self._words).fill_null(-1)).copy()
-        is_new = places < 0
-        new_words = distinct.filter(is_new)
+        hashes = word_hashes(distinct)
+        order = np.argsort(hashes)
+        wanted, slots = distinct.take(order), np.searchsorted(self._hashes, hashes[order])
+        places = self._places[slots]
+        is_new = to_numpy(pc.not_equal(self._words.take(places), wanted))
+        new_words = wanted.filter(is_new)
         places[is_new] = len(self._words) + np.arange(len(new_words))
+
         self._words = pa.concat_arrays([self._words, new_words])
         self._ids = pa.concat_arrays([self._ids, self._encode_words(new_words)])
-        ids = self._ids.take(places)
-        held = self._words.nbytes + self._ids.nbytes
-        if len(self._words) > REMEMBERED_WORDS or held > REMEMBERED_BYTES:
-            self._words, self._ids = distinct, ids
+        self._hashes = np.insert(self._hashes, slots[is_new], hashes[order][is_new])
+        self._places = np.insert(self._places, slots[is_new], places[is_new])
+        ids = self._ids.take(places[np.argsort(order)])
+        self._forget_if_full()
         return ids
+
+    def _forget_if_full(self) -> None:
+        """Keep the words that came first, since the frequent ones are among them."""
+        while self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
+            kept = len(self._words) // 2
+            self._words, self._ids = self._words[:kept], self._ids[:kept]
+            self._hashes = self._hashes[self._places < kept]
+            self._places = self._places[self._places < kept]
+
+
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit polynomial hash of each word's bytes."""
+    data, offsets = flatten(words)
+    lengths = np.diff(offsets)
+    powers = np.cumprod(np.full(lengths.max(initial=0), HASH_MULTIPLIER))
+    return sums(data * powers[ranges(np.zeros_like(lengths), lengths)], offsets, np.uint64)
