@@ -85,7 +85,7 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     items = benchmark.select("item_id", words.alias("words")).where(F.size("words") > 0)
     firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
     window = F.slice("words", "first", window_words)
-    window_id = F.unhex(F.sha2(F.array_join(window, " "), 256))
+    window_id = F.sha2(F.array_join(window, " "), 256)
     placed = items.withColumn("first", F.explode(firsts))
     return placed.select("item_id", window_id.alias("window_id"), window.alias("window"))
 
