@@ -57,14 +57,25 @@ def any_size(request, spark):
         yield
 
 
+def sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_sample():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_sample():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample():
+    return sample("sf0.1")
 
 
 @pytest.fixture(scope="session")
