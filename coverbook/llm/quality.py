@@ -18,17 +18,18 @@ CONFIDENCE = 0.999
 # A smaller cohort is too easily outnumbered by its own junk.
 LEAST_COHORT = 50
 
-# Deviations that are always ordinary: of the log of the mean word length, and of each rooted share.
-_LENGTH_FLOOR, _SHARE_FLOOR = 0.05, 0.07
+# Each share's part and whole, and a deviation of its transformed value that is always ordinary.
+# That of repetition is wider, as one repeated line is much of a short text.
+_SHARES = (
+    ("n_symbols", "word_chars", 0.07),
+    ("n_dup_lines", "n_words", 0.07),
+    ("n_repeat_words", "n_words", 0.13),
+    ("n_upper_words", "n_words", 0.07),
+    ("n_letterless_words", "n_words", 0.07),
+)
 
-# Each share's part and whole.
-_SHARES = {
-    "n_symbols": "word_chars",
-    "n_dup_lines": "n_words",
-    "n_repeat_words": "n_words",
-    "n_upper_words": "n_words",
-    "n_letterless_words": "n_words",
-}
+# The same for the log of the mean word length.
+_LENGTH_FLOOR = 0.05
 
 
 def judge_quality(
@@ -59,7 +60,7 @@ def judge_quality(
     failed = (words < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * words)
     judged = measured.withColumns({"base_failed": failed, "vector": F.when(~failed, _vector())})
     members = judged.where(~failed).select(F.explode("cohorts").alias("cohort"), "vector")
-    floors = [_LENGTH_FLOOR, *[_SHARE_FLOOR] * len(_SHARES)]
+    floors = [_LENGTH_FLOOR, *[floor for *_, floor in _SHARES]]
     estimates = robust_covariance.fit(members, floors, least_cohort)
 
     distances = [f"distance_{level}" for level in range(len(cohorts))]
@@ -78,5 +79,5 @@ def judge_quality(
 
 def _vector() -> Column:
     """Statistics that don't grow with a text's length, transformed to be nearly normal."""
-    shares = [F.asin(F.sqrt(F.try_divide(part, whole))) for part, whole in _SHARES.items()]
+    shares = [F.asin(F.sqrt(F.try_divide(part, whole))) for part, whole, _ in _SHARES]
     return F.array(F.log(F.try_divide("word_chars", "n_words")), *shares)
