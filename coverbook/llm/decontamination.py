@@ -96,7 +96,8 @@ def _distinct_windows(item_windows: DataFrame, containment: float) -> DataFrame:
     shingles = F.size("window") - width + 1
     needed = F.ceil(shingles * F.lit(containment).cast("decimal(10,9)"))
     windows = item_windows.select("window_id", "window").distinct()
-    return materialize(windows.withColumns({"width": width, "shingles": shingles, "needed": needed}))
+    measures = {"width": width, "shingles": shingles, "needed": needed}
+    return materialize(windows.withColumns(measures))
 
 
 def _shingle(words: str, place: str) -> Column:
@@ -142,7 +143,8 @@ def _verified(candidates: DataFrame) -> DataFrame:
     contained = F.size(F.filter(F.sequence(F.lit(1), "shingles"), in_place))
     # As part of the join, this test would end code generation and copy the words for every probe.
     found = where_computed(candidates.withColumn("stretch", stretch), contained >= F.col("needed"))
-    return found.select("key", "window_id", "start", (F.col("start") + F.size("window")).alias("end"))
+    end = F.col("start") + F.size("window")
+    return found.select("key", "window_id", "start", end.alias("end"))
 
 
 def _measure(windows: DataFrame) -> tuple[list[int], int]:

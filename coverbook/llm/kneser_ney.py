@@ -34,7 +34,8 @@ class _Counts:
     @classmethod
     def of(cls, keys: np.ndarray, counts: np.ndarray) -> "_Counts":
         distinct, places = np.unique(keys, return_inverse=True)
-        return cls(distinct, np.stack([np.bincount(places, row, len(distinct) + 1) for row in counts]))
+        totals = [np.bincount(places, row, len(distinct) + 1) for row in counts]
+        return cls(distinct, np.stack(totals))
 
     def __getitem__(self, keys: np.ndarray) -> np.ndarray:
         return self.table[:, probe(self.keys, keys)]

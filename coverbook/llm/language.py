@@ -53,8 +53,10 @@ class LanguageModel:
     seen: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> "LanguageModel":
-        """Count the n-grams of all documents with a language. Only counts per bucket are gathered."""
+    def fit(
+        cls, docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
+    ) -> "LanguageModel":
+        """Count the n-grams of all documents with a language, and gather the counts per bucket."""
         labelled = docs.select(F.col(lang_col).cast("string"), whole_text(text_col))
         labelled = labelled.toDF("lang", "text").where(F.col("lang").isNotNull())
         partial = map_batches(labelled, _count_grams, "lang string, bucket long, count double")

@@ -94,7 +94,7 @@ class _PieceKeys:
         self._last = np.array([ord(prefix[-1]) for prefix in prefixes], np.uint32)
 
     def find(self, characters: np.ndarray) -> np.ndarray:
-        """The pieces that end at each position of each word: by position, longest first, by word."""
+        """The pieces of some words, by the position where they end, longest first, and by word."""
         flat, count = characters.ravel(), characters.shape[1]
         places, hashes = np.arange(len(flat)), np.full(len(flat), _EMPTY_HASH, np.uint64)
         layers = []
@@ -165,7 +165,8 @@ class _MergeRule:
             joined = (across > on_left) & (across >= on_right)
             apart[pairs[joined]] = False
             going = ~joined & (np.maximum(on_left, on_right) > -np.inf)
-            left, right = (left + (on_left >= on_right))[going], (right + (on_left < on_right))[going]
+            is_left = on_left >= on_right
+            left, right = (left + is_left)[going], (right + ~is_left)[going]
             pairs = pairs[going]
         return apart
 

@@ -137,7 +137,7 @@ def _require_supported(model: ModelProto, ids: dict[str, int]) -> None:
 
 
 def _never_joined(ids: dict[str, int]) -> np.ndarray:
-    """For any two bytes, whether the second is a known ASCII sign that no piece has after the first."""
+    """For any two bytes, whether the second is a known ASCII sign that never joins the first."""
     apart = np.zeros((256, 256), bool)
     apart[:, [code for code in range(128) if chr(code) in ids and not chr(code).isalpha()]] = True
     for pair in {pair for piece in ids for pair in pairwise(piece.encode())}:

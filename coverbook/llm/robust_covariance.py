@@ -49,10 +49,11 @@ class Estimates:
     dimensions: int
 
     def with_distance(self, rows: DataFrame, name: str = "distance") -> DataFrame:
-        """Add the squared Mahalanobis distance of ``vector``; null if ``cohort`` has no estimate."""
+        """Add the squared Mahalanobis distance of ``vector``; null for an unknown ``cohort``."""
         size = self.dimensions
+        offsets = [f"(vector[{j}] - centre[{j}])" for j in range(size)]
         axes = [
-            " + ".join(f"whitener[{i * size + j}] * (vector[{j}] - centre[{j}])" for j in range(i + 1))
+            " + ".join(f"whitener[{i * size + j}] * {offsets[j]}" for j in range(i + 1))
             for i in range(size)
         ]
         distance = F.expr(" + ".join(f"pow({axis}, 2)" for axis in axes))
@@ -86,7 +87,8 @@ def fit(
         estimates = Estimates(table, estimates.cohorts, len(floors))
         if not improving:
             break
-    reach, factor = chi_square_quantile(REWEIGHTING, len(floors)), _consistency(REWEIGHTING, len(floors))
+    reach = chi_square_quantile(REWEIGHTING, len(floors))
+    factor = _consistency(REWEIGHTING, len(floors))
     table = materialize(_step(rows, estimates, floors, support, factor, reach))
     return Estimates(table, estimates.cohorts, len(floors))
 
@@ -115,7 +117,9 @@ def _consistency(share: float, dimensions: int) -> float:
 def _coordinatewise(rows: DataFrame, floors: Sequence[float], least_rows: int) -> Estimates:
     """The start: each dimension's median and quartile range, as if they were independent."""
     size = len(floors)
-    quartiles = [F.percentile_approx(F.col("vector")[i], [0.25, 0.5, 0.75], 200) for i in range(size)]
+    quartiles = [
+        F.percentile_approx(F.col("vector")[i], [0.25, 0.5, 0.75], 200) for i in range(size)
+    ]
     summary = rows.groupBy("cohort").agg(F.array(*quartiles).alias("q"), F.count("*").alias("rows"))
     diagonal = [
         f"1 / hypot((q[{i}][2] - q[{i}][0]) / {_QUARTILE_RANGE_IN_DEVIATIONS}, {floor})"

@@ -1,4 +1,4 @@
-"""Finding credentials in texts, by patterns and by a conditional random field, and removing them."""
+"""Finding and removing credentials, by patterns and by a conditional random field."""
 
 from collections import defaultdict
 from dataclasses import dataclass
@@ -41,7 +41,8 @@ class SecretScanner:
         Hashes choose the texts and passages, so neither copies nor the order of rows matter.
         The patterns label them, and made-up secrets are added; those alone serve an empty table.
         """
-        passages = _sample_passages(docs.select(whole_text(text_col).alias("text")), sample_documents)
+        corpus = docs.select(whole_text(text_col).alias("text"))
+        passages = _sample_passages(corpus, sample_documents)
         texts, spans = zip(*training_examples(passages, max(TRAINING_EXAMPLES, len(passages))))
         column = pa.array(texts)
         tokens = tokens_of(column)

@@ -91,7 +91,9 @@ class SlotMaps:
         current = self.read()
         return self._next_version(current, records, size, shards or current.shards)
 
-    def _next_version(self, base: SlotMap, records: DataFrame, size: Column, shards: int) -> SlotMap:
+    def _next_version(
+        self, base: SlotMap, records: DataFrame, size: Column, shards: int
+    ) -> SlotMap:
         if not 0 < shards <= len(base.owners):
             raise ValueError(f"the number of shards must be between 1 and {len(base.owners)}")
         weights = _slot_bytes(base, records, size)

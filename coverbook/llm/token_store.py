@@ -62,7 +62,8 @@ class TokenStore:
         text. Null ids come first. Rows with equal ids are all stored, ordered by a hash of their
         texts. Other columns are ignored, and no documents make an empty store.
         """
-        encoder = self.spark.sparkContext.broadcast(TextEncoder(read_vocabulary(tokenizer_file).decode()))
+        definition = read_vocabulary(tokenizer_file).decode()
+        encoder = self.spark.sparkContext.broadcast(TextEncoder(definition))
         texts = docs.select(F.col(id_col).cast("long"), whole_text(text_col)).toDF("doc_id", "text")
         keyed = texts.withColumn("tie", F.xxhash64("text"))
         # Texts are smaller than their ids, so they are sorted before they are encoded.

@@ -58,8 +58,8 @@ def page_header(page: Column, original: Column, captured_at: datetime) -> Column
     """
     is_revisit = original.isNotNull()
     date = F.lit(f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}")
-    http_fields = {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": page["size"]}
-    http = _block("HTTP/1.1 200 OK", http_fields)
+    media_type = F.lit("text/html; charset=utf-8")
+    http = _block("HTTP/1.1 200 OK", {"Content-Type": media_type, "Content-Length": page["size"]})
     fields = {
         "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
         "WARC-Record-ID": page["record_id"],

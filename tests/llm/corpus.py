@@ -31,7 +31,8 @@ SYLLABLES = {"north": "ka ri mo tu ves lin dor".split(), "south": "zé ba qui ñ
 
 def prose(seed: int, words: int, lang: str = "north") -> str:
     dice = random.Random(seed)
-    return " ".join("".join(dice.choices(SYLLABLES[lang], k=dice.randint(1, 4))) for _ in range(words))
+    parts = [dice.choices(SYLLABLES[lang], k=dice.randint(1, 4)) for _ in range(words)]
+    return " ".join(map("".join, parts))
 
 
 def words_of(text: str | None) -> list[str]:

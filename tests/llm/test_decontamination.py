@@ -27,22 +27,25 @@ def searched_plainly():
                     hit.update(range(at, at + size))
                     items |= found - {None}
         digest = hashlib.sha256(",".join(sorted(map(str, items))).encode()).hexdigest()
-        yield key, len(words), len(hit), len(items), digest, bool(hit) and 20 * len(hit) >= len(words)
+        contaminated = bool(hit) and 20 * len(hit) >= len(words)
+        yield key, len(words), len(hit), len(items), digest, contaminated
 
 
 def test_hits_equal_a_search_at_every_place(spark, odd_corpus):
     assert values(benchmark_overlap(spark, odd_corpus)) == in_order(searched_plainly())
 
 
-def test_a_benchmark_too_large_to_broadcast_finds_the_same(spark, odd_corpus, odd_docs, as_if_large):
-    found = find_contamination(odd_docs, read_table(spark, odd_corpus, "benchmark"), broadcast_bytes=0)
+def test_a_benchmark_too_large_to_broadcast_works_too(spark, odd_corpus, odd_docs, as_if_large):
+    benchmark = read_table(spark, odd_corpus, "benchmark")
+    found = find_contamination(odd_docs, benchmark, broadcast_bytes=0)
     expected = in_order(row[:3] for row in searched_plainly())
     assert values(found, "doc_id", "n_words", "n_hit") == expected
 
 
 def test_a_lower_containment_finds_copies_with_a_changed_word(spark):
     item = "a b c d e f g h i j k l m"
-    texts = [f"z {item.replace(word, 'x')} z" for word in item.split()] + ["a b c x e f g h x j k l m"]
+    texts = [f"z {item.replace(word, 'x')} z" for word in item.split()]
+    texts.append("a b c x e f g h x j k l m")
     docs = spark.createDataFrame(enumerate(texts), "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
     found = values(find_contamination(docs, benchmark, containment=0.7), "doc_id", "hits")

@@ -38,6 +38,6 @@ def test_shares_are_estimated_and_a_stray_word_adds_no_language(odd_docs):
 def test_estimated_shares_are_the_likeliest_of_a_grid():
     likelihoods = np.random.default_rng(0).random((2, 400)) ** 4 + 1e-3
     grid = np.linspace(0, 1, 201)
-    best = grid[np.log(np.outer(grid, likelihoods[0]) + np.outer(1 - grid, likelihoods[1])).sum(1).argmax()]
+    best = grid[np.log(np.column_stack([grid, 1 - grid]) @ likelihoods).sum(axis=1).argmax()]
     shares = estimate_shares(Evidence(likelihoods, np.array([0, 400])), np.ones((2, 2), bool))
     assert shares[0, 1] == pytest.approx(best, abs=0.01)

@@ -14,7 +14,8 @@ def counted_plainly(text):
     words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     uses = Counter(windows)
-    repeated = {at + step for at, found in enumerate(windows) if uses[found] > 1 for step in range(3)}
+    firsts = [at for at, window in enumerate(windows) if uses[window] > 1]
+    repeated = {at + step for at in firsts for step in range(3)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 50 or 2 * len(repeated) > len(words)
     counts = len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
@@ -46,7 +47,8 @@ def test_each_cohort_is_estimated_in_spite_of_a_third_of_outliers(spark, as_if_l
         # These are unremarkable in each dimension alone.
         outliers = random.normal(np.add(centre, [2, -2]), 0.5, (2_000, 2))
         rows += [{"cohort": cohort, "vector": list(vector)} for vector in [*ordinary, *outliers]]
-    fitted = robust_covariance.fit(spark.createDataFrame(pa.Table.from_pylist(rows)), [0.01] * 2, 50)
+    vectors = spark.createDataFrame(pa.Table.from_pylist(rows))
+    fitted = robust_covariance.fit(vectors, floors=[0.01] * 2, least_rows=50)
     assert fitted.cohorts == 2
     for cohort, centre, whitener in values(fitted.table, "cohort", "centre", "whitener"):
         root = np.linalg.inv(np.reshape(whitener, (2, 2)))

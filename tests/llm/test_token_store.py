@@ -44,7 +44,7 @@ def test_encoding_word_by_word_changes_no_id(file):
 
 def test_stripes_are_read_in_parallel_and_indexed_by_id(spark, out, capsys):
     store = TokenStore(spark, out)
-    docs = spark.range(6_000).select((F.col("id") * 2).alias("doc_id"), F.md5(F.hex("id")).alias("text"))
+    docs = spark.range(6_000).selectExpr("id * 2 AS doc_id", "md5(hex(id)) AS text")
     store.write(docs, BYTE_TOKENIZER, END_ID, stripe_bytes=64 << 10)
     (file,) = Path(out, "tokens").glob("*.orc")
     assert orc.ORCFile(file).nstripes > 2
