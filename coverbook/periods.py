@@ -13,10 +13,18 @@ PREVIOUS_QUARTER_END = date(2017, 9, 30)
 # Forecasts are made as of this day, so that the half year since can show how good they were.
 FORECAST_CUTOFF = date(2017, 6, 30)
 
+# Customers whose policies all ended before this day are due to be erased.
+ERASURE_CUTOFF = date(2016, 1, 1)
+
 # The end date that the source gives to lifelong cover.
 LIFELONG_END = date(9999, 12, 31)
 
 
+def utc_today() -> date:
+    """The clock's day in UTC."""
+    return datetime.now(timezone.utc).date()
+
+
 def midnight(day: date) -> datetime:
     """The first instant of a UTC day."""
     return datetime.combine(day, time.min, timezone.utc)

@@ -24,8 +24,9 @@ from coverbook.plans.entities import (
 )
 from coverbook.plans.star import customer_dimension, policy_fact, policy_fact_spans
 from coverbook.schemas import RAW_TABLES
+from coverbook.session import side_by_side
 from coverbook.sources.folders import store_once
-from coverbook.sources.raw import read_raw_tables
+from coverbook.sources.raw import RawTable
 
 # A policy gets a new version in its history when one of these changes.
 POLICY_STATE = ("customer_id", "policy_status", "premium_amount")
@@ -79,7 +80,7 @@ class Book:
         self.raw_base = raw_base
         self.through = through
         self.trusted_base = trusted_base
-        self._opened: dict[str, DataFrame] = {}
+        self._opened: dict[str, RawTable] = {}
 
     def as_known_on(self, day: date) -> "Book":
         """The same book without the drops after a day."""
@@ -89,12 +90,22 @@ class Book:
 
     def raw_tables(self, tables: Sequence[str] = RAW_TABLES) -> dict[str, DataFrame]:
         """Raw tables by name. All are checked against their schemas before any is returned."""
-        unopened = [table for table in tables if table not in self._opened]
-        self._opened.update(read_raw_tables(self.spark, self.raw_base, unopened))
-        return {table: self._known(self._opened[table]) for table in tables}
+        readers = [partial(self._table(table).rows, last=self.through) for table in tables]
+        return dict(zip(tables, side_by_side(self.spark, *readers)))
 
     def raw(self, entity: Entity) -> DataFrame:
-        return self.raw_tables([entity.raw_table])[entity.raw_table]
+        return self.drops(entity)
+
+    def drops(
+        self, entity: Entity, first: date | None = None, last: date | None = None
+    ) -> DataFrame:
+        """An entity's raw rows that were extracted from ``first`` through ``last``."""
+        last = min(filter(None, (last, self.through)), default=None)
+        return self._table(entity.raw_table).rows(first, last)
+
+    def last_drop(self, entity: Entity) -> date:
+        """The day through which the book knows an entity."""
+        return self.through or self.raw(entity).agg(F.max("extract_date")).first()[0] or date.min
 
     def cleansed(self, entity: Entity) -> DataFrame:
         return entity.cleanse(self.raw(entity))
@@ -197,10 +208,10 @@ class Book:
         """Join one-per-policy rows to a table on a column that many policies may share."""
         return lookup(policies, table, key, how, spread_by="policy_id", weigh=self.raw(POLICIES))
 
-    def _known(self, raw: DataFrame) -> DataFrame:
-        if self.through is None or "extract_date" not in raw.columns:
-            return raw
-        return raw.where(F.col("extract_date") <= F.lit(self.through))
+    def _table(self, name: str) -> RawTable:
+        if name not in self._opened:
+            self._opened[name] = RawTable(self.spark, self.raw_base, name)
+        return self._opened[name]
 
 
 # What a report runs on: the base path of the raw tables, or a book that several reports share.

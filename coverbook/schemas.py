@@ -23,6 +23,7 @@ DATE = DateType()
 INSTANT = TimestampType()
 AMOUNT = DecimalType(12, 2)
 TOTAL = DecimalType(18, 2)
+CONTROL_TOTAL = DecimalType(20, 2)
 
 
 def schema_of(**columns: DataType) -> StructType:

@@ -1,16 +1,17 @@
 """Daily drops that are addressed by date: ``<base>/yyyy/MM/dd``."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coverbook.frames import no_rows
 from coverbook.schemas import BIGINT, DATE, schema_of
 from coverbook.sources.files import Location
-from coverbook.sources.folders import read_folder
+from coverbook.sources.folders import read_checked, read_folder
 
 FOLDER_FORMAT = "yyyy/MM/dd"
 YEAR_FOLDERS = "[0-9][0-9][0-9][0-9]"
@@ -18,6 +19,12 @@ _DAY_FOLDERS = f"{YEAR_FOLDERS}/[01][0-9]/[0-3][0-9]"
 _FOLDER_OF_FILE = r"/(\d{4}/\d\d/\d\d)/[^/]+$"
 
 
+def is_dropped_on(days: Sequence[date]) -> Column:
+    """Whether a row's ``extract_date`` is one of the given days."""
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"extract_date IN ({listed})" if days else "false")
+
+
 @dataclass(frozen=True)
 class DropFolders:
     """The drops of one table. A drop is there as soon as its folder is; no marker is needed."""
@@ -37,8 +44,14 @@ class DropFolders:
         folders = Location(self.spark, self.base).folders(_DAY_FOLDERS)
         return sorted(date(*map(int, folder.split("/")[-3:])) for folder in folders)
 
-    def read(self, day: date) -> DataFrame:
-        return read_folder(self.spark, self.path(day), self.schema)
+    def bytes_of(self, day: date) -> int:
+        return Location(self.spark, self.path(day)).size()
+
+    def read(self, *days: date) -> DataFrame:
+        """The rows of drops that are there, with every file checked. No other drop is listed."""
+        if not days:
+            return no_rows(self.spark, self.schema)
+        return read_checked(self.spark, list(map(self.path, days)), self.schema, nested=True)
 
     def sizes(self) -> DataFrame:
         """The ``row_count`` of each ``drop_date`` that has rows, from a scan of no columns."""

@@ -1,7 +1,10 @@
 """Parquet folders, the form in which jobs hand rows to each other."""
 
+import json
+import re
 from collections.abc import Callable, Sequence
 from typing import TypeVar
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -9,33 +12,45 @@ from pyspark.sql.types import StructType
 
 from coverbook.frames import no_rows
 from coverbook.schemas import require_columns
+from coverbook.sources.absent import marking_absent, require_in_every_file
 from coverbook.sources.files import Location, Records
 
 V = TypeVar("V")
 
+_GLOB_SIGNS = re.compile(r"[][{}*?]")
+
 
 def read_folder(
-    spark: SparkSession, path: str, schema: StructType, nested: bool = False
+    spark: SparkSession, path: str | Sequence[str], schema: StructType, nested: bool = False
 ) -> DataFrame:
-    """Read a folder whose layout is known, without opening any file to learn it.
+    """Read one or more folders whose layout is known, without opening any file to learn it.
 
     With ``nested``, files count at any depth and the names of subfolders carry no values.
     """
     reader = spark.read.schema(schema)
-    return reader.parquet(path, recursiveFileLookup=nested).select(*schema.names)
+    return reader.parquet(*_listed(path), recursiveFileLookup=nested).select(*schema.names)
 
 
 def read_checked(
-    spark: SparkSession, path: str, schema: StructType, nested: bool = False
+    spark: SparkSession, path: str | Sequence[str], schema: StructType, nested: bool = False
 ) -> DataFrame:
-    """Read a folder that someone else wrote, failing on a missing folder, column or type.
+    """Read what someone else wrote, failing on a missing folder, or a column or type in any file.
 
     A declared schema alone would read a missing column as nulls.
     """
-    if not Location(spark, path).exists():
-        raise FileNotFoundError(f"{path} is missing")
-    require_columns(spark.read.parquet(path, recursiveFileLookup=nested).schema, schema, path)
-    return read_folder(spark, path, schema, nested)
+    paths = _listed(path)
+    if not Location(spark, paths[0]).exists():
+        raise FileNotFoundError(f"{paths[0]} is missing")
+    rows = read_folder(spark, paths, schema, nested)
+    files = rows._jdf.inputFiles()
+    if len(files):
+        in_files = StructType([field for field in schema if f"/{field.name}=" not in files[0]])
+        sample = _GLOB_SIGNS.sub(r"\\\g<0>", unquote(files[0]))
+        require_columns(spark.read.parquet(sample).schema, in_files, files[0])
+    if len(files) > 1:
+        marked = read_folder(spark, paths, marking_absent(schema), nested)
+        require_in_every_file(marked.select(*in_files.names))
+    return rows
 
 
 def read_partitions(
@@ -107,3 +122,20 @@ def replace_partitions(
         if counts[value] == 0 and Location(rows.sparkSession, partition).exists():
             rows.drop(column).where(F.lit(False)).write.parquet(partition, mode="overwrite")
     return counts
+
+
+def merge_partitions(rows: DataFrame, path: str, column: str) -> tuple[int, list]:
+    """Replace whichever partitions the rows belong to; return the row count and those values.
+
+    Small partitions share a task and a large one is divided, so files come in useful sizes.
+    """
+    written = Observation()
+    values = F.to_json(F.collect_set(column)).alias("values")
+    gathered = rows.hint("rebalance", column)
+    writer = gathered.observe(written, F.count("*").alias("rows"), values).write
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", column)
+    return written.get["rows"], sorted(json.loads(written.get["values"]))
+
+
+def _listed(path: str | Sequence[str]) -> Sequence[str]:
+    return [path] if isinstance(path, str) else path

@@ -1,13 +1,16 @@
-"""The raw tables under one base path, read whole or as a stream of arriving files."""
+"""The raw tables under one base path, read whole, by drop, or as a stream of arriving files."""
 
 from collections.abc import Sequence
-from functools import partial
+from datetime import date
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from coverbook.schemas import RAW_SCHEMAS, RAW_TABLES
+from coverbook.schemas import DROPPED_TABLES, RAW_SCHEMAS, RAW_TABLES
 from coverbook.session import side_by_side
-from coverbook.sources.drops import YEAR_FOLDERS
+from coverbook.sources.absent import failing_on_absent, marking_absent
+from coverbook.sources.drops import YEAR_FOLDERS, DropFolders, is_dropped_on
 from coverbook.sources.files import Location
 from coverbook.sources.folders import read_checked
 
@@ -20,14 +23,57 @@ def raw_path(spark: SparkSession, raw_base: str, table: str) -> str:
     raise FileNotFoundError(f"raw table {table} is missing under {raw_base}")
 
 
-def read_raw(spark: SparkSession, raw_base: str, table: str) -> DataFrame:
-    """One raw table, checked against its schema.
+class RawTable:
+    """One raw table. Every file that is read is checked against its schema.
 
     Its files may lie in one folder, in ``column=value`` partitions or in ``yyyy/MM/dd`` drops.
+    Of the last, a read by date lists and opens only the drops that it wants.
     """
-    path = raw_path(spark, raw_base, table)
-    in_drops = bool(Location(spark, path).folders(YEAR_FOLDERS))
-    return read_checked(spark, path, RAW_SCHEMAS[table], nested=in_drops)
+
+    def __init__(self, spark: SparkSession, raw_base: str, name: str):
+        self.spark = spark
+        self.path = raw_path(spark, raw_base, name)
+        self.schema = RAW_SCHEMAS[name]
+        self.is_dated = name in DROPPED_TABLES
+        in_drops = Location(spark, self.path).folders(YEAR_FOLDERS)
+        self._drops = DropFolders(spark, self.path, self.schema) if in_drops else None
+        self._opened: dict[tuple[date, ...], DataFrame] = {}
+
+    def rows(self, first: date | None = None, last: date | None = None) -> DataFrame:
+        """The rows extracted from ``first`` through ``last``. A table without drops is whole."""
+        if not (self.is_dated and (first or last)):
+            return self._whole
+        if self._drops:
+            days = self._drops.days()
+            rows = self.rows_of([day for day in days if (first or day) <= day <= (last or day)])
+        else:
+            rows = self._whole
+        if first:
+            rows = rows.where(F.col("extract_date") >= F.lit(first))
+        return rows.where(F.col("extract_date") <= F.lit(last)) if last else rows
+
+    def rows_of(self, days: Sequence[date]) -> DataFrame:
+        """The rows of some of the drops that ``drop_sizes`` lists."""
+        if not self._drops:
+            return self._whole.where(is_dropped_on(days))
+        if tuple(days) not in self._opened:
+            self._opened[tuple(days)] = self._drops.read(*days)
+        return self._opened[tuple(days)]
+
+    def drop_sizes(self, last: date) -> dict[date, int]:
+        """Each drop through a day, with a size that changes when a file is added to it."""
+        if self._drops:
+            return {day: self._drops.bytes_of(day) for day in self._drops.days() if day <= last}
+        return dict(self.rows(last=last).groupBy("extract_date").count().collect())
+
+    @cached_property
+    def _whole(self) -> DataFrame:
+        return read_checked(self.spark, self.path, self.schema, nested=bool(self._drops))
+
+
+def read_raw(spark: SparkSession, raw_base: str, table: str) -> DataFrame:
+    """All rows of one raw table."""
+    return RawTable(spark, raw_base, table).rows()
 
 
 def read_raw_tables(
@@ -41,8 +87,12 @@ def read_raw_tables(
 def stream_raw(
     spark: SparkSession, raw_base: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The files that arrive in a raw table's folder, at any depth, as a stream."""
-    reader = spark.readStream.schema(RAW_SCHEMAS[table]).option("recursiveFileLookup", True)
+    """The files that arrive in a raw table's folder, at any depth, as a stream.
+
+    A file that lacks a column fails its batch.
+    """
+    reader = spark.readStream.schema(marking_absent(RAW_SCHEMAS[table]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(raw_path(spark, raw_base, table))
+    path = raw_path(spark, raw_base, table)
+    return failing_on_absent(reader.parquet(path, recursiveFileLookup=True))

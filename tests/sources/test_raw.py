@@ -1,9 +1,13 @@
+from pathlib import Path
+
 import pytest
 
+from coverbook.quality.profiles import profile_raw_tables
 from coverbook.schemas import SchemaMismatch
-from coverbook.sources.raw import read_raw, read_raw_tables
+from coverbook.sources.raw import RawTable, read_raw, read_raw_tables
+from coverbook.stages.cleanse import cleanse_policies
 from tests.support.compare import column, values
-from tests.support.rows import add_file, policy
+from tests.support.rows import add_file, add_file_without, day, policy
 
 
 def test_a_missing_table_is_named(spark, tmp_path):
@@ -20,6 +24,37 @@ def test_missing_and_mistyped_columns_are_named(spark, raw, out):
         read_raw(spark, out, "policies_raw")
 
 
+@pytest.mark.parametrize(
+    ("name", "left_out", "job"),
+    [
+        ("0.parquet", "premium_amount", cleanse_policies),
+        ("8.parquet", "premium_amount", profile_raw_tables),
+        ("z.parquet", "premium_amount", cleanse_policies),
+        ("z.parquet", "customer_id", cleanse_policies),
+        ("z.parquet", "coverage_details", cleanse_policies),
+        ("z.parquet", "extract_date", cleanse_policies),
+    ],
+)
+def test_a_column_missing_from_any_one_file_is_noticed(spark, raw, name, left_out, job):
+    base = raw(policies=[policy(1, premium=None)])
+    for number in range(4):
+        add_file(base, "policies_raw", [policy(number, premium=float("nan"))])
+    add_file_without(base, "policies_raw", policy(9), left_out, name)
+    with pytest.raises(SchemaMismatch, match=f"/{name}: column {left_out} is missing"):
+        job(spark, base)
+
+
+def test_a_read_by_date_lists_only_the_wanted_drops(spark, tmp_path):
+    for number in range(1, 6):
+        rows = [policy(number, written=f"2017-01-0{number}")]
+        add_file(tmp_path / "a b", "policies_raw", rows, f"2017/01/0{number}")
+    table = RawTable(spark, str(tmp_path / "a b"), "policies_raw")
+    rows = table.rows(day("2017-01-02"), day("2017-01-03"))
+    assert column(rows, "policy_id") == [2, 3]
+    assert {Path(file).parent.name for file in rows.inputFiles()} == {"02", "03"}
+    assert table.rows(last=day("2016-01-01")).isEmpty()
+
+
 def test_a_table_may_lie_in_date_addressed_drops(spark, tmp_path):
     add_file(tmp_path, "policies_raw", [policy(1)], "2016/12/31")
     add_file(tmp_path, "policies_raw", [policy(2)], "2017/01/01")

@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from coverbook.schemas import DROPPED_TABLES, RAW_TABLES
 
@@ -21,6 +22,12 @@ def column(result: DataFrame, name: str) -> list:
     return [value for (value,) in values(result, name)]
 
 
+def largest_task_share(result: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage makes."""
+    sizes = column(result.groupBy(F.spark_partition_id()).count(), "count")
+    return max(sizes) / sum(sizes)
+
+
 def files_under(folder: str) -> dict[Path, int]:
     """Every file below a folder, with the time of its last change."""
     files = Path(folder.removeprefix("file:")).rglob("*")

@@ -108,6 +108,14 @@ def add_file(base: Path | str, table: str, rows: Sequence[dict], subfolder: str
     pq.write_table(content, folder / f"{uuid4().hex}.parquet")
 
 
+def add_file_without(base: Path | str, table: str, row: dict, column: str, name: str) -> None:
+    """Let a file arrive from which a column is left out."""
+    file = Path(base, table, name)
+    file.parent.mkdir(parents=True, exist_ok=True)
+    content = pa.Table.from_pylist([row], to_arrow_schema(RAW_SCHEMAS[table]))
+    pq.write_table(content.drop_columns(column), file)
+
+
 def _version(usual: dict, written="2017-01-01", dropped: str | None = None, **other) -> dict:
     stamps = {"update_timestamp": at(written), "extract_date": day(dropped or written[:10])}
     return {**usual, **stamps, **other}
