@@ -4,6 +4,7 @@ import hashlib
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,14 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from coverbook.schemas import require_layout, schema_of
 from coverbook.sources.files import Location
-from coverbook.sources.folders import replace_folder, replace_partitions
+from coverbook.sources.folders import merge_partitions, replace_folder, replace_partitions
 from coverbook.sources.scratch import output_folder
 
 log = logging.getLogger(__name__)
 
+# The subfolder of a database in which the former content of replaced tables is kept.
+SUPERSEDED = "_superseded"
+
 
 @dataclass(frozen=True)
 class TableDefinition:
@@ -34,6 +38,12 @@ def documented(*columns: tuple[str, DataType, str]) -> StructType:
     )
 
 
+def has_lasting_catalog(spark: SparkSession) -> bool:
+    """Whether what the session registers outlives its application."""
+    is_plugged_in = spark.conf.get("spark.sql.catalog.spark_catalog", "builtin") != "builtin"
+    return is_plugged_in or spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
+
+
 class Database:
     """A base path for tables, and the catalog database in which they are registered.
 
@@ -44,15 +54,37 @@ class Database:
     def __init__(self, spark: SparkSession, base: str | None = None, name: str | None = None):
         self.spark = spark
         self.base = Location(spark, output_folder(spark, base)).qualified()
+        self._is_trial = not (base or name)
         self.name = name or f"trial_{hashlib.sha256(self.base.encode()).hexdigest()[:16]}"
 
     def create(self) -> None:
         """Create the database if it is absent, and make sure that the catalog lists it."""
         name, location = _identifier(self.name), _literal(self.base)
+        if self.spark.catalog.databaseExists(name):
+            return
+        if not (self._is_trial or has_lasting_catalog(self.spark)):
+            log.warning(
+                "the catalog ends with this application, and %s with it; the files stay. "
+                "Set spark.sql.catalogImplementation=hive for analysts to find the tables",
+                self.name,
+            )
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {location}")
         if not self.spark.catalog.databaseExists(name):
             raise RuntimeError(f"the catalog doesn't list the database {self.name}")
 
+    def replace_view(self, name: str, query: str) -> None:
+        """Create a view, or give it another query in one step."""
+        self.create()
+        view = f"{_identifier(self.name)}.{_identifier(name)}"
+        verb = "ALTER" if self.spark.catalog.tableExists(view) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {view} AS {query}")
+
+    def set_aside(self, folder: Location) -> Location:
+        """Take a folder out of use without removing it, and tell where it is kept."""
+        kept = Location(self.spark, f"{self.base}/{SUPERSEDED}")
+        stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}"
+        return folder.rename(kept.new_folder(stamp) / folder.name)
+
 
 class ExternalTable:
     """A catalog table over the folder ``<base>/<table name>``, which the catalog doesn't own."""
@@ -89,10 +121,17 @@ class ExternalTable:
         return self.spark.table(self.name)
 
     def replace(self, rows: DataFrame) -> int:
-        """Replace the content of an unpartitioned table and return its new row count."""
+        """Replace the whole content and return the new row count.
+
+        The old content serves readers until the new is complete, so a failed write loses nothing
+        and the rows may be derived from the table itself. It is then kept under ``_superseded``.
+        """
         self.create()
         require_layout(rows.schema, self.definition.schema, self.name)
-        count = replace_folder(rows, self.path)
+        has_content = Location(self.spark, self.path).names()
+        count = self._exchange(rows) if has_content else self._fill(rows, self.path)
+        if self.definition.partition_column:
+            self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
         self.spark.catalog.refreshTable(self.name)
         return count
 
@@ -104,12 +143,19 @@ class ExternalTable:
         self.create()
         counts = self.write_partitions(rows, values)
         self.add_partitions([value for value in values if counts[value]])
-        emptied = [self._partition(value) for value in values if not counts[value]]
-        if emptied:
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(emptied)}")
+        self.drop_partitions([value for value in values if not counts[value]])
         self.spark.catalog.refreshTable(self.name)
         return sum(counts.values())
 
+    def merge_partitions(self, rows: DataFrame) -> int:
+        """Replace and register whichever partitions the rows belong to, and count the rows."""
+        self.create()
+        require_layout(rows.schema, self.definition.schema, self.name)
+        count, values = merge_partitions(rows, self.path, self.definition.partition_column)
+        self.add_partitions(values)
+        self.spark.catalog.refreshTable(self.name)
+        return count
+
     def write_partitions(self, rows: DataFrame, values: Sequence[Any]) -> dict[Any, int]:
         """Replace the given partitions' folders without telling the catalog."""
         require_layout(rows.schema, self.definition.schema, self.name)
@@ -121,6 +167,19 @@ class ExternalTable:
             partitions = " ".join(self._partition(value) for value in values)
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
 
+    def drop_partitions(self, values: Sequence[Any]) -> None:
+        """Take the named partitions out of the catalog. Their folders stay."""
+        if values:
+            partitions = ", ".join(self._partition(value) for value in values)
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partitions}")
+
+    def retire_partitions(self, values: Sequence[Any]) -> None:
+        """Take the named partitions out of the catalog, and their folders out of the table's."""
+        self.drop_partitions(values)
+        for value in values:
+            folder = f"{self.path}/{self.definition.partition_column}={value}"
+            self.database.set_aside(Location(self.spark, folder))
+
     def discover_partitions(self) -> None:
         """Register every partition folder under the table's location."""
         self.spark.catalog.recoverPartitions(self.name)
@@ -130,6 +189,32 @@ class ExternalTable:
         self.create()
         return self.spark.sql(f"SHOW PARTITIONS {self.name}").toDF("partition_name")
 
+    def partition_values(self) -> list[str]:
+        """The values of those partitions as text, sorted."""
+        return sorted(name.partition("=")[2] for (name,) in self.partitions().collect())
+
+    def _fill(self, rows: DataFrame, folder: str) -> int:
+        column = self.definition.partition_column
+        return merge_partitions(rows, folder, column)[0] if column else replace_folder(rows, folder)
+
+    def _exchange(self, rows: DataFrame) -> int:
+        """Write the rows beside the table, and then let their folder take its place."""
+        base = Location(self.spark, self.database.base)
+        draft = (base / "_drafts").new_folder(self.definition.name)
+        try:
+            count = self._fill(rows, draft.path)
+        except Exception:
+            draft.remove()
+            raise
+        live = Location(self.spark, self.path)
+        former = self.database.set_aside(live)
+        try:
+            draft.rename(live)
+        except Exception:
+            former.rename(live)
+            raise
+        return count
+
     def _create_statement(self) -> str:
         column = self.definition.partition_column
         partitioning = f"PARTITIONED BY ({_identifier(column)})" if column else ""

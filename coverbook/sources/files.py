@@ -49,6 +49,12 @@ class Location:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
+    def rename(self, target: "Location") -> "Location":
+        """Move to a path that is still free, and return that."""
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise FileExistsError(target.path)
+        return target
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
@@ -78,11 +84,7 @@ class Location:
 
 
 class OwnLocation(Location):
-    """A file or folder that this run created. Nothing else can be moved or removed."""
-
-    def rename(self, target: Location) -> None:
-        if target.exists() or not self._system.rename(self._path, target._path):
-            raise FileExistsError(target.path)
+    """A file or folder that this run created. Nothing else can be removed."""
 
     def remove(self) -> None:
         self._system.delete(self._path, True)
@@ -116,6 +118,10 @@ class Records:
         draft = (self._folder / f".draft-{uuid4().hex}").create(json.dumps(record, default=str))
         draft.rename(self._folder / f"{name}{self.SUFFIX}")
 
+    def append(self, record: dict[str, Any]) -> None:
+        """Add a record that sorts after all that were appended before."""
+        self.add(f"{len(self.names()) + 1:010d}", record)
+
 
 def pin_settings(spark: SparkSession, folder: str, **settings: Any) -> None:
     """Note what a folder's content depends on, and refuse to build on it with anything else."""

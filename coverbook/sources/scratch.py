@@ -27,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     """Where a job writes: the caller's folder, or else a new one in the shared folder."""
-    return chosen or _new_folder(spark, "output").path
+    return chosen or new_folder(spark, "output").path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -46,10 +46,11 @@ def materialize_counting(rows: DataFrame, where: Column | None = None) -> tuple[
 
 
 def _temporary_table(spark: SparkSession) -> str:
-    folder = _new_folder(spark, "work")
+    folder = new_folder(spark, "work")
     folder.remove_at_exit()
     return folder.path
 
 
-def _new_folder(spark: SparkSession, label: str) -> OwnLocation:
+def new_folder(spark: SparkSession, label: str) -> OwnLocation:
+    """A new folder in the shared folder."""
     return Location(spark, shared_folder(spark)).new_folder(f"coverbook-{label}")
