@@ -27,8 +27,6 @@ class PolicySystem:
         url, password_file = f"jdbc:derby:memory:test_{uuid4().hex}", folder / "password"
         connections = spark._jvm.java.sql.DriverManager
         connections.getConnection(f"{url};create=true", USER, PASSWORD).close()
-        # A database reads this setting when it starts; later ones needn't inherit it.
-        spark._jvm.System.clearProperty("derby.connection.requireAuthentication")
         password_file.write_text(f"{PASSWORD}\n")
         self.spark = spark
         self.source = JdbcSource(url, USER, str(password_file))

@@ -4,8 +4,8 @@ from pathlib import Path
 import pytest
 
 from coverbook.ingest.full import import_by_residue, import_query, import_table, import_tables
-from coverbook.ingest.incremental import IncrementalImport, Receipt
-from coverbook.ingest.landing import SourceTable
+from coverbook.ingest.incremental import IncrementalImport
+from coverbook.ingest.landing import Receipt, SourceTable
 from coverbook.ingest.readiness import input_readiness
 from coverbook.schemas import (
     BIGINT,
@@ -115,8 +115,32 @@ def test_source_numbers_are_converted_only_within_their_kind(spark):
     wanted = schema_of(id=BIGINT, amount=DOUBLE)
     rows = spark.sql("SELECT 2.50BD AS amount, 'extra' AS note, CAST(1 AS DECIMAL(19, 0)) AS id")
     assert values(conform(rows, wanted, "source")) == [(1, 2.5)]
-    with pytest.raises(SchemaMismatch, match="id is decimal"):
-        conform(spark.sql("SELECT 1.5BD AS id, 2.5D AS amount"), wanted, "source")
+    with pytest.raises(SchemaMismatch, match="id is double"):
+        conform(spark.sql("SELECT 1.5D AS id, 2.5D AS amount"), wanted, "source")
+
+
+def test_decimal_ids_import_unless_they_have_a_fraction_or_too_many_digits(spark):
+    def imported(value):
+        rows = spark.range(1).selectExpr(f"CAST({value} + id AS DECIMAL(38, 10)) AS id")
+        return column(conform(rows, schema_of(id=BIGINT), "POLICIES"), "id")
+
+    assert imported(2**63 - 1) == [2**63 - 1]
+    assert imported("NULL") == [None]
+    for value in (1.5, 2**63):
+        with pytest.raises(Exception, match="POLICIES: column id has a value that is no bigint"):
+            imported(value)
+
+
+def test_changes_go_on_from_a_full_import_and_layouts_are_not_mixed(
+    spark, raw, original, policy_system, landing
+):
+    import_table(policy_system.source, landing, "policies_raw", SourceTable("POLICIES", 2))
+    policy_system.insert(raw(policies=[policy(77, dropped="2017-02-01")]))
+    receipt = IncrementalImport(landing).run(policy_system.source)
+    assert receipt == Receipt(2, 1, day("2017-02-01"))
+    assert len(policies(spark, landing.base)) == len(POLICY_IDS) + 1
+    with pytest.raises(ValueError, match="layout drops, not modulus 16"):
+        import_by_residue(policy_system.source, landing)
 
 
 def test_source_timestamps_become_time_text_or_days(spark, original, policy_system):
@@ -151,9 +175,10 @@ def test_an_import_stopped_before_saving_its_mark_doubles_nothing(
         raise InterruptedError
 
     policy_system.insert(raw(policies=[policy(1), policy(2)]))
+    stopped = IncrementalImport(landing)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Records, "add", stop)
-        IncrementalImport(landing).run(policy_system.source)
+        stopped.run(policy_system.source)
     assert IncrementalImport(landing).run(policy_system.source) == Receipt(1, 2, day("2017-01-01"))
     assert column(read_raw(spark, landing.base, "policies_raw"), "policy_id") == [1, 2]
 
