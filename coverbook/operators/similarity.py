@@ -23,6 +23,9 @@ COARSE_SEGMENTS = 3
 FINE_SEGMENTS = 10
 CROWDED_BLOCK = 200
 
+# The ids of one spelling are cut into tiles of about this many, so that many tasks pair them.
+TILE_IDS = 128
+
 # By how much two edits lengthen the first and the second segment left out. No other case is
 # needed: (-1, 1) is (1, -1) seen from the other text, and a segment that takes both insertions
 # can be left out together with its neighbour.
@@ -42,15 +45,38 @@ def close_pairs(rows: DataFrame, row_id: str, text: str, block: Sequence[str]) -
     spellings = members.drop("id").repartition(shuffle_tasks(rows), "block", "text").distinct()
     same = spellings.selectExpr("block", "text", "text AS other", "0 AS distance")
     matches = same.unionByName(_close_spellings(spellings))
+    return _member_pairs(matches, members)
+
+
+def _member_pairs(matches: DataFrame, members: DataFrame) -> DataFrame:
+    """The pairs of ids behind each match of spellings, made a pair of tiles at a time."""
 
-    others = members.select("block", F.col("text").alias("other"), F.col("id").alias("other_id"))
-    pairs = matches.join(members, ["block", "text"]).join(others, ["block", "other"])
-    return pairs.where((F.col("distance") > 0) | (F.col("id") < F.col("other_id"))).select(
-        F.least("id", "other_id").alias("id_a"),
-        F.greatest("id", "other_id").alias("id_b"),
-        "distance",
+    def spelling(text: str) -> Column:
+        return F.concat_ws(":", "block", text)
+
+    named = members.select(spelling("text").alias("spelling"), "id")
+    sizes = named.groupBy("spelling").agg(F.ceil(F.count("*") / TILE_IDS).alias("tiles"))
+    large, count = materialize(sizes.where("tiles > 1")), F.coalesce("tiles", F.lit(1))
+    tiles = (
+        lookup(named, large, "spelling", "left", spread_by="id")
+        .groupBy("spelling", F.pmod(F.xxhash64("id"), count).alias("tile"))
+        .agg(F.collect_list("id").alias("ids"))
     )
 
+    def with_tiles(rows: DataFrame, text: str) -> DataFrame:
+        counted = rows.withColumn("spelling", spelling(text)).join(large, "spelling", "left")
+        numbered = counted.withColumn("tile", F.explode(F.sequence(F.lit(0), count - 1)))
+        joined = numbered.join(tiles, ["spelling", "tile"]).drop("spelling", "tiles")
+        return joined.withColumnsRenamed({"tile": f"{text}_tile", "ids": f"{text}_ids"})
+
+    cell, differ = ["block", "text", "other", "text_tile", "other_tile"], F.col("distance") > 0
+    cells = with_tiles(with_tiles(matches, "text"), "other")
+    cells = cells.where(differ | (F.col("text_tile") <= F.col("other_tile")))
+    pairs = cells.repartition(shuffle_tasks(cells), *cell).withColumn("a", F.explode("text_ids"))
+    is_new = differ | (F.col("text_tile") < F.col("other_tile")) | (F.col("a") < F.col("b"))
+    once = pairs.withColumn("b", F.explode("other_ids")).where(is_new)
+    return once.selectExpr("least(a, b) AS id_a", "greatest(a, b) AS id_b", "distance")
+
 
 def _in_shared_blocks(rows: DataFrame) -> DataFrame:
     """The rows that aren't alone in their block, with its lowest id and its number of segments."""

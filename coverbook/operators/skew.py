@@ -1,5 +1,6 @@
 """Finding keys that are too large for one task, and joining in spite of them."""
 
+import math
 from dataclasses import dataclass
 from typing import Any
 
@@ -57,7 +58,7 @@ def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
     The list only steers how work is divided; no result depends on it.
     """
     tasks = shuffle_tasks(rows)
-    least = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    least = _least_hot_rows(rows)
 
     values = rows.select(F.lit(key).alias("key"), F.col(key).alias("key_value"))
     frequent = frequent_values(values, ["key"], 1 / tasks, COUNTERS_PER_TASK * tasks)
@@ -79,7 +80,7 @@ def lookup(
     how: str = "inner",
     *,
     spread_by: str,
-    weigh: DataFrame | None = None,
+    weigh: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """Join ``rows``, where a few keys may dominate, to ``table``: inner, left, semi or anti.
 
@@ -88,14 +89,74 @@ def lookup(
     keys' table rows are copied to every piece.
 
     Hot keys are looked for in ``weigh`` if given: rows with about the same key distribution
-    that are cheaper to scan, such as the raw table behind ``rows``.
+    that are cheaper to scan, such as the raw table behind ``rows``. It may also be the
+    hot keys themselves, where they are known.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
-    hot = find_hot_keys(rows if weigh is None else weigh, key)
+    hot = weigh
+    if not isinstance(hot, HotKeys):
+        hot = find_hot_keys(rows if weigh is None else weigh, key)
     if not hot:
         return rows.join(table, key, how)
     pieces = hot.piece_count()
     spread = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), pieces).cast("int"))
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return spread.join(copied, [key, _SALT], how).drop(_SALT)
+
+
+def join_many_to_many(
+    rows: DataFrame, table: DataFrame, key: str, *, spread_by: str, weigh: DataFrame | None = None
+) -> DataFrame:
+    """An inner ``lookup`` in a table that may itself have many rows for a key.
+
+    A key weighs the product of its rows on both sides. A heavy one is cut into a grid: each side
+    is divided by hash along one edge and copied along the other, and every cell is joined apart.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key)
+    down, across = _grids(rows if weigh is None else weigh, table, key, spread_by)
+    if not down:
+        return rows.join(table, key)
+
+    def divided(cuts: HotKeys, *columns: str) -> Column:
+        return F.pmod(F.xxhash64(*columns), cuts.piece_count()).cast("int")
+
+    def copied(cuts: HotKeys) -> Column:
+        return F.explode(F.sequence(F.lit(0), cuts.piece_count() - 1))
+
+    left = rows.withColumn("_down", divided(down, spread_by)).withColumn("_across", copied(across))
+    right = table.withColumn("_across", divided(across, *table.columns))
+    right = right.withColumn("_down", copied(down))
+    # A fixed number of tasks, as Spark would merge them by the size of their input.
+    cell, tasks = [key, "_down", "_across"], shuffle_tasks(rows)
+    joined = left.repartition(tasks, *cell).join(right.repartition(tasks, *cell), cell)
+    return joined.drop("_down", "_across")
+
+
+def _grids(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> tuple[HotKeys, HotKeys]:
+    """The pieces on each side for the keys that make at least one task's share of the output."""
+    tasks = shuffle_tasks(rows)
+    left, right = (
+        side.groupBy(key).agg(
+            F.count("*").alias(name), (F.min(by) < F.max(by)).alias(f"{name}_varies")
+        )
+        for name, side, by in (
+            ("left", rows, F.xxhash64(spread_by)),
+            ("right", table, F.xxhash64(*table.columns)),
+        )
+    )
+    sizes = left.join(right, key).withColumn("pairs", F.col("left") * F.col("right").cast("double"))
+    share = F.col("pairs") / sizes.agg(F.sum("pairs")).scalar()
+    heavy = sizes.where(F.col("pairs") > _least_hot_rows(rows)).withColumn("tasks", share * tasks)
+    down, across = {}, {}
+    for found in heavy.where(F.col("tasks") >= 1).collect():
+        cells = math.ceil(found.tasks * PIECES_PER_TASK)
+        even = min(cells, math.ceil(math.sqrt(cells * found.right / found.left)))
+        across[found[key]] = (even if found.left_varies else cells) if found.right_varies else 1
+        down[found[key]] = math.ceil(cells / across[found[key]])
+    return HotKeys(key, down), HotKeys(key, across)
+
+
+def _least_hot_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coverbook.operators.similarity import CROWDED_BLOCK, MAX_EDITS, close_pairs
-from tests.support.compare import values
+from tests.support.compare import largest_task_share, values
 
 LETTERS = "abé 𝄞"
 
@@ -44,6 +44,13 @@ def test_a_text_meets_its_every_variant_wherever_the_edits_fall(spark):
     assert values(close_pairs(texts, "id", "name", ["town"]).where("id_a = 0")) == expected
 
 
+def test_the_pairs_of_very_common_names_are_made_by_all_tasks(spark, as_if_large):
+    names = spark.range(1_500).selectExpr("id", "if(id < 1200, 'ann', 'anne') name", "'x' town")
+    pairs = close_pairs(names, "id", "name", ["town"])
+    assert pairs.agg(F.count("*"), F.count_distinct("id_a", "id_b")).first() == (1_124_250,) * 2
+    assert largest_task_share(pairs) < 2 / 8
+
+
 @pytest.mark.parametrize("block_size", [60, CROWDED_BLOCK + 150])
 def test_close_pairs_equal_a_comparison_of_all_pairs(spark, any_size, block_size):
     dice = random.Random(block_size)

@@ -1,8 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from coverbook.operators.skew import find_hot_keys, fits_broadcast, lookup
-from tests.support.compare import values
+from coverbook.operators.skew import find_hot_keys, fits_broadcast, join_many_to_many, lookup
+from tests.support.compare import largest_task_share, values
 from tests.support.settings import settings
 
 ROWS = 6_000
@@ -40,6 +40,19 @@ def test_a_lookup_gives_no_task_the_whole_hot_key(spark, skewed, as_if_large):
     assert max(size for _, size in task_sizes) < ROWS / 4
 
 
+@pytest.mark.parametrize(("policies", "versions"), [(100, 5_000), (1, 50_000), (20_000, 2)])
+def test_a_key_with_many_pairs_is_spread_whichever_side_has_the_rows(
+    spark, as_if_large, policies, versions
+):
+    def side(heavy, name):
+        rows = spark.range(heavy + 500)
+        return rows.selectExpr(f"greatest(id - {heavy} + 1, 0) AS key", f"id AS {name}")
+
+    joined = join_many_to_many(side(policies, "a"), side(versions, "b"), "key", spread_by="a")
+    assert joined.count() == joined.distinct().count() == policies * versions + 500
+    assert largest_task_share(joined) < 2 / 8
+
+
 def test_only_a_table_within_the_threshold_is_broadcast(spark):
     assert fits_broadcast(spark.range(1_000))
     assert not fits_broadcast(spark.range(1_000_000_000))
