@@ -1,14 +1,16 @@
 """A keyed Parquet table that takes batches of changes without being rewritten."""
 
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coverbook.frames import fields, join_null_safe, no_rows, union_all, where_computed
+from coverbook.frames import fields, no_rows, union_all, where_computed
+from coverbook.operators.bloom import narrow_to_keys
 from coverbook.operators.latest import latest_by_key, ranking
-from coverbook.operators.skew import fits_broadcast
+from coverbook.operators.skew import HotKeys, lookup
 from coverbook.schemas import BIGINT, INT, schema_of
 from coverbook.sources.files import Location, Records
 
@@ -23,7 +25,9 @@ class UpsertTable:
     adds (+1), then a commit record. So it writes in proportion to its changes, readers never see
     half of it, and a repeated batch is recognised and skipped. Reading picks each key's last row.
     Once there are more than ``max_folders`` folders, the newest are netted into one; they stay on
-    disk for readers that still use them.
+    disk for readers that still use them. Only the stored rows of a batch's keys are shuffled.
+
+    A table has one writer at a time.
     """
 
     def __init__(
@@ -42,16 +46,33 @@ class UpsertTable:
         self.max_folders = max_folders
         self._signed = StructType([*schema, *schema_of(**{BATCH: BIGINT, SIGN: INT})])
         self._commits = Records(spark, f"{path}/_commits")
+        self.after_commit: Callable[[], None] = lambda: None
 
     def last_batch(self) -> int | None:
-        commit = self._commits.last()
-        return commit["batch"] if commit else None
+        return self._head["batch"]
+
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The current rows, or those that meet a condition, which is applied in the scan.
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        last = latest_by_key(self._read(self._folders()), self.keys, [BATCH, SIGN])
+        That is sound because a row is withdrawn with the very values that it was added with.
+        """
+        signed = self._read(_last_commit(self._commits)["folders"])
+        signed = signed if where is None else signed.where(where)
+        last = latest_by_key(signed, self.keys, [BATCH, SIGN])
         return last.where(F.col(SIGN) > 0).drop(BATCH, SIGN)
 
+    def statement(self) -> str:
+        """SQL for the rows as of the last commit, which any session can run."""
+        if not self._folders():
+            nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) `{f.name}`" for f in self.schema]
+            return f"SELECT {', '.join(nulls)} WHERE false"
+        files = f"{Location(self.spark, self.path).qualified()}/{{{','.join(self._folders())}}}"
+        keys = ", ".join(f"`{name}`" for name in self.keys)
+        columns = ", ".join(f"`{name}`" for name in self.schema.names)
+        last = f"max_by(struct({SIGN}, {columns}), struct({BATCH}, {SIGN}))"
+        by_key = f"SELECT {last} AS last FROM parquet.`{files.replace('`', '``')}` GROUP BY {keys}"
+        return f"SELECT {columns} FROM (SELECT last.* FROM ({by_key})) WHERE {SIGN} > 0"
+
     def changes(self, batch: int) -> DataFrame:
         """The rows that one applied batch withdrew and added, with their signs."""
         return self._read([f"changes-{batch}"]).drop(BATCH)
@@ -78,19 +99,18 @@ class UpsertTable:
         self,
         incoming: DataFrame,
         combine: Callable[[Column], Column] = F.max,
-        sharing: str | None = None,
+        sharing: HotKeys | None = None,
     ) -> DataFrame:
         """Keys with two structs: ``old``, the stored values, and ``offer``, the incoming ones.
 
         Several incoming rows of a key are aggregated by ``combine``, and a side without a row is
         null. Stored keys without an offer may be listed too; with ``sharing``, they are exactly
-        those that share that key column with an incoming row.
+        those that share its key column with an incoming row.
         """
         if sharing is None:
             stored = self._stored_near(incoming)
         else:
-            touched = incoming.select(sharing).distinct()
-            stored = self._read(self._folders()).join(touched, sharing, "semi")
+            stored = self._stored_sharing(incoming, sharing)
         offered = [name for name in incoming.columns if name not in self.keys]
         sides = [
             stored.select(*self.keys, F.struct(BATCH, SIGN, *self.values).alias("last")),
@@ -120,18 +140,25 @@ class UpsertTable:
         folders = [*self._folders(), self._write(f"changes-{batch}", batch, changes)]
         if len(folders) > self.max_folders:
             folders = self._net_newest(folders, batch)
-        self._commits.add(f"{batch:020d}", {"batch": batch, "folders": folders})
+        head = {"batch": batch, "folders": folders}
+        self._commits.add(f"{batch:020d}", head)
+        self._head = head
+        self.after_commit()
+
+    @cached_property
+    def _head(self) -> dict:
+        return _last_commit(self._commits)
 
     def _stored_near(self, incoming: DataFrame) -> DataFrame:
-        """The signed rows of at least the incoming keys.
+        """The signed rows of at least the incoming keys."""
+        return narrow_to_keys(self._read(self._folders()), incoming, self.keys)
 
-        The keys of a batch that fits a broadcast filter the scan. Joining on more would shuffle
-        the whole table just to spare part of it the shuffle that follows, so then all rows go on.
-        """
-        stored = self._read(self._folders())
-        if not fits_broadcast(incoming):
-            return stored
-        return join_null_safe(stored, F.broadcast(incoming.select(*self.keys)), self.keys, "semi")
+    def _stored_sharing(self, incoming: DataFrame, hot: HotKeys) -> DataFrame:
+        """The signed rows that share one key column, which may have hot values, with a new row."""
+        near = narrow_to_keys(self._read(self._folders()), incoming, [hot.key])
+        other = next(key for key in self.keys if key != hot.key)
+        touched = incoming.select(hot.key).distinct()
+        return lookup(near, touched, hot.key, "semi", spread_by=other, weigh=hot)
 
     def _in_layout(self, row: str) -> Column:
         """A struct with just the table's value columns, in their order and types."""
@@ -149,8 +176,7 @@ class UpsertTable:
         return [*folders[:kept], self._write(f"net-{batch}", batch, net)]
 
     def _folders(self) -> list[str]:
-        commit = self._commits.last()
-        return commit["folders"] if commit else []
+        return self._head["folders"]
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -162,3 +188,15 @@ class UpsertTable:
         stamped = rows.withColumn(BATCH, F.lit(batch).cast(BIGINT)).select(*self._signed.names)
         stamped.write.parquet(f"{self.path}/{folder}", mode="overwrite")
         return folder
+
+
+def superseded_batches(spark: SparkSession, path: str) -> list[str]:
+    """The folders of an upsert table that have been netted into others."""
+    head = _last_commit(Records(spark, f"{path}/_commits"))
+    stored = Location(spark, path).folders("{changes,net}-*")
+    unused = [folder for folder in stored if folder.rpartition("/")[2] not in head["folders"]]
+    return [folder for folder in unused if int(folder.rpartition("-")[2]) < (head["batch"] or 0)]
+
+
+def _last_commit(commits: Records) -> dict:
+    return commits.last() or {"batch": None, "folders": []}

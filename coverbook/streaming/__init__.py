@@ -1,6 +1,6 @@
 """Keeping tables current from raw files as they arrive, with Structured Streaming.
 
 Corrections come months late and must still count, so there are no watermarks. State lives in
-tables that analysts can read, and every write is keyed by its batch, so that a batch which Spark
-repeats after a stop changes nothing.
+upsert tables, which analysts read through the view that a job publishes. Every write is keyed by
+its batch, so that a batch which Spark repeats after a stop changes nothing.
 """

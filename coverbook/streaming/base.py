@@ -2,15 +2,17 @@
 
 import logging
 from abc import ABC, abstractmethod
-from typing import ClassVar
+from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from coverbook.frames import cached
 from coverbook.operators.upserts import UpsertTable
+from coverbook.operators.views import publish_view
 from coverbook.plans.entities import Entity
 from coverbook.session import side_by_side
+from coverbook.sources.catalog import Database
 from coverbook.sources.files import pin_settings
 from coverbook.sources.folders import replace_folder
 from coverbook.sources.raw import stream_raw
@@ -90,3 +92,17 @@ class StreamingJob(ABC):
     def _apply_cached(self, rows: DataFrame, batch: int) -> None:
         with cached(rows):
             self.apply(rows, batch)
+
+
+class TableJob(StreamingJob):
+    """A streaming job whose result is one upsert ``table``."""
+
+    table: UpsertTable
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+    def published_in(self, database: Database) -> Self:
+        """Keep a view of the result, such as ``stream_status_summary``, current with each batch."""
+        publish_view(self.table, database, f"stream_{self.name.replace('-', '_')}")
+        return self

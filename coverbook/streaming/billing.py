@@ -2,12 +2,14 @@
 
 from datetime import date
 from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from coverbook.frames import fields, union_all
+from coverbook.frames import difference, fields, no_rows, union_all
 from coverbook.functions.money import as_total, total
 from coverbook.functions.times import utc_day
 from coverbook.operators.latest import ranking
@@ -17,11 +19,10 @@ from coverbook.plans.entities import PAYMENTS, SCHEDULES, Entity
 from coverbook.plans.settlement import is_billed, is_received, with_outstanding
 from coverbook.schemas import AMOUNT, BIGINT, DATE, TEXT, TOTAL, schema_of
 from coverbook.session import side_by_side
-from coverbook.sources.files import pin_settings
-from coverbook.streaming.base import StreamingJob
+from coverbook.streaming.base import TableJob
 
 
-class DailyCollections(StreamingJob):
+class DailyCollections(TableJob):
     """Keeps the premium collected per day and method. A reversal lowers the day of its payment."""
 
     name = "daily-collections"
@@ -33,7 +34,7 @@ class DailyCollections(StreamingJob):
         return self.current_table(PAYMENTS)
 
     @cached_property
-    def totals(self) -> UpsertTable:
+    def table(self) -> UpsertTable:
         path = f"{self.out_base}/daily_collections"
         return UpsertTable(self.spark, path, self.TOTALS, ["paid_date", "payment_method"])
 
@@ -49,16 +50,32 @@ class DailyCollections(StreamingJob):
             F.col(SIGN).alias("payments"),
             (F.col("amount") * F.col(SIGN)).alias("collected"),
         )
-        self.totals.add_to_totals(batch, movements, count="payments")
+        self.table.add_to_totals(batch, movements, count="payments")
 
-    def result(self) -> DataFrame:
-        return self.totals.read()
 
+class _Step(NamedTuple):
+    """A stream's batch and a report day, which together number the batches of a table."""
 
-class OpenInstallments(StreamingJob):
+    batch: int
+    day: date
+
+    @classmethod
+    def last_of(cls, table: UpsertTable) -> "_Step | None":
+        if table.last_batch() is None:
+            return None
+        batch, day = divmod(table.last_batch(), 10**8)
+        return cls(batch, date.fromisoformat(f"{day:08d}"))
+
+    @property
+    def number(self) -> int:
+        return int(f"{self.batch}{self.day.isoformat().replace('-', '')}")
+
+
+class OpenInstallments(TableJob):
     """Matches the schedule stream with the payment stream to keep the list of unpaid installments.
 
-    Either side may come first. A reversal reopens an installment; an amount of 0 closes it.
+    Either side may come first. A reversal reopens an installment; an amount of 0 closes it. Started
+    with a later report day, the job moves its list on to that day without reading old files again.
     """
 
     name = "open-installments"
@@ -81,12 +98,17 @@ class OpenInstallments(StreamingJob):
         report_day: date = REPORT_DAY,
     ):
         super().__init__(spark, raw_base, out_base, files_per_batch)
-        pin_settings(spark, out_base, report_day=report_day)
         self.report_day = report_day
         self.payments = self.current_table(PAYMENTS)
         account = StructType([*SCHEDULES.cleansed_schema(spark), *schema_of(amount_paid=TOTAL)])
         self.accounts = UpsertTable(spark, f"{out_base}/installments", account, ["schedule_id"])
-        self.open = UpsertTable(spark, f"{out_base}/open_installments", self.OPEN, ["schedule_id"])
+        self.table = UpsertTable(spark, f"{out_base}/open_installments", self.OPEN, ["schedule_id"])
+        if (stored := _Step.last_of(self.accounts)) and stored.day > report_day:
+            raise ValueError(f"{out_base} is at {stored.day} and can't go back to {report_day}")
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        self._move_day_on()
+        return super().start(every)
 
     def source(self) -> DataFrame:
         """Both streams as one, so that one checkpoint fixes which files make up each batch."""
@@ -104,18 +126,39 @@ class OpenInstallments(StreamingJob):
             partial(self.quarantine, SCHEDULES, rows_of(SCHEDULES), batch),
             partial(self.refine, PAYMENTS, self.payments, rows_of(PAYMENTS), batch),
         )
-        self._update_accounts(SCHEDULES.valid(rows_of(SCHEDULES)), batch)
-        # The list is a selection of the accounts, so its changes are that selection of theirs.
-        billed = self.accounts.changes(batch).where(is_billed(self.report_day))
-        self.open.commit(batch, with_outstanding(billed).where(F.col("outstanding") > 0))
-
-    def result(self) -> DataFrame:
-        return self.open.read()
-
-    def _update_accounts(self, schedules: DataFrame, batch: int) -> None:
+        stored = _Step.last_of(self.accounts)
+        step = _Step(batch, stored.day if stored else self.report_day)
+        receipts = self.payments.changes(batch).where(is_received(step.day))
+        self._update_accounts(step, SCHEDULES.valid(rows_of(SCHEDULES)), receipts)
+        self._move_day_on()
+
+    def _move_day_on(self) -> None:
+        """Let the list follow the accounts, and take both to the report day between two batches."""
+        self._update_list()
+        stored = _Step.last_of(self.accounts)
+        if stored and stored.day < self.report_day and stored.batch == self.payments.last_batch():
+            since = self.payments.read(is_received(self.report_day) & ~is_received(stored.day))
+            no_schedules = no_rows(self.spark, SCHEDULES.cleansed_schema(self.spark))
+            step = _Step(stored.batch, self.report_day)
+            self._update_accounts(step, no_schedules, since.withColumn(SIGN, F.lit(1)))
+            self._update_list()
+
+    def _update_list(self) -> None:
+        step, listed = _Step.last_of(self.accounts), _Step.last_of(self.table)
+        if step == listed:
+            return
+        is_open = is_billed(step.day) & (F.col("amount_due") > as_total(F.col("amount_paid")))
+        if listed and listed.day != step.day:
+            due = with_outstanding(self.accounts.read(is_open)).select(*self.OPEN.names)
+            self.table.commit(step.number, difference(due, self.table.read(), SIGN))
+        else:
+            # The list is a selection of the accounts, so its changes are that selection of theirs.
+            changes = self.accounts.changes(step.number).where(is_open)
+            self.table.commit(step.number, with_outstanding(changes))
+
+    def _update_accounts(self, step: _Step, schedules: DataFrame, receipts: DataFrame) -> None:
         """Keep each installment's best version, if one has come, and the sum paid for it."""
         rank = ranking(schedules.columns, self.accounts.keys)
-        receipts = self.payments.changes(batch).where(is_received(self.report_day))
         news = [
             schedules.select("schedule_id", F.struct(*rank).alias("version")),
             receipts.select("schedule_id", (F.col("amount") * F.col(SIGN)).alias("paid")),
@@ -127,4 +170,4 @@ class OpenInstallments(StreamingJob):
         best = F.greatest(fields("old", rank), "offer.best")
         paid = as_total(F.col("old.amount_paid")) + F.col("offer.paid")
         pairs = self.accounts.pair_up(union_all(news), combine)
-        self.accounts.update(batch, pairs, best.withField("amount_paid", paid))
+        self.accounts.update(step.number, pairs, best.withField("amount_paid", paid))

@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from coverbook.frames import no_rows
 from coverbook.functions.money import mean_amount, to_cents
+from coverbook.operators.bloom import narrow_to_keys
 from coverbook.operators.rules import ERRORS, with_errors
 from coverbook.operators.upserts import SIGN, UpsertTable
 from coverbook.plans.entities import CUSTOMERS, POLICIES
 from coverbook.plans.star import customer_ids
 from coverbook.schemas import BIGINT, TEXT, TOTAL, schema_of
 from coverbook.sources.files import Location
+from coverbook.sources.folders import store_once
 from coverbook.sources.raw import read_raw
 from coverbook.stages.validate import quarantine_path, store_verdicts
-from coverbook.streaming.base import StreamingJob
+from coverbook.streaming.base import StreamingJob, TableJob
 
 
 class PolicyValidation(StreamingJob):
@@ -46,7 +48,7 @@ class PolicyValidation(StreamingJob):
         return f"{self.out_base}/{POLICIES.name}", quarantine_path(self.out_base, POLICIES)
 
 
-class CurrentPolicies(StreamingJob):
+class CurrentPolicies(TableJob):
     """Keeps the latest valid row of every policy. A late old version changes nothing."""
 
     name = "current-policies"
@@ -61,15 +63,16 @@ class CurrentPolicies(StreamingJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         self.refine(POLICIES, self.policies, rows, batch)
 
-    def result(self) -> DataFrame:
-        return self.policies.read()
+    @property
+    def table(self) -> UpsertTable:
+        return self.policies
 
 
 class StatusSummary(CurrentPolicies):
     """Keeps the summary by status live, moving each changed policy from its old group to its new.
 
     A policy counts only if its holder is in the raw customers table under ``customers_base``,
-    by default ``raw_base``. That table must stay as it is while the summary is maintained.
+    by default ``raw_base``. Its ids are stored when the job is first made, and count from then on.
     """
 
     name = "status-summary"
@@ -87,21 +90,32 @@ class StatusSummary(CurrentPolicies):
         customers_base: str | None = None,
     ):
         super().__init__(spark, raw_base, out_base, files_per_batch)
-        customers = read_raw(spark, customers_base or raw_base, CUSTOMERS.raw_table)
-        self.known_customers = customer_ids(customers)
+
+        def holders() -> DataFrame:
+            return customer_ids(read_raw(spark, customers_base or raw_base, CUSTOMERS.raw_table))
+
+        self.known_customers = store_once(spark, out_base, "known_customers", holders)
         self.holdings = UpsertTable(
             spark, f"{out_base}/holdings", self.HOLDINGS, ["policy_status", "customer_id"]
         )
-        self.totals = UpsertTable(spark, f"{out_base}/summary", self.TOTALS, ["policy_status"])
+        self.totals = UpsertTable(spark, f"{out_base}/totals", self.TOTALS, ["policy_status"])
+
+    @cached_property
+    def table(self) -> UpsertTable:
+        schema = self._presented(no_rows(self.spark, self.TOTALS)).schema
+        return UpsertTable(self.spark, f"{self.out_base}/summary", schema, ["policy_status"])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         super().apply(rows, batch)
         self.holdings.add_to_totals(batch, self._policy_movements(batch), count="policies")
         self.totals.add_to_totals(batch, self._holder_movements(batch), count="policies")
+        self.table.commit(batch, self._presented(self.totals.changes(batch), SIGN))
 
-    def result(self) -> DataFrame:
+    @staticmethod
+    def _presented(totals: DataFrame, *others: str) -> DataFrame:
         priced, premium = F.col("priced"), F.col("premium")
-        return self.totals.read().select(
+        return totals.select(
+            *others,
             "policy_status",
             F.col("policies").alias("total_policies"),
             F.when(priced > 0, premium).alias("total_premium_value"),
@@ -125,6 +139,8 @@ class StatusSummary(CurrentPolicies):
         A holding exists while a customer has a policy in a status, so holdings count customers.
         """
         sign = F.col(SIGN)
-        changes = self.holdings.changes(batch).join(self.known_customers, "customer_id", "semi")
+        changes = self.holdings.changes(batch)
+        holders = narrow_to_keys(self.known_customers, changes, ["customer_id"])
+        changes = changes.join(holders, "customer_id", "semi")
         signed = [(F.col(name) * sign).alias(name) for name in self.MEASURES]
         return changes.select("policy_status", *signed, sign.alias("customers"))

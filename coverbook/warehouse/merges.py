@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,17 +12,25 @@ from coverbook.frames import cached, fields, where_computed
 from coverbook.operators.history import IS_CHANGE, VALID_FROM, mark_changes
 from coverbook.operators.latest import ranking
 from coverbook.operators.ordered import next_known
-from coverbook.operators.skew import HotKeys, find_hot_keys
+from coverbook.operators.skew import HotKeys
 from coverbook.operators.upserts import UpsertTable
-from coverbook.plans.book import Source, open_book, timed
-from coverbook.plans.entities import CUSTOMERS, POLICIES
+from coverbook.operators.views import publish_view
+from coverbook.plans.book import Book, Source, open_book, timed
+from coverbook.plans.entities import CUSTOMERS, POLICIES, Entity
 from coverbook.schemas import BOOLEAN, DATE, INSTANT, INT, schema_of
+from coverbook.sources.catalog import Database
 from coverbook.sources.folders import replace_folder
 from coverbook.sources.scratch import output_folder
 from coverbook.stages.validate import quarantine_path
 
 CONTACT_DETAILS = ("email", "street_address", "city", "state_province", "postal_code", "country")
 
+# What analysts see of the stored customer versions.
+CONTACT_PERIODS = (
+    f"SELECT customer_id, {VALID_FROM}, valid_to, valid_to IS NULL AS is_current, "
+    f"{', '.join(CONTACT_DETAILS)} FROM {{rows}} WHERE {IS_CHANGE}"
+)
+
 BATCH_LENGTHS = ("day", "week", "month", "quarter", "year")
 
 
@@ -39,18 +47,18 @@ class Batch:
         """The last drop's day as yyyyMMdd, so that a table's last batch tells how far it got."""
         return int(f"{self.last_drop:%Y%m%d}")
 
-    def rows_of(self, raw: DataFrame) -> DataFrame:
-        return raw.where(F.col("extract_date").between(self.first_drop, self.last_drop))
+    def cleansed(self, book: Book, entity: Entity) -> DataFrame:
+        return entity.cleanse(book.drops(entity, self.first_drop, self.last_drop))
 
 
-def pending_batches(raw: DataFrame, table: UpsertTable, batch_length: str) -> list[Batch]:
+def pending_batches(
+    book: Book, entity: Entity, table: UpsertTable, batch_length: str
+) -> list[Batch]:
     """The batches of drops after the last one that the table took, oldest first."""
     if batch_length not in BATCH_LENGTHS:
         raise ValueError(f"the batch length must be one of {', '.join(BATCH_LENGTHS)}")
-    drop = F.col("extract_date")
-    applied = table.last_batch()
-    if applied is not None:
-        raw = raw.where(drop > F.lit(date.fromisoformat(f"{applied:08d}")))
+    drop, applied = F.col("extract_date"), table.last_batch()
+    raw = book.drops(entity, applied and date.fromisoformat(f"{applied:08d}") + timedelta(days=1))
     period = drop if batch_length == "day" else F.trunc(drop, batch_length)
     periods = raw.groupBy(period).agg(F.min(drop), F.max(drop))
     return [Batch(*row) for row in sorted(periods.collect())]
@@ -78,18 +86,25 @@ def upsert_policies(table: UpsertTable, batch: Batch, valid: DataFrame) -> None:
 
 
 def merge_policy_changes(
-    spark: SparkSession, source: Source, out_base: str | None = None, batch_length: str = "quarter"
+    spark: SparkSession,
+    source: Source,
+    out_base: str | None = None,
+    batch_length: str = "quarter",
+    marts: Database | None = None,
 ) -> DataFrame:
     """Bring the current-policy table up to date, a batch of drops at a time, and return it.
 
     An old version that arrives late overwrites nothing, so the batch length changes only the
-    bookkeeping columns. Each batch's rejected rows get a quarantine folder of their own.
+    bookkeeping columns. Each batch's rejected rows get a quarantine folder of their own. In
+    ``marts``, a view with this job's name follows the table.
     """
     base = output_folder(spark, out_base)
-    raw, table = open_book(spark, source).raw(POLICIES), current_policy_table(spark, base)
-    for batch in pending_batches(raw, table, batch_length):
+    book, table = open_book(spark, source), current_policy_table(spark, base)
+    if marts:
+        publish_view(table, marts, "merge_policy_changes")
+    for batch in pending_batches(book, POLICIES, table, batch_length):
         rejects = f"{quarantine_path(base, POLICIES)}/first_drop={batch.first_drop}"
-        with cached(POLICIES.cleanse(batch.rows_of(raw))) as cleansed:
+        with cached(batch.cleansed(book, POLICIES)) as cleansed:
             # The quarantine comes first: once the table has the batch, nothing returns to it.
             replace_folder(POLICIES.rejected(cleansed), rejects)
             upsert_policies(table, batch, POLICIES.valid(cleansed))
@@ -113,7 +128,7 @@ def merge_versions(
     """Work out again the periods of just the keys that a batch of timed versions touches."""
     rank = ranking(versions.columns, table.keys)
     known = (
-        table.pair_up(versions.select(*table.keys, *rank), sharing=hot.key)
+        table.pair_up(versions.select(*table.keys, *rank), sharing=hot)
         .withColumn("best", F.greatest(fields("old", rank), "offer"))
         .select(*table.keys, "old", "best.*")
     )
@@ -123,18 +138,23 @@ def merge_versions(
 
 
 def merge_customer_history(
-    spark: SparkSession, source: Source, out_base: str | None = None, batch_length: str = "quarter"
+    spark: SparkSession,
+    source: Source,
+    out_base: str | None = None,
+    batch_length: str = "quarter",
+    marts: Database | None = None,
 ) -> DataFrame:
     """Bring the history of customers' contact details up to date and return its periods.
 
     A late row takes its place by update time, splitting or correcting periods already closed.
+    In ``marts``, a view with this job's name follows the periods.
     """
-    raw = open_book(spark, source).raw(CUSTOMERS)
+    book = open_book(spark, source)
     table = customer_timeline_table(spark, output_folder(spark, out_base))
-    hot = find_hot_keys(raw, "customer_id")
-    for batch in pending_batches(raw, table, batch_length):
-        versions = timed(CUSTOMERS.cleanse(batch.rows_of(raw))).dropna(subset="customer_id")
+    if marts:
+        publish_view(table, marts, "merge_customer_history", CONTACT_PERIODS)
+    hot = book.hot_keys("customer_id", CUSTOMERS)
+    for batch in pending_batches(book, CUSTOMERS, table, batch_length):
+        versions = timed(batch.cleansed(book, CUSTOMERS)).dropna(subset="customer_id")
         merge_versions(table, batch.number, versions, hot, CONTACT_DETAILS)
-    is_current = F.col("valid_to").isNull().alias("is_current")
-    periods = table.read().where(IS_CHANGE)
-    return periods.select("customer_id", VALID_FROM, "valid_to", is_current, *CONTACT_DETAILS)
+    return spark.sql(CONTACT_PERIODS, rows=table.read(F.col(IS_CHANGE)))

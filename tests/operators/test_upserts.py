@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coverbook.frames import constant_rows
-from coverbook.operators.upserts import SIGN, UpsertTable
+from coverbook.operators.upserts import SIGN, UpsertTable, superseded_batches
 from coverbook.schemas import BIGINT, TEXT, schema_of
 from tests.support.compare import values
 
@@ -73,3 +73,24 @@ def test_an_update_writes_only_the_keys_whose_values_change(spark, table, any_si
     table.update(1, table.pair_up(offers), F.coalesce("offer", "old"))
     assert values(table.changes(1)) == [("pen", 2, -1), ("pen", 5, 1)]
     assert values(table.read()) == [("ink", 1), ("pad", 9), ("pen", 5)]
+
+
+@pytest.mark.parametrize("stored", [20_000, 200_000])
+def test_a_batch_shuffles_only_its_own_keys_of_any_table(spark, table, as_if_large, stored):
+    stock = spark.range(stored).selectExpr("string(id) AS item", "1L AS pieces")
+    table.add_to_totals(0, stock, count="pieces")
+    assert 1_000 <= table.pair_up(stock.where("length(item) < 4")).count() < 1_010
+
+
+def test_a_filtered_read_shows_no_row_that_was_replaced(table):
+    add(table, 0, ("pen", 2), ("ink", 2))
+    add(table, 1, ("pen", 5))
+    assert values(table.read(F.col("pieces") < 3)) == [("ink", 2)]
+
+
+def test_netted_folders_are_listed_as_superseded_and_sql_reads_the_rest(spark, table, out):
+    for batch in range(4):
+        add(table, batch, ("pen", 1), ("ink", (-1) ** batch))
+    names = {Path(folder).name for folder in superseded_batches(spark, out)}
+    assert names == {"changes-0", "changes-1", "changes-2"}
+    assert values(spark.sql(table.statement())) == [("pen", 4)]

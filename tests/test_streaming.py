@@ -5,11 +5,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from coverbook.crosscheck import statement
+from coverbook.frames import difference
+from coverbook.operators.views import restore_views
+from coverbook.sources.catalog import Database
 from coverbook.streaming.billing import DailyCollections, OpenInstallments
 from coverbook.streaming.policies import CurrentPolicies, PolicyValidation, StatusSummary
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_sql, column, values
-from tests.support.rows import add_file, customer, day, payment, policy, schedule
+from tests.support.rows import add_file, add_file_without, customer, day, payment, policy, schedule
 
 STATEMENTS = {
     PolicyValidation: "policies_with_errors",
@@ -44,12 +47,54 @@ def test_a_stream_that_stops_and_repeats_a_batch_equals_the_batch_result(spark,
     assert_matches_sql(result, arrivals, statement(STATEMENTS[job]))
 
 
-def test_a_folder_serves_only_the_job_and_report_day_that_made_it(spark, empty, out):
-    OpenInstallments(spark, empty, out, report_day=day("2018-01-02"))
+def test_a_folder_serves_only_the_job_that_made_it(spark, empty, out):
+    OpenInstallments(spark, empty, out)
     with pytest.raises(ValueError, match="job open-installments, not daily-collections"):
         DailyCollections(spark, empty, out)
-    with pytest.raises(ValueError, match="report_day 2018-01-02, not 2018-01-03"):
-        OpenInstallments(spark, empty, out, report_day=day("2018-01-03"))
+
+
+def test_the_open_list_moves_on_to_a_later_day_but_never_back(spark, raw, out):
+    def open_on(report_day):
+        job = OpenInstallments(spark, base, out, report_day=day(report_day))
+        return values(job.drain(), "schedule_id", "outstanding")
+
+    base = raw(
+        schedules=[schedule(1), schedule(2), schedule(3, due="2017-04-01")],
+        payments=[payment(1, "2017-03-20"), payment(2, "2017-03-25", 30.0, schedule_id=2)],
+    )
+    assert open_on("2017-03-10") == [(1, 100), (2, 100)]
+    assert open_on("2017-04-02") == [(2, 70), (3, 100)]
+    add_file(base, "payments_raw", [payment(3, "2017-04-02", 5.0, schedule_id=3)])
+    assert open_on("2017-04-02") == [(2, 70), (3, 95)]
+    with pytest.raises(ValueError, match="can't go back to 2017-03-10"):
+        open_on("2017-03-10")
+
+
+def test_a_file_that_lacks_a_column_stops_the_stream(spark, raw, out):
+    base = raw(policies=[policy(1)])
+    add_file_without(base, "policies_raw", policy(2), "premium_amount", "short.parquet")
+    job = CurrentPolicies(spark, base, out)
+    with pytest.raises(StreamingQueryException, match="short.parquet: column premium_amount"):
+        job.drain()
+    assert job.result().isEmpty()
+
+
+def test_a_view_follows_every_batch_and_can_be_restored(spark, arrivals, out):
+    marts, agreed = Database(spark, out), []
+    view = f"{marts.name}.stream_current_policies"
+
+    class Watched(CurrentPolicies):
+        def apply(self, rows, batch):
+            super().apply(rows, batch)
+            agreed.append(difference(spark.table(view), self.result()).isEmpty())
+
+    job = Watched(spark, arrivals, out, files_per_batch=2).published_in(marts)
+    assert spark.table(view).isEmpty()
+    result = job.drain()
+    assert agreed == [True, True]
+    spark.sql(f"DROP VIEW {view}")
+    assert restore_views(Database(spark, out)) == ["stream_current_policies"]
+    assert spark.newSession().table(view).count() == result.count()
 
 
 def test_each_batch_reports_its_counts(spark, raw, out, caplog):
