@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from coverbook.periods import LAG_DAYS, REPORT_DAY, days_through, input_day
 from coverbook.plans.book import Book
-from coverbook.plans.entities import POLICIES
+from coverbook.plans.entities import CUSTOMERS, POLICIES
 from coverbook.plans.star import status_summary
 from coverbook.sources.folders import read_partitions
 from coverbook.warehouse.checks import known_partitions, latest_day_sizes
@@ -37,7 +37,9 @@ class CatchUp:
 def ready_days(book: Book, run_days: Sequence[date], lag_days: int = LAG_DAYS) -> list[date]:
     """The run days whose policy drop has come."""
     awaited = [input_day(day, lag_days) for day in run_days]
-    drops = book.raw(POLICIES).select("extract_date").where(F.col("extract_date").isin(*awaited))
+    if not awaited:
+        return []
+    drops = book.drops(POLICIES, min(awaited), max(awaited)).select("extract_date")
     arrived = {row.extract_date for row in drops.distinct().collect()}
     return [day for day, drop in zip(run_days, awaited) if drop in arrived]
 
@@ -49,10 +51,15 @@ def load_missing_days(
     lag_days: int = LAG_DAYS,
     days_per_pass: int = DAYS_PER_PASS,
 ) -> list[date]:
-    """Load fact and mart for the days that the journal doesn't show as loaded, and list them."""
+    """Load the days that the journal doesn't show as loaded, and list them.
+
+    The dimension is brought up to the last of them first, so no fact lacks its customer.
+    """
     with exclusive_run(warehouse):
         journals = {day: Journal(warehouse, day) for day in run_days}
         missing = [day for day, journal in journals.items() if not journal.has_finished(DAY_LOADED)]
+        if missing:
+            _advance_dimension(book.as_known_on(input_day(max(missing), lag_days)), warehouse)
         for start in range(0, len(missing), days_per_pass):
             days = missing[start : start + days_per_pass]
             attempts = {day: journals[day].begin_attempt(input_day(day, lag_days)) for day in days}
@@ -83,6 +90,7 @@ def catch_up(
 def restate_day(book: Book, warehouse: Warehouse, run_day: date) -> None:
     """Replace one day of fact and mart from a book. If it stops halfway, just run it again."""
     with exclusive_run(warehouse):
+        _advance_dimension(book, warehouse)
         warehouse.load_fact(book.fact, run_day)
         warehouse.load_mart([run_day])
 
@@ -174,10 +182,15 @@ def register_partitions(
     return known_partitions(warehouse)
 
 
+def _advance_dimension(book: Book, warehouse: Warehouse) -> None:
+    warehouse.advance_dimension(book.customers, book.last_drop(CUSTOMERS))
+
+
 def _fact_by_day(book: Book, run_days: Sequence[date], lag_days: int) -> DataFrame:
     """The fact of several run days, each seeing only the drops due by then."""
     days = sorted(run_days)
-    spans = book.fact_spans([input_day(day, lag_days) for day in days])
+    cutoffs = [input_day(day, lag_days) for day in days]
+    spans = book.as_known_on(cutoffs[-1]).fact_spans(cutoffs)
     since, until = F.col("since"), F.col("until")
     own_days = F.slice(F.lit(days), since + 1, until - since + 1)
     return spans.withColumn("processing_date", F.explode(own_days)).drop("since", "until")

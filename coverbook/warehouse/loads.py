@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coverbook.periods import REPORT_DAY
 from coverbook.plans.book import Book
+from coverbook.plans.entities import CUSTOMERS
 from coverbook.warehouse.tables import Warehouse
 
 
@@ -13,8 +14,8 @@ def load_dim_customer(
     spark: SparkSession, raw_base: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Replace the customer dimension with each customer's latest cleansed record."""
-    warehouse = warehouse or Warehouse(spark)
-    warehouse.customers.replace(Book(spark, raw_base).customers)
+    book, warehouse = Book(spark, raw_base), warehouse or Warehouse(spark)
+    warehouse.load_dimension(book.customers, book.last_drop(CUSTOMERS))
     return warehouse.customers.read()
 
 

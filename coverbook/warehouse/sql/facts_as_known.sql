@@ -1,7 +1,7 @@
--- The fact as it follows from the drops through the previous quarter's end and each recent day.
+-- The fact as it follows from the drops through some early days and each recent one.
 -- uses: valid_policies
 WITH days AS (
-    SELECT DATE '2017-09-30' AS through
+    SELECT unnest(['2016-12-31', '2017-01-01', '2017-01-03', '2017-09-30']::DATE[]) AS through
     UNION ALL
     SELECT DATE '2017-12-20' + later::INT FROM range(13) AS t (later)
 ),

@@ -1,7 +1,9 @@
 import pytest
+from pyspark.sql import functions as F
 
 from coverbook.schemas import INT, TEXT, SchemaMismatch
 from coverbook.sources.catalog import Database, ExternalTable, TableDefinition, documented, publish
+from coverbook.warehouse.retention import superseded_folders
 from tests.support.compare import column, values
 
 NOTES = TableDefinition(
@@ -62,3 +64,24 @@ def test_a_published_table_is_replaced_whole_and_answers_sql(spark, database):
     publish(spark.range(5), "ids", database)
     publish(spark.range(2), "ids", database)
     assert column(spark.sql(f"SELECT id FROM {database.name}.ids"), "id") == [0, 1]
+    (former,) = superseded_folders(spark, database.base)
+    assert spark.read.parquet(f"{former}/ids").count() == 5
+
+
+def test_a_failed_write_leaves_the_table_as_it_was(spark, database):
+    publish(spark.range(3), "ids", database)
+    failing = F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("connection lost"))
+    with pytest.raises(Exception, match="connection lost"):
+        publish(spark.range(9).select(failing.alias("id")), "ids", database)
+    assert column(spark.table(f"{database.name}.ids"), "id") == [0, 1, 2]
+
+
+def test_replacing_a_partitioned_table_replaces_its_partitions(spark, table):
+    assert table.replace(spark.createDataFrame([("c", 2), ("d", 3)], NOTES.schema)) == 2
+    assert table.partition_values() == ["2", "3"]
+    assert values(table.read()) == [("c", 2), ("d", 3)]
+
+
+def test_a_catalog_that_ends_with_the_application_is_pointed_out(database, caplog):
+    database.create()
+    assert "the catalog ends with this application" in caplog.text
