@@ -2,7 +2,6 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from coverbook.frames import constant_rows, union_all
 from coverbook.functions.money import as_total, to_cents, total
@@ -11,10 +10,9 @@ from coverbook.operators.rules import is_valid
 from coverbook.plans.book import Source, open_book
 from coverbook.plans.entities import CUSTOMERS, POLICIES
 from coverbook.plans.star import customer_ids
-from coverbook.schemas import INT, TEXT, key_of, schema_of
+from coverbook.schemas import CONTROL_TOTAL, INT, TEXT, key_of, schema_of
 
 FATES = ("QUARANTINED", "SUPERSEDED", "NO_CUSTOMER", "LOADED")
-GRAND_TOTAL = DecimalType(20, 2)
 
 # Child table, child column and the table whose key it names.
 FOREIGN_KEYS = (
@@ -41,7 +39,7 @@ def reconcile_raw_to_fact(spark: SparkSession, source: Source) -> DataFrame:
     policy_if_valid = F.when(is_valid(POLICIES.rules), F.col("policy_id")).alias("policy_id")
     policies = cleansed.groupBy(policy_if_valid).agg(
         F.count("*").alias("rows"),
-        total(cents, GRAND_TOTAL).alias("premium"),
+        total(cents, CONTROL_TOTAL).alias("premium"),
         F.count_if(cents.isNull()).alias("unusable"),
         F.max(F.struct(*ranking(cleansed.columns, ["policy_id"]))).alias("kept"),
     )
@@ -72,7 +70,7 @@ def reconcile_raw_to_fact(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("fate")
         .agg(
             F.sum("rows").alias("row_count"),
-            total("premium", GRAND_TOTAL).alias("premium_total"),
+            total("premium", CONTROL_TOTAL).alias("premium_total"),
             F.sum("unusable").alias("unusable_premiums"),
         )
     )
