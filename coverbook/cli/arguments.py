@@ -6,17 +6,25 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from functools import partial
-from typing import NoReturn
+from typing import Any, NoReturn
 
 from coverbook.cli.commands import run_stream, write_report
 from coverbook.plans.entities import ENTITIES
 from coverbook.schemas import DROPPED_TABLES, RAW_TABLES
+from coverbook.sources.jdbc import JdbcSource
+from coverbook.stages.repair import REPAIRS
 from coverbook.streaming.base import StreamingJob
 from coverbook.warehouse.merges import BATCH_LENGTHS
 
 _DAY = date.fromisoformat
 _VERSIONED = [name for name, entity in ENTITIES.items() if entity.raw_table in DROPPED_TABLES]
 
+
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 # A parameter's name means the same in every job, so each is described once.
 ARGUMENTS = {
     "raw_base": {"help": "folder that holds the raw tables"},
@@ -30,6 +38,7 @@ ARGUMENTS = {
     "warehouse_base": {"help": "folder that holds the warehouse's tables"},
     "work_base": {"help": "folder for each stage's output; by default inside the warehouse"},
     "database": {"help": "catalog database in which tables are registered"},
+    "raw_database": {"help": "catalog database in which the raw tables are registered"},
     "entity": {"choices": _VERSIONED, "help": "the kind of record to process"},
     "entities": {"choices": ENTITIES, "nargs": "+", "help": "the kinds of record to process"},
     "table": {"choices": DROPPED_TABLES, "help": "the raw table"},
@@ -37,12 +46,17 @@ ARGUMENTS = {
     "url": {"help": "JDBC URL of the policy system"},
     "user": {"help": "user name in the policy system"},
     "password_file": {"help": "file that holds the user's password"},
+    "jdbc_options": {"type": _setting, "nargs": "+", "help": "name=value for Spark's JDBC reader"},
     "name": {"help": "name of the table to land"},
     "query": {"help": "SELECT statement for the source to run"},
     "split_column": {"help": "whole-number column by whose ranges the query is read in parallel"},
     "slices": {"type": int, "help": "number of slices read at once"},
     "only_slices": {"type": int, "nargs": "+", "help": "import just these slices again"},
     "run_day": {"type": _DAY, "help": "the warehouse day, as yyyy-MM-dd"},
+    "day": {"type": _DAY, "nargs": "?", "help": "the last day to look at; by default today in UTC"},
+    "kept_days": {"type": int, "help": "how many of the newest days stay in the fact table"},
+    "ended_before": {"type": _DAY, "help": "day before which all of a customer's policies ended"},
+    "repairs": {"choices": REPAIRS, "nargs": "*", "help": "the rules whose repair is approved"},
     "run_days": {"type": _DAY, "nargs": "+", "help": "warehouse days; by default all stored ones"},
     "run_time": {"type": datetime.fromisoformat, "help": "ISO time in UTC; by default now"},
     "first_day": {"type": _DAY, "help": "first run day"},
@@ -81,7 +95,7 @@ def add_command(commands: argparse.Action, command: Callable) -> None:
     """Add a command with the name, description and parameters of a function."""
     parser = _named_after(command, commands)
     _add_parameters(parser, command, skip=("spark",))
-    parser.set_defaults(run=command)
+    parser.set_defaults(run=partial(_run_connected, command))
 
 
 def add_report(commands: argparse.Action, report: Callable) -> None:
@@ -100,6 +114,20 @@ def add_stream(commands: argparse.Action, job: type[StreamingJob]) -> None:
     parser.set_defaults(run=partial(run_stream, job))
 
 
+def _connection(
+    url: str, user: str, password_file: str, jdbc_options: Sequence[tuple[str, str]] = ()
+) -> JdbcSource:
+    return JdbcSource(url, user, password_file, dict(jdbc_options))
+
+
+def _run_connected(command: Callable, *leading: Any, **arguments: Any) -> Any:
+    """Run a command, with the arguments that describe a connection gathered in its ``origin``."""
+    if "url" in arguments:
+        parts = inspect.signature(_connection).parameters
+        arguments["origin"] = _connection(*[arguments.pop(name) for name in parts])
+    return command(*leading, **arguments)
+
+
 def _named_after(
     function: Callable, commands: argparse.Action, name: str | None = None
 ) -> argparse.ArgumentParser:
@@ -117,7 +145,9 @@ def _add_parameters(
     for name, parameter in inspect.signature(function).parameters.items():
         if name in skip:
             continue
-        if parameter.default is parameter.empty:
+        if name == "origin":
+            _add_parameters(parser, _connection, skip)
+        elif parameter.default is parameter.empty:
             parser.add_argument(name, **ARGUMENTS[name])
         elif isinstance(parameter.default, date):
             parser.add_argument(f"--{_dashed(name)}", required=True, **ARGUMENTS[name])

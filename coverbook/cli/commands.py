@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from coverbook.ingest import full
 from coverbook.ingest.incremental import IncrementalImport
 from coverbook.ingest.readiness import input_readiness
-from coverbook.periods import LAG_DAYS
+from coverbook.operators import views
+from coverbook.periods import LAG_DAYS, utc_today
 from coverbook.plans.book import Book
 from coverbook.plans.entities import ENTITIES
 from coverbook.schemas import RAW_SCHEMAS
@@ -21,11 +22,17 @@ from coverbook.sources.jdbc import JdbcSource
 from coverbook.stages.cleanse import run_cleansing
 from coverbook.stages.deduplicate import run_deduplication
 from coverbook.stages.enrich import run_enrichment
+from coverbook.stages.erasure import erase_former_customers
 from coverbook.stages.refine import refine_entity
+from coverbook.stages.repair import REPAIRS, run_replay
 from coverbook.stages.validate import run_validation
-from coverbook.streaming.base import StreamingJob
+from coverbook.streaming.base import StreamingJob, TableJob
 from coverbook.warehouse import backfill, checks, daily
+from coverbook.warehouse.archive import KEPT_DAYS, FactArchive
+from coverbook.warehouse.audit import audit
+from coverbook.warehouse.from_source import run_from_source
 from coverbook.warehouse.history import compare_facts
+from coverbook.warehouse.retention import superseded_folders
 from coverbook.warehouse.tables import Warehouse
 
 RAW_DATABASE = "policy_raw"
@@ -34,38 +41,29 @@ MART_DATABASE = "policy_marts"
 
 
 def import_tables(
-    spark: SparkSession,
-    url: str,
-    user: str,
-    password_file: str,
-    raw_base: str,
-    database: str = RAW_DATABASE,
+    spark: SparkSession, origin: JdbcSource, raw_base: str, database: str = RAW_DATABASE
 ) -> DataFrame:
     """Import all six source tables side by side, replacing the raw tables."""
-    source, landing = JdbcSource(url, user, password_file), Database(spark, raw_base, database)
-    return full.import_tables(source, landing)
+    landing = Database(spark, raw_base, database)
+    return full.import_tables(origin, landing)
 
 
 def import_residues(
     spark: SparkSession,
-    url: str,
-    user: str,
-    password_file: str,
+    origin: JdbcSource,
     raw_base: str,
     database: str = RAW_DATABASE,
     slices: int = 16,
     only_slices: Sequence[int] | None = None,
 ) -> DataFrame:
     """Import the policies in slices by remainder of their id, with one more for null ids."""
-    source, landing = JdbcSource(url, user, password_file), Database(spark, raw_base, database)
-    return full.import_by_residue(source, landing, slices, only_slices).orderBy("slice_no")
+    landing = Database(spark, raw_base, database)
+    return full.import_by_residue(origin, landing, slices, only_slices).orderBy("slice_no")
 
 
 def import_query(
     spark: SparkSession,
-    url: str,
-    user: str,
-    password_file: str,
+    origin: JdbcSource,
     raw_base: str,
     name: str,
     query: str,
@@ -74,22 +72,20 @@ def import_query(
     slices: int = 16,
 ) -> None:
     """Import the result of a source query as a raw table."""
-    source, landing = JdbcSource(url, user, password_file), Database(spark, raw_base, database)
-    full.import_query(source, landing, name, query, split_column, slices)
+    landing = Database(spark, raw_base, database)
+    full.import_query(origin, landing, name, query, split_column, slices)
 
 
 def import_changes(
     spark: SparkSession,
-    url: str,
-    user: str,
-    password_file: str,
+    origin: JdbcSource,
     raw_base: str,
     database: str = RAW_DATABASE,
     table: str = "policies_raw",
 ) -> None:
     """Add to a raw table the source rows that are new since its last import."""
-    source, landing = JdbcSource(url, user, password_file), Database(spark, raw_base, database)
-    IncrementalImport(landing, table).run(source)
+    landing = Database(spark, raw_base, database)
+    IncrementalImport(landing, table).run(origin)
 
 
 def readiness(
@@ -140,6 +136,23 @@ def refine(spark: SparkSession, entity: str, raw_base: str, out_base: str) -> No
     refine_entity(Book(spark, raw_base), ENTITIES[entity], out_base)
 
 
+def replay(
+    spark: SparkSession,
+    validated_base: str,
+    deduplicated_base: str,
+    out_base: str,
+    repairs: Sequence[str] = tuple(REPAIRS),
+) -> None:
+    """Repair quarantined policy rows, and take those that then pass into the current policies."""
+    run_replay(spark, validated_base, deduplicated_base, out_base, repairs)
+
+
+def erase(spark: SparkSession, ended_before: date, raw_base: str, out_base: str) -> DataFrame:
+    """Replace a copy of the raw tables by one without former customers, and account for it."""
+    report = erase_former_customers(spark, raw_base, out_base, ended_before)
+    return report.orderBy("table_name", "extract_date")
+
+
 def daily_run(
     spark: SparkSession,
     run_day: date,
@@ -154,6 +167,23 @@ def daily_run(
     return daily.daily_run(spark, raw_base, warehouse, run_day, lag_days, work_base)
 
 
+def import_and_run(
+    spark: SparkSession,
+    run_day: date,
+    origin: JdbcSource,
+    raw_base: str,
+    warehouse_base: str,
+    lag_days: int = LAG_DAYS,
+    work_base: str | None = None,
+    raw_database: str = RAW_DATABASE,
+    database: str = WAREHOUSE_DATABASE,
+) -> DataFrame:
+    """Import all source tables and do the daily run, as one job that can be restarted."""
+    landing = Database(spark, raw_base, raw_database)
+    warehouse = Warehouse(spark, warehouse_base, database)
+    return run_from_source(origin, landing, warehouse, run_day, lag_days, work_base)
+
+
 def full_load(
     spark: SparkSession,
     run_day: date,
@@ -206,16 +236,57 @@ def register(
     """Put a warehouse's day folders into the catalog, and list its partitions."""
     warehouse = Warehouse(spark, warehouse_base, database)
     backfill.register_days(warehouse, run_days)
-    return checks.known_partitions(warehouse)
+    return checks.known_partitions(warehouse).orderBy("table_name", "partition_name")
+
+
+def restore_views(spark: SparkSession, out_base: str, database: str = MART_DATABASE) -> None:
+    """Put the views of merged or streamed tables into a catalog, without running their jobs."""
+    print(*views.restore_views(Database(spark, out_base, database)), sep="\n")
 
 
 def check(
-    spark: SparkSession, run_day: date, warehouse_base: str, database: str = WAREHOUSE_DATABASE
+    spark: SparkSession,
+    day: date | None,
+    warehouse_base: str,
+    database: str = WAREHOUSE_DATABASE,
 ) -> DataFrame:
-    """Show a loaded day's summary; fail if it doesn't add up to the fact table."""
-    warehouse = Warehouse(spark, warehouse_base, database)
-    checks.require_equal_totals(warehouse, run_day)
-    return warehouse.mart_on(run_day)
+    """Show a day's summary, by default today's; fail if it doesn't add up to the fact table."""
+    warehouse, day = Warehouse(spark, warehouse_base, database), day or utc_today()
+    checks.require_equal_totals(warehouse, day)
+    return warehouse.mart_on(day)
+
+
+def audit_days(
+    spark: SparkSession,
+    first_day: date,
+    day: date | None,
+    warehouse_base: str,
+    database: str = WAREHOUSE_DATABASE,
+) -> DataFrame:
+    """Show for each day, by default through today, whether it is loaded and its tables agree."""
+    return audit(Warehouse(spark, warehouse_base, database), first_day, day).orderBy("audit_date")
+
+
+def archive(
+    spark: SparkSession,
+    warehouse_base: str,
+    kept_days: int = KEPT_DAYS,
+    database: str = WAREHOUSE_DATABASE,
+) -> None:
+    """Move all but the newest days of the fact table into its archive."""
+    print(*FactArchive(Warehouse(spark, warehouse_base, database)).retire(kept_days), sep="\n")
+
+
+def unarchive(
+    spark: SparkSession, run_day: date, warehouse_base: str, database: str = WAREHOUSE_DATABASE
+) -> None:
+    """Put an archived day back into the fact table."""
+    FactArchive(Warehouse(spark, warehouse_base, database)).restore(run_day)
+
+
+def superseded(spark: SparkSession, out_base: str, work_base: str | None = None) -> None:
+    """List the folders under a base path that no table or run needs any more."""
+    print(*superseded_folders(spark, out_base, work_base), sep="\n")
 
 
 def compare(
@@ -232,10 +303,17 @@ def compare(
 
 
 def run_stream(
-    job: type[StreamingJob], spark: SparkSession, every: str | None = None, **options: Any
+    job: type[StreamingJob],
+    spark: SparkSession,
+    every: str | None = None,
+    database: str = MART_DATABASE,
+    **options: Any,
 ) -> None:
     """Run a streaming job until it has taken the files that have arrived, or for ever."""
-    job(spark, **options).start(every).awaitTermination()
+    stream = job(spark, **options)
+    if isinstance(stream, TableJob):
+        stream.published_in(Database(spark, stream.out_base, database))
+    stream.start(every).awaitTermination()
 
 
 def write_report(
@@ -251,9 +329,8 @@ def write_report(
     """Run a report and publish its result, unless it stores its output by itself."""
     book, marts = Book(spark, raw_base, through, trusted_base), Database(spark, out_base, database)
     parameters = inspect.signature(report).parameters
-    if "marts" in parameters:
-        report(spark, book, marts=marts, **options)
-    elif "out_base" in parameters:
-        report(spark, book, out_base=out_base, **options)
-    else:
-        publish(report(spark, book, **options), report.__name__, marts)
+    outputs = {"marts": marts, "out_base": out_base}
+    own_outputs = {name: place for name, place in outputs.items() if name in parameters}
+    result = report(spark, book, **own_outputs, **options)
+    if not own_outputs:
+        publish(result, report.__name__, marts)

@@ -1,13 +1,17 @@
 """Reads the command line and runs the job that it names."""
 
 import argparse
+import csv
 import logging
+import sys
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
 from coverbook.cli import commands
 from coverbook.cli.arguments import Parser, add_command, add_report, add_stream
 from coverbook.models import churn, lapse, lifetime_value, payments
-from coverbook.quality import arrivals, effects, losses, profiles, versions
+from coverbook.quality import arrivals, effects, losses, premiums, profiles, versions
 from coverbook.reports import (
     billing,
     customers,
@@ -40,13 +44,21 @@ COMMANDS = (
     commands.deduplicate,
     commands.enrich,
     commands.refine,
+    commands.replay,
+    commands.erase,
     commands.daily_run,
+    commands.import_and_run,
     commands.full_load,
     commands.catch_up,
     commands.restate,
     commands.register,
+    commands.restore_views,
     commands.check,
+    commands.audit_days,
     commands.compare,
+    commands.archive,
+    commands.unarchive,
+    commands.superseded,
 )
 
 # Jobs that read the raw tables and give one result, under the command that groups them.
@@ -65,6 +77,7 @@ REPORTS = {
         effects.quarantine_repair_times,
         validate.quarantine_policies_strict,
         losses.reconcile_raw_to_fact,
+        premiums.reconcile_premium_to_schedule,
         losses.orphan_policies,
         losses.referential_integrity,
         versions.conflicting_versions,
@@ -113,8 +126,6 @@ STREAMS = (PolicyValidation, CurrentPolicies, StatusSummary, DailyCollections, O
 # Failures that their message explains; any other is shown with its traceback.
 EXPLAINED_FAILURES = (FileNotFoundError, RunInProgress, SchemaMismatch, StageFailed, TotalsDiffer)
 
-ROWS_PRINTED = 200
-
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. Parsed arguments hold the function to call as ``run``."""
@@ -149,5 +160,12 @@ def main(argv: Sequence[str] | None = None) -> int:
         log.error("%s", failure)
         return 1
     if result is not None:
-        result.show(ROWS_PRINTED, truncate=False)
+        _print_whole(result)
     return 0
+
+
+def _print_whole(rows: DataFrame) -> None:
+    """Print a header and every row, a partition at a time, with bars between the columns."""
+    lines = csv.writer(sys.stdout, delimiter="|", lineterminator="\n")
+    lines.writerow(rows.columns)
+    lines.writerows(rows.toLocalIterator())

@@ -72,13 +72,21 @@ def test_from_the_source_database_to_a_checked_warehouse(spark, base, policy_sys
     for table in RAW_TABLES:
         policy_system.insert(base, table)
     source, landed, warehouse = policy_system.source, f"{out}/raw", f"{out}/warehouse"
-    assert main(["import-tables", source.url, source.user, source.password_file, landed]) == 0
+    options = ["--jdbc-options", "fetchsize=50", "queryTimeout=60"]
+    connection = [source.url, source.user, source.password_file]
+    assert main(["import-tables", *connection, landed, *options]) == 0
     assert main(["daily-run", "2017-01-02", landed, warehouse, "--lag-days", "1"]) == 0
     assert main(["catch-up", "2017-01-03", "2017-01-05", landed, warehouse]) == 0
     assert main(["restate", "2017-01-03", landed, warehouse]) == 0
     assert main(["register", warehouse]) == 0
     assert "summary_date=2017-01-04" in capsys.readouterr().out
     assert main(["check", "2017-01-03", warehouse]) == 0
+    assert main(["check", warehouse]) == 0
+    assert main(["archive", warehouse, "--kept-days", "2"]) == 0
+    assert main(["unarchive", "2017-01-02", warehouse]) == 0
+    assert main(["audit-days", "2017-01-02", "2017-01-05", warehouse]) == 0
+    verdicts = [line.split("|")[-1] for line in capsys.readouterr().out.splitlines()[-4:]]
+    assert verdicts == ["OK", "OK", "OK", "MISSING"]
     assert main(["compare", "2017-01-02", "2017-01-04", warehouse]) == 0
     changes = spark.table("policy_warehouse.fact_changes")
     assert values(changes, "policy_id", "changed_columns") == [(1, ["policy_status"])]
@@ -126,7 +134,20 @@ def test_refining_and_streaming_fill_their_folders(spark, base, out):
     assert column(spark.read.parquet(f"{out}/policies_quarantined"), "policy_id") == [2]
 
 
-def test_readiness_is_printed(spark, tmp_path, capsys):
-    add_file(tmp_path, "policies_raw", [policy(1)], "2017/01/01")
+def test_readiness_is_printed_for_every_day(spark, tmp_path, capsys):
+    for folder in ("2017/01/01", "2018/02/04"):
+        add_file(tmp_path, "policies_raw", [policy(1)], folder)
     assert main(["readiness", str(tmp_path)]) == 0
-    assert "2017-01-03|2017/01/01" in capsys.readouterr().out
+    header, *days = capsys.readouterr().out.splitlines()
+    assert header == "run_date|input_folder|ready|row_count"
+    assert (len(days), days[-1]) == (400, "2017-01-03|2017/01/01|True|1")
+
+
+def test_a_merged_table_is_published_and_its_name_restored(spark, base, out, capsys):
+    database = ["--database", "merged"]
+    assert main(["history", "merge-policy-changes", base, out, *database]) == 0
+    spark.sql("DROP VIEW merged.merge_policy_changes")
+    assert main(["restore-views", out, *database]) == 0
+    assert main(["superseded", out]) == 0
+    assert capsys.readouterr().out.split() == ["merge_policy_changes"]
+    assert column(spark.table("merged.merge_policy_changes"), "policy_status") == ["ACTIVE"]
