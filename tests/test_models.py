@@ -59,15 +59,37 @@ def test_churn_scores_tell_leavers_apart(spark, medium_sample):
     assert 0.5 <= scores.churn_probability.mean() / left.mean() <= 2
 
 
-@pytest.fixture(scope="module")
-def paid_after_cutoff(medium_sample):
+def paid_after(base, cutoff):
     sql = f"""
         SELECT customer_id, sum(amount)::DOUBLE AS paid
         FROM ({statement("current_payments")}) JOIN ({statement("policy_fact")}) USING (policy_id)
-        WHERE payment_status = 'SETTLED' AND paid_at::DATE BETWEEN '2017-07-01' AND '{YEAR_END}'
+        WHERE payment_status = 'SETTLED'
+            AND paid_at::DATE > '{cutoff}' AND paid_at::DATE <= '{YEAR_END}'
         GROUP BY customer_id
     """
-    return run_sql(medium_sample, sql).to_pandas()
+    return run_sql(base, sql).to_pandas()
+
+
+@pytest.fixture(scope="module")
+def paid_after_cutoff(medium_sample):
+    return paid_after(medium_sample, FORECAST_CUTOFF)
+
+
+def test_forecasts_hold_at_a_second_cutoff(spark, medium_sample):
+    """The samples end five months after it, so only those of the six can be compared."""
+    cutoff = day("2017-07-31")
+    scores = predict_policy_lapse(spark, medium_sample, cutoff=cutoff).toPandas()
+    is_lapse = f"policy_status = 'LAPSED' AND extract_date > '{cutoff}'"
+    lapses = keys(medium_sample, YEAR_END, "valid_policies", "policy_id", is_lapse)
+    assert area_under_roc(scores.lapse_probability, scores.policy_id.isin(lapses)) >= 0.75
+
+    scores = predict_customer_churn(spark, medium_sample, cutoff=cutoff).toPandas()
+    stayers = keys(medium_sample, YEAR_END, *SUBJECTS[predict_customer_churn])
+    assert area_under_roc(scores.churn_probability, ~scores.customer_id.isin(stayers)) >= 0.70
+
+    scores = predict_customer_payments(spark, medium_sample, cutoff=cutoff).toPandas()
+    paid = scores.merge(paid_after(medium_sample, cutoff)).paid.sum()
+    assert scores.expected_amount.sum() * 5 / 6 == pytest.approx(paid, rel=0.35)
 
 
 def test_expected_payments_are_near_what_was_paid(spark, medium_sample, paid_after_cutoff):
