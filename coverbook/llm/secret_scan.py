@@ -34,14 +34,18 @@ class SecretScanner:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, text_col: str = "text"
+        cls,
+        docs: DataFrame,
+        sample_documents: int = SAMPLE_DOCUMENTS,
+        id_col: str = "doc_id",
+        text_col: str = "text",
     ) -> "SecretScanner":
         """Train the tagger on a short passage each of at most ``sample_documents`` texts.
 
-        Hashes choose the texts and passages, so neither copies nor the order of rows matter.
+        Hashes choose the texts and passages, so the order of rows doesn't matter.
         The patterns label them, and made-up secrets are added; those alone serve an empty table.
         """
-        corpus = docs.select(whole_text(text_col).alias("text"))
+        corpus = docs.select(id_col, whole_text(text_col)).toDF("id", "text")
         passages = _sample_passages(corpus, sample_documents)
         texts, spans = zip(*training_examples(passages, max(TRAINING_EXAMPLES, len(passages))))
         column = pa.array(texts)
@@ -101,10 +105,10 @@ class SecretScanner:
 def _sample_passages(texts: DataFrame, count: int) -> list[str]:
     room = F.greatest(F.length("text") - PASSAGE_CHARACTERS, F.lit(1))
     first = F.pmod(F.xxhash64("text"), room).cast("int") + 1
-    passages = texts.select(F.substring("text", first, PASSAGE_CHARACTERS).alias("passage"))
-    chosen = passages.distinct().orderBy(F.xxhash64("passage"), "passage").take(count)
+    passage = F.substring("text", first, PASSAGE_CHARACTERS)
+    chosen = texts.select(F.xxhash64("id", "text").alias("lot"), passage).orderBy("lot").take(count)
     # The words at both ends may have been cut.
-    return [" ".join(passage.split(" ")[1:-1]) for (passage,) in chosen]
+    return list(dict.fromkeys(" ".join(text.split(" ")[1:-1]) for _, text in chosen))
 
 
 def _in_code_points(texts: pa.Array, places: np.ndarray) -> np.ndarray:
