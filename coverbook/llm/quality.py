@@ -48,8 +48,9 @@ def judge_quality(
     wider one: its language, then the corpus. If even that is too small, the distance is null and
     the base rules decide.
 
-    Null is a language or source like any other, repeated rows all count, ids may be null, and
-    other columns are ignored.
+    Equal statistics count once in an estimate, so no number of copies can make junk look ordinary.
+    Null is a language or source like any other, ids may be null or repeated, and other columns are
+    ignored.
     """
     labels = [F.col(name).cast("string") for name in cohort_cols]
     cohorts = [F.to_json(F.array(F.lit(""), *labels[:depth])) for depth in range(len(labels) + 1)]
@@ -61,11 +62,12 @@ def judge_quality(
     judged = measured.withColumns({"base_failed": failed, "vector": F.when(~failed, _vector())})
     members = judged.where(~failed).select(F.explode("cohorts").alias("cohort"), "vector")
     floors = [_LENGTH_FLOOR, *[floor for *_, floor in _SHARES]]
-    estimates = robust_covariance.fit(members, floors, least_cohort)
+    estimates = robust_covariance.fit(materialize(members.distinct()), floors, least_cohort)
 
     distances = [f"distance_{level}" for level in range(len(cohorts))]
     for level, name in enumerate(distances):
-        judged = estimates.with_distance(judged.withColumn("cohort", F.col("cohorts")[level]), name)
+        placed = judged.withColumn("cohort", F.col("cohorts")[level])
+        judged = estimates.with_distance(placed, "id").withColumnRenamed("distance", name)
     distance = F.coalesce(*distances)
     is_outlier = distance > robust_covariance.chi_square_quantile(confidence, len(floors))
     return judged.select(

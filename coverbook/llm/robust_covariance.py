@@ -48,8 +48,11 @@ class Estimates:
     cohorts: int
     dimensions: int
 
-    def with_distance(self, rows: DataFrame, name: str = "distance") -> DataFrame:
-        """Add the squared Mahalanobis distance of ``vector``; null for an unknown ``cohort``."""
+    def with_distance(self, rows: DataFrame, spread_by: str, *also: str) -> DataFrame:
+        """Add the squared Mahalanobis ``distance`` of ``vector``, and ``also`` estimate columns.
+
+        All are null for a ``cohort`` without an estimate.
+        """
         size = self.dimensions
         offsets = [f"(vector[{j}] - centre[{j}])" for j in range(size)]
         axes = [
@@ -57,15 +60,12 @@ class Estimates:
             for i in range(size)
         ]
         distance = F.expr(" + ".join(f"pow({axis}, 2)" for axis in axes))
-        joined = self.attach(rows, "centre", "whitener")
-        return joined.withColumn(name, distance).drop("centre", "whitener")
-
-    def attach(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """Add columns of each row's estimate."""
-        table = self.table.select("cohort", *columns)
+        table = self.table.select("cohort", "centre", "whitener", *also)
         if self.cohorts <= BROADCAST_COHORTS:
-            return rows.join(F.broadcast(table), "cohort", "left")
-        return lookup(rows, table, "cohort", "left", spread_by="vector")
+            joined = rows.join(F.broadcast(table), "cohort", "left")
+        else:
+            joined = lookup(rows, table, "cohort", "left", spread_by=spread_by)
+        return joined.withColumn("distance", distance).drop("centre", "whitener")
 
 
 def fit(
@@ -144,7 +144,7 @@ def _step(
     reach: float = 0.0,
 ) -> DataFrame:
     """New estimates from the nearest ``support`` of the rows and all others within ``reach``."""
-    measured = estimates.attach(estimates.with_distance(rows), "log_determinant")
+    measured = estimates.with_distance(rows, "vector", "log_determinant")
     ring = F.floor(F.log1p("distance") * RINGS_PER_LOG_UNIT).alias("ring")
     known = measured.where(F.col("log_determinant").isNotNull())
     rings = known.groupBy("cohort", "log_determinant", ring).agg(_moments(len(floors)))

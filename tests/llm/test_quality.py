@@ -6,6 +6,7 @@ import pytest
 
 from coverbook.llm import robust_covariance
 from coverbook.llm.jobs import document_quality, read_table
+from coverbook.llm.quality import judge_quality
 from tests.llm.corpus import DOCUMENTS, in_order, words_of
 from tests.support.compare import values
 
@@ -30,9 +31,11 @@ def test_statistics_equal_a_plain_count(spark, odd_corpus):
     assert all(kept for key, *_, kept, _ in found if key and key >= 100)
 
 
-def test_junk_is_rejected_and_clean_documents_are_kept(spark, medium_sample):
+def test_junk_is_rejected_and_clean_documents_kept_among_many_copies_of_junk(spark, medium_sample):
     labels = read_table(spark, medium_sample, "labels")
-    judged = document_quality(spark, medium_sample).join(labels, "doc_id").where("NOT base_failed")
+    docs = read_table(spark, medium_sample, "documents").join(labels, "doc_id", "left")
+    flooded = docs.selectExpr("*", "explode(sequence(1, if(quality = 0, 40, 1)))")
+    judged = judge_quality(flooded).join(labels, "doc_id").where("NOT base_failed")
     kept = judged.toPandas().groupby("quality").kept.mean()
     assert kept[0] < 0.05 and kept[1] > 0.98
 
