@@ -2,7 +2,7 @@
 
 import hashlib
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from typing import Any
@@ -141,9 +141,12 @@ class ExternalTable:
         A partition left without rows is taken out of the catalog.
         """
         self.create()
-        counts = self.write_partitions(rows, values)
-        self.add_partitions([value for value in values if counts[value]])
-        self.drop_partitions([value for value in values if not counts[value]])
+        return self.register_partitions(self.write_partitions(rows, values))
+
+    def register_partitions(self, counts: Mapping[Any, int]) -> int:
+        """Tell the catalog what ``write_partitions`` did, and return the rows written."""
+        self.add_partitions([value for value, count in counts.items() if count])
+        self.drop_partitions([value for value, count in counts.items() if not count])
         self.spark.catalog.refreshTable(self.name)
         return sum(counts.values())
 

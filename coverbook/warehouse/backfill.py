@@ -12,6 +12,7 @@ from coverbook.periods import LAG_DAYS, REPORT_DAY, days_through, input_day
 from coverbook.plans.book import Book
 from coverbook.plans.entities import CUSTOMERS, POLICIES
 from coverbook.plans.star import status_summary
+from coverbook.session import side_by_side
 from coverbook.sources.folders import read_partitions
 from coverbook.warehouse.checks import known_partitions, latest_day_sizes
 from coverbook.warehouse.journal import DAY_LOADED, Journal, exclusive_run
@@ -51,20 +52,14 @@ def load_missing_days(
     lag_days: int = LAG_DAYS,
     days_per_pass: int = DAYS_PER_PASS,
 ) -> list[date]:
-    """Load the days that the journal doesn't show as loaded, and list them.
-
-    The dimension is brought up to the last of them first, so no fact lacks its customer.
-    """
+    """Load the days that the journal doesn't show as loaded, and list them."""
     with exclusive_run(warehouse):
         journals = {day: Journal(warehouse, day) for day in run_days}
         missing = [day for day, journal in journals.items() if not journal.has_finished(DAY_LOADED)]
-        if missing:
-            _advance_dimension(book.as_known_on(input_day(max(missing), lag_days)), warehouse)
         for start in range(0, len(missing), days_per_pass):
             days = missing[start : start + days_per_pass]
             attempts = {day: journals[day].begin_attempt(input_day(day, lag_days)) for day in days}
-            warehouse.fact.replace_partitions(_fact_by_day(book, days, lag_days), days)
-            warehouse.load_mart(days)
+            _load_days(book.as_known_on(input_day(max(days), lag_days)), warehouse, days, lag_days)
             for day in days:
                 journals[day].record_finished(DAY_LOADED, attempts[day])
     return missing
@@ -182,6 +177,18 @@ def register_partitions(
     return known_partitions(warehouse)
 
 
+def _load_days(book: Book, warehouse: Warehouse, days: Sequence[date], lag_days: int) -> None:
+    """The facts are registered only once the dimension has their customers."""
+    warehouse.fact.create()
+    _, sizes = side_by_side(
+        book.spark,
+        lambda: _advance_dimension(book, warehouse),
+        lambda: warehouse.fact.write_partitions(_fact_by_day(book, days, lag_days), days),
+    )
+    warehouse.fact.register_partitions(sizes)
+    warehouse.load_mart(days)
+
+
 def _advance_dimension(book: Book, warehouse: Warehouse) -> None:
     warehouse.advance_dimension(book.customers, book.last_drop(CUSTOMERS))
 

@@ -86,7 +86,7 @@ def test_residue_slices_hold_every_row_and_can_be_imported_alone(
 
 def test_a_table_cannot_be_resliced_by_another_modulus(original, policy_system, landing):
     import_by_residue(policy_system.source, landing, modulus=4)
-    with pytest.raises(ValueError, match="modulus 4, not 2"):
+    with pytest.raises(ValueError, match="modulus 4, not modulus 2"):
         import_by_residue(policy_system.source, landing, modulus=2)
 
 
