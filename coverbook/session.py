@@ -17,6 +17,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A load writes a few days at most, so its rows need no sort by day on the way out.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # A table has a folder per day, and listing one is too little work for a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # A stream runs the same plans for every batch; with these two it compiles them only once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -54,7 +54,12 @@ def failing_on_absent(marked: DataFrame) -> DataFrame:
     """Rows read under ``marking_absent``, such as a stream, that fail when they meet a mark."""
     complaint = _complaint(marked.schema.fields)
     sound = marked.where(F.when(complaint.isNull(), True).otherwise(F.raise_error(complaint)))
-    return sound.select(*[F.col(name).alias(name, metadata={}) for name in marked.columns])
+    return without_marks(sound, marked.schema)
+
+
+def without_marks(marked: DataFrame, schema: StructType) -> DataFrame:
+    """A schema's columns without their defaults, which must not be written along with them."""
+    return marked.selectExpr(*[f"CAST({f.name} AS {f.dataType.simpleString()})" for f in schema])
 
 
 def _is_marked(field: StructField) -> Column:

@@ -33,6 +33,8 @@ class DropFolders:
     base: str
     schema: StructType
 
+    NESTED = True
+
     def path(self, day: date) -> str:
         return f"{self.base}/{day.isoformat().replace('-', '/')}"
 
@@ -51,7 +53,8 @@ class DropFolders:
         """The rows of drops that are there, with every file checked. No other drop is listed."""
         if not days:
             return no_rows(self.spark, self.schema)
-        return read_checked(self.spark, list(map(self.path, days)), self.schema, nested=True)
+        folders = list(map(self.path, days))
+        return read_checked(self.spark, self.base, self.schema, self.NESTED, only=folders)
 
     def sizes(self) -> DataFrame:
         """The ``row_count`` of each ``drop_date`` that has rows, from a scan of no columns."""
@@ -61,3 +64,24 @@ class DropFolders:
         files = rows.select("_metadata.file_path").groupBy("file_path").count()
         day = F.try_to_date(F.regexp_extract("file_path", _FOLDER_OF_FILE, 1), FOLDER_FORMAT)
         return files.groupBy(day.alias("drop_date")).agg(F.sum("count").alias("row_count"))
+
+
+class DropPartitions(DropFolders):
+    """Drops as imports land them: ``<base>/extract_date=yyyy-MM-dd``."""
+
+    NESTED = False
+
+    def path(self, day: date) -> str:
+        return f"{self.base}/extract_date={day}"
+
+    def days(self) -> list[date]:
+        folders = Location(self.spark, self.base).folders("extract_date=[0-9]*")
+        return sorted(date.fromisoformat(folder.rpartition("=")[2]) for folder in folders)
+
+
+def drops_under(spark: SparkSession, base: str, schema: StructType) -> DropFolders | None:
+    """The drops of a table that has a folder for each, in either layout."""
+    folder = Location(spark, base)
+    if folder.has(YEAR_FOLDERS):
+        return DropFolders(spark, base, schema)
+    return DropPartitions(spark, base, schema) if folder.has("extract_date=*") else None

@@ -41,6 +41,10 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def has(self, pattern: str) -> bool:
+        """Whether anything below this folder matches a glob pattern."""
+        return bool(self._system.globStatus((self / pattern)._path))
+
     def folders(self, pattern: str) -> list[str]:
         """The full paths of the folders below this one that match a glob pattern."""
         matches = self._system.globStatus((self / pattern)._path) or []

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from coverbook.frames import no_rows
 from coverbook.schemas import require_columns
-from coverbook.sources.absent import marking_absent, require_in_every_file
+from coverbook.sources.absent import marking_absent, require_in_every_file, without_marks
 from coverbook.sources.files import Location, Records
 
 V = TypeVar("V")
@@ -27,30 +27,37 @@ def read_folder(
 
     With ``nested``, files count at any depth and the names of subfolders carry no values.
     """
-    reader = spark.read.schema(schema)
-    return reader.parquet(*_listed(path), recursiveFileLookup=nested).select(*schema.names)
+    reader, paths = spark.read.schema(schema), [path] if isinstance(path, str) else path
+    return reader.parquet(*paths, recursiveFileLookup=nested).select(*schema.names)
 
 
 def read_checked(
-    spark: SparkSession, path: str | Sequence[str], schema: StructType, nested: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    nested: bool = False,
+    only: Sequence[str] = (),
 ) -> DataFrame:
-    """Read what someone else wrote, failing on a missing folder, or a column or type in any file.
+    """Read a folder that someone else wrote, or ``only`` some of its subfolders.
 
-    A declared schema alone would read a missing column as nulls.
+    Fails on a missing folder, and on a missing column in any file, which a declared schema alone
+    would read as nulls.
     """
-    paths = _listed(path)
-    if not Location(spark, paths[0]).exists():
-        raise FileNotFoundError(f"{paths[0]} is missing")
-    rows = read_folder(spark, paths, schema, nested)
-    files = rows._jdf.inputFiles()
+    if not Location(spark, path).exists():
+        raise FileNotFoundError(f"{path} is missing")
+    reader = spark.read.schema(marking_absent(schema))
+    if only and not nested:
+        reader = reader.option("basePath", path)
+    marked = reader.parquet(*only or [path], recursiveFileLookup=nested)
+    files = marked._jdf.inputFiles()
     if len(files):
-        in_files = StructType([field for field in schema if f"/{field.name}=" not in files[0]])
-        sample = _GLOB_SIGNS.sub(r"\\\g<0>", unquote(files[0]))
-        require_columns(spark.read.parquet(sample).schema, in_files, files[0])
+        first = files[0]
+        in_files = StructType([field for field in schema if f"/{field.name}=" not in first])
+        sample = _GLOB_SIGNS.sub(r"\\\g<0>", unquote(first))
+        require_columns(spark.read.parquet(sample).schema, in_files, first)
     if len(files) > 1:
-        marked = read_folder(spark, paths, marking_absent(schema), nested)
         require_in_every_file(marked.select(*in_files.names))
-    return rows
+    return without_marks(marked, schema)
 
 
 def read_partitions(
@@ -135,7 +142,3 @@ def merge_partitions(rows: DataFrame, path: str, column: str) -> tuple[int, list
     writer = gathered.observe(written, F.count("*").alias("rows"), values).write
     writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", column)
     return written.get["rows"], sorted(json.loads(written.get["values"]))
-
-
-def _listed(path: str | Sequence[str]) -> Sequence[str]:
-    return [path] if isinstance(path, str) else path

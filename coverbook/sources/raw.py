@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from coverbook.schemas import DROPPED_TABLES, RAW_SCHEMAS, RAW_TABLES
 from coverbook.session import side_by_side
 from coverbook.sources.absent import failing_on_absent, marking_absent
-from coverbook.sources.drops import YEAR_FOLDERS, DropFolders, is_dropped_on
+from coverbook.sources.drops import drops_under, is_dropped_on
 from coverbook.sources.files import Location
 from coverbook.sources.folders import read_checked
 
@@ -27,7 +27,7 @@ class RawTable:
     """One raw table. Every file that is read is checked against its schema.
 
     Its files may lie in one folder, in ``column=value`` partitions or in ``yyyy/MM/dd`` drops.
-    Of the last, a read by date lists and opens only the drops that it wants.
+    Where each drop has a folder, a read by date lists and opens only those that it wants.
     """
 
     def __init__(self, spark: SparkSession, raw_base: str, name: str):
@@ -35,8 +35,7 @@ class RawTable:
         self.path = raw_path(spark, raw_base, name)
         self.schema = RAW_SCHEMAS[name]
         self.is_dated = name in DROPPED_TABLES
-        in_drops = Location(spark, self.path).folders(YEAR_FOLDERS)
-        self._drops = DropFolders(spark, self.path, self.schema) if in_drops else None
+        self._drops = drops_under(spark, self.path, self.schema)
         self._opened: dict[tuple[date, ...], DataFrame] = {}
 
     def rows(self, first: date | None = None, last: date | None = None) -> DataFrame:
@@ -68,7 +67,8 @@ class RawTable:
 
     @cached_property
     def _whole(self) -> DataFrame:
-        return read_checked(self.spark, self.path, self.schema, nested=bool(self._drops))
+        nested = bool(self._drops) and self._drops.NESTED
+        return read_checked(self.spark, self.path, self.schema, nested)
 
 
 def read_raw(spark: SparkSession, raw_base: str, table: str) -> DataFrame:

@@ -3,7 +3,7 @@ from pathlib import Path
 import pytest
 
 from coverbook.quality.profiles import profile_raw_tables
-from coverbook.schemas import SchemaMismatch
+from coverbook.schemas import RAW_SCHEMAS, SchemaMismatch
 from coverbook.sources.raw import RawTable, read_raw, read_raw_tables
 from coverbook.stages.cleanse import cleanse_policies
 from tests.support.compare import column, values
@@ -66,3 +66,7 @@ def test_a_table_may_be_partitioned_by_drop(spark, raw, out):
     flat = read_raw(spark, base, "policies_raw")
     flat.write.parquet(f"{out}/policies_raw", partitionBy="extract_date")
     assert values(read_raw(spark, out, "policies_raw")) == values(flat)
+    later = RawTable(spark, out, "policies_raw").rows(first=day("2017-02-01"))
+    assert later.schema == RAW_SCHEMAS["policies_raw"]
+    assert values(later) == values(flat)[1:]
+    assert {Path(file).parent.name for file in later.inputFiles()} == {"extract_date=2017-05-05"}
