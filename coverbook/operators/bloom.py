@@ -21,13 +21,24 @@ def narrow_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> D
 
     Keys that fit a broadcast are matched exactly, and any more through a blocked Bloom filter.
     """
+    return _filtered(rows, wanted, keys, "semi")
+
+
+def split_by_keys(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``narrow_to_keys``, and all others, which need not take part in a join."""
+    return _filtered(rows, wanted, keys, "semi"), _filtered(rows, wanted, keys, "anti")
+
+
+def _filtered(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     wanted = wanted.select(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
     if fits_broadcast(wanted):
-        return join_null_safe(rows, F.broadcast(wanted), keys, "semi")
+        return join_null_safe(rows, F.broadcast(wanted), keys, how)
     hashed = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
     word = F.expr(f"pmod({hashed}, {FILTER_WORDS})")
     bits = [f"shiftleft(1L, int(shiftright({hashed}, {source}) & 63))" for source in _BIT_SOURCES]
     mask = F.expr(" | ".join(bits))
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     may_occur = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
-    return rows.join(F.broadcast(words), may_occur, "semi")
+    return rows.join(F.broadcast(words), may_occur, how)
