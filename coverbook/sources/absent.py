@@ -59,7 +59,7 @@ def failing_on_absent(marked: DataFrame) -> DataFrame:
 
 def without_marks(marked: DataFrame, schema: StructType) -> DataFrame:
     """A schema's columns without their defaults, which must not be written along with them."""
-    return marked.selectExpr(*[f"CAST({f.name} AS {f.dataType.simpleString()})" for f in schema])
+    return marked.select(*[F.col(name).alias(name, metadata={}) for name in schema.names])
 
 
 def _is_marked(field: StructField) -> Column:

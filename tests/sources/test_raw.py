@@ -65,6 +65,7 @@ def test_a_table_may_be_partitioned_by_drop(spark, raw, out):
     base = raw(policies=[policy(1), policy(2, dropped="2017-05-05")])
     flat = read_raw(spark, base, "policies_raw")
     flat.write.parquet(f"{out}/policies_raw", partitionBy="extract_date")
+    assert not any(field.metadata for field in spark.read.parquet(f"{out}/policies_raw").schema)
     assert values(read_raw(spark, out, "policies_raw")) == values(flat)
     later = RawTable(spark, out, "policies_raw").rows(first=day("2017-02-01"))
     assert later.schema == RAW_SCHEMAS["policies_raw"]
