@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coverbook.frames import where_computed
+from coverbook.frames import union_all, where_computed
 from coverbook.llm.columns import row_key, spare_name
+from coverbook.operators.bloom import split_by_keys
 from coverbook.operators.skew import lookup
 from coverbook.sources.scratch import materialize
 
@@ -65,7 +66,10 @@ def find_contamination(
     name, found = spare_name(), spare_name()
     findings = materialize(_findings(occurrences, item_windows)).toDF(name, found)
     n_words = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
-    judged = docs.withColumns({name: key, "n_words": n_words}).join(findings, name, "left")
+    # Few documents have hits, so the texts of the others are kept out of the join's shuffle.
+    suspects, clean = split_by_keys(docs.withColumn(name, key), findings, [name])
+    judged = union_all([clean, suspects.join(findings, name, "left")])
+    judged = judged.withColumn("n_words", n_words)
     n_hit = F.coalesce(F.col(found)["n_hit"], F.lit(0))
     results = {
         "hits": F.coalesce(F.col(found)["hits"], F.array()),
