@@ -14,7 +14,8 @@ from pyspark.sql.types import StructField, StructType
 from coverbook.frames import union_all
 from coverbook.schemas import AMOUNT, BIGINT, DATE, DOUBLE, INSTANT, INT, TEXT, SchemaMismatch
 
-# The marks as SQL literals. They lie outside the range of any real file's values.
+# The marks as SQL literals, for every type of a source column. They lie outside the range of any
+# real file's values.
 _MARKS = {
     BIGINT: "-9223372036854770001L",
     INT: "-2147480001",
@@ -32,7 +33,8 @@ _WITHOUT_STATISTICS = (DOUBLE, INSTANT)
 def marking_absent(schema: StructType) -> StructType:
     """The schema under which a column that a file lacks is read as its mark."""
     defaults = {kind: {"EXISTS_DEFAULT": mark} for kind, mark in _MARKS.items()}
-    return StructType([StructField(f.name, f.dataType, True, defaults[f.dataType]) for f in schema])
+    fields = [StructField(f.name, f.dataType, True, defaults.get(f.dataType)) for f in schema]
+    return StructType(fields)
 
 
 def require_in_every_file(marked: DataFrame) -> None:
@@ -40,9 +42,9 @@ def require_in_every_file(marked: DataFrame) -> None:
 
     Tasks do the search, and the statistics in a sound file's footer spare them its rows.
     """
-    searches = []
+    searches, markable = [], [field for field in marked.schema if field.dataType in _MARKS]
     for apart in (False, True):
-        fields = [f for f in marked.schema if (f.dataType in _WITHOUT_STATISTICS) == apart]
+        fields = [f for f in markable if (f.dataType in _WITHOUT_STATISTICS) == apart]
         if fields:
             found = marked.where(reduce(or_, map(_is_marked, fields)))
             searches.append(found.select(_complaint(fields).alias("complaint")))
