@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from coverbook.llm import crf
 from coverbook.llm.arrays import flatten, offsets_of, starts_character
 from coverbook.llm.columns import batched, spare_name, whole_text
+from coverbook.llm.sampling import lowest_lots
 from coverbook.llm.secret_examples import training_examples
 from coverbook.llm.secret_features import token_features, tokens_of
 from coverbook.llm.secret_patterns import TAGGED, Span, in_order, may_match, pattern_spans
@@ -106,7 +107,8 @@ def _sample_passages(texts: DataFrame, count: int) -> list[str]:
     room = F.greatest(F.length("text") - PASSAGE_CHARACTERS, F.lit(1))
     first = F.pmod(F.xxhash64("text"), room).cast("int") + 1
     passage = F.substring("text", first, PASSAGE_CHARACTERS)
-    chosen = texts.select(F.xxhash64("id", "text").alias("lot"), passage).orderBy("lot").take(count)
+    drawn = texts.select(F.xxhash64("id", "text"), passage).toDF("lot", "passage")
+    chosen = lowest_lots(drawn, "lot", count).collect()
     # The words at both ends may have been cut.
     return list(dict.fromkeys(" ".join(text.split(" ")[1:-1]) for _, text in chosen))
 
