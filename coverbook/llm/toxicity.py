@@ -1,11 +1,12 @@
 """Scoring toxicity by how much better a toxic language model explains a text than an ordinary one.
 
-Both are Kneser-Ney models over one vocabulary: the words that the classes use at clearly different
-rates. All other words are one shared symbol, as their chance differences, and those of topic and
-language, would drown the few words that matter.
+Both are Kneser-Ney models over one vocabulary: the words that toxic texts use at a clearly higher
+rate. A word that is too rare to show that, such as one form of an inflected insult, backs off to
+a stem, under which such words share their counts. All other words are one shared symbol, as their
+chance differences, and those of topic and language, would drown the few words that matter.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -34,6 +35,14 @@ LEAST_RATE_RATIO = 4.0
 # Uses of a word after the same this many words count once, so that copies prove nothing.
 CONTEXT_WORDS = 3
 
+# The lengths of the beginnings that may serve as a word's stem, and what marks one as such.
+STEM_LETTERS = range(4, 9)
+STEM_MARK = "-"
+
+# Ratios beyond this are compressed before they become scores. Otherwise a few texts that repeat
+# one insult would flatten the curve for all that use it once.
+LINEAR_RATIO = 0.02
+
 _OTHER_WORD = START + 1
 _NEWTON_STEPS = 50
 
@@ -66,7 +75,8 @@ class ToxicityModel:
         vocabulary = _telling_words(examples)
         model = cls(vocabulary, _language_models(examples, vocabulary))
         ratios = examples.select("toxic", model._log_ratio(examples, "text")).toArrow()
-        slope, intercept = _calibrate(ratios[1].to_numpy(), ratios[0].to_numpy())
+        evidence = np.arcsinh(ratios[1].to_numpy() / LINEAR_RATIO)
+        slope, intercept = _calibrate(evidence, ratios[0].to_numpy())
         return replace(model, slope=slope, intercept=intercept)
 
     def score(
@@ -78,7 +88,8 @@ class ToxicityModel:
         text, or one without words, counts as a single word that tells nothing.
         """
         rated = docs.withColumn("log_ratio", self._log_ratio(docs, text_col))
-        score = 1 / (1 + F.exp(-(self.slope * F.col("log_ratio") + self.intercept)))
+        evidence = F.asinh(F.col("log_ratio") / LINEAR_RATIO)
+        score = 1 / (1 + F.exp(-(self.slope * evidence + self.intercept)))
         return rated.withColumns({"score": score, "predicted": (score >= threshold).cast("int")})
 
     def log_ratios(self, texts: pa.Array) -> pa.Array:
@@ -109,7 +120,7 @@ def _examples(
 
 
 def _telling_words(examples: DataFrame) -> pa.Array:
-    """The words whose continuation counts differ most surely between the classes, by a G-test."""
+    """The words, and the stems of all others, that toxic texts most surely prefer."""
     uses = map_batches(examples, _words_in_context, "word string, toxic int, context int")
     # Spread by context too, so that the most frequent word doesn't end up in one task.
     tallies = [F.count_if(F.col("toxic") == label).alias(f"in_{label}") for label in (0, 1)]
@@ -118,14 +129,29 @@ def _telling_words(examples: DataFrame) -> pa.Array:
     if not all(totals):
         return pa.array([], pa.large_string())
 
+    weighed, is_telling = _with_significance(counts, totals), F.col("significance").isNotNull()
+    stems = _with_significance(_pooled_by_stem(weighed.where(~is_telling)), totals)
+    telling = weighed.unionByName(stems).where(is_telling)
+    best = telling.orderBy(F.desc("significance"), "word").limit(MOST_WORDS).select("word")
+    return pa.array(sorted(word for (word,) in best.collect()), pa.large_string())
+
+
+def _pooled_by_stem(counts: DataFrame) -> DataFrame:
+    """The counts of words, added up under each of their stems."""
+    cut = counts.withColumn("letters", F.explode(F.lit(list(STEM_LETTERS))))
+    stem = F.concat(F.left("word", "letters"), F.lit(STEM_MARK))
+    pooled = cut.where(F.length("word") >= F.col("letters")).groupBy(stem).sum("in_0", "in_1")
+    return pooled.toDF("word", "in_0", "in_1")
+
+
+def _with_significance(counts: DataFrame, totals: Sequence[int]) -> DataFrame:
+    """Add the G-test's statistic as ``significance``, null unless toxic use stands out."""
     seen = [F.col("in_0"), F.col("in_1")]
     rates, pooled = [count / total for count, total in zip(seen, totals)], sum(seen) / sum(totals)
     terms = [F.when(n > 0, n * F.log(rate / pooled)).otherwise(0) for n, rate in zip(seen, rates)]
-    weighed = counts.withColumn("significance", 2 * sum(terms))
-    is_far = F.greatest(*rates) >= LEAST_RATE_RATIO * F.least(*rates)
-    telling = weighed.where(is_far & (F.col("significance") >= LEAST_SIGNIFICANCE))
-    best = telling.orderBy(F.desc("significance"), "word").limit(MOST_WORDS).select("word")
-    return pa.array(sorted(word for (word,) in best.collect()), pa.large_string())
+    statistic = 2 * sum(terms)
+    is_telling = (rates[1] >= LEAST_RATE_RATIO * rates[0]) & (statistic >= LEAST_SIGNIFICANCE)
+    return counts.withColumn("significance", F.when(is_telling, statistic))
 
 
 def _language_models(examples: DataFrame, vocabulary: pa.Array) -> KneserNey:
@@ -170,13 +196,25 @@ def _words_in_context(batches: Batches) -> Batches:
 def _text_ngrams(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams of some texts, at least one each, and their offsets."""
     words = Words.split(texts)
-    places = to_numpy(pc.index_in(words.letters(), vocabulary).fill_null(-1))
+    places = _places_in(vocabulary, words.letters())
     is_empty = np.diff(words.offsets) == 0
     symbols = np.insert(places[words.codes], words.offsets[:-1][is_empty], -1) + _OTHER_WORD + 1
     offsets = words.offsets + np.cumsum(np.insert(is_empty, 0, False))
     return ngrams(symbols, offsets), offsets
 
 
+def _places_in(vocabulary: pa.Array, spellings: pa.Array) -> np.ndarray:
+    """Where each word stands in the vocabulary, or else its longest stem, or else -1."""
+    stems = pc.if_else(
+        pc.ends_with(vocabulary, STEM_MARK), pc.utf8_rtrim(vocabulary, STEM_MARK), None
+    )
+    places = pc.index_in(spellings, vocabulary)
+    for letters in sorted(pc.unique(pc.utf8_length(stems)).drop_null().to_pylist(), reverse=True):
+        beginnings = pc.utf8_slice_codeunits(spellings, 0, letters)
+        places = pc.coalesce(places, pc.index_in(beginnings, stems))
+    return to_numpy(places.fill_null(-1))
+
+
 def _calibrate(ratios: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     """Slope and intercept by Platt's method, whose softened labels keep both finite."""
     toxic, ordinary = labels.sum(), len(labels) - labels.sum()

@@ -40,6 +40,17 @@ def test_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
     assert [row[1] for row in values(scored, "text", "predicted")] == [0, 0, 0, 1]
 
 
+def test_an_unseen_form_of_an_insult_is_known_by_its_stem(spark):
+    # The insults are made up for the test. One has a single form, the other a new one each time.
+    insults = ["snarfle"] * 20 + [f"blorp{ending}" for ending in "abcdefghijklmnopqrst"]
+    texts = [f"{prose(key, 50)} {insult}" for key, insult in enumerate(insults + [""] * 160)]
+    docs = spark.createDataFrame(enumerate(texts), "doc_id long, text string")
+    model = ToxicityModel.fit(docs, docs.selectExpr("doc_id", "int(doc_id < 40) AS toxic"))
+    unseen = [("you blorpest",), ("you snarfle",), ("you snarfling",)]
+    scored = model.score(spark.createDataFrame(unseen, "text string"))
+    assert [row[1] for row in values(scored, "text", "predicted")] == [1, 1, 0]
+
+
 def test_probabilities_follow_the_recursive_definition_and_add_up():
     dice, symbols = random.Random(0), range(1, 6)
     trigrams = [Counter(tuple(dice.choices(symbols[:n], k=3)) for _ in range(40)) for n in (3, 4)]
