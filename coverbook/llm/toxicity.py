@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from coverbook.llm.arrays import HASH_MULTIPLIER, owners, sums, to_numpy
 from coverbook.llm.columns import Batches, batched, map_batches, slices, whole_text
 from coverbook.llm.kneser_ney import START, KneserNey, ngrams
+from coverbook.llm.sampling import lowest_lots
 from coverbook.llm.words import Words, word_hashes
 from coverbook.sources.scratch import materialize
 
@@ -110,9 +111,9 @@ def _examples(
 ) -> DataFrame:
     marked = labels.select(id_col, F.col("toxic").cast("int")).toDF("id", "toxic").dropna()
     verdicts = marked.groupBy("id").agg(F.max("toxic").alias("toxic"))
+    drawn = materialize(verdicts.withColumn("lot", F.xxhash64("id")))
     ordinary, toxic = (
-        verdicts.where(F.col("toxic") == label).orderBy(F.xxhash64("id"), "id").limit(per_class)
-        for label in (0, 1)
+        lowest_lots(drawn.where(F.col("toxic") == label), "lot", per_class) for label in (0, 1)
     )
     texts = docs.select(id_col, text_col).toDF("id", "text")
     chosen = texts.join(F.broadcast(ordinary.union(toxic)), "id")
