@@ -27,6 +27,9 @@ SPACE_MARK = "▁"
 # By how much an unknown character scores below the least likely piece.
 UNKNOWN_PENALTY = 10.0
 
+# UTF-8 bytes from this one on begin a character beyond ASCII.
+_FIRST_LEAD_BYTE = 0xC2
+
 _Kind = ModelProto.SentencePiece
 
 
@@ -75,7 +78,7 @@ class PieceModel:
         by_merges = model.trainer_spec.model_type == TrainerSpec.BPE
         self._lattice = PieceLattice(ids, scores, self._unknown, by_merges)
         self._words = WordEncoder(self._encode_words)
-        self._never_joined = _never_joined(ids)
+        self._never_joined = _never_joined(ids, model.trainer_spec.byte_fallback)
 
         self._byte_ids = None
         if model.trainer_spec.byte_fallback:
@@ -136,10 +139,15 @@ def _require_supported(model: ModelProto, ids: dict[str, int]) -> None:
         raise ValueError("models with pieces that span words are not supported")
 
 
-def _never_joined(ids: dict[str, int]) -> np.ndarray:
-    """For any two bytes, whether the second is a known ASCII sign that never joins the first."""
+def _never_joined(ids: dict[str, int], has_byte_fallback: bool) -> np.ndarray:
+    """For any two bytes, whether the second begins a character that never joins the first.
+
+    Known ASCII signs count, and all characters beyond ASCII unless a run of unknown ones has to
+    become one piece. So scripts that are written without spaces fall into short words too.
+    """
     apart = np.zeros((256, 256), bool)
     apart[:, [code for code in range(128) if chr(code) in ids and not chr(code).isalpha()]] = True
+    apart[:, _FIRST_LEAD_BYTE:] = has_byte_fallback
     for pair in {pair for piece in ids for pair in pairwise(piece.encode())}:
         apart[pair] = False
     return apart.ravel()

@@ -49,6 +49,14 @@ def test_byte_pair_ids_and_texts_equal_those_of_the_library(small_sample, monkey
         assert model.decode(ids).to_pylist() == [text.replace("▁", " ") for text in texts]
 
 
+def test_long_texts_in_scripts_without_spaces_get_the_ids_of_the_library():
+    content, dice = read_vocabulary(PIECE_MODEL), random.Random(0)
+    scripts = ["的一是不了龘。", "のにはをテスト", "กานเร้", "остаенир", "éèe—…"]
+    texts = ["".join(dice.choices(letters, k=50_000)) for letters in scripts]
+    found = pieces.PieceModel(content).encode(pa.array(texts)).to_pylist()
+    assert found == SentencePieceProcessor(model_proto=content).encode(texts)
+
+
 @pytest.mark.parametrize("byte_fallback", [True, False])
 def test_a_unigram_model_finds_the_pieces_of_the_best_path(byte_fallback):
     content, texts = as_unigram(read_vocabulary(PIECE_MODEL), byte_fallback), jumbles(2_000)
