@@ -5,12 +5,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.llm import crf
 from coverbook.llm.arrays import flatten, offsets_of, starts_character
-from coverbook.llm.columns import batched, spare_name, whole_text
+from coverbook.llm.columns import batched, whole_text
 from coverbook.llm.sampling import lowest_lots
 from coverbook.llm.secret_examples import training_examples
 from coverbook.llm.secret_features import token_features, tokens_of
@@ -67,26 +67,37 @@ class SecretScanner:
         All spans of the patterns are listed, even where they overlap, and those of the tagger
         unless one of the former covers them. A null or empty text has none.
         """
-        return docs.withColumn("secrets", self._secrets(docs, text_col))
+        scanner = docs.sparkSession.sparkContext.broadcast(self)
+        found = batched(lambda texts: scanner.value.find(texts), whole_text(text_col), _SPANS)
+        return docs.withColumn("secrets", found)
 
     def redact(
         self, docs: DataFrame, placeholder: str = PLACEHOLDER, text_col: str = "text"
     ) -> DataFrame:
         """Replace each secret in the text, and overlapping ones together. Null stays null."""
-        name = spare_name()
-        cleaned = _without(whole_text(text_col), F.col(name), placeholder)
-        text = F.when(F.size(name) > 0, cleaned).otherwise(F.col(text_col))
-        scanned = docs.withColumn(name, self._secrets(docs, text_col))
-        return scanned.withColumn(text_col, text).drop(name)
+        scanner = docs.sparkSession.sparkContext.broadcast(self)
+
+        def changed(texts: pa.Array) -> pa.Array:
+            """The redacted texts. Those without a secret are null, and so needn't travel back."""
+            cleaned = [
+                _without(text.as_py(), spans, placeholder) if spans else None
+                for text, spans in zip(texts, scanner.value._spans(texts))
+            ]
+            return pa.array(cleaned, pa.string())
+
+        redacted = batched(changed, whole_text(text_col), "string")
+        return docs.withColumn(text_col, F.coalesce(redacted, text_col))
 
     def find(self, texts: pa.Array) -> pa.Array:
         """The ``secrets`` of a batch of texts."""
+        return pa.array(self._spans(texts), _ARROW_SPANS)
+
+    def _spans(self, texts: pa.Array) -> list[list[Span]]:
         matched = defaultdict(list)
         for row in np.flatnonzero(may_match(texts)).tolist():
             matched[row] = pattern_spans(texts[row].as_py())
         tagged = self._tagged_spans(texts)
-        found = [_combined(matched[row], tagged[row]) for row in range(len(texts))]
-        return pa.array(found, _ARROW_SPANS)
+        return [_combined(matched[row], tagged[row]) for row in range(len(texts))]
 
     def _tagged_spans(self, texts: pa.Array) -> dict[int, list[Span]]:
         tokens, spans = tokens_of(texts), defaultdict(list)
@@ -98,10 +109,6 @@ class SecretScanner:
             spans[row].append(Span(TAGGED, start - origin, end - origin))
         return spans
 
-    def _secrets(self, docs: DataFrame, text_col: str) -> Column:
-        scanner = docs.sparkSession.sparkContext.broadcast(self)
-        return batched(lambda texts: scanner.value.find(texts), whole_text(text_col), _SPANS)
-
 
 def _sample_passages(texts: DataFrame, count: int) -> list[str]:
     room = F.greatest(F.length("text") - PASSAGE_CHARACTERS, F.lit(1))
@@ -127,15 +134,10 @@ def _combined(matched: list[Span], tagged: list[Span]) -> list[Span]:
     return kept
 
 
-def _without(text: Column, spans: Column, placeholder: str) -> Column:
-    def advance(done: Column, span: Column) -> Column:
-        between = F.substring(text, done["end"] + 1, span["start"] - done["end"])
-        longer = F.concat(done["text"], between, F.lit(placeholder))
-        written = F.when(span["start"] >= done["end"], longer).otherwise(done["text"])
-        return F.struct(written.alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
-
-    def finish(done: Column) -> Column:
-        return F.concat(done["text"], F.substr(text, done["end"] + 1))
-
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    return F.aggregate(spans, nothing, advance, finish)
+def _without(text: str, spans: list[Span], placeholder: str) -> str:
+    parts, covered = [], 0
+    for _, start, end in spans:
+        if start >= covered:
+            parts += text[covered:start], placeholder
+        covered = max(covered, end)
+    return "".join(parts) + text[covered:]
