@@ -41,6 +41,9 @@ FOREIGN_WORD_ODDS = 1e-3
 # Words times languages that are weighed at once.
 _CELLS_AT_ONCE = 2 << 20
 
+# Languages whose counts are gathered at once, in some 100 MB at most.
+_LANGUAGES_AT_ONCE = 16
+
 _RESULT = "lang_pred string, score double, languages array<struct<lang: string, share: double>>"
 
 
@@ -60,16 +63,13 @@ class LanguageModel:
         labelled = docs.select(F.col(lang_col).cast("string"), whole_text(text_col))
         labelled = labelled.toDF("lang", "text").where(F.col("lang").isNotNull())
         partial = map_batches(labelled, _count_grams, "lang string, bucket long, count double")
-        counts = partial.groupBy("lang", "bucket").agg(F.sum("count").alias("count"))
-        counts = materialize(counts)
+        counts = materialize(partial.groupBy("lang", "bucket").agg(F.sum("count").alias("count")))
         names = counts.select("lang").distinct().orderBy("lang").take(MOST_LANGUAGES + 1)
         if len(names) > MOST_LANGUAGES:
             raise ValueError(f"{lang_col} has more than {MOST_LANGUAGES} languages")
 
-        languages, found = [name for (name,) in names], counts.toArrow()
-        table = np.zeros((len(languages), 1 << BUCKET_BITS), np.float32)
-        rows = pc.index_in(found["lang"], pa.array(languages, found["lang"].type))
-        table[rows.to_numpy(), found["bucket"].to_numpy()] = found["count"].to_numpy()
+        languages = [name for (name,) in names]
+        table = _count_table(counts, languages)
         table /= table.sum(axis=1, keepdims=True)
         # Smoothing towards the mean of all languages favours neither small nor large ones.
         common = table.sum(axis=0) / max(1, len(languages))
@@ -121,6 +121,17 @@ class LanguageModel:
         return shares, shares.max(axis=0) * certainty * coverage
 
 
+def _count_table(counts: DataFrame, languages: list[str]) -> np.ndarray:
+    """The counts by language and bucket. Rows are larger than cells, so few come at a time."""
+    table = np.zeros((len(languages), 1 << BUCKET_BITS), np.float32)
+    for first in range(0, len(languages), _LANGUAGES_AT_ONCE):
+        lot = languages[first : first + _LANGUAGES_AT_ONCE]
+        found = counts.where(F.col("lang").isin(lot)).toArrow()
+        rows = pc.index_in(found["lang"], pa.array(languages, found["lang"].type))
+        table[rows.to_numpy(), found["bucket"].to_numpy()] = found["count"].to_numpy()
+    return table
+
+
 def _grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bucket of the n-gram around each letter, padded at word ends, and each word's offset."""
     points, offsets = code_points(words)

@@ -35,6 +35,13 @@ def test_shares_are_estimated_and_a_stray_word_adds_no_language(odd_docs):
     assert foreign["score"] == 0
 
 
+def test_dozens_of_languages_are_told_apart(spark):
+    # Each language is made up of one letter.
+    rows = [(chr(0x4E00 + number) * 5, f"language {number}") for number in range(40)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    assert values(LanguageModel.fit(docs).identify(docs), "text", "lang_pred") == rows
+
+
 def test_estimated_shares_are_the_likeliest_of_a_grid():
     likelihoods = np.random.default_rng(0).random((2, 400)) ** 4 + 1e-3
     grid = np.linspace(0, 1, 201)
