@@ -46,6 +46,8 @@ def batched(compute: Callable[[pa.Array], pa.Array], values: Column, returns: st
         for batch in batches:
             for rows in slices(batch):
                 yield compute(batch[rows])
+                # Arrow keeps freed pages, which would count against the executor's memory.
+                pa.default_memory_pool().release_unused()
 
     ship_code(SparkSession.active())
     return F.arrow_udf(by_slice, returns)(values)
