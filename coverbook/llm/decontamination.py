@@ -7,6 +7,7 @@ candidates. Hashes only propose; candidates are verified on the words themselves
 """
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,9 +30,8 @@ BROADCAST_BYTES = 64 << 20
 # Upper bounds on what an index entry, and a word within it, take besides their text.
 _ENTRY_BYTES, _WORD_BYTES = 128, 16
 
-# Runs of ASCII letters and digits and of any characters outside ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+# Words are divided by every ASCII character but letters and digits.
+SEPARATORS = "".join(sign for sign in map(chr, range(128)) if not sign.isalnum())
 
 
 def find_contamination(
@@ -65,11 +65,10 @@ def find_contamination(
 
     name, found = spare_name(), spare_name()
     findings = materialize(_findings(occurrences, item_windows)).toDF(name, found)
-    n_words = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
     # Few documents have hits, so the texts of the others are kept out of the join's shuffle.
     suspects, clean = split_by_keys(docs.withColumn(name, key), findings, [name])
     judged = union_all([clean, suspects.join(findings, name, "left")])
-    judged = judged.withColumn("n_words", n_words)
+    judged = judged.withColumn("n_words", F.size(_words(text)).cast("long"))
     n_hit = F.coalesce(F.col(found)["n_hit"], F.lit(0))
     results = {
         "hits": F.coalesce(F.col(found)["hits"], F.array()),
@@ -81,7 +80,13 @@ def find_contamination(
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.translate(text, _CAPITALS, _CAPITALS.lower()), F.lit(WORD), 0)
+    """A text's words; none for null. Splitting at one plain character needs no pattern matching."""
+    spaced = F.translate(
+        F.coalesce(text, F.lit("")),
+        ascii_uppercase + SEPARATORS,
+        ascii_lowercase + " " * len(SEPARATORS),
+    )
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
@@ -114,10 +119,10 @@ def _shingle(words: str, place: str) -> Column:
 
 
 def _corpus_shingles(corpus: DataFrame, widths: Sequence[int]) -> DataFrame:
-    # An inner generator or a nullable length would get a filter, which splits every text again.
+    # An inner generator would get a filter, which splits every text again.
     placed = corpus.select("*", F.posexplode_outer("words").alias("place", "word"))
     sized = placed.withColumn("width", F.explode(F.lit(list(widths)).cast("array<int>")))
-    length = F.coalesce(F.size("words"), F.lit(0)).alias("length")
+    length = F.size("words").alias("length")
     return sized.select("key", "words", length, "place", _shingle("words", "place"))
 
 

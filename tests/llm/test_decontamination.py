@@ -42,6 +42,15 @@ def test_a_benchmark_too_large_to_broadcast_works_too(spark, odd_corpus, odd_doc
     assert values(found, "doc_id", "n_words", "n_hit") == expected
 
 
+def test_only_ascii_signs_and_controls_divide_words(spark):
+    texts = [f"Two{chr(code)}words" for code in [*range(256), 0x2003, 0x1F600]]
+    docs = spark.createDataFrame(enumerate(texts), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "two words")], "item_id long, text string")
+    found = values(find_contamination(docs, benchmark), "doc_id", "n_words", "contaminated")
+    counts = [len(words_of(text)) for text in texts]
+    assert found == [(key, count, count == 2) for key, count in enumerate(counts)]
+
+
 def test_a_lower_containment_finds_copies_with_a_changed_word(spark):
     item = "a b c d e f g h i j k l m"
     texts = [f"z {item.replace(word, 'x')} z" for word in item.split()]
