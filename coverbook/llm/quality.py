@@ -48,21 +48,23 @@ def judge_quality(
     wider one: its language, then the corpus. If even that is too small, the distance is null and
     the base rules decide.
 
-    Equal statistics count once in an estimate, so no number of copies can make junk look ordinary.
-    Null is a language or source like any other, ids may be null or repeated, and other columns are
-    ignored.
+    Every different text counts in its cohort's estimate, whatever its statistics. Exact copies
+    count once, so no number of them can make junk look ordinary. Null is a language or source like
+    any other, ids may be null or repeated, and other columns are ignored.
     """
     labels = [F.col(name).cast("string") for name in cohort_cols]
     cohorts = [F.to_json(F.array(F.lit(""), *labels[:depth])) for depth in range(len(labels) + 1)]
     texts = docs.select(id_col, F.array(*reversed(cohorts)), text_col).toDF("id", "cohorts", "text")
-    measured = materialize(with_statistics(texts).drop("text"))
+    hashed = texts.withColumn("text_hash", F.xxhash64("text"))
+    measured = materialize(with_statistics(hashed).drop("text"))
 
     words = F.col("n_words")
     failed = (words < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * words)
     judged = measured.withColumns({"base_failed": failed, "vector": F.when(~failed, _vector())})
-    members = judged.where(~failed).select(F.explode("cohorts").alias("cohort"), "vector")
+    members = judged.where(~failed).withColumn("cohort", F.explode("cohorts"))
+    originals = materialize(members.select("cohort", "text_hash", "vector").distinct())
     floors = [_LENGTH_FLOOR, *[floor for *_, floor in _SHARES]]
-    estimates = robust_covariance.fit(materialize(members.distinct()), floors, least_cohort)
+    estimates = robust_covariance.fit(originals, floors, least_cohort, spread_by="text_hash")
 
     distances = [f"distance_{level}" for level in range(len(cohorts))]
     for level, name in enumerate(distances):

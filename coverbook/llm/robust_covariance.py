@@ -69,27 +69,33 @@ class Estimates:
 
 
 def fit(
-    rows: DataFrame, floors: Sequence[float], least_rows: int, support: float = SUPPORT
+    rows: DataFrame,
+    floors: Sequence[float],
+    least_rows: int,
+    support: float = SUPPORT,
+    spread_by: str = "vector",
 ) -> Estimates:
     """Estimate each ``cohort`` of at least ``least_rows`` from all of its rows' ``vector``.
 
     The search starts at the medians and keeps a share ``support`` of the rows, so the rest may be
     anything; tied rows at the edge share what weight is left. ``floors`` are deviations added in
     each dimension, so that one in which most rows are equal doesn't make all others outliers.
+    Where a large cohort must be divided among tasks, a hash of the column ``spread_by`` does it.
     """
     ship_code(rows.sparkSession)
     estimates = _coordinatewise(rows, floors, least_rows)
     if not estimates.cohorts:
         return estimates
+    factor = _consistency(support, len(floors))
     for _ in range(MOST_STEPS):
-        step = _step(rows, estimates, floors, support, _consistency(support, len(floors)))
+        step = _step(rows, spread_by, estimates, floors, support, factor)
         table, improving = materialize_counting(step, F.col("gain") > TOLERANCE)
         estimates = Estimates(table, estimates.cohorts, len(floors))
         if not improving:
             break
     reach = chi_square_quantile(REWEIGHTING, len(floors))
     factor = _consistency(REWEIGHTING, len(floors))
-    table = materialize(_step(rows, estimates, floors, support, factor, reach))
+    table = materialize(_step(rows, spread_by, estimates, floors, support, factor, reach))
     return Estimates(table, estimates.cohorts, len(floors))
 
 
@@ -137,6 +143,7 @@ def _coordinatewise(rows: DataFrame, floors: Sequence[float], least_rows: int) -
 
 def _step(
     rows: DataFrame,
+    spread_by: str,
     estimates: Estimates,
     floors: Sequence[float],
     support: float,
@@ -144,7 +151,7 @@ def _step(
     reach: float = 0.0,
 ) -> DataFrame:
     """New estimates from the nearest ``support`` of the rows and all others within ``reach``."""
-    measured = estimates.with_distance(rows, "vector", "log_determinant")
+    measured = estimates.with_distance(rows, spread_by, "log_determinant")
     ring = F.floor(F.log1p("distance") * RINGS_PER_LOG_UNIT).alias("ring")
     known = measured.where(F.col("log_determinant").isNotNull())
     rings = known.groupBy("cohort", "log_determinant", ring).agg(_moments(len(floors)))

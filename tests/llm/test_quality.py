@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 from coverbook.llm import robust_covariance
 from coverbook.llm.jobs import document_quality, read_table
 from coverbook.llm.quality import judge_quality
-from tests.llm.corpus import DOCUMENTS, in_order, words_of
+from tests.llm.corpus import DOCUMENTS, in_order, prose, words_of
 from tests.support.compare import values
 
 
@@ -40,6 +41,21 @@ def test_junk_is_rejected_and_clean_documents_kept_among_many_copies_of_junk(spa
     assert kept[0] < 0.05 and kept[1] > 0.98
 
 
+def test_different_texts_with_equal_statistics_all_count(spark):
+    # The texts are made up for the test: ten sets of words in 80 orders each, and corrupted prose.
+    dice = random.Random(0)
+    texts = [dice.sample(prose(key % 10, 100).split(), 100) for key in range(800)]
+    for key in range(200):
+        noise = ["".join(dice.choices("#*$%&|<>", k=5)) for _ in range(dice.randint(30, 50))]
+        texts.append(prose(key, 60).split() + noise)
+    rows = [(key, " ".join(words), "north", "web") for key, words in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    judged = values(judge_quality(docs), "doc_id", "base_failed", "kept")
+    assert not any(failed for _, failed, _ in judged)
+    kept = Counter("clean" if key < 800 else "junk" for key, _, kept in judged if kept)
+    assert (kept["clean"], kept["junk"]) == (800, 0)
+
+
 def test_each_cohort_is_estimated_in_spite_of_a_third_of_outliers(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(robust_covariance, "BROADCAST_COHORTS", 0)
     random, covariance = np.random.default_rng(0), np.array([[1.0, 0.9], [0.9, 1.0]])
