@@ -68,16 +68,19 @@ class ToxicityModel:
     ) -> "ToxicityModel":
         """Learn from the documents that ``labels`` marks as ``toxic`` 1 or 0.
 
-        A hash of the id chooses at most ``examples_per_class`` of each. Null labels and ids are
-        ignored, and an id with both labels is toxic. If the classes can't be told apart, as when
-        one is missing, every text gets the same score; without any example that is 0.5.
+        A hash of the id chooses at most ``examples_per_class`` of each. The classes are weighted
+        back to their shares of all labels, so sampling doesn't shift the scores. Null labels and
+        ids are ignored, and an id with both labels is toxic. If the classes can't be told apart, as
+        when one is missing, every text gets the same score; without any example that is 0.5.
         """
-        examples = materialize(_examples(docs, labels, examples_per_class, id_col, text_col))
+        drawn = materialize(_labelled_lots(labels, id_col))
+        examples = materialize(_examples(docs, drawn, examples_per_class, id_col, text_col))
         vocabulary = _telling_words(examples)
         model = cls(vocabulary, _language_models(examples, vocabulary))
         ratios = examples.select("toxic", model._log_ratio(examples, "text")).toArrow()
         evidence = np.arcsinh(ratios[1].to_numpy() / LINEAR_RATIO)
-        slope, intercept = _calibrate(evidence, ratios[0].to_numpy())
+        toxic, stands_for = ratios[0].to_numpy(), _labels_per_example(drawn, examples_per_class)
+        slope, intercept = _calibrate(evidence, toxic, stands_for[toxic])
         return replace(model, slope=slope, intercept=intercept)
 
     def score(
@@ -106,12 +109,21 @@ class ToxicityModel:
         return batched(lambda texts: model.value.log_ratios(texts), whole_text(text_col), "double")
 
 
-def _examples(
-    docs: DataFrame, labels: DataFrame, per_class: int, id_col: str, text_col: str
-) -> DataFrame:
+def _labelled_lots(labels: DataFrame, id_col: str) -> DataFrame:
     marked = labels.select(id_col, F.col("toxic").cast("int")).toDF("id", "toxic").dropna()
     verdicts = marked.groupBy("id").agg(F.max("toxic").alias("toxic"))
-    drawn = materialize(verdicts.withColumn("lot", F.xxhash64("id")))
+    return verdicts.withColumn("lot", F.xxhash64("id"))
+
+
+def _labels_per_example(drawn: DataFrame, per_class: int) -> np.ndarray:
+    """How many labelled ids a chosen one stands for, in each class: 1 if all are chosen."""
+    labelled = drawn.agg(*[F.count_if(F.col("toxic") == label) for label in (0, 1)]).first()
+    return np.maximum(np.array(labelled) / max(per_class, 1), 1)
+
+
+def _examples(
+    docs: DataFrame, drawn: DataFrame, per_class: int, id_col: str, text_col: str
+) -> DataFrame:
     ordinary, toxic = (
         lowest_lots(drawn.where(F.col("toxic") == label), "lot", per_class) for label in (0, 1)
     )
@@ -216,9 +228,12 @@ def _places_in(vocabulary: pa.Array, spellings: pa.Array) -> np.ndarray:
     return to_numpy(places.fill_null(-1))
 
 
-def _calibrate(ratios: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept by Platt's method, whose softened labels keep both finite."""
-    toxic, ordinary = labels.sum(), len(labels) - labels.sum()
+def _calibrate(ratios: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
+    """Slope and intercept by Platt's method, whose softened labels keep both finite.
+
+    Each example weighs as much as the ``counts`` of documents that it stands for.
+    """
+    toxic, ordinary = counts @ labels, counts @ (1 - labels)
     flat = np.array([0.0, np.log((toxic + 1) / (ordinary + 1))])
     if not (toxic and ordinary and ratios.std() > 0):
         return tuple(flat.tolist())
@@ -227,12 +242,12 @@ def _calibrate(ratios: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 
     def loss(weights: np.ndarray) -> float:
         odds = inputs @ weights
-        return (np.logaddexp(0, odds) - targets * odds).sum()
+        return counts @ (np.logaddexp(0, odds) - targets * odds)
 
     weights = flat
     for _ in range(_NEWTON_STEPS):
         chances = np.exp(-np.logaddexp(0, -inputs @ weights))
-        curvature = inputs.T * chances * (1 - chances) @ inputs
-        step = np.linalg.pinv(curvature) @ inputs.T @ (targets - chances)
+        curvature = inputs.T * counts * chances * (1 - chances) @ inputs
+        step = np.linalg.pinv(curvature) @ inputs.T @ (counts * (targets - chances))
         weights = min((weights + step / 2**halvings for halvings in range(8)), key=loss)
     return tuple((weights if weights[0] > 0 else flat).tolist())

@@ -4,7 +4,9 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from coverbook.llm.jobs import document_toxicity, read_table
 from coverbook.llm.kneser_ney import DISCOUNT, KneserNey
@@ -51,6 +53,21 @@ def test_an_unseen_form_of_an_insult_is_known_by_its_stem(spark):
     assert [row[1] for row in values(scored, "text", "predicted")] == [1, 1, 0]
 
 
+@pytest.mark.parametrize("examples_per_class", [2_000, 300, 150])
+def test_a_score_keeps_its_meaning_when_the_classes_are_sampled(spark, examples_per_class):
+    # The insult is made up for the test. A tenth of the texts are toxic: half of those that use it.
+    # Its harmless uses lie evenly in the order of drawing, so that any sample has their true share.
+    ordinary = spark.range(200, 2_000).orderBy(F.xxhash64("id")).collect()
+    users = {*range(200), *(key for (key,) in ordinary[4::9])}
+    texts = [f"{prose(key, 20)} {'blorp' if key in users else 'ka'}" for key in range(2_000)]
+    docs = spark.createDataFrame(pa.table({"doc_id": range(len(texts)), "text": texts}))
+    labels = docs.selectExpr("doc_id", "int(doc_id < 200) AS toxic")
+    scored = ToxicityModel.fit(docs, labels, examples_per_class).score(docs).toPandas()
+    assert scored[scored.doc_id.isin(users)].score.mean() == pytest.approx(0.5, abs=0.02)
+    assert scored.score.mean() == pytest.approx(0.1, abs=0.01)
+    assert not scored.predicted.any()
+
+
 def test_probabilities_follow_the_recursive_definition_and_add_up():
     dice, symbols = random.Random(0), range(1, 6)
     trigrams = [Counter(tuple(dice.choices(symbols[:n], k=3)) for _ in range(40)) for n in (3, 4)]
