@@ -9,19 +9,21 @@ from coverbook.llm.arrays import owners, probe
 ORDER = 3
 DISCOUNT = 0.75
 
-# An n-gram is one integer with this many bits per symbol, the last symbol lowest.
-SYMBOL_BITS = 16
+# An n-gram is one integer with as many bits per symbol as they need, the last symbol lowest.
+LEAST_SYMBOL_BITS = 16
+MOST_SYMBOL_BITS = 63 // ORDER
 
 # The symbol that stands before the start of a text.
 START = 0
 
 
-def ngrams(symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The n-gram that ends at each symbol of some texts."""
+def ngrams(symbols: np.ndarray, offsets: np.ndarray, symbol_count: int) -> np.ndarray:
+    """The n-gram that ends at each symbol of some texts. All symbols are under ``symbol_count``."""
+    bits = _symbol_bits(symbol_count)
     places = np.arange(len(symbols)) + (ORDER - 1) * (owners(offsets) + 1)
     padded = np.full(len(symbols) + (ORDER - 1) * len(offsets), START, np.int64)
     padded[places] = symbols
-    return sum(padded[places - back] << SYMBOL_BITS * back for back in range(ORDER))
+    return sum(padded[places - back] << bits * back for back in range(ORDER))
 
 
 @dataclass(frozen=True)
@@ -49,10 +51,10 @@ class KneserNey:
     """
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray, symbols: int):
-        self._levels = []
+        self._levels, self._bits = [], _symbol_bits(symbols)
         for order in range(ORDER, 0, -1):
-            grams = _Counts.of(_last(keys, order), counts)
-            keys, counts, contexts = grams.keys, grams[grams.keys], grams.keys >> SYMBOL_BITS
+            grams = _Counts.of(self._last(keys, order), counts)
+            keys, counts, contexts = grams.keys, grams[grams.keys], grams.keys >> self._bits
             totals, kinds = _Counts.of(contexts, counts), _Counts.of(contexts, counts > 0)
             self._levels.insert(0, (grams, totals, kinds))
             counts = counts > 0
@@ -61,14 +63,19 @@ class KneserNey:
 
     def probabilities(self, keys: np.ndarray) -> np.ndarray:
         """The chance of each n-gram's last symbol after its others, a row per class."""
-        chance = self._shared[_last(keys, 1)]
+        chance = self._shared[self._last(keys, 1)]
         for order, (grams, totals, kinds) in enumerate(self._levels, 1):
-            gram = _last(keys, order)
-            total, freed = totals[gram >> SYMBOL_BITS], DISCOUNT * kinds[gram >> SYMBOL_BITS]
+            gram = self._last(keys, order)
+            total, freed = totals[gram >> self._bits], DISCOUNT * kinds[gram >> self._bits]
             weight = np.maximum(grams[gram] - DISCOUNT, 0) + freed * chance
             chance = np.where(total > 0, weight / np.maximum(total, 1), chance)
         return chance
 
+    def _last(self, keys: np.ndarray, symbols: int) -> np.ndarray:
+        return keys & ((1 << self._bits * symbols) - 1)
 
-def _last(keys: np.ndarray, symbols: int) -> np.ndarray:
-    return keys & ((1 << SYMBOL_BITS * symbols) - 1)
+
+def _symbol_bits(symbols: int) -> int:
+    if symbols > 1 << MOST_SYMBOL_BITS:
+        raise ValueError(f"n-grams tell {1 << MOST_SYMBOL_BITS:,} symbols apart, not {symbols:,}")
+    return max(LEAST_SYMBOL_BITS, (symbols - 1).bit_length())

@@ -25,10 +25,6 @@ from coverbook.sources.scratch import materialize
 THRESHOLD = 0.7
 EXAMPLES_PER_CLASS = 25_000
 
-# These two bound the size of a model, to some 100 MB at most.
-MOST_WORDS = 30_000
-MOST_NGRAMS = 1_000_000
-
 # A word needs this log-likelihood-ratio statistic, and this ratio of rates, to be told apart.
 LEAST_SIGNIFICANCE = 12.0
 LEAST_RATE_RATIO = 4.0
@@ -72,6 +68,9 @@ class ToxicityModel:
         back to their shares of all labels, so sampling doesn't shift the scores. Null labels and
         ids are ignored, and an id with both labels is toxic. If the classes can't be told apart, as
         when one is missing, every text gets the same score; without any example that is 0.5.
+
+        The model holds every telling word and every trigram of the examples, so
+        ``examples_per_class`` also governs its size.
         """
         drawn = materialize(_labelled_lots(labels, id_col))
         examples = materialize(_examples(docs, drawn, examples_per_class, id_col, text_col))
@@ -133,7 +132,7 @@ def _examples(
 
 
 def _telling_words(examples: DataFrame) -> pa.Array:
-    """The words, and the stems of all others, that toxic texts most surely prefer."""
+    """The words, and the stems of all others, that toxic texts clearly prefer."""
     uses = map_batches(examples, _words_in_context, "word string, toxic int, context int")
     # Spread by context too, so that the most frequent word doesn't end up in one task.
     tallies = [F.count_if(F.col("toxic") == label).alias(f"in_{label}") for label in (0, 1)]
@@ -144,9 +143,8 @@ def _telling_words(examples: DataFrame) -> pa.Array:
 
     weighed, is_telling = _with_significance(counts, totals), F.col("significance").isNotNull()
     stems = _with_significance(_pooled_by_stem(weighed.where(~is_telling)), totals)
-    telling = weighed.unionByName(stems).where(is_telling)
-    best = telling.orderBy(F.desc("significance"), "word").limit(MOST_WORDS).select("word")
-    return pa.array(sorted(word for (word,) in best.collect()), pa.large_string())
+    telling = weighed.unionByName(stems).where(is_telling).select("word")
+    return pa.array(sorted(word for (word,) in telling.collect()), pa.large_string())
 
 
 def _pooled_by_stem(counts: DataFrame) -> DataFrame:
@@ -178,9 +176,12 @@ def _language_models(examples: DataFrame, vocabulary: pa.Array) -> KneserNey:
 
     partial = map_batches(examples, count, "ngram long, in_0 double, in_1 double")
     counts = partial.groupBy("ngram").sum("in_0", "in_1").toDF(*partial.columns)
-    found = counts.orderBy((F.col("in_0") + F.col("in_1")).desc(), "ngram").limit(MOST_NGRAMS)
-    keys, *by_class = (column.to_numpy() for column in found.toArrow().columns)
-    return KneserNey(keys, np.stack(by_class), _OTHER_WORD + 1 + len(vocabulary))
+    keys, *by_class = (column.to_numpy() for column in counts.toArrow().columns)
+    return KneserNey(keys, np.stack(by_class), _symbol_count(vocabulary))
+
+
+def _symbol_count(vocabulary: pa.Array) -> int:
+    return _OTHER_WORD + 1 + len(vocabulary)
 
 
 def _labelled_slices(batches: Batches) -> Iterator[tuple[pa.Array, np.ndarray]]:
@@ -213,7 +214,7 @@ def _text_ngrams(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.
     is_empty = np.diff(words.offsets) == 0
     symbols = np.insert(places[words.codes], words.offsets[:-1][is_empty], -1) + _OTHER_WORD + 1
     offsets = words.offsets + np.cumsum(np.insert(is_empty, 0, False))
-    return ngrams(symbols, offsets), offsets
+    return ngrams(symbols, offsets, _symbol_count(vocabulary)), offsets
 
 
 def _places_in(vocabulary: pa.Array, spellings: pa.Array) -> np.ndarray:

@@ -2,6 +2,7 @@ import random
 import zlib
 from collections import Counter
 from itertools import product
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -9,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from coverbook.llm.jobs import document_toxicity, read_table
-from coverbook.llm.kneser_ney import DISCOUNT, KneserNey
-from coverbook.llm.toxicity import ToxicityModel
+from coverbook.llm.kneser_ney import DISCOUNT, KneserNey, ngrams
+from coverbook.llm.toxicity import ToxicityModel, _text_ngrams
 from tests.llm.corpus import DOCUMENTS, prose
 from tests.support.compare import values
 
@@ -68,6 +69,38 @@ def test_a_score_keeps_its_meaning_when_the_classes_are_sampled(spark, examples_
     assert not scored.predicted.any()
 
 
+@pytest.mark.parametrize("insults", [1_000, 70_000])
+def test_every_telling_word_and_trigram_of_the_examples_is_learned(spark, insults):
+    # The words are made up for the test. Both cases have over a million different trigrams.
+    words = list(map("".join, product(ascii_lowercase, repeat=4)))
+    ordinary, toxic = words[-1_000:] * 600, words[:insults] * (1_120_000 // insults)
+    dice = np.random.default_rng(0)
+    lines = np.concatenate([dice.permutation(toxic), dice.permutation(ordinary)]).reshape(-1, 1_000)
+    texts, labels = pa.array(map(" ".join, lines.tolist())), np.arange(len(lines)) < 1_120
+    table = pa.table({"doc_id": range(len(lines)), "text": texts, "toxic": labels})
+    docs = spark.createDataFrame(table)
+    model = ToxicityModel.fit(docs, docs)
+    assert len(model.vocabulary) == insults
+
+    keys, _ = _text_ngrams(texts, model.vocabulary)
+    padded = [["", "", *line] for line in lines[labels].tolist()]
+    trigrams = {gram for line in padded for gram in zip(line, line[1:], line[2:])}
+    assert len(np.unique(keys[: len(toxic)])) == len(trigrams) > 1_000_000
+    whole = KneserNey(keys, np.stack([~labels, labels]).repeat(1_000, axis=1), insults + 2)
+    errors = np.log(model.models.probabilities(keys) / whole.probabilities(keys))
+    assert np.count_nonzero(abs(errors) > 1e-9) == 0
+    followers = pa.array([f"{lines[0, 0]} {word}" for word in [*words[:insults], words[-1]]])
+    chances = model.models.probabilities(_text_ngrams(followers, model.vocabulary)[0][1::2])
+    assert chances.sum(axis=1) == pytest.approx(1)
+
+
+def test_more_symbols_than_an_ngram_can_tell_apart_are_refused():
+    highest, offsets = np.full(3, 2**21 - 1), np.array([0, 3])
+    assert ngrams(highest, offsets, 2**21)[-1] == 2**63 - 1
+    with pytest.raises(ValueError, match="symbols"):
+        ngrams(highest + 1, offsets, 2**21 + 1)
+
+
 def test_probabilities_follow_the_recursive_definition_and_add_up():
     dice, symbols = random.Random(0), range(1, 6)
     trigrams = [Counter(tuple(dice.choices(symbols[:n], k=3)) for _ in range(40)) for n in (3, 4)]
