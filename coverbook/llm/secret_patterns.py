@@ -36,10 +36,13 @@ def in_order(spans: list[Span]) -> list[Span]:
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
 
 
-def pattern_spans(text: str) -> list[Span]:
-    """Each kind's leftmost matches that don't overlap, without those that are too short."""
+def pattern_spans(text: str, whole: bool = False) -> list[Span]:
+    """Each kind's leftmost matches that don't overlap, without those that are too short.
+
+    A span is the secret alone or the ``whole`` match, which for an assignment starts at its name.
+    """
     return [
-        Span(kind, *match.span(1))
+        Span(kind, *match.span(0 if whole else 1))
         for kind, (pattern, shortest) in PATTERNS.items()
         for match in pattern.finditer(text)
         if len(match[1]) >= shortest

@@ -65,7 +65,8 @@ class SecretScanner:
         """Add ``secrets``: each span's ``kind``, ``start`` and ``end`` in code points, by start.
 
         All spans of the patterns are listed, even where they overlap, and those of the tagger
-        unless one of the former covers them. A null or empty text has none.
+        unless one of the former covers them. A pattern's span is its whole match, so that of an
+        assignment starts at the name. A null or empty text has none.
         """
         scanner = docs.sparkSession.sparkContext.broadcast(self)
         found = batched(lambda texts: scanner.value.find(texts), whole_text(text_col), _SPANS)
@@ -74,14 +75,17 @@ class SecretScanner:
     def redact(
         self, docs: DataFrame, placeholder: str = PLACEHOLDER, text_col: str = "text"
     ) -> DataFrame:
-        """Replace each secret in the text, and overlapping ones together. Null stays null."""
+        """Replace each secret in the text, and overlapping ones together.
+
+        An assignment keeps its name and loses its value. Null stays null.
+        """
         scanner = docs.sparkSession.sparkContext.broadcast(self)
 
         def changed(texts: pa.Array) -> pa.Array:
             """The redacted texts. Those without a secret are null, and so needn't travel back."""
             cleaned = [
                 _without(text.as_py(), spans, placeholder) if spans else None
-                for text, spans in zip(texts, scanner.value._spans(texts))
+                for text, spans in zip(texts, scanner.value._spans(texts, whole=False))
             ]
             return pa.array(cleaned, pa.string())
 
@@ -90,12 +94,12 @@ class SecretScanner:
 
     def find(self, texts: pa.Array) -> pa.Array:
         """The ``secrets`` of a batch of texts."""
-        return pa.array(self._spans(texts), _ARROW_SPANS)
+        return pa.array(self._spans(texts, whole=True), _ARROW_SPANS)
 
-    def _spans(self, texts: pa.Array) -> list[list[Span]]:
+    def _spans(self, texts: pa.Array, whole: bool) -> list[list[Span]]:
         matched = defaultdict(list)
         for row in np.flatnonzero(may_match(texts)).tolist():
-            matched[row] = pattern_spans(texts[row].as_py())
+            matched[row] = pattern_spans(texts[row].as_py(), whole)
         tagged = self._tagged_spans(texts)
         return [_combined(matched[row], tagged[row]) for row in range(len(texts))]
 
