@@ -149,13 +149,14 @@ class UpsertTable:
     def _head(self) -> dict:
         return _last_commit(self._commits)
 
-    def _stored_near(self, incoming: DataFrame) -> DataFrame:
-        """The signed rows of at least the incoming keys."""
-        return narrow_to_keys(self._read(self._folders()), incoming, self.keys)
+    def _stored_near(self, incoming: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """The signed rows of at least the incoming keys, or of some of their columns."""
+        stored = self._read(self._folders())
+        return narrow_to_keys(stored, incoming, keys or self.keys) if self._folders() else stored
 
     def _stored_sharing(self, incoming: DataFrame, hot: HotKeys) -> DataFrame:
         """The signed rows that share one key column, which may have hot values, with a new row."""
-        near = narrow_to_keys(self._read(self._folders()), incoming, [hot.key])
+        near = self._stored_near(incoming, [hot.key])
         other = next(key for key in self.keys if key != hot.key)
         touched = incoming.select(hot.key).distinct()
         return lookup(near, touched, hot.key, "semi", spread_by=other, weigh=hot)

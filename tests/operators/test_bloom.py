@@ -1,5 +1,6 @@
-from coverbook.operators.bloom import split_by_keys
+from coverbook.operators.bloom import narrow_to_keys, split_by_keys
 from tests.support.compare import column
+from tests.support.work import work_of
 
 
 def test_a_split_loses_no_row_and_misses_no_wanted_key(spark, any_size):
@@ -8,3 +9,12 @@ def test_a_split_loses_no_row_and_misses_no_wanted_key(spark, any_size):
     near, others = (column(part, "key") for part in split_by_keys(rows, wanted, ["key"]))
     assert len({*near, *others}) == len(near) + len(others) == 5_000
     assert set(column(wanted, "key")) <= set(near) and len(near) < 110
+
+
+def test_a_filter_takes_a_few_bytes_a_key_and_still_holds_other_rows_back(spark, any_size):
+    rows, wanted = spark.range(1_000_000), spark.range(500_000)
+
+    def narrow():
+        assert 500_000 <= narrow_to_keys(rows, wanted, ["id"]).count() < 515_000
+
+    assert work_of(spark, narrow).bytes_collected < 3 * 500_000
