@@ -14,6 +14,7 @@ from coverbook.plans.entities import CUSTOMERS, POLICIES
 from coverbook.plans.star import status_summary
 from coverbook.session import side_by_side
 from coverbook.sources.folders import read_partitions
+from coverbook.sources.scratch import materialize
 from coverbook.warehouse.checks import known_partitions, latest_day_sizes
 from coverbook.warehouse.journal import DAY_LOADED, Journal, exclusive_run
 from coverbook.warehouse.tables import POLICY_FACT, Warehouse
@@ -94,7 +95,7 @@ def write_day_folders(
     book: Book, warehouse: Warehouse, run_days: Sequence[date], lag_days: int = LAG_DAYS
 ) -> list[date]:
     """Write days of fact and mart without a catalog, and list the days that got rows."""
-    warehouse.fact.write_partitions(_fact_by_day(book, run_days, lag_days), run_days)
+    _write_fact_days(book, warehouse, run_days, lag_days)
     fact = read_partitions(
         book.spark, warehouse.fact.path, POLICY_FACT.schema, "processing_date", run_days
     )
@@ -183,7 +184,7 @@ def _load_days(book: Book, warehouse: Warehouse, days: Sequence[date], lag_days:
     _, sizes = side_by_side(
         book.spark,
         lambda: _advance_dimension(book, warehouse),
-        lambda: warehouse.fact.write_partitions(_fact_by_day(book, days, lag_days), days),
+        lambda: _write_fact_days(book, warehouse, days, lag_days),
     )
     warehouse.fact.register_partitions(sizes)
     warehouse.load_mart(days)
@@ -193,11 +194,20 @@ def _advance_dimension(book: Book, warehouse: Warehouse) -> None:
     warehouse.advance_dimension(book.customers, book.last_drop(CUSTOMERS))
 
 
-def _fact_by_day(book: Book, run_days: Sequence[date], lag_days: int) -> DataFrame:
-    """The fact of several run days, each seeing only the drops due by then."""
+def _write_fact_days(
+    book: Book, warehouse: Warehouse, run_days: Sequence[date], lag_days: int
+) -> dict[date, int]:
+    """Write the fact of several run days, each seeing only the drops due by then; count its rows.
+
+    Each policy state is derived and stored once, and every day copies those that hold on it. So
+    a task's work doesn't grow with the number of days.
+    """
     days = sorted(run_days)
     cutoffs = [input_day(day, lag_days) for day in days]
-    spans = book.as_known_on(cutoffs[-1]).fact_spans(cutoffs)
-    since, until = F.col("since"), F.col("until")
-    own_days = F.slice(F.lit(days), since + 1, until - since + 1)
-    return spans.withColumn("processing_date", F.explode(own_days)).drop("since", "until")
+    spans = materialize(book.as_known_on(cutoffs[-1]).fact_spans(cutoffs))
+
+    def fact_on(day: date) -> DataFrame:
+        holds = F.lit(days.index(day)).between(F.col("since"), F.col("until"))
+        return spans.where(holds).drop("since", "until").withColumn("processing_date", F.lit(day))
+
+    return warehouse.fact.write_each_partition(fact_on, days)

@@ -12,6 +12,7 @@ from coverbook.warehouse.backfill import (
 from coverbook.warehouse.checks import latest_day_sizes
 from tests.support.compare import column, files_under, values
 from tests.support.rows import customer, day, policy
+from tests.support.work import work_of
 
 THIRD, FOURTH, FIFTH, SIXTH = days_through(day("2017-01-03"), day("2017-01-06"))
 
@@ -88,3 +89,24 @@ def test_a_day_folder_is_read_only_once_registered_and_is_not_rewritten(book, wa
         f"processing_date={run_day}" for run_day in (THIRD, FOURTH, SIXTH)
     ]
     assert files_under(warehouse.base) == stored
+
+
+@pytest.fixture
+def hundred_policies(spark, raw):
+    policies = [policy(key, holder=key) for key in range(100)]
+    return Book(spark, raw(policies=policies, customers=[customer(key) for key in range(100)]))
+
+
+def test_no_task_writes_several_days_of_the_fact(spark, hundred_policies, warehouse):
+    days = [THIRD, FOURTH, FIFTH]
+    work = work_of(spark, lambda: load_missing_days(hundred_policies, warehouse, days))
+    assert values(latest_day_sizes(warehouse)) == [(run_day, 100) for run_day in days]
+    assert work.most_rows_written_by_a_task <= 100
+
+
+def test_no_task_counts_the_customers_of_several_days(spark, hundred_policies, warehouse):
+    days = [THIRD, FOURTH, FIFTH]
+    load_missing_days(hundred_policies, warehouse, days)
+    work = work_of(spark, lambda: warehouse.load_mart(days))
+    assert column(warehouse.mart.read(), "distinct_customer_count") == [100] * 3
+    assert work.most_rows_shuffled_to_a_task <= 100
