@@ -4,16 +4,18 @@ import logging
 from bisect import bisect_left
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import partial
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coverbook.frames import constant_rows, difference
+from coverbook.frames import constant_rows, dealt_by, difference
 from coverbook.periods import REPORT_DAY, days_through
 from coverbook.plans.book import Book
 from coverbook.schemas import DATE
+from coverbook.session import side_by_side
 from coverbook.sources.catalog import ExternalTable, TableDefinition, documented
 from coverbook.warehouse.backfill import FIRST_CATCH_UP_DAY, catch_up
 from coverbook.warehouse.checks import TotalsDiffer
@@ -64,17 +66,15 @@ class FactArchive:
         with exclusive_run(self.warehouse):
             fact.create()
             fact.discover_partitions()
-            filled = fact.read().select("processing_date").distinct()
-            stored = sorted(day for (day,) in filled.collect())
-            old = stored[: max(0, len(stored) - kept_days)]
+            sizes = dict(fact.read().groupBy("processing_date").count().collect())
+            old = sorted(sizes)[: max(0, len(sizes) - kept_days)]
             if not old:
                 return []
             days = sorted({*self.days(), *old})
-            self.spans.replace(self._spans_with(old, days))
+            self.spans.replace(self._spans_with(old, days, sum(sizes[day] for day in old)))
             listed = constant_rows(fact.spark, [(day,) for day in days], ARCHIVED_DAYS.schema)
             self._days.replace(listed)
-            if not difference(self.fact_on(old), self.warehouse.fact_on(*old)).isEmpty():
-                raise TotalsDiffer("the archive doesn't give back the days that it was to take")
+            side_by_side(fact.spark, *[partial(self._require_day, day, sizes[day]) for day in old])
             fact.retire_partitions(old)
         return old
 
@@ -91,7 +91,13 @@ class FactArchive:
         own = F.filter(_dates(days), lambda day: day.between(first, last))
         return self.spans.read().select(*_STATE.names, F.explode(own).alias("processing_date"))
 
-    def _spans_with(self, new: Sequence[date], days: Sequence[date]) -> DataFrame:
+    def _require_day(self, day: date, size: int) -> None:
+        """Fail unless the archive gives back exactly the rows that the fact has on a day."""
+        restored, stored = self.fact_on([day]), self.warehouse.fact_on(day)
+        if difference(restored, stored, expected=2 * size).count():
+            raise TotalsDiffer("the archive doesn't give back the days that it was to take")
+
+    def _spans_with(self, new: Sequence[date], days: Sequence[date], new_rows: int) -> DataFrame:
         """The archive with more days. A state's pieces join where one ends just before the next."""
         stretches = [list(run) for is_new, run in groupby(days, new.__contains__) if not is_new]
         bounds = F.arrays_zip(*[_dates([run[end] for run in stretches]) for end in (0, -1)])
@@ -100,6 +106,7 @@ class FactArchive:
         pieces = cut.where(first <= last).select(*_STATE.names, first, last)
         added = self.warehouse.fact_on(*new).select("*", "processing_date")
         pieces = pieces.union(added).toDF(*FACT_ARCHIVE.schema.names)
+        pieces = dealt_by(pieces, _STATE.names, self.spans.read().count() + new_rows)
 
         states = pieces.groupBy(*_STATE.names).agg(
             F.collect_set(_days_before(F.col("first_date"), days)).alias("starts"),
