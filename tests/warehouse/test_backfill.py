@@ -4,6 +4,7 @@ from coverbook.periods import days_through, input_day
 from coverbook.plans.book import Book
 from coverbook.warehouse.backfill import (
     catch_up,
+    fact_rows_per_day,
     load_missing_days,
     register_days,
     restate_day,
@@ -110,3 +111,14 @@ def test_no_task_counts_the_customers_of_several_days(spark, hundred_policies, w
     work = work_of(spark, lambda: warehouse.load_mart(days))
     assert column(warehouse.mart.read(), "distinct_customer_count") == [100] * 3
     assert work.most_rows_shuffled_to_a_task <= 100
+
+
+def test_day_sizes_come_from_days_that_were_written_apart(spark, raw, warehouse):
+    policies = [*(policy(key) for key in range(100)), policy(100, written="2017-01-02")]
+    base, sizes = raw(policies=policies, customers=[customer(1)]), []
+
+    def count():
+        sizes.extend(fact_rows_per_day(spark, base, warehouse, THIRD, FIFTH).collect())
+
+    assert work_of(spark, count).most_rows_written_by_a_task <= 101
+    assert sizes == [(FOURTH, 101), (THIRD, 100)]
