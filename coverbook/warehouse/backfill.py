@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from coverbook.periods import LAG_DAYS, REPORT_DAY, days_through, input_day
 from coverbook.plans.book import Book
 from coverbook.plans.entities import CUSTOMERS, POLICIES
-from coverbook.plans.star import status_summary
+from coverbook.plans.star import customer_dimension_to_store, status_summary
 from coverbook.session import side_by_side
 from coverbook.sources.folders import read_partitions
 from coverbook.sources.scratch import materialize
@@ -191,7 +191,8 @@ def _load_days(book: Book, warehouse: Warehouse, days: Sequence[date], lag_days:
 
 
 def _advance_dimension(book: Book, warehouse: Warehouse) -> None:
-    warehouse.advance_dimension(book.customers, book.last_drop(CUSTOMERS))
+    customers = customer_dimension_to_store(book.cleansed(CUSTOMERS))
+    warehouse.advance_dimension(customers, book.last_drop(CUSTOMERS))
 
 
 def _write_fact_days(

@@ -2,8 +2,9 @@ import random
 
 import pytest
 
-from coverbook.operators.latest import latest_by_key
-from tests.support.compare import values
+from coverbook.operators.latest import dealt_for_ranking, latest_by_key
+from coverbook.operators.skew import find_hot_keys
+from tests.support.compare import largest_task_share, values
 
 COLUMNS = "id int, version string, size int, colour string"
 
@@ -24,3 +25,16 @@ def test_the_winner_is_a_whole_row_and_does_not_depend_on_the_order(spark, parti
     random.Random(partitions).shuffle(rows)
     versions = spark.createDataFrame(rows, COLUMNS).repartition(partitions)
     assert values(latest_by_key(versions, ["id"], ["version"])) == winners
+
+
+def test_a_hot_key_is_reduced_before_it_is_dealt_out_and_keeps_every_winner(spark, as_if_large):
+    versions = spark.range(6_000).selectExpr(
+        "greatest(id - 5000, 0) AS key",
+        "id % 3 AS period",
+        "string(id % 7) AS update_timestamp",
+        "DATE '2017-01-01' AS extract_date",
+    )
+    dealt = dealt_for_ranking(versions, find_hot_keys(versions, "key", 10), 10, ["period"])
+    assert largest_task_share(dealt) < 2 / 10
+    keys = ["key", "period"]
+    assert values(latest_by_key(dealt, keys)) == values(latest_by_key(versions, keys))

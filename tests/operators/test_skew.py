@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from coverbook.operators.skew import find_hot_keys, fits_broadcast, join_many_to_many, lookup
 from tests.support.compare import largest_task_share, values
 from tests.support.settings import settings
+from tests.support.work import work_of
 
 ROWS = 6_000
 
@@ -33,6 +34,16 @@ def test_a_lookup_equals_the_plain_join(spark, skewed, any_size, how):
     assert values(found) == values(skewed.join(table, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_lookup_in_given_tasks_is_even_and_equals_the_plain_join(spark, skewed, as_if_large, how):
+    table = spark.range(ROWS // 2).toDF("key")
+    found = lookup(skewed, table, "key", how, spread_by="id", tasks=20)
+    assert values(found) == values(skewed.join(table, "key", how))
+    assert found.rdd.getNumPartitions() == 20
+    fair_share = (ROWS + ROWS // 2) / 20
+    assert work_of(spark, found.collect).most_rows_shuffled_to_a_task < 2 * fair_share
+
+
 def test_a_lookup_gives_no_task_the_whole_hot_key(spark, skewed, as_if_large):
     joined = lookup(skewed, spark.range(ROWS).toDF("key"), "key", "left", spread_by="id")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

@@ -13,6 +13,7 @@ from coverbook.warehouse.backfill import (
 from coverbook.warehouse.checks import latest_day_sizes
 from tests.support.compare import column, files_under, values
 from tests.support.rows import customer, day, policy
+from tests.support.settings import settings
 from tests.support.work import work_of
 
 THIRD, FOURTH, FIFTH, SIXTH = days_through(day("2017-01-03"), day("2017-01-06"))
@@ -122,3 +123,36 @@ def test_day_sizes_come_from_days_that_were_written_apart(spark, raw, warehouse)
 
     assert work_of(spark, count).most_rows_written_by_a_task <= 101
     assert sizes == [(FOURTH, 101), (THIRD, 100)]
+
+
+@pytest.fixture
+def hundred_rows_a_task(monkeypatch):
+    monkeypatch.setattr("coverbook.frames.ROWS_PER_TASK", 100)
+
+
+@pytest.mark.parametrize("size", [400, 1_600])
+def test_more_policies_make_more_tasks_and_not_larger_ones(spark, raw, hundred_rows_a_task, size):
+    policies = [policy(key, holder=key) for key in range(size)]
+    book = Book(spark, raw(policies=policies, customers=[customer(key) for key in range(50)]))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        spans = book.fact_spans([THIRD, FOURTH])
+        assert work_of(spark, spans.collect).most_rows_shuffled_to_a_task < 150
+    assert values(spans, "policy_id", "since", "until") == [(key, 0, 1) for key in range(50)]
+
+
+def test_no_task_of_a_catch_up_ranks_all_customers(spark, raw, warehouse, hundred_rows_a_task):
+    base = raw(policies=[policy(1)], customers=[customer(key) for key in range(1_000)])
+    work = work_of(spark, lambda: fact_rows_per_day(spark, base, warehouse, THIRD, THIRD))
+    assert work.most_rows_written_by_a_task < 150
+    assert column(warehouse.customers.read(), "customer_id") == list(range(1_000))
+
+
+def test_days_loaded_in_many_tasks_have_the_same_rows(
+    spark, awkward, warehouse, as_if_large, hundred_rows_a_task
+):
+    book, days = Book(spark, awkward), [day("2017-07-02"), day("2017-12-25")]
+    load_missing_days(book, warehouse, days)
+    for run_day in days:
+        known = book.as_known_on(input_day(run_day))
+        assert values(warehouse.fact_on(run_day).drop("processing_date")) == values(known.fact)
+    assert values(warehouse.customers.read()) == values(known.customers)
