@@ -15,7 +15,6 @@ from coverbook.frames import constant_rows, dealt_by, difference
 from coverbook.periods import REPORT_DAY, days_through
 from coverbook.plans.book import Book
 from coverbook.schemas import DATE
-from coverbook.session import side_by_side
 from coverbook.sources.catalog import ExternalTable, TableDefinition, documented
 from coverbook.warehouse.backfill import FIRST_CATCH_UP_DAY, catch_up
 from coverbook.warehouse.checks import TotalsDiffer
@@ -66,15 +65,15 @@ class FactArchive:
         with exclusive_run(self.warehouse):
             fact.create()
             fact.discover_partitions()
-            sizes = dict(fact.read().groupBy("processing_date").count().collect())
+            sizes = fact.partition_sizes()
             old = sorted(sizes)[: max(0, len(sizes) - kept_days)]
             if not old:
                 return []
-            days = sorted({*self.days(), *old})
-            self.spans.replace(self._spans_with(old, days, sum(sizes[day] for day in old)))
+            days, old_rows = sorted({*self.days(), *old}), sum(sizes[day] for day in old)
+            self.spans.replace(self._spans_with(old, days, old_rows))
             listed = constant_rows(fact.spark, [(day,) for day in days], ARCHIVED_DAYS.schema)
             self._days.replace(listed)
-            side_by_side(fact.spark, *[partial(self._require_day, day, sizes[day]) for day in old])
+            self._require_days(old, old_rows)
             fact.retire_partitions(old)
         return old
 
@@ -85,16 +84,23 @@ class FactArchive:
         with exclusive_run(self.warehouse):
             return self.warehouse.fact.replace_partitions(self.fact_on([day]), [day])
 
-    def fact_on(self, days: Sequence[date]) -> DataFrame:
-        """The fact rows of some archived days."""
+    def fact_on(self, days: Sequence[date], spans: DataFrame | None = None) -> DataFrame:
+        """The fact rows of some archived days, from the whole archive or some of its ``spans``."""
+        spans = self.spans.read() if spans is None else spans
         first, last = F.col("first_date"), F.col("last_date")
         own = F.filter(_dates(days), lambda day: day.between(first, last))
-        return self.spans.read().select(*_STATE.names, F.explode(own).alias("processing_date"))
+        return spans.select(*_STATE.names, F.explode(own).alias("processing_date"))
 
-    def _require_day(self, day: date, size: int) -> None:
-        """Fail unless the archive gives back exactly the rows that the fact has on a day."""
-        restored, stored = self.fact_on([day]), self.warehouse.fact_on(day)
-        if difference(restored, stored, expected=2 * size).count():
+    def _require_days(self, days: Sequence[date], size: int) -> None:
+        """Fail unless the archive gives back exactly the ``size`` rows of some days of the fact.
+
+        Both sides are dealt alike, so they meet without another shuffle, and a span is repeated
+        for its days only in the task that compares it.
+        """
+        by_state = partial(dealt_by, columns=_STATE.names, expected=2 * size)
+        overlaps = (F.col("first_date") <= max(days)) & (F.col("last_date") >= min(days))
+        restored = self.fact_on(days, by_state(self.spans.read().where(overlaps)))
+        if difference(restored, by_state(self.warehouse.fact_on(*days))).count():
             raise TotalsDiffer("the archive doesn't give back the days that it was to take")
 
     def _spans_with(self, new: Sequence[date], days: Sequence[date], new_rows: int) -> DataFrame:

@@ -12,6 +12,8 @@ class Work(NamedTuple):
     bytes_shuffled: int
     most_rows_written_by_a_task: int
     most_rows_shuffled_to_a_task: int
+    rows_read: int
+    rows_shuffled: int
 
 
 def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
@@ -33,4 +35,6 @@ def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
         sum(task.shuffleWriteMetrics().bytesWritten() for task in tasks),
         max(task.outputMetrics().recordsWritten() for task in tasks),
         max(task.shuffleReadMetrics().recordsRead() for task in tasks),
+        sum(task.inputMetrics().recordsRead() for task in tasks),
+        sum(task.shuffleWriteMetrics().recordsWritten() for task in tasks),
     )
