publish_analyst_tables: stop recomputing batches to find their keys

Symptom: Every upsert computed its batch up to four times to look up the stored rows of its keys, even for a handful of totals.
Evidence: At sf0.1, the history merge read 534,192 raw rows of a 33,387-row table, and the daily totals read 168,937 changed payments where there are 101,321.
Fix: Let the quarantine's pass fill the cache and count the keys, cache a batch of customer versions, and take short tables of totals whole.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2512 -> 2384 s, shuffle 7.88 -> 6.07 GB, spill 0.00 -> 0.00 GB, read 44.79 -> 25.99 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 10047 -> 8336 s, shuffle 46.11 -> 35.58 GB, spill 9.71 -> 9.12 GB, read 263.95 -> 154.72 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 906 -> 738 MB; with hot keys, at 1 GB of input CPU 2644 -> 2506 s, shuffle 7.75 -> 5.99 GB, spill 0.00 -> 0.00 GB, read 36.30 -> 26.05 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -1,8 +1,8 @@
 """Narrowing a large table to the keys of a smaller one, without shuffling the large one."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from coverbook.frames import join_null_safe
@@ -24,30 +24,50 @@ MOST_BLOCKS = 1 << 19
 _BIT_SOURCES = {f"_word_{number}": 40 + 6 * number for number in range(4)}
 
 
-def narrow_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def is_short(rows: DataFrame) -> bool:
+    """Whether the optimizer expects so few rows that they may travel whole."""
+    return fits_broadcast(rows) and estimated_bytes(rows) <= MOST_EXACT_BYTES
+
+
+def count_keys_during(
+    action: Callable[[DataFrame], object], rows: DataFrame, key: Column | str
+) -> int:
+    """Run an action that reads all ``rows``, and tell about how many different keys it met."""
+    met = Observation()
+    action(rows.observe(met, F.approx_count_distinct(F.xxhash64(key)).alias("keys")))
+    return met.get["keys"]
+
+
+def narrow_to_keys(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], key_count: int | None = None
+) -> DataFrame:
     """All ``rows`` whose keys, null included, occur in ``wanted``, and perhaps some others.
 
     A short list of keys is matched exactly, and a longer one through a blocked Bloom filter.
+    A rough ``key_count`` spares the scan that sizes the filter; a wrong one loses no row.
     """
-    return split_by_keys(rows, wanted, keys)[0]
+    return split_by_keys(rows, wanted, keys, key_count)[0]
 
 
 def split_by_keys(
-    rows: DataFrame, wanted: DataFrame, keys: Sequence[str]
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], key_count: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """The rows of ``narrow_to_keys``, and all others, which need not take part in a join."""
     wanted = wanted.select(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
-    if fits_broadcast(wanted) and estimated_bytes(wanted) <= MOST_EXACT_BYTES:
+    if is_short(wanted):
         exact = F.broadcast(wanted)
         return join_null_safe(rows, exact, keys, "semi"), join_null_safe(rows, exact, keys, "anti")
-    blocks, may_occur = _bloom_filter(wanted, keys)
+    blocks, may_occur = _bloom_filter(wanted, keys, key_count)
     return rows.join(blocks, may_occur, "semi"), rows.join(blocks, may_occur, "anti")
 
 
-def _bloom_filter(wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[Column]]:
+def _bloom_filter(
+    wanted: DataFrame, keys: Sequence[str], key_count: int | None
+) -> tuple[DataFrame, list[Column]]:
     """A filter of a size to suit the number of keys, and the conditions to join it on."""
     hashed = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    (key_count,) = wanted.agg(F.approx_count_distinct(F.expr(hashed))).first()
+    if key_count is None:
+        (key_count,) = wanted.agg(F.approx_count_distinct(F.expr(hashed))).first()
     size = min(max(key_count // KEYS_PER_BLOCK, FEWEST_BLOCKS), MOST_BLOCKS)
     block = F.expr(f"pmod({hashed}, {size})")
     bits = {

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coverbook.frames import fields, no_rows, union_all, where_computed
-from coverbook.operators.bloom import narrow_to_keys
+from coverbook.operators.bloom import is_short, narrow_to_keys
 from coverbook.operators.latest import latest_by_key, ranking
 from coverbook.operators.skew import HotKeys, lookup
 from coverbook.schemas import BIGINT, INT, schema_of
@@ -25,7 +25,7 @@ class UpsertTable:
     adds (+1), then a commit record. So it writes in proportion to its changes, readers never see
     half of it, and a repeated batch is recognised and skipped. Reading picks each key's last row.
     Once there are more than ``max_folders`` folders, the newest are netted into one; they stay on
-    disk for readers that still use them. Only the stored rows of a batch's keys are shuffled.
+    disk for readers that still use them. Of a large table, a batch shuffles only its own keys.
 
     A table has one writer at a time.
     """
@@ -77,10 +77,10 @@ class UpsertTable:
         """The rows that one applied batch withdrew and added, with their signs."""
         return self._read([f"changes-{batch}"]).drop(BATCH)
 
-    def keep_latest(self, batch: int, versions: DataFrame) -> None:
+    def keep_latest(self, batch: int, versions: DataFrame, key_count: int | None = None) -> None:
         """Store each key's best incoming version, if it ranks above the stored one."""
         rank = ranking(self.schema.names, self.keys)
-        pairs = self.pair_up(versions.select(*self.keys, *rank))
+        pairs = self.pair_up(versions.select(*self.keys, *rank), key_count=key_count)
         self.update(batch, pairs, F.greatest(fields("old", rank), "offer"))
 
     def add_to_totals(self, batch: int, deltas: DataFrame, count: str) -> None:
@@ -90,9 +90,13 @@ class UpsertTable:
             sums = {name: F.sum(F.zeroifnull(name) * weight).alias(name) for name in self.values}
             return F.when(sums[count] != 0, F.struct(*sums.values()))
 
+        # Narrowing computes the deltas again, which a short table of totals isn't worth.
+        stored = self._read(self._folders())
+        if not is_short(stored):
+            stored = self._stored_near(deltas)
         # Weighted by their signs, a key's stored rows add up to its current one.
         old, new = totals(F.col(SIGN)), totals(F.coalesce(SIGN, F.lit(1)))
-        by_key = union_all([self._stored_near(deltas), deltas]).groupBy(*self.keys)
+        by_key = union_all([stored, deltas]).groupBy(*self.keys)
         self.update(batch, by_key.agg(old.alias("old"), new.alias("new")), F.col("new"))
 
     def pair_up(
@@ -100,17 +104,19 @@ class UpsertTable:
         incoming: DataFrame,
         combine: Callable[[Column], Column] = F.max,
         sharing: HotKeys | None = None,
+        key_count: int | None = None,
     ) -> DataFrame:
         """Keys with two structs: ``old``, the stored values, and ``offer``, the incoming ones.
 
         Several incoming rows of a key are aggregated by ``combine``, and a side without a row is
         null. Stored keys without an offer may be listed too; with ``sharing``, they are exactly
-        those that share its key column with an incoming row.
+        those that share its key column with an incoming row. A rough ``key_count``, of the incoming
+        keys or of that column's values, spares a scan of the incoming rows.
         """
         if sharing is None:
-            stored = self._stored_near(incoming)
+            stored = self._stored_near(incoming, key_count=key_count)
         else:
-            stored = self._stored_sharing(incoming, sharing)
+            stored = self._stored_sharing(incoming, sharing, key_count)
         offered = [name for name in incoming.columns if name not in self.keys]
         sides = [
             stored.select(*self.keys, F.struct(BATCH, SIGN, *self.values).alias("last")),
@@ -149,14 +155,20 @@ class UpsertTable:
     def _head(self) -> dict:
         return _last_commit(self._commits)
 
-    def _stored_near(self, incoming: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    def _stored_near(
+        self, incoming: DataFrame, keys: Sequence[str] = (), key_count: int | None = None
+    ) -> DataFrame:
         """The signed rows of at least the incoming keys, or of some of their columns."""
         stored = self._read(self._folders())
-        return narrow_to_keys(stored, incoming, keys or self.keys) if self._folders() else stored
+        if not self._folders():
+            return stored
+        return narrow_to_keys(stored, incoming, keys or self.keys, key_count)
 
-    def _stored_sharing(self, incoming: DataFrame, hot: HotKeys) -> DataFrame:
+    def _stored_sharing(
+        self, incoming: DataFrame, hot: HotKeys, key_count: int | None
+    ) -> DataFrame:
         """The signed rows that share one key column, which may have hot values, with a new row."""
-        near = self._stored_near(incoming, [hot.key])
+        near = self._stored_near(incoming, [hot.key], key_count)
         other = next(key for key in self.keys if key != hot.key)
         touched = incoming.select(hot.key).distinct()
         return lookup(near, touched, hot.key, "semi", spread_by=other, weigh=hot)

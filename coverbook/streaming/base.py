@@ -2,16 +2,17 @@
 
 import logging
 from abc import ABC, abstractmethod
+from functools import partial
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from coverbook.frames import cached
+from coverbook.operators.bloom import count_keys_during
 from coverbook.operators.upserts import UpsertTable
 from coverbook.operators.views import publish_view
 from coverbook.plans.entities import Entity
-from coverbook.session import side_by_side
 from coverbook.sources.catalog import Database
 from coverbook.sources.files import pin_settings
 from coverbook.sources.folders import replace_folder
@@ -82,12 +83,14 @@ class StreamingJob(ABC):
         log.info("%s, batch %d: %d rows quarantined", entity.name, batch, count)
 
     def refine(self, entity: Entity, table: UpsertTable, cleansed: DataFrame, batch: int) -> None:
-        """Upsert a batch's valid rows into an entity's current table and quarantine the rest."""
-        side_by_side(
-            self.spark,
-            lambda: self.quarantine(entity, cleansed, batch),
-            lambda: table.keep_latest(batch, entity.valid(cleansed)),
-        )
+        """Upsert a batch's valid rows into an entity's current table and quarantine the rest.
+
+        The quarantine goes first and fills the batch's cache. Side by side, both would read and
+        cleanse the files that aren't cached yet.
+        """
+        quarantine = partial(self.quarantine, entity, batch=batch)
+        key_count = count_keys_during(quarantine, cleansed, entity.key)
+        table.keep_latest(batch, entity.valid(cleansed), key_count)
 
     def _apply_cached(self, rows: DataFrame, batch: int) -> None:
         with cached(rows):

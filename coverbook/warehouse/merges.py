@@ -1,14 +1,17 @@
 """Tables kept up to date by merging batches of drops instead of reloading everything."""
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coverbook.frames import cached, fields, where_computed
+from coverbook.operators.bloom import count_keys_during
 from coverbook.operators.history import IS_CHANGE, VALID_FROM, mark_changes
 from coverbook.operators.latest import ranking
 from coverbook.operators.ordered import next_known
@@ -71,11 +74,13 @@ def current_policy_table(spark: SparkSession, base: str) -> UpsertTable:
     return UpsertTable(spark, f"{base}/merged_policies", schema, ["policy_id"])
 
 
-def upsert_policies(table: UpsertTable, batch: Batch, valid: DataFrame) -> None:
+def upsert_policies(
+    table: UpsertTable, batch: Batch, valid: DataFrame, key_count: int | None = None
+) -> None:
     """Insert a batch's new policies, and replace those for which it has a higher-ranking row."""
     rank = ranking(valid.columns, table.keys)
     old, offer = F.col("old"), F.col("offer")
-    pairs = table.pair_up(valid.select(*table.keys, *rank))
+    pairs = table.pair_up(valid.select(*table.keys, *rank), key_count=key_count)
     inserted = F.coalesce(old["inserted_batch"], F.lit(batch.period_start))
     replaced = F.coalesce(old["times_replaced"] + 1, F.lit(0))
     table.update(
@@ -102,12 +107,16 @@ def merge_policy_changes(
     book, table = open_book(spark, source), current_policy_table(spark, base)
     if marts:
         publish_view(table, marts, "merge_policy_changes")
-    for batch in pending_batches(book, POLICIES, table, batch_length):
+
+    def quarantine(batch: Batch, cleansed: DataFrame) -> None:
         rejects = f"{quarantine_path(base, POLICIES)}/first_drop={batch.first_drop}"
+        replace_folder(POLICIES.rejected(cleansed), rejects)
+
+    for batch in pending_batches(book, POLICIES, table, batch_length):
         with cached(batch.cleansed(book, POLICIES)) as cleansed:
             # The quarantine comes first: once the table has the batch, nothing returns to it.
-            replace_folder(POLICIES.rejected(cleansed), rejects)
-            upsert_policies(table, batch, POLICIES.valid(cleansed))
+            key_count = count_keys_during(partial(quarantine, batch), cleansed, POLICIES.key)
+            upsert_policies(table, batch, POLICIES.valid(cleansed), key_count)
     return table.read()
 
 
@@ -156,5 +165,7 @@ def merge_customer_history(
     hot = book.hot_keys("customer_id", CUSTOMERS)
     for batch in pending_batches(book, CUSTOMERS, table, batch_length):
         versions = timed(batch.cleansed(book, CUSTOMERS)).dropna(subset="customer_id")
-        merge_versions(table, batch.number, versions, hot, CONTACT_DETAILS)
+        # Looking up stored customers takes several passes over a batch; the first needs none.
+        with cached(versions) if table.last_batch() else nullcontext():
+            merge_versions(table, batch.number, versions, hot, CONTACT_DETAILS)
     return spark.sql(CONTACT_PERIODS, rows=table.read(F.col(IS_CHANGE)))

@@ -1,4 +1,6 @@
-from coverbook.operators.bloom import narrow_to_keys, split_by_keys
+import pytest
+
+from coverbook.operators.bloom import count_keys_during, narrow_to_keys, split_by_keys
 from tests.support.compare import column
 from tests.support.work import work_of
 
@@ -18,3 +20,23 @@ def test_a_filter_takes_a_few_bytes_a_key_and_still_holds_other_rows_back(spark,
         assert 500_000 <= narrow_to_keys(rows, wanted, ["id"]).count() < 515_000
 
     assert work_of(spark, narrow).bytes_collected < 3 * 500_000
+
+
+@pytest.mark.parametrize("key_count", [0, 100, 10**9])
+def test_any_key_count_spares_a_scan_and_loses_no_row(spark, as_if_large, key_count):
+    rows, wanted = (spark.range(size).selectExpr("nullif(id, 0) AS key") for size in (1_000, 100))
+
+    def narrow():
+        near = narrow_to_keys(rows, wanted, ["key"], key_count)
+        assert set(column(near, "key")) >= {None, *range(1, 100)}
+
+    assert work_of(spark, narrow).rows_read == 1_000 + 100
+
+
+@pytest.mark.parametrize("size, keys", [(0, 0), (30, 3)])
+def test_null_and_repeated_keys_count_once_whatever_the_action_keeps(spark, out, size, keys):
+    def store_some(rows):
+        rows.where("key = 1").write.parquet(out)
+
+    rows = spark.range(size).selectExpr("nullif(id % 3, 0) AS key")
+    assert count_keys_during(store_some, rows, "key") == keys

@@ -7,6 +7,7 @@ from coverbook.frames import constant_rows
 from coverbook.operators.upserts import SIGN, UpsertTable, superseded_batches
 from coverbook.schemas import BIGINT, TEXT, schema_of
 from tests.support.compare import values
+from tests.support.work import work_of
 
 STOCK = schema_of(item=TEXT, pieces=BIGINT)
 
@@ -82,6 +83,16 @@ def test_a_batch_shuffles_only_its_own_keys_of_any_table(spark, table, as_if_lar
     assert 1_000 <= table.pair_up(stock.where("length(item) < 4")).count() < 1_010
 
 
+def test_deltas_for_a_short_table_of_totals_are_read_once(spark, out):
+    table = UpsertTable(spark, out, STOCK, ["item"])
+    add(table, 0, ("pen", 2), ("ink", 1), (None, 1))
+    add(table, 1, ("ink", -1))
+    deltas = spark.range(1_000).selectExpr("if(id < 400, 'cap', NULL) AS item", "1L AS pieces")
+    work = work_of(spark, lambda: table.add_to_totals(2, deltas, count="pieces"))
+    assert values(table.changes(2)) == [(None, 1, -1), (None, 601, 1), ("cap", 400, 1)]
+    assert work.rows_read == 1_000 + 4
+
+
 def test_a_filtered_read_shows_no_row_that_was_replaced(table):
     add(table, 0, ("pen", 2), ("ink", 2))
     add(table, 1, ("pen", 5))

@@ -6,6 +6,7 @@ from coverbook.plans.book import Book
 from coverbook.warehouse.merges import merge_customer_history, merge_policy_changes
 from tests.support.compare import column, files_under, values
 from tests.support.rows import add_file, customer, day, policy
+from tests.support.work import work_of
 
 
 def noon(month):
@@ -56,6 +57,21 @@ def test_a_late_row_splits_a_period_and_revives_a_version_that_changed_nothing(s
     ]
 
 
+def test_a_batch_of_customers_is_read_from_its_files_once(spark, raw, out, as_if_large):
+    merge_customer_history(spark, raw(customers=[customer(1), customer(-1)]), out)
+    moved = [customer(key, city=None, written="2017-05-01") for key in (None, 1, *range(997))]
+    base = raw(customers=[*moved, customer(1, written="2017-05-02", update_timestamp=None)])
+    work = work_of(spark, lambda: merge_customer_history(spark, base, out))
+    periods = merge_customer_history(spark, base, out).where("customer_id IN (-1, 1)")
+    assert values(periods, "customer_id", "valid_from", "valid_to", "city") == [
+        (-1, noon(1), None, "Eastfield"),
+        (1, noon(1), noon(5), "Eastfield"),
+        (1, noon(5), None, None),
+    ]
+    # One scan each finds the hot keys, lists the batches and merges; two rows were stored.
+    assert work.rows_read < 3 * 1_000 + 20
+
+
 def test_an_unknown_batch_length_is_refused(spark, empty):
     with pytest.raises(ValueError, match="batch length"):
         merge_policy_changes(spark, empty, batch_length="fortnight")
