publish_analyst_tables: let views read only the columns a query uses

Symptom: A count or sum on a published view read and shuffled every column of the stored table.
Evidence: The view picked each key's last row as one struct, which Spark cannot prune; at sf0.1 the six totals made 20.2 of the 78 MB shuffled.
Fix: Pick the last row with row_number(), so that unused columns are dropped in the scan.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2512 -> 2384 s, shuffle 7.88 -> 6.07 GB, spill 0.00 -> 0.00 GB, read 44.79 -> 25.99 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 10047 -> 8336 s, shuffle 46.11 -> 35.58 GB, spill 9.71 -> 9.12 GB, read 263.95 -> 154.72 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 906 -> 738 MB; with hot keys, at 1 GB of input CPU 2644 -> 2506 s, shuffle 7.75 -> 5.99 GB, spill 0.00 -> 0.00 GB, read 36.30 -> 26.05 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -62,16 +62,19 @@ class UpsertTable:
         return last.where(F.col(SIGN) > 0).drop(BATCH, SIGN)
 
     def statement(self) -> str:
-        """SQL for the rows as of the last commit, which any session can run."""
+        """SQL for the rows as of the last commit, which any session can run.
+
+        A query on it reads and shuffles only the keys and the columns that it uses.
+        """
         if not self._folders():
             nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) `{f.name}`" for f in self.schema]
             return f"SELECT {', '.join(nulls)} WHERE false"
         files = f"{Location(self.spark, self.path).qualified()}/{{{','.join(self._folders())}}}"
         keys = ", ".join(f"`{name}`" for name in self.keys)
         columns = ", ".join(f"`{name}`" for name in self.schema.names)
-        last = f"max_by(struct({SIGN}, {columns}), struct({BATCH}, {SIGN}))"
-        by_key = f"SELECT {last} AS last FROM parquet.`{files.replace('`', '``')}` GROUP BY {keys}"
-        return f"SELECT {columns} FROM (SELECT last.* FROM ({by_key})) WHERE {SIGN} > 0"
+        place = f"row_number() OVER (PARTITION BY {keys} ORDER BY {BATCH} DESC, {SIGN} DESC)"
+        ranked = f"SELECT *, {place} AS _place FROM parquet.`{files.replace('`', '``')}`"
+        return f"SELECT {columns} FROM ({ranked}) WHERE _place = 1 AND {SIGN} > 0"
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that one applied batch withdrew and added, with their signs."""

@@ -105,3 +105,18 @@ def test_netted_folders_are_listed_as_superseded_and_sql_reads_the_rest(spark, t
     names = {Path(folder).name for folder in superseded_batches(spark, out)}
     assert names == {"changes-0", "changes-1", "changes-2"}
     assert values(spark.sql(table.statement())) == [("pen", 4)]
+
+
+def test_sql_shows_the_last_row_of_each_key_unless_it_was_withdrawn(spark, out):
+    table = UpsertTable(spark, out, STOCK, ["item"])
+    add(table, 0, ("pen", 2), ("ink", 1), ("pad", 1), (None, 1))
+    add(table, 1, ("pen", -1), ("ink", -1), ("pad", -1), (None, 1), (None, 1))
+    add(table, 2)
+    add(table, 3, ("pad", 5))
+    assert values(spark.sql(table.statement())) == [(None, 3), ("pad", 5), ("pen", 1)]
+
+
+def test_sql_reads_only_the_columns_that_a_query_uses(spark, table, capsys):
+    add(table, 0, ("pen", 2))
+    spark.sql(f"SELECT item FROM ({table.statement()})").explain()
+    assert "ReadSchema: struct<item:string,_batch:bigint,_sign:int>" in capsys.readouterr().out
