stream_open_installments: read each batch's files in one pass

Symptom: Parallel jobs read and cleansed the same files before the batch was cached, and the accounts scanned it again to count its installments.
Evidence: At ten times sf0.1, 310,234 of 2,512,331 arriving rows were read again, and the count reread 603,748 changed payments.
Fix: Quarantine the schedules first; that pass caches both streams and counts the installments for the upsert.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 854 -> 727 s, shuffle 1.66 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 17.52 -> 14.25 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 2599 -> 2132 s, shuffle 9.93 -> 9.67 GB, spill 4.25 -> 2.67 GB, read 129.29 -> 84.85 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 537 -> 570 MB; with hot keys, at 1 GB of input CPU 734 -> 712 s, shuffle 1.69 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 19.94 -> 14.27 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -1,7 +1,7 @@
 """Streaming jobs on payments and premium schedules."""
 
 from datetime import date
-from functools import cached_property, partial
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,13 +12,13 @@ from pyspark.sql.types import StructType
 from coverbook.frames import difference, fields, no_rows, union_all
 from coverbook.functions.money import as_total, total
 from coverbook.functions.times import utc_day
+from coverbook.operators.bloom import count_keys_during
 from coverbook.operators.latest import ranking
 from coverbook.operators.upserts import SIGN, UpsertTable
 from coverbook.periods import REPORT_DAY
 from coverbook.plans.entities import PAYMENTS, SCHEDULES, Entity
 from coverbook.plans.settlement import is_billed, is_received, with_outstanding
 from coverbook.schemas import AMOUNT, BIGINT, DATE, TEXT, TOTAL, schema_of
-from coverbook.session import side_by_side
 from coverbook.streaming.base import TableJob
 
 
@@ -118,18 +118,20 @@ class OpenInstallments(TableJob):
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        def rows_of(entity: Entity) -> DataFrame:
-            return rows.where(F.col(entity.name).isNotNull()).select(f"{entity.name}.*")
+        def rows_of(entity: Entity, both: DataFrame) -> DataFrame:
+            return both.where(F.col(entity.name).isNotNull()).select(f"{entity.name}.*")
 
-        side_by_side(
-            self.spark,
-            partial(self.quarantine, SCHEDULES, rows_of(SCHEDULES), batch),
-            partial(self.refine, PAYMENTS, self.payments, rows_of(PAYMENTS), batch),
-        )
+        def quarantine_schedules(both: DataFrame) -> None:
+            self.quarantine(SCHEDULES, rows_of(SCHEDULES, both), batch)
+
+        # This pass alone reads the files. It caches both streams and counts their installments.
+        installment = F.coalesce("schedules.schedule_id", "payments.schedule_id")
+        key_count = count_keys_during(quarantine_schedules, rows, installment)
+        self.refine(PAYMENTS, self.payments, rows_of(PAYMENTS, rows), batch)
         stored = _Step.last_of(self.accounts)
         step = _Step(batch, stored.day if stored else self.report_day)
         receipts = self.payments.changes(batch).where(is_received(step.day))
-        self._update_accounts(step, SCHEDULES.valid(rows_of(SCHEDULES)), receipts)
+        self._update_accounts(step, SCHEDULES.valid(rows_of(SCHEDULES, rows)), receipts, key_count)
         self._move_day_on()
 
     def _move_day_on(self) -> None:
@@ -156,7 +158,9 @@ class OpenInstallments(TableJob):
             changes = self.accounts.changes(step.number).where(is_open)
             self.table.commit(step.number, with_outstanding(changes))
 
-    def _update_accounts(self, step: _Step, schedules: DataFrame, receipts: DataFrame) -> None:
+    def _update_accounts(
+        self, step: _Step, schedules: DataFrame, receipts: DataFrame, key_count: int | None = None
+    ) -> None:
         """Keep each installment's best version, if one has come, and the sum paid for it."""
         rank = ranking(schedules.columns, self.accounts.keys)
         news = [
@@ -169,5 +173,5 @@ class OpenInstallments(TableJob):
 
         best = F.greatest(fields("old", rank), "offer.best")
         paid = as_total(F.col("old.amount_paid")) + F.col("offer.paid")
-        pairs = self.accounts.pair_up(union_all(news), combine)
+        pairs = self.accounts.pair_up(union_all(news), combine, key_count=key_count)
         self.accounts.update(step.number, pairs, best.withField("amount_paid", paid))

@@ -13,6 +13,7 @@ from coverbook.streaming.policies import CurrentPolicies, PolicyValidation, Stat
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_sql, column, values
 from tests.support.rows import add_file, add_file_without, customer, day, payment, policy, schedule
+from tests.support.work import work_of
 
 STATEMENTS = {
     PolicyValidation: "policies_with_errors",
@@ -142,3 +143,34 @@ def test_an_installment_closes_and_reopens_as_rows_arrive(spark, raw, out):
     assert outstanding_after("schedules_raw", schedule(1)) == [40]
     assert outstanding_after("payments_raw", payment(1, status="REVERSED", **later)) == [100]
     assert outstanding_after("schedules_raw", schedule(1, amount=0.0, **later)) == []
+
+
+def test_a_batch_of_installments_is_not_read_just_to_count_it(spark, raw, out, as_if_large):
+    rows_read = []
+
+    class Watched(OpenInstallments):
+        def apply(self, rows, batch):
+            work = work_of(spark, lambda: OpenInstallments.apply(self, rows, batch))
+            rows_read.append(work.rows_read)
+
+    base = raw(schedules=[schedule(1)])
+    OpenInstallments(spark, base, out).drain()
+    add_file(base, "payments_raw", [payment(key, amount=0.03) for key in range(1_000)])
+    assert values(Watched(spark, base, out).drain(), "schedule_id", "outstanding") == [(1, 70)]
+    # The file once, and the changed payments for the filter and for the upsert.
+    assert 0 < sum(rows_read) < 3 * 1_000 + 50
+
+
+def test_empty_batches_null_ids_and_repeats_leave_the_open_list_right(spark, raw, out, as_if_large):
+    def open_after(schedules, payments):
+        add_file(base, "schedules_raw", schedules)
+        add_file(base, "payments_raw", payments)
+        return values(OpenInstallments(spark, base, out).drain(), "schedule_id", "outstanding")
+
+    base, part = raw(), payment(1, amount=30.0)
+    assert open_after([schedule(1), schedule(1)], [part]) == [(1, 70)]
+    assert open_after([], []) == [(1, 70)]
+    odd = [part, part, payment(None), payment(2, schedule_id=None)]
+    assert open_after([schedule(None)], odd) == [(1, 70)]
+    assert column(spark.read.parquet(f"{out}/schedules_quarantined"), "schedule_id") == [None]
+    assert column(spark.read.parquet(f"{out}/payments_quarantined"), "payment_id") == [None]
